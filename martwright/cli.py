@@ -1,0 +1,58 @@
+"""The command line: one subcommand per job, for people and for schedulers."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from martwright.commands import COMMANDS
+from martwright.session import build_session
+from martwright.sinks.warehouse import PublishConflict, Warehouse
+from martwright.sources.landing import UnusableDelivery
+
+WAREHOUSE_SETTING = "spark.martwright.warehouse"
+
+# A wrong command line ends with 2, as in every argparse program.
+EXIT_FAILED = 1
+EXIT_CONFLICT = 3
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="martwright", description="Load, repair and analyse the sales warehouse.")
+    subcommands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for name, (job, arguments) in COMMANDS.items():
+        summary = inspect.getdoc(job)
+        subcommand = subcommands.add_parser(name, help=summary, description=summary)
+        for flag, details in arguments:
+            subcommand.add_argument(flag, **details)
+        subcommand.add_argument(
+            "--warehouse",
+            metavar="ROOT",
+            help=f"the warehouse's folder (default: {WAREHOUSE_SETTING}, else 'sales' in spark.sql.warehouse.dir)",
+        )
+        subcommand.set_defaults(job=job)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code. Spark starts only once the command line is understood."""
+    arguments = vars(build_parser().parse_args(argv))
+    job, root = arguments.pop("job"), arguments.pop("warehouse")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("martwright").setLevel(logging.INFO)
+    spark = spark or build_session()
+    root = root or spark.conf.get(WAREHOUSE_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sales")
+    try:
+        succeeded = job(Warehouse(spark, root), **arguments)
+    except PublishConflict as conflict:
+        print(f"martwright: {conflict}", file=sys.stderr)
+        return EXIT_CONFLICT
+    except UnusableDelivery as problem:
+        print(f"martwright: {problem}", file=sys.stderr)
+        return EXIT_FAILED
+    return EXIT_FAILED if succeeded is False else 0

@@ -1,0 +1,268 @@
+"""The subcommands. Each takes the warehouse and its parsed arguments, and its docstring is its help."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from martwright.graphs.accounts import misspelt_accounts
+from martwright.models.forecast import category_forecast
+from martwright.models.repeat_purchase import repeat_probabilities
+from martwright.models.segments import segment_buyers
+from martwright.operators.star import Star
+from martwright.plans import loads
+from martwright.plans.catch_up import DROPS_PER_PASS, catch_up
+from martwright.plans.control import DEFAULT_LANDING, DEFAULT_LOAD, commit_mark, read_mark
+from martwright.plans.runs import run_next
+from martwright.plans.shops import load_shops
+from martwright.quality.integrity import integrity_violations
+from martwright.repairs import dimensions, facts
+from martwright.repairs.compaction import TARGET_FILE_BYTES, compact
+from martwright.repairs.retention import unused_folders
+from martwright.reports import customers, products, revenue
+from martwright.schema import CORE_TABLES, FACT_ORDERS, FEEDS, ORDERS, PRODUCTS, USERS
+from martwright.sinks import catalog
+from martwright.sinks.changes import replace
+from martwright.sinks.warehouse import Warehouse
+from martwright.sketches.distributions import revenue_quantiles
+from martwright.sources.landing import Delivery, Landing
+from martwright.sources.lines import read_lines
+from martwright.streaming import alerts, daily, dedup, runner, sessions, signups, star
+
+Argument = tuple[str, dict]
+COMMANDS: dict[str, tuple[Callable[..., bool | None], tuple[Argument, ...]]] = {}
+
+TABLES = {table.name: table for table in (*CORE_TABLES, revenue.SALES_MART)}
+REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    "calendar-rollup": revenue.calendar_rollup,
+    "daily-trend": revenue.daily_trend,
+    "category-growth": revenue.monthly_growth,
+    "weekdays": revenue.weekday_units,
+    "state-category": revenue.state_category_totals,
+    "order-value-quantiles": revenue_quantiles,
+    "best-sellers": products.best_sellers,
+    "vendors": products.vendor_totals,
+    "abc-classes": products.abc_classes,
+    "restated-sales": products.restated_sales,
+    "idle-products": products.unsold_products,
+    "discounts": products.discount_uplift,
+    "age-bands": customers.sales_by_age,
+    "cohorts": customers.cohort_retention,
+    "buyer-growth": customers.growth_accounting,
+    "rfm-scores": customers.rfm_scores,
+    "segments": segment_buyers,
+    "similar-accounts": lambda tables: misspelt_accounts(tables.users),
+    "forecast": lambda tables: category_forecast(tables, held_out_days=0).drop("actual_orders"),
+    "repeat-purchase": lambda tables: repeat_probabilities(tables, held_out_days=0).drop("bought_again"),
+}
+STREAMS = {
+    "users": (star.user_dimension, [USERS]),
+    "products": (star.product_dimension, [PRODUCTS]),
+    "orders": (star.order_facts, [ORDERS]),
+    "distinct-orders": (dedup.distinct_orders, [ORDERS]),
+    "daily-summary": (daily.daily_summary, [ORDERS]),
+    "daily-close": (daily.daily_close, [ORDERS]),
+    "sessions": (sessions.order_sessions, [ORDERS]),
+    "price-alerts": (alerts.price_alerts, [PRODUCTS]),
+    "signup-orders": (signups.signup_orders, [USERS, ORDERS]),
+}
+
+
+def _argument(flag: str, **details: object) -> Argument:
+    return flag, details
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Callable], Callable]:
+    def add(job: Callable) -> Callable:
+        COMMANDS[name] = (job, arguments)
+        return job
+
+    return add
+
+
+_PATHS = _argument("paths", nargs="+", metavar="PATH", help="a CSV file with a header, or a folder of part files")
+_MULTILINE = _argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+_LANDING = _argument("--landing", default=DEFAULT_LANDING, help="the folder of dated drops (default: %(default)s)")
+_NAME = _argument("--name", default=DEFAULT_LOAD, help="the control record (default: %(default)s)")
+_TABLE = _argument("table", choices=TABLES)
+
+
+@_command("users", _PATHS, _MULTILINE)
+def _users(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
+    """Merge users files into the user dimension."""
+    loads.load_users(warehouse, Delivery.of(warehouse.spark, USERS, paths, multiline))
+
+
+@_command("products", _PATHS, _MULTILINE)
+def _products(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
+    """Merge products files into the versioned product dimension."""
+    loads.load_products(warehouse, Delivery.of(warehouse.spark, PRODUCTS, paths, multiline))
+
+
+@_command("orders", _PATHS, _MULTILINE)
+def _orders(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
+    """Append orders files to the fact table, each at most once."""
+    loads.load_orders(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline))
+
+
+@_command("calendar")
+def _calendar(warehouse: Warehouse) -> None:
+    """Rebuild the calendar over the days of the fact table."""
+    loads.load_calendar(warehouse)
+
+
+@_command("next-drop", _LANDING, _NAME)
+def _next_drop(warehouse: Warehouse, landing: str, name: str) -> None:
+    """Print the next drop to load and its files as JSON."""
+    area = Landing(warehouse.spark, landing)
+    day = min(area.drops(after=read_mark(warehouse, name)), default=None)
+    found = {"date": str(day), **{f"{feed.name}_csv": area.path(feed, day) for feed in FEEDS}} if day else {}
+    print(json.dumps({"nodata": day is None, **found}))
+
+
+@_command("commit", _argument("name"), _argument("processed", type=date.fromisoformat, metavar="YYYY-MM-DD"))
+def _commit(warehouse: Warehouse, name: str, processed: date) -> None:
+    """Set a control record's mark to a processed date."""
+    commit_mark(warehouse, processed, name)
+
+
+@_command("run", _LANDING, _NAME, _MULTILINE)
+def _run(warehouse: Warehouse, landing: str, name: str, multiline: bool) -> None:
+    """Load the next drop, if there is one, and commit it. This is the command to schedule."""
+    day = run_next(warehouse, Landing(warehouse.spark, landing, multiline), name)
+    print(f"loaded {day}" if day else "no new drop")
+
+
+@_command(
+    "catch-up",
+    _LANDING,
+    _NAME,
+    _MULTILINE,
+    _argument("--drops-per-pass", type=int, default=DROPS_PER_PASS),
+    _argument("--park-orders", action="store_true", help="let orders wait for their user or product"),
+)
+def _catch_up(warehouse: Warehouse, landing: str, multiline: bool, **options) -> None:
+    """Load all pending drops."""
+    days = catch_up(warehouse, Landing(warehouse.spark, landing, multiline), **options)
+    print(f"loaded {', '.join(map(str, days))}" if days else "no new drop")
+
+
+@_command("shops", _argument("folder", help="holds <shop>/<YYYY-MM-DD>/<feed>.csv"))
+def _shops(warehouse: Warehouse, folder: str) -> None:
+    """Load the orders of many shops, each as far as its folders are complete."""
+    load_shops(warehouse, read_lines(warehouse.spark, folder))
+
+
+@_command(
+    "stream",
+    _argument("name", choices=STREAMS),
+    _LANDING,
+    _MULTILINE,
+    _argument("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'"),
+)
+def _stream(warehouse: Warehouse, name: str, landing: str, multiline: bool, every: str | None) -> None:
+    """Run a streaming job from its saved progress over the files that have arrived."""
+    spark, (job, feeds) = warehouse.spark, STREAMS[name]
+    writer = job(warehouse, *map(Landing(spark, landing, multiline).stream, feeds))
+    if every:
+        runner.start(spark, writer.trigger(processingTime=every)).awaitTermination()
+    else:
+        runner.drain(spark, writer)
+
+
+@_command("corrections", _PATHS, _MULTILINE)
+def _corrections(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
+    """Merge orders files into the fact table by order id."""
+    facts.upsert_corrections(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read())
+
+
+@_command("backfill", _PATHS, _NAME, _MULTILINE)
+def _backfill(warehouse: Warehouse, paths: list[str], name: str, multiline: bool) -> None:
+    """Load the orders that were added to files of committed drops."""
+    facts.backfill(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read(), name)
+
+
+@_command("dedupe")
+def _dedupe(warehouse: Warehouse) -> None:
+    """Remove the copies that a double append left in the fact table."""
+    print(f"rewrote {len(facts.remove_copies(warehouse))} days")
+
+
+@_command("compact", _argument("--target-bytes", type=int, default=TARGET_FILE_BYTES))
+def _compact(warehouse: Warehouse, target_bytes: int) -> None:
+    """Merge the small files of the fact table."""
+    compact(warehouse, FACT_ORDERS, target_bytes)
+
+
+@_command("repair-flags")
+def _repair_flags(warehouse: Warehouse) -> None:
+    """Give each product exactly one current version."""
+    dimensions.repair_flags(warehouse)
+
+
+@_command("placeholders", _LANDING, _MULTILINE)
+def _placeholders(warehouse: Warehouse, landing: str, multiline: bool) -> None:
+    """Add placeholder users and products for orders that come before their export."""
+    area = Landing(warehouse.spark, landing, multiline)
+    dimensions.add_placeholders(warehouse, *(area.delivery(feed).read() for feed in (ORDERS, USERS, PRODUCTS)))
+
+
+@_command("anonymize", _LANDING, _MULTILINE)
+def _anonymize(warehouse: Warehouse, landing: str, multiline: bool) -> None:
+    """Blank the personal data of users who are no longer exported."""
+    dimensions.anonymize_departed(warehouse, Landing(warehouse.spark, landing, multiline).delivery(USERS).read())
+
+
+@_command("rollback", _argument("version", type=int), _argument("--table", choices=["dim_users", "dim_products"]))
+def _rollback(warehouse: Warehouse, version: int, table: str | None) -> None:
+    """Return one dimension, or all tables and marks, to an earlier version."""
+    if table:
+        warehouse.restore(TABLES[table], version)
+    else:
+        warehouse.restore_all(version)
+
+
+@_command("adopt", _TABLE, _argument("location", help="Parquet files with the table's columns"))
+def _adopt(warehouse: Warehouse, table: str, location: str) -> None:
+    """Start a table from existing files without copying them."""
+    warehouse.adopt({TABLES[table]: location})
+
+
+@_command("unused", _TABLE, _argument("--kept-versions", type=int, default=1))
+def _unused(warehouse: Warehouse, table: str, kept_versions: int) -> None:
+    """List a table's folders that no recent version reads."""
+    for folder in unused_folders(warehouse, TABLES[table], kept_versions):
+        print(folder)
+
+
+@_command("audit")
+def _audit(warehouse: Warehouse) -> bool:
+    """Check the keys of the star schema; fail if any check does."""
+    checks = integrity_violations(Star(warehouse.read)).collect()
+    print(f"version {warehouse.version}", *(f"{check.check_name}: {check.violations}" for check in checks), sep="\n")
+    return all(check.passed for check in checks)
+
+
+@_command("mart")
+def _mart(warehouse: Warehouse) -> None:
+    """Publish the wide sales table."""
+    warehouse.publish(replace(revenue.SALES_MART, revenue.sales_mart(Star(warehouse.read))))
+
+
+@_command("report", _argument("name", choices=REPORTS), _argument("output", help="a new folder for Parquet files"))
+def _report(warehouse: Warehouse, name: str, output: str) -> None:
+    """Write a report on the warehouse."""
+    REPORTS[name](Star(warehouse.read)).write.parquet(output)
+
+
+@_command("register", _argument("database"), _argument("--copy-as", metavar="FORMAT", help="for example iceberg"))
+def _register(warehouse: Warehouse, database: str, copy_as: str | None) -> None:
+    """Make the tables available to SQL users, as views or as copies in another table format."""
+    for table in filter(warehouse.exists, TABLES.values()):
+        if copy_as:
+            print(catalog.export(warehouse, table, database, copy_as))
+        else:
+            print(catalog.register(warehouse, table, database))

@@ -36,6 +36,12 @@ def with_next_flag(versions: DataFrame, delivered: DataFrame, key: str, version_
     return marked.withColumn("next_flag", flag).drop("latest_key")
 
 
+def expiring_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:
+    """The stored rows that are current now and won't be after a merge, as they will then stand."""
+    expiring = with_next_flag(stored.where("is_current = 1"), delivered, key, version_key).where("next_flag = 0")
+    return expiring.withColumn("is_current", F.lit(0)).select(*stored.columns)
+
+
 def merge_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:
     """Type 2: add unseen versions and move ``is_current`` to each member's last delivered one.
 

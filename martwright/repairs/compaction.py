@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.schema import Table
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
-from martwright.sinks.changes import in_partitions, replace_partitions
+from martwright.sinks.changes import in_partitions, partitions_of, replace_partitions
 from martwright.sinks.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -31,14 +31,14 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     """
     column = table.partition_by
     layout = materialize(file_layout(warehouse, table), "file-layout")
-    needed = layout.selectExpr(column, "files", f"int(ceil(bytes / {target_bytes})) AS pieces").where("files > pieces")
-    pieces = {row[column]: row.pieces for row in needed.collect()}
-    if not pieces:
-        return layout
-    split = ", ".join(f"'{value}', {count}" for value, count in pieces.items() if count > 1) or "'', 1"
-    count = f"coalesce(try_element_at(map({split}), coalesce(string({column}), '{None}')), 1)"
-    rows = warehouse.read_with_files(table).where(in_partitions(table, pieces))
-    piece = F.expr(f"pmod(xxhash64(file_path, {', '.join(table.columns)}), {count})")
-    arranged = rows.repartition(min(sum(pieces.values()), shuffle_partitions(warehouse.spark)), column, piece)
-    warehouse.publish(replace_partitions(table, arranged, pieces, arranged=True))
+    sized = layout.selectExpr(column, "files", f"int(ceil(bytes / {target_bytes})) AS pieces")
+    needed = sized.where("files > pieces")
+    if values := partitions_of(table, needed):
+        # One row per partition folder, and so small enough to broadcast.
+        plan = F.broadcast(needed.selectExpr(f"{column} AS planned", "pieces"))
+        rows = warehouse.read_with_files(table).where(in_partitions(table, values))
+        dealt = rows.join(plan, F.expr(f"{column} <=> planned")).repartition(
+            shuffle_partitions(warehouse.spark), column, F.expr("pmod(xxhash64(file_path, row_index), pieces)")
+        )
+        warehouse.publish(replace_partitions(table, dealt, values, arranged=True))
     return layout

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +25,21 @@ from martwright.sources.literals import no_rows
 
 # Spark would otherwise start a task for every partition folder that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FILE_COLUMNS = {"write": "string", "file_path": "string", "file_size": "bigint"}
+_FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
 
 
 class PublishConflict(Exception):
     """Someone else published first. Nothing of the refused change is visible; reopen and try again."""
 
 
+class Write(NamedTuple):
+    """One folder of a table. Ids sort in the order of writing; ``retires`` hides partitions of earlier folders."""
+
+    id: str
+    retires: Sequence[int | None]
+    adopted_from: str | None = None
+
+
 class Warehouse:
     """The tables below ``root`` as of one version, by default the latest. Version 0 has no tables.
 
@@ -43,10 +52,8 @@ class Warehouse:
         self.spark = spark
         self._system = FileSystem(spark, root)
         self.root = self._system.qualified(root)
-        if version is None:
-            version = max(map(int, self._system.names(f"{self.root}/_versions")), default=0)
-        self.version = version
-        self._record = self._read_record(version) if version else {"tables": {}, "notes": {}}
+        self.version = self._latest_version() if version is None else version
+        self._record = self._read_record(self.version) if self.version else {"tables": {}, "notes": {}}
         self._in_transaction = False
 
     def at(self, version: int) -> Warehouse:
@@ -58,29 +65,31 @@ class Warehouse:
         return Warehouse(self.spark, self.root)
 
     def exists(self, table: Table) -> bool:
-        return bool(self._writes(table))
+        return bool(self.writes(table))
 
     def note(self, name: str) -> str | int | None:
         """What a job noted under this name when it published, such as how far it has come."""
         return self._record["notes"].get(name)
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold a table's rows, oldest first."""
-        return [self._folder(table, write) for write in self._writes(table)]
+    def writes(self, table: Table) -> list[Write]:
+        """The folders that make up a table, oldest first."""
+        return [Write(*fields) for fields in self._record["tables"].get(table.name, [])]
+
+    def folder(self, table: Table, write: Write) -> str:
+        return write.adopted_from or f"{self.root}/{table.name}/write={write.id}"
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows; none if the table doesn't exist yet."""
-        return self._scan(table, self._writes(table)).select(*table.columns)
+        return self._scan(table, self.writes(table)).drop("write")
 
     def read_with_files(self, table: Table) -> DataFrame:
-        """A table's rows, each with the ``write`` that added it and its ``file_path`` and ``file_size``."""
-        return self._scan(table, self._writes(table), with_files=True)
+        """A table's rows with the ``write`` that added each, its ``file_path``, ``file_size`` and ``row_index``."""
+        return self._scan(table, self.writes(table), _FILE_COLUMNS)
 
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The rows that were written to a table after an earlier version, without scanning the others."""
-        earlier = self.at(version)._writes(table)
-        later = [write for write in self._writes(table) if write not in earlier]
-        return self._scan(table, later).select(*table.columns)
+        earlier = {write.id for write in self.at(version).writes(table)}
+        return self._scan(table, [write for write in self.writes(table) if write.id not in earlier]).drop("write")
 
     @contextmanager
     def transaction(self, notes: Mapping[str, str | int] | None = None) -> Iterator[None]:
@@ -107,10 +116,10 @@ class Warehouse:
             raise ValueError("a table can have only one change at a time")
         planned = {}
         for change in changes:
-            kept = [] if change.replaces_table else self._writes(change.table)
-            write = {"id": f"{len(kept):08d}-{uuid.uuid4().hex[:12]}", "retires": list(change.replaces_partitions)}
-            planned[change.table] = [*kept, write]
-        folders = {table: self._folder(table, writes[-1]) for table, writes in planned.items()}
+            kept = [] if change.replaces_table else self.writes(change.table)
+            write_id = f"{len(kept):08d}-{uuid.uuid4().hex[:12]}"
+            planned[change.table] = [*kept, Write(write_id, change.replaces_partitions)]
+        folders = {table: self.folder(table, writes[-1]) for table, writes in planned.items()}
         run_together(self.spark, lambda change: change.write(folders[change.table]), changes)
         self._point(planned)
 
@@ -119,54 +128,69 @@ class Warehouse:
         if existing := [table.name for table in locations if self.exists(table)]:
             raise ValueError(f"can't adopt files for existing tables: {', '.join(existing)}")
         paths = {table: FileSystem(self.spark, path).qualified(path) for table, path in locations.items()}
-        self._point({table: [{"id": "", "retires": [], "adopted": path}] for table, path in paths.items()})
+        self._point({table: [Write("", (), path)] for table, path in paths.items()})
 
     def restore(self, table: Table, version: int) -> None:
         """Publish a table again as it was at an earlier version. No rows are read or written."""
-        self._point({table: self.at(version)._writes(table)})
+        self._point({table: self.at(version).writes(table)})
 
-    def _point(self, writes: Mapping[Table, list[dict]]) -> None:
+    def restore_all(self, version: int) -> None:
+        """Publish an earlier version again whole, with its marks and notes, so that its later loads can be redone."""
+        with self.transaction():
+            self._record = self.at(version)._record
+
+    def _point(self, writes: Mapping[Table, list[Write]]) -> None:
         with self.transaction():
             tables = self._record["tables"] | {table.name: listed for table, listed in writes.items()}
             self._record = self._record | {"tables": tables}
 
-    def _writes(self, table: Table) -> list[dict]:
-        return self._record["tables"].get(table.name, [])
-
-    def _folder(self, table: Table, write: dict) -> str:
-        return write.get("adopted") or f"{self.root}/{table.name}/write={write['id']}"
-
-    def _scan(self, table: Table, writes: list[dict], with_files: bool = False) -> DataFrame:
+    def _scan(self, table: Table, writes: list[Write], metadata: dict[str, str] | None = None) -> DataFrame:
         """Read all written folders in one scan, with ``write`` as a partition column to prune by."""
+        stored = table.columns | {"write": "string"}
         if not writes:
-            return no_rows(self.spark, table.columns | _FILE_COLUMNS)
-        columns = [*table.columns, *(["_metadata.file_path", "_metadata.file_size"] if with_files else [])]
-        adopted = [write["adopted"] for write in writes if "adopted" in write]
-        written = [self._folder(table, write) for write in writes if "adopted" not in write]
+            return no_rows(self.spark, stored | (metadata or {}))
+        columns = [*table.columns, *(f"_metadata.{name}" for name in metadata or ())]
+        adopted = [write.adopted_from for write in writes if write.adopted_from]
+        written = [self.folder(table, write) for write in writes if not write.adopted_from]
         scans = []
         with default_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
             if adopted:
                 reader = self.spark.read.schema(ddl(table.columns))
                 scans.append(reader.parquet(*adopted).selectExpr(*columns, "'' AS write"))
             if written:
-                reader = self.spark.read.schema(ddl(table.columns | {"write": "string"}))
-                reader = reader.option("basePath", f"{self.root}/{table.name}")
+                reader = self.spark.read.schema(ddl(stored)).option("basePath", f"{self.root}/{table.name}")
                 scans.append(reader.parquet(*written).selectExpr(*columns, "write"))
         rows = reduce(DataFrame.unionByName, scans)
         for write in writes:
-            if write["retires"]:
-                rows = rows.where(f"write >= '{write['id']}' OR NOT {in_partitions(table, write['retires'])}")
+            if write.retires:
+                rows = rows.where(f"write >= '{write.id}' OR NOT {in_partitions(table, write.retires)}")
         return rows
 
+    def _version_folder(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one where a listing would grow with their number."""
+        latest, step = 0, 1
+        while step:
+            if self._system.exists(self._version_folder(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
     def _read_record(self, version: int) -> dict:
-        return json.loads(self._system.first_line(f"{self.root}/_versions/{version:010d}/version.json"))
+        path = f"{self._version_folder(version)}/version.json"
+        if not self._system.exists(path):
+            raise ValueError(f"{self.root} has no version {version}")
+        return json.loads(self._system.first_line(path))
 
     def _claim_next_version(self) -> None:
         """Rename a draft folder to the next number, then read whose record is there."""
         version, record = self.version + 1, self._record | {"id": uuid.uuid4().hex}
         draft = f"{self.root}/_versions/_draft-{record['id']}"
         self._system.create(f"{draft}/version.json", json.dumps(record))
-        self._system.move(draft, f"{self.root}/_versions/{version:010d}")
+        self._system.move(draft, self._version_folder(version))
         if self._read_record(version)["id"] != record["id"]:
             raise PublishConflict(f"another run has published version {version} of {self.root}")
         self.version = version

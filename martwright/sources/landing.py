@@ -77,6 +77,8 @@ class Delivery:
 
     def read_inferred(self) -> DataFrame:
         """The rows under the types that Spark infers, for exploring a feed; this costs an extra pass."""
+        if not self.paths:
+            return no_rows(self.spark, self.feed.columns)
         reader = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline, inferSchema=True)
         return reader.option("timeZone", "UTC").csv(list(self.paths))
 

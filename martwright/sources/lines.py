@@ -6,7 +6,7 @@ and parsed where it lies, so a file is never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_form import csv_fields
@@ -17,6 +17,7 @@ from martwright.functions.times import iso_date, iso_instant
 from martwright.schema import DISCOUNT_TYPE, ORDERS, PRODUCTS, USERS, Feed, Table
 from martwright.operators.dimensions import USER_TEXT
 from martwright.operators.joins import lookup
+from martwright.scratch import materialize
 
 LINE_COLUMNS = {"path": "string", "line_no": "bigint", "line": "string"}
 QUARANTINED_LINES = Table(
@@ -30,6 +31,26 @@ _FLAW = """
          WHEN size(fields) > size(names) THEN 'too_many_fields' END AS reason"""
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files below a folder as a table of numbered lines.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and the splits'
+    line counts then give each split's first number, so no file is sorted or gathered.
+    """
+    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
+    located = text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    located = materialize(located, "raw-lines")
+    splits = located.groupBy("path", "split").agg(F.expr("min(serial) AS first"), F.expr("count(*) AS size"))
+    lines_before = "sum(size) OVER (PARTITION BY path ORDER BY split) - size"
+    offsets = splits.selectExpr("path", "split", f"{lines_before} - first + 1 AS offset")
+    return lookup(located, offsets, ["path", "split"]).selectExpr("path", "serial + offset AS line_no", "line")
+
+
 def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines of one feed's files."""
     return lines.where(f"endswith(path, '/{feed.file_name}')")

@@ -8,6 +8,8 @@ from martwright.models import queries as models
 from martwright.models import sql as models_sql
 from martwright.plans import queries as plans
 from martwright.plans import sql as plans_sql
+from martwright.previews import queries as previews
+from martwright.previews import sql as previews_sql
 from martwright.quality import queries as quality
 from martwright.quality import sql as quality_sql
 from martwright.repairs import queries as repairs
@@ -90,4 +92,18 @@ STATEMENTS = {
     streaming.stream_price_alerts: streaming_sql.PRICE_ALERTS,
     streaming.stream_signup_orders: streaming_sql.SIGNUP_ORDERS,
     models.price_elasticity: models_sql.CATEGORY_ELASTICITY,
+    previews.users_as_read: previews_sql.USERS_AS_READ,
+    previews.users_as_typed: previews_sql.USERS_AS_TYPED,
+    previews.products_as_keyed: previews_sql.PRODUCTS_AS_KEYED,
+    previews.retained_users: previews_sql.RETAINED_USERS,
+    previews.merged_users: previews_sql.MERGED_USERS,
+    previews.added_versions: previews_sql.ADDED_VERSIONS,
+    previews.expired_versions: previews_sql.EXPIRED_VERSIONS,
+    previews.untouched_products: previews_sql.UNTOUCHED_PRODUCTS,
+    previews.merged_products: previews_sql.MERGED_PRODUCTS,
+    previews.orders_with_user: previews_sql.ORDERS_WITH_USER,
+    previews.orders_with_product: previews_sql.ORDERS_WITH_PRODUCT,
+    previews.new_facts: previews_sql.NEW_FACTS,
+    previews.fact_day_span: previews_sql.FACT_DAY_SPAN,
+    previews.calendar_days: previews_sql.CALENDAR_DAYS,
 }
