@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
+_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def iso_date(text: str) -> Column:
@@ -20,15 +21,12 @@ def iso_instant(text: str) -> Column:
     Text without an offset is UTC. The pattern keeps out the looser spellings that Spark's cast
     accepts, and the cast keeps out days, hours and offsets that don't exist.
     """
-    bare = f"trim({text})"
     return F.expr(
         rf"""
-        CASE WHEN {text} RLIKE r'^ *{_DATE}(?:{_TIME})? *\z' THEN try_cast(
-            CASE WHEN length({bare}) = 10 THEN concat({bare}, 'T00:00:00Z')
-                 WHEN endswith({bare}, 'Z') OR substr({bare}, -6, 1) IN ('+', '-') THEN {bare}
-                 ELSE concat({bare}, 'Z') END
-            AS timestamp_ltz)
-        END"""
+        try_cast(CASE WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_OFFSET} *\z' THEN {text}
+                      WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN concat(trim({text}), 'Z')
+                      WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN concat(trim({text}), 'T00:00:00Z') END
+                 AS timestamp_ltz)"""
     )
 
 

@@ -15,12 +15,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, with the smallest hash. That removes
     a constant share of the nodes whatever the graph's shape, so chains of any length take
     a logarithmic number of passes over ever fewer edges. No component is gathered anywhere.
+    The first pass goes by the nodes' own order instead, which settles every star around its smallest node.
     """
     edges = materialize(edges.select("a", "b"), "edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-        chosen = F.expr(f"min_by(option, xxhash64({len(passes)}, option)) AS component")
+        chosen = F.expr(f"min_by(option, xxhash64({len(passes)}, option))" if passes else "min(option)").alias("component")
         merged = materialize(options.groupBy("node").agg(chosen), "merged-nodes")
         ends = {end: merged.selectExpr(f"node AS {end}", f"component AS new_{end}") for end in ("a", "b")}
         remaining = lookup_each(edges, ends).where("new_a != new_b")

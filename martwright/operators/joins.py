@@ -6,16 +6,20 @@ and a dimension nearly always is, to make its keys unique. Hence the explicit sa
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
 
 # Only the choice of keys to spread comes from a sample. Every row is joined either way.
 SAMPLE_SHARE = 0.01
-SALTED_KEYS = 512
+MOST_SALTED_KEYS = 1024
+
+Key = tuple[str, ...]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,32 +28,69 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """A small extract of a large table, written out if Spark can't otherwise tell that it is small.
+
+    Spark takes a filtered or grouped table to be as large as its source, and would shuffle the other
+    side of a join for nothing. Written rows have a true size, and are broadcast only if that fits.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """``rows.join(dimension, on, how)`` for a left, inner, semi or anti join whose left side may be skewed.
 
-    If either side is small, Spark joins as it sees fit. Otherwise the busiest keys are salted.
+    If either side is small, Spark joins as it sees fit. Otherwise the hot keys are found in a sample
+    and salted. Where ``rows`` is costly to compute, ``skewed_like`` gives cheaper rows to sample.
     """
-    return _join(rows, dimension, [on] if isinstance(on, str) else list(on), how, sampled=rows)
+    key = (on,) if isinstance(on, str) else tuple(on)
+    return _join_all(rows, {key: dimension}, how, rows if skewed_like is None else skewed_like)
+
+
+def lookup_each(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame]) -> DataFrame:
+    """Left-join one dimension per key, with a single sample of ``rows`` for all of them."""
+    keyed = {(on,) if isinstance(on, str) else on: dimension for on, dimension in dimensions.items()}
+    return _join_all(rows, keyed, "left", rows)
 
 
-def lookup_each(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join one dimension per key column, sampling ``rows`` itself and never an earlier join."""
-    joined = rows
+def _join_all(rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame) -> DataFrame:
+    shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot = _hot_hashes(sampled, shuffled) if shuffled and not fits_broadcast(sampled) else {}
     for key, dimension in dimensions.items():
-        joined = _join(joined, dimension, [key], "left", sampled=rows)
-    return joined
-
-
-def _join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, sampled: DataFrame) -> DataFrame:
-    if fits_broadcast(dimension) or fits_broadcast(sampled):
-        return rows.join(dimension, keys, how)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = sampled.selectExpr(f"{key_hash} AS key").sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
-    busiest = [f"{row.key}L" for row in counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()]
-    if not busiest:
-        return rows.join(dimension, keys, how)
-    # The input partition is the salt: it tells even identical rows apart, and a retried task repeats it.
-    is_busy, salts = f"{key_hash} IN ({', '.join(busiest)})", shuffle_partitions(rows.sparkSession)
-    spread = rows.selectExpr("*", f"if({is_busy}, spark_partition_id() % {salts}, 0) AS _salt")
-    copied = dimension.selectExpr("*", f"explode(sequence(0, if({is_busy}, {salts - 1}, 0))) AS _salt")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+        if key in hot:
+            rows = _salted_join(rows, dimension, key, how, hot[key])
+        else:
+            rows = rows.join(dimension, list(key), how)
+    return rows
+
+
+def _hash(key: Key) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+    """Per key, the hashes of the values that alone have half of a task's fair share of the rows, or more."""
+    # The constant in first place counts the whole sample.
+    hashes = rows.selectExpr(f"array(0L, {', '.join(map(_hash, keys))}) AS hashes").sample(SAMPLE_SHARE, seed=0)
+    counts = hashes.selectExpr("posexplode(hashes) AS (place, hash)").groupBy("place", "hash").count()
+    busiest = counts.orderBy(F.desc("count"), "place").take(MOST_SALTED_KEYS + 1)
+    tasks, hot = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for place, value, count in busiest[1:]:
+        if 2 * count * tasks >= busiest[0]["count"]:
+            hot[keys[place - 1]].append(value)
+    return hot
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: Key, how: str, hashes: Sequence[int]) -> DataFrame:
+    """The input partition is the salt: it tells even identical rows apart, and a retried task repeats it."""
+    is_hot = f"{_hash(key)} IN ({', '.join(f'{value}L' for value in hashes)})"
+    salts = shuffle_partitions(rows.sparkSession)
+    spread = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    copied = dimension.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")

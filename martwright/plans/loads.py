@@ -106,4 +106,4 @@ def load_orders(warehouse: Warehouse, delivery: Delivery) -> None:
 
 def load_calendar(warehouse: Warehouse) -> None:
     """The calendar job: rebuild the calendar over the days of the fact table, which may be missing or empty."""
-    warehouse.publish(replace(CALENDAR, calendar_of(warehouse.read(FACT_ORDERS))))
+    warehouse.publish(replace(CALENDAR, calendar_of(warehouse.read_partition_column(FACT_ORDERS))))

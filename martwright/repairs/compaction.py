@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martwright.schema import Table
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
-from martwright.sinks.changes import in_partitions, partitions_of, replace_partitions
+from martwright.sinks.changes import replace_partitions
+from martwright.sinks.folders import partitions_of
 from martwright.sinks.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -36,7 +37,7 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     if values := partitions_of(table, needed):
         # One row per partition folder, and so small enough to broadcast.
         plan = F.broadcast(needed.selectExpr(f"{column} AS planned", "pieces"))
-        rows = warehouse.read_with_files(table).where(in_partitions(table, values))
+        rows = warehouse.read_with_files(table, values)
         dealt = rows.join(plan, F.expr(f"{column} <=> planned")).repartition(
             shuffle_partitions(warehouse.spark), column, F.expr("pmod(xxhash64(file_path, row_index), pieces)")
         )

@@ -12,7 +12,8 @@ from martwright.operators.winners import greatest_per
 from martwright.plans.control import DEFAULT_LOAD, read_mark
 from martwright.plans.loads import resolve_against
 from martwright.scratch import cached, materialize
-from martwright.sinks.changes import Change, append, in_partitions, partitions_of, replace_partitions
+from martwright.sinks.changes import Change, append, replace_partitions
+from martwright.sinks.folders import Partition, partitions_of
 from martwright.sinks.warehouse import Warehouse
 
 _CORRECTION_ORDER = ("drop_date", "date_sk", "quantity", "discount", "user_sk", "product_sk")
@@ -28,7 +29,7 @@ def upsert_corrections(warehouse: Warehouse, orders: DataFrame) -> None:
         latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER)
         winners = materialize(latest.drop("drop_date"), "corrections")
         days = partitions_of(FACT_ORDERS, lookup(stored, winners.select("order_id"), "order_id", "left_semi"))
-        merged = merge_latest(stored.where(in_partitions(FACT_ORDERS, days)), winners, "order_id")
+        merged = merge_latest(warehouse.read(FACT_ORDERS, days), winners, "order_id")
         warehouse.publish(replace_partitions(FACT_ORDERS, merged, days), _new_rejects(warehouse, resolved))
 
 
@@ -43,7 +44,7 @@ def backfill(warehouse: Warehouse, orders: DataFrame, name: str = DEFAULT_LOAD)
         warehouse.publish(append(FACT_ORDERS, facts_of(resolved).distinct()), _new_rejects(warehouse, resolved))
 
 
-def remove_copies(warehouse: Warehouse) -> list[int | None]:
+def remove_copies(warehouse: Warehouse) -> list[Partition]:
     """Keep facts that are equal in every column once, and return the days that had to be rewritten.
 
     Facts without an order id all stay, since nothing shows that they are the same order.
@@ -52,7 +53,7 @@ def remove_copies(warehouse: Warehouse) -> list[int | None]:
     copies = stored.where("order_id IS NOT NULL").groupBy(*stored.columns).count().where("count > 1")
     days = partitions_of(FACT_ORDERS, copies)
     if days:
-        affected = stored.where(in_partitions(FACT_ORDERS, days))
+        affected = warehouse.read(FACT_ORDERS, days)
         kept = affected.where("order_id IS NOT NULL").distinct().unionByName(affected.where("order_id IS NULL"))
         warehouse.publish(replace_partitions(FACT_ORDERS, kept, days))
     return days

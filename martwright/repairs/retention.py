@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from martwright.schema import Table
+from martwright.sinks.folders import partition_name
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.files import FileSystem
 
-# What Spark calls the folder of a partition whose value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def unused_folders(warehouse: Warehouse, table: Table, kept_versions: int = 1) -> list[str]:
     """The table's folders that none of the last ``kept_versions`` versions reads.
@@ -18,19 +18,15 @@ def unused_folders(warehouse: Warehouse, table: Table, kept_versions: int = 1) -
     """
     if kept_versions < 1:
         raise ValueError("the current version must be kept")
-    retired: dict[str, set[int | None]] = {}
+    location = warehouse.location(table)
+    in_use: dict[str, set[str]] = defaultdict(set)
     for version in range(max(warehouse.version - kept_versions, 0) + 1, warehouse.version + 1):
-        hidden: set[int | None] = set()
-        for write in reversed(warehouse.at(version).writes(table)):
-            folder = warehouse.folder(table, write)
-            retired[folder] = retired.get(folder, hidden) & hidden
-            hidden = hidden | set(write.retires)
-    system, base = FileSystem(warehouse.spark, warehouse.root), f"{warehouse.root}/{table.name}"
-    unused = []
-    for folder in (f"{base}/{name}" for name in system.names(base) if name.startswith("write=")):
-        if folder not in retired:
+        for write in warehouse.at(version).writes(table):
+            in_use[write.folder(location)].update(partition_name(table, value) for value in write.partitions)
+    system, unused = FileSystem(warehouse.spark, location), []
+    for folder in (f"{location}/{name}" for name in system.names(location) if name.startswith("write=")):
+        if folder not in in_use:
             unused.append(folder)
-        elif retired[folder]:
-            names = {f"{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in retired[folder]}
-            unused += [f"{folder}/{name}" for name in system.names(folder) if name in names]
+        elif table.partition_by:
+            unused += [f"{folder}/{name}" for name in system.names(folder) if name not in in_use[folder]]
     return unused

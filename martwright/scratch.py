@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import default_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,9 +54,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in executor memory or on disk while several actions read them; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Keep rows in executor memory or on disk while several actions read them; lost blocks are recomputed.
+
+    They aren't dictionary-encoded, which for hashes and times takes longer than computing them again.
+    """
+    with default_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -7,8 +7,8 @@ import hashlib
 from pyspark.sql import functions as F
 
 from martwright.schema import Table, ddl
-from martwright.sinks.changes import in_partitions
-from martwright.sinks.warehouse import Warehouse, Write
+from martwright.sinks.folders import Write
+from martwright.sinks.warehouse import Warehouse
 
 
 def register(warehouse: Warehouse, table: Table, database: str) -> str:
@@ -22,11 +22,9 @@ def register(warehouse: Warehouse, table: Table, database: str) -> str:
         raise ValueError(f"{table.name} has not been published")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{warehouse.root}/_catalog')}")
     selects = []
-    for place, write in enumerate(writes):
-        retired = [value for later in writes[place + 1 :] for value in later.retires]
-        visible = f"NOT {in_partitions(table, retired)}" if retired else "true"
+    for write in writes:
         part = _external_table(warehouse, table, write, database)
-        selects.append(f"SELECT {', '.join(table.columns)} FROM {part} WHERE {visible}")
+        selects.append(f"SELECT {', '.join(table.columns)} FROM {part} WHERE {write.visible(table)}")
     view = f"{database}.{table.name}"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
     return view
@@ -51,7 +49,7 @@ def export(warehouse: Warehouse, table: Table, namespace: str, provider: str) ->
 
 
 def _external_table(warehouse: Warehouse, table: Table, write: Write, database: str) -> str:
-    spark, folder = warehouse.spark, warehouse.folder(table, write)
+    spark, folder = warehouse.spark, write.folder(warehouse.location(table))
     name = f"{database}.{table.name}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     if write.adopted_from:
         return f"parquet.`{folder.replace('`', '``')}`"
@@ -60,7 +58,8 @@ def _external_table(warehouse: Warehouse, table: Table, write: Write, database:
         layout = f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by}) INTO {table.buckets} BUCKETS"
     elif table.partition_by:
         layout = f"PARTITIONED BY ({table.partition_by})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet {layout} LOCATION {_quoted(folder)}")
+    storage = f"USING parquet {layout} LOCATION {_quoted(folder)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) {storage}")
     if table.partition_by:
         spark.catalog.recoverPartitions(name)
     return name

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from martwright.schema import Table
 from martwright.session import default_setting
+from martwright.sinks.folders import Partition
 
 # A small load that touches many partitions spends its time opening files, so it should use all cores.
 _SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
@@ -22,7 +23,7 @@ class Change:
     table: Table
     rows: DataFrame
     replaces_table: bool = False
-    replaces_partitions: tuple[int | None, ...] = ()
+    replaces_partitions: tuple[Partition, ...] = ()
     arranged: bool = False
 
     def write(self, folder: str) -> None:
@@ -47,7 +48,7 @@ def replace(table: Table, rows: DataFrame) -> Change:
     return Change(table, rows, replaces_table=True)
 
 
-def replace_partitions(table: Table, rows: DataFrame, values: Iterable[int | None], arranged: bool = False) -> Change:
+def replace_partitions(table: Table, rows: DataFrame, values: Iterable[Partition], arranged: bool = False) -> Change:
     """Retire the table's rows in the given partitions and add ``rows``; other partitions aren't rewritten.
 
     With ``arranged``, the caller has already dealt the rows out to tasks, one file's worth at a time.
@@ -55,19 +56,6 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[int | Non
     return Change(table, rows, replaces_partitions=tuple(values), arranged=arranged)
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
-    """The partitions of a table that rows fall into: one value per folder, however many rows there are."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
-
-
-def in_partitions(table: Table, values: Iterable[int | None]) -> str:
-    """An SQL condition, never null, that Spark prunes a table's partitions by."""
-    values = set(values)
-    listed = ", ".join(str(value) for value in sorted(values - {None})) or "NULL"
-    column = table.partition_by
-    return f"coalesce({column} IN ({listed}), {f'{column} IS NULL' if None in values else 'false'})"
-
-
 def _write_partitions(rows: DataFrame, table: Table, folder: str) -> None:
     with default_setting(rows.sparkSession, *_SMALLEST_WRITE_TASK):
         rows.write.partitionBy(table.partition_by).parquet(folder)

@@ -10,36 +10,24 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.schema import Table, ddl
-from martwright.session import default_setting, run_together
-from martwright.sinks.changes import Change, in_partitions
+from martwright.schema import Table
+from martwright.session import run_together
+from martwright.sinks.changes import Change
+from martwright.sinks.folders import Partition, Write, in_partitions, partition_value, scan
 from martwright.sources.files import FileSystem
-from martwright.sources.literals import no_rows
-
-# Spark would otherwise start a task for every partition folder that it lists.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
+from martwright.sources.literals import numbers
 
 
 class PublishConflict(Exception):
     """Someone else published first. Nothing of the refused change is visible; reopen and try again."""
 
 
-class Write(NamedTuple):
-    """One folder of a table. Ids sort in the order of writing; ``retires`` hides partitions of earlier folders."""
-
-    id: str
-    retires: Sequence[int | None]
-    adopted_from: str | None = None
-
-
 class Warehouse:
     """The tables below ``root`` as of one version, by default the latest. Version 0 has no tables.
 
@@ -71,25 +59,37 @@ class Warehouse:
         """What a job noted under this name when it published, such as how far it has come."""
         return self._record["notes"].get(name)
 
+    def location(self, table: Table) -> str:
+        """The folder that a table's writes go into."""
+        return f"{self.root}/{table.name}"
+
     def writes(self, table: Table) -> list[Write]:
         """The folders that make up a table, oldest first."""
-        return [Write(*fields) for fields in self._record["tables"].get(table.name, [])]
+        return [Write(**fields) for fields in self._record["tables"].get(table.name, [])]
 
-    def folder(self, table: Table, write: Write) -> str:
-        return write.adopted_from or f"{self.root}/{table.name}/write={write.id}"
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """A table's rows, or those of some partitions; none if the table doesn't exist yet."""
+        return self._scan(table, self.writes(table), partitions, with_files=False)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows; none if the table doesn't exist yet."""
-        return self._scan(table, self.writes(table)).drop("write")
-
-    def read_with_files(self, table: Table) -> DataFrame:
-        """A table's rows with the ``write`` that added each, its ``file_path``, ``file_size`` and ``row_index``."""
-        return self._scan(table, self.writes(table), _FILE_COLUMNS)
+    def read_with_files(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """``read`` with the ``write`` that added each row, its ``file_path``, ``file_size`` and ``row_index``."""
+        return self._scan(table, self.writes(table), partitions, with_files=True)
 
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The rows that were written to a table after an earlier version, without scanning the others."""
         earlier = {write.id for write in self.at(version).writes(table)}
-        return self._scan(table, [write for write in self.writes(table) if write.id not in earlier]).drop("write")
+        later = [write for write in self.writes(table) if write.id not in earlier]
+        return self._scan(table, later, None, with_files=False)
+
+    def partitions(self, table: Table) -> set[Partition]:
+        """The partitions that a table's own writes hold; what adopted files hold isn't known."""
+        return {value for write in self.writes(table) for value in write.partitions}
+
+    def read_partition_column(self, table: Table) -> DataFrame:
+        """Every value of a table's partition column at least once. Only adopted files are opened for it."""
+        adopted = [write for write in self.writes(table) if write.adopted_from]
+        values = [self._scan(table, [write], None, with_files=False).select(table.partition_by) for write in adopted]
+        return reduce(DataFrame.unionByName, values, numbers(self.spark, table.partition_by, self.partitions(table)))
 
     @contextmanager
     def transaction(self, notes: Mapping[str, str | int] | None = None) -> Iterator[None]:
@@ -114,21 +114,20 @@ class Warehouse:
         """Write changes to different tables side by side, then make them visible together."""
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("a table can have only one change at a time")
-        planned = {}
-        for change in changes:
-            kept = [] if change.replaces_table else self.writes(change.table)
-            write_id = f"{len(kept):08d}-{uuid.uuid4().hex[:12]}"
-            planned[change.table] = [*kept, Write(write_id, change.replaces_partitions)]
-        folders = {table: self.folder(table, writes[-1]) for table, writes in planned.items()}
-        run_together(self.spark, lambda change: change.write(folders[change.table]), changes)
-        self._point(planned)
+        written = run_together(self.spark, self._write, changes)
+        self._point({change.table: writes for change, writes in zip(changes, written)})
 
     def adopt(self, locations: Mapping[Table, str]) -> None:
         """Start tables from existing Parquet files where they lie, without copying or ever changing them."""
         if existing := [table.name for table in locations if self.exists(table)]:
             raise ValueError(f"can't adopt files for existing tables: {', '.join(existing)}")
-        paths = {table: FileSystem(self.spark, path).qualified(path) for table, path in locations.items()}
-        self._point({table: [Write("", (), path)] for table, path in paths.items()})
+        writes = {}
+        for table, path in locations.items():
+            system = FileSystem(self.spark, path)
+            if not system.exists(path):
+                raise ValueError(f"can't adopt {path}: it does not exist")
+            writes[table] = [Write("adopted", adopted_from=system.qualified(path))]
+        self._point(writes)
 
     def restore(self, table: Table, version: int) -> None:
         """Publish a table again as it was at an earlier version. No rows are read or written."""
@@ -139,32 +138,31 @@ class Warehouse:
         with self.transaction():
             self._record = self.at(version)._record
 
+    def _scan(
+        self, table: Table, writes: list[Write], partitions: Collection[Partition] | None, with_files: bool
+    ) -> DataFrame:
+        if partitions is None:
+            return scan(self.spark, table, self.location(table), writes, with_files)
+        rows = scan(self.spark, table, self.location(table), [write.only(partitions) for write in writes], with_files)
+        return rows.where(in_partitions(table, partitions))
+
+    def _write(self, change: Change) -> list[Write]:
+        """Write a change's rows, and return the folders that its table consists of once it is published."""
+        table, new = change.table, Write(uuid.uuid4().hex[:16])
+        folder = new.folder(self.location(table))
+        change.write(folder)
+        if table.partition_by:
+            new = new._replace(partitions=[partition_value(name) for name in self._system.names(folder)])
+        kept = [] if change.replaces_table else self.writes(table)
+        if table.partition_by:
+            kept = [write.without(change.replaces_partitions) for write in kept]
+            kept = [write for write in kept if write.partitions or write.adopted_from]
+        return [*kept, new]
+
     def _point(self, writes: Mapping[Table, list[Write]]) -> None:
         with self.transaction():
-            tables = self._record["tables"] | {table.name: listed for table, listed in writes.items()}
-            self._record = self._record | {"tables": tables}
-
-    def _scan(self, table: Table, writes: list[Write], metadata: dict[str, str] | None = None) -> DataFrame:
-        """Read all written folders in one scan, with ``write`` as a partition column to prune by."""
-        stored = table.columns | {"write": "string"}
-        if not writes:
-            return no_rows(self.spark, stored | (metadata or {}))
-        columns = [*table.columns, *(f"_metadata.{name}" for name in metadata or ())]
-        adopted = [write.adopted_from for write in writes if write.adopted_from]
-        written = [self.folder(table, write) for write in writes if not write.adopted_from]
-        scans = []
-        with default_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
-            if adopted:
-                reader = self.spark.read.schema(ddl(table.columns))
-                scans.append(reader.parquet(*adopted).selectExpr(*columns, "'' AS write"))
-            if written:
-                reader = self.spark.read.schema(ddl(stored)).option("basePath", f"{self.root}/{table.name}")
-                scans.append(reader.parquet(*written).selectExpr(*columns, "write"))
-        rows = reduce(DataFrame.unionByName, scans)
-        for write in writes:
-            if write.retires:
-                rows = rows.where(f"write >= '{write.id}' OR NOT {in_partitions(table, write.retires)}")
-        return rows
+            changed = {table.name: [write._asdict() for write in listed] for table, listed in writes.items()}
+            self._record = self._record | {"tables": self._record["tables"] | changed}
 
     def _version_folder(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}"

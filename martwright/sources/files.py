@@ -33,7 +33,10 @@ class FileSystem:
         """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # The paths leave the JVM as one text, since fetching them one by one takes three calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        text = self._java("org.apache.hadoop.util.StringUtils").join("\0\0", self._java("java.util.Arrays").asList(paths))
+        names = (path.rpartition("/")[2] for path in text.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str | None:

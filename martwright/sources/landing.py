@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,6 @@ _READ_OPTIONS = CSV_DIALECT | {
     "columnNameOfCorruptRecord": "unparsed_line",
     "enforceSchema": "false",
 }
-_DROP_DATE = r"try_cast(regexp_extract(_metadata.file_path, r'.*/(\d{4}-\d\d-\d\d)/', 1) AS date) AS drop_date"
 
 
 class UnusableDelivery(Exception):
@@ -42,6 +42,19 @@ def folder_date(name: str) -> date | None:
         return None
 
 
+def _drop_date(depth: int | str) -> str:
+    """SQL for the date that names the folder ``depth`` steps above a row's file; null for a depth of 0."""
+    name = f"left(substring_index(_metadata.file_path, '/', -1 - {depth}), 10)" if depth else "NULL"
+    return f"try_cast({name} AS date) AS drop_date"
+
+
+class _Layout(NamedTuple):
+    """What files must share to be read in one scan: their column names, and how far up their dated folder is."""
+
+    header: tuple[str, ...]
+    depth: int
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Files of one feed that are loaded together.
@@ -67,13 +80,13 @@ class Delivery:
         Columns are matched by header name, whatever their order and case: extra ones are dropped
         and missing ones are null. A value that isn't of its type is null, and the row stays.
         """
-        by_header = defaultdict(list)
+        by_layout = defaultdict(list)
         for path in self.paths:
-            if header := self._header(path):
-                by_header[header].append(path)
-        if not by_header:
+            if layout := self._layout(path):
+                by_layout[layout].append(path)
+        if not by_layout:
             return no_rows(self.spark, self.feed.columns | DELIVERY_COLUMNS)
-        return reduce(DataFrame.unionByName, (self._scan(*layout) for layout in by_header.items()))
+        return reduce(DataFrame.unionByName, (self._scan(layout, paths) for layout, paths in by_layout.items()))
 
     def read_inferred(self) -> DataFrame:
         """The rows under the types that Spark infers, for exploring a feed; this costs an extra pass."""
@@ -82,29 +95,30 @@ class Delivery:
         reader = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline, inferSchema=True)
         return reader.option("timeZone", "UTC").csv(list(self.paths))
 
-    def _header(self, path: str) -> tuple[str, ...]:
-        """The lower-cased column names of a file; none if it is empty."""
+    def _layout(self, path: str) -> _Layout | None:
+        """The layout of a file, or of a folder of parts; None if it is empty."""
         system = FileSystem(self.spark, path)
         if not system.exists(path):
             raise UnusableDelivery(f"{path} does not exist")
         parts = [f"{path}/{name}" for name in system.names(path)] if system.is_folder(path) else [path]
         line = next((line for line in map(system.first_line, parts) if line is not None), None)
         if line is None:
-            return ()
+            return None
         names = tuple(name.lower() for name in next(csv.reader([line.removeprefix("\ufeff")])))
         if "id" not in names:
             raise UnusableDelivery(f"the header of {path} has no id column")
-        return names
+        folders = reversed(parts[0].split("/")[:-1])
+        return _Layout(names, next((depth for depth, name in enumerate(folders, 1) if folder_date(name)), 0))
 
-    def _scan(self, header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        declared = self.feed.columns
+    def _scan(self, layout: _Layout, paths: list[str]) -> DataFrame:
+        header, declared = layout.header, self.feed.columns
         unique = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
         schema = {name: declared.get(name, "string") for name in unique} | {"unparsed_line": "string"}
         # Spark checks every part's header against the schema, unless a name had to be made up.
         options = _READ_OPTIONS | {"multiLine": self.multiline, "enforceSchema": tuple(unique) != header}
         columns = [name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in declared.items()]
         rows = self.spark.read.schema(ddl(schema)).options(**options).csv(paths)
-        return rows.selectExpr(*columns, _DROP_DATE, "unparsed_line")
+        return rows.selectExpr(*columns, _drop_date(layout.depth), "unparsed_line")
 
 
 @dataclass(frozen=True)
@@ -142,4 +156,5 @@ class Landing:
         reader = self.spark.readStream.schema(ddl(feed.columns | {"unparsed_line": "string"}))
         reader = reader.options(**_READ_OPTIONS, multiLine=self.multiline, maxFileAge="36500d")
         rows = reader.csv(f"{self.base.rstrip('/')}/[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]/{feed.file_name}")
-        return rows.selectExpr(*feed.columns, _DROP_DATE, "unparsed_line")
+        depth = f"if(endswith(_metadata.file_path, '/{feed.file_name}'), 1, 2)"
+        return rows.selectExpr(*feed.columns, _drop_date(depth), "unparsed_line")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,6 +14,12 @@ def one_row(spark: SparkSession, columns: dict[str, str], **values: object) -> D
     return spark.sql(f"SELECT {', '.join(fields)}", args=texts)
 
 
+def numbers(spark: SparkSession, name: str, values: Iterable[int | None]) -> DataFrame:
+    """A column ``name`` of 32-bit integers."""
+    listed = ", ".join("NULL" if value is None else str(value) for value in values)
+    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<int>)) AS {name}")
+
+
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return one_row(spark, columns).where("false")

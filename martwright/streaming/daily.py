@@ -10,7 +10,8 @@ from martwright.functions.numbers import total
 from martwright.schema import DELIVERY_COLUMNS, ORDERS, Table
 from martwright.operators.facts import with_order_time
 from martwright.scratch import cached
-from martwright.sinks.changes import append, in_partitions, partitions_of, replace_partitions
+from martwright.sinks.changes import append, replace_partitions
+from martwright.sinks.folders import partitions_of
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
 
@@ -49,8 +50,7 @@ def daily_summary(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
             )
             years = partitions_of(DAILY_SUMMARY, differences)
             revised = (
-                current.read(DAILY_SUMMARY)
-                .where(in_partitions(DAILY_SUMMARY, years))
+                current.read(DAILY_SUMMARY, years)
                 .unionByName(differences)
                 .groupBy("year", "order_day", "product_id")
                 .agg(*(total(name).alias(name) for name in _TOTALS))

@@ -10,7 +10,7 @@ from martwright.functions.numbers import total
 from martwright.functions.times import month_number, utc_day
 from martwright.schema import Table
 from martwright.operators.facts import with_order_time
-from martwright.sinks.changes import partitions_of, replace_partitions
+from martwright.sinks.changes import replace_partitions
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
 
@@ -61,11 +61,12 @@ def order_sessions(warehouse: Warehouse, orders: DataFrame, quiet_minutes: int =
         earliest = batch.select(utc_day("min(first_order_at)").alias("day")).select(month_number("day")).first()[0]
         if earliest is None:
             return
-        reachable = current.read(SESSIONS).where(f"closing_month >= {earliest}")
-        merged = merge_sessions(reachable.select(*SESSION_COLUMNS).unionByName(batch), quiet_minutes)
-        closing = merged.withColumn("day", utc_day(f"timestamp_seconds(unix_seconds(last_order_at) + {quiet_minutes * 60})"))
-        rows = closing.withColumn("closing_month", month_number("day"))
-        current.publish(replace_partitions(SESSIONS, rows, partitions_of(SESSIONS, reachable)))
+        months = [month for month in current.partitions(SESSIONS) if month >= earliest]
+        reachable = current.read(SESSIONS, months).select(*SESSION_COLUMNS)
+        merged = merge_sessions(reachable.unionByName(batch), quiet_minutes)
+        closes_at = f"timestamp_seconds(unix_seconds(last_order_at) + {quiet_minutes * 60})"
+        rows = merged.withColumn("day", utc_day(closes_at)).withColumn("closing_month", month_number("day"))
+        current.publish(replace_partitions(SESSIONS, rows, months))
 
     timed = with_order_time(orders.where("user_id IS NOT NULL")).where("ordered_at IS NOT NULL")
     pieces = timed.selectExpr(
