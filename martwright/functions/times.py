@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
@@ -19,20 +19,32 @@ def iso_instant(text: str) -> Column:
     """Read an ISO date with an optional time, fraction and offset; null if it is anything else.
 
     Text without an offset is UTC. The pattern keeps out the looser spellings that Spark's cast
-    accepts, and the cast keeps out days, hours and offsets that don't exist.
+    accepts, and the cast keeps out days and offsets that don't exist.
     """
-    return F.expr(
-        rf"""
+    return F.expr(_instant(text))
+
+
+def iso_day(text: str) -> Column:
+    """The UTC day of ``iso_instant``. Text in UTC begins with that day, which takes half the time to read."""
+    in_utc = rf"{text} RLIKE r'^{_DATE}{_TIME}Z?\z'"
+    return F.expr(f"if({in_utc}, try_cast({text} AS date), {_utc_day(_instant(text))})")
+
+
+def _instant(text: str) -> str:
+    return rf"""
         try_cast(CASE WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_OFFSET} *\z' THEN {text}
                       WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN concat(trim({text}), 'Z')
                       WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN concat(trim({text}), 'T00:00:00Z') END
                  AS timestamp_ltz)"""
-    )
 
 
 def utc_day(instant: str) -> Column:
     """The UTC calendar day of an instant."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+    return F.expr(_utc_day(instant))
+
+
+def _utc_day(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
 
 
 def local_day(instant: str, zone: str) -> Column:

@@ -18,24 +18,27 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     Accounts are linked by a shared email, or a shared name, address and zip. The holders of one
     identity are each linked to the first of them, so a mass-shared identity costs one edge per holder.
     """
-    details = users.where("id IS NOT NULL").select(
-        "id", *(match_form(name).alias(name) for name in ("email", "name", "address", "zip"))
-    )
-    identities = details.selectExpr(
-        "id AS a",
-        """explode(filter(array(array(email), array(name, address, zip)),
-                          parts -> NOT exists(parts, part -> part IS NULL))) AS identity""",
-    )
+    accounts = users.where("id IS NOT NULL")
+    identities = materialize(_identities(accounts), "identities")
     holders = identities.groupBy("identity").agg(F.expr("min(a) AS b"), F.expr("max(a) AS last"))
     edges = lookup(identities, holders.where("b < last"), "identity", "inner").where("a != b").select("a", "b")
     members = materialize(connected_components(edges.distinct()), "linked-accounts")
     groups = members.groupBy("component").agg(F.expr("min(node) AS master_id"), F.expr("count(*) AS group_size"))
-    grouped = details.selectExpr("id AS node").distinct().join(lookup(members, groups, "component"), "node", "left")
+    grouped = accounts.selectExpr("id AS node").distinct().join(lookup(members, groups, "component"), "node", "left")
     return grouped.selectExpr(
         "node AS user_id", "coalesce(master_id, node) AS master_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
+def _identities(accounts: DataFrame) -> DataFrame:
+    """Each account ``a`` with each ``identity`` that it has had. Exports repeat most rows, so those go first."""
+    columns = ("email", "name", "address", "zip")
+    details = accounts.select("id", *columns).distinct().withColumns({name: match_form(name) for name in columns})
+    by_email = "if(email IS NULL, NULL, array(email))"
+    by_post = "if(name IS NULL OR address IS NULL OR zip IS NULL, NULL, array(name, address, zip))"
+    return details.selectExpr("id AS a", f"explode(array({by_email}, {by_post})) AS identity").dropna()
+
+
 def misspelt_accounts(users: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     """Pairs of stored accounts with the same birth date and zip area whose names are at most two edits apart.
 

@@ -19,6 +19,9 @@ from martwright.scratch import cached, materialize
 
 LARGEST_ORDINARY_CHECKOUT = 128
 
+_CHECKOUT_KEY = ("user_id", "ordered_at")
+_CHECKOUT = "struct(user_id, ordered_at) AS checkout"
+
 
 @dataclass(frozen=True)
 class Bulk:
@@ -52,8 +55,9 @@ class Baskets:
 
     def ordinary_pairs(self) -> DataFrame:
         """A row per ordinary checkout and two of its products, ``product_a`` the smaller."""
-        firsts = self.ordinary.selectExpr("*", "posexplode(products) AS (place, product_a)")
-        return firsts.selectExpr("checkout", "product_a", "explode(slice(products, place + 2, size(products))) AS product_b")
+        firsts = self.ordinary.where("size(products) > 1").selectExpr("*", "posexplode(products) AS (place, product_a)")
+        later = "slice(products, place + 2, size(products))"
+        return firsts.selectExpr("checkout", "product_a", f"explode({later}) AS product_b")
 
     def ordinary_counts(self) -> DataFrame:
         """Per pair of products, the ``count`` of ordinary checkouts with both."""
@@ -70,7 +74,8 @@ class Baskets:
     def frequent_pairs(self, minimum: int) -> DataFrame:
         """The pairs of products that are ``together`` in at least ``minimum`` checkouts."""
         counted = self.with_bulk_count(self.ordinary_counts())
-        pairs = counted.selectExpr("product_a", "product_b", "count + shared AS together").where(f"together >= {minimum}")
+        counted = counted.selectExpr("product_a", "product_b", "count + shared AS together")
+        pairs = counted.where(f"together >= {minimum}")
         if self.bulk is None:
             return pairs
         enough = self.bulk.overlaps.where(f"shared >= {minimum}")
@@ -82,18 +87,21 @@ class Baskets:
 
 def baskets_of(orders: DataFrame, largest_ordinary: int = LARGEST_ORDINARY_CHECKOUT) -> Baskets:
     """Group delivered orders into checkouts: the distinct products of one user at one instant."""
-    timed = with_order_time(orders.where("user_id IS NOT NULL AND product_id IS NOT NULL")).where("ordered_at IS NOT NULL")
-    with cached(timed.selectExpr("struct(user_id, ordered_at) AS checkout", "product_id").distinct()) as items:
-        large = items.groupBy("checkout").count().where(f"count > {largest_ordinary}").select("checkout")
-        bulk = None if large.isEmpty() else _bulk(lookup(items, large, "checkout", "left_semi"))
-        small = lookup(items, large, "checkout", "left_anti") if bulk else items
-        ordinary = small.groupBy("checkout").agg(F.expr("sort_array(collect_list(product_id)) AS products"))
-        return Baskets(materialize(ordinary, "baskets"), bulk)
+    timed = with_order_time(orders.where("user_id IS NOT NULL AND product_id IS NOT NULL"))
+    with cached(timed.where("ordered_at IS NOT NULL").select(*_CHECKOUT_KEY, "product_id")) as items:
+        sizes = items.groupBy(*_CHECKOUT_KEY).count()
+        large = materialize(sizes.where(f"count > {largest_ordinary}").drop("count"), "bulk-checkouts")
+        small, bulk = items, None
+        if not large.isEmpty():
+            small = lookup(items, large, _CHECKOUT_KEY, "left_anti")
+            bulk = _bulk(lookup(items, large, _CHECKOUT_KEY, "left_semi").selectExpr(_CHECKOUT, "product_id"))
+        ordinary = small.groupBy(*_CHECKOUT_KEY).agg(F.expr("sort_array(collect_set(product_id)) AS products"))
+        return Baskets(materialize(ordinary.selectExpr(_CHECKOUT, "products"), "baskets"), bulk)
 
 
 def _bulk(items: DataFrame) -> Bulk:
     """A circle is named by two independent 64-bit hashes of its set of checkouts, which is never collected."""
-    items = materialize(items, "bulk-items")
+    items = materialize(items.distinct(), "bulk-items")
     name = "array(bit_xor(xxhash64(1, checkout)), bit_xor(xxhash64(2, checkout))) AS circle"
     circles = materialize(items.groupBy("product_id").agg(F.expr(name)), "circles")
     attendance = lookup(items, circles, "product_id").select("checkout", "circle").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.graphs.baskets import Baskets
-from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.joins import lookup, lookup_each, measured
 from martwright.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def affinity_pairs(baskets: Baskets, minimum: int = 3) -> DataFrame:
     counts = baskets.items().groupBy("product_id").count()
     sides = {f"product_{s}": counts.selectExpr(f"product_id AS product_{s}", f"count AS checkouts_{s}") for s in "ab"}
     everything = baskets.checkouts().selectExpr("count(*)").scalar()
-    pairs = lookup_each(baskets.frequent_pairs(minimum), sides)
+    pairs = lookup_each(materialize(baskets.frequent_pairs(minimum), "frequent-pairs"), sides)
     lift = F.expr("double(together)") * everything / F.expr("double(checkouts_a) * checkouts_b")
     return pairs.select("product_a", "product_b", "together", "checkouts_a", "checkouts_b", lift.alias("lift"))
 
@@ -66,7 +66,9 @@ def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     ordered = lookup_each(pairs, ranks).selectExpr(
         "product_a", "product_b", "array(least(rank_a, rank_b).id) AS stem", "greatest(rank_a, rank_b) AS last"
     )
-    found = lookup(baskets.ordinary_pairs(), ordered, ["product_a", "product_b"], "inner").select("checkout", "stem", "last")
+    ordered = measured(ordered, "ordered-pairs")
+    found = lookup(baskets.ordinary_pairs(), ordered, ["product_a", "product_b"], "inner")
+    found = found.select("checkout", "stem", "last")
     if baskets.bulk is None:
         return found
     items = baskets.bulk.items

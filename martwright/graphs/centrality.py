@@ -19,35 +19,41 @@ def product_rank(
 ) -> DataFrame:
     """Each connected product's number of ``neighbours`` and its ``score``; the scores add up to 1.
 
-    The edges are partitioned once and stay where they are; only the scores move. A best-seller's
-    edges are split into shards, each of which gets a copy of its score. Bulk checkouts have no edges:
-    their products pay into one pot per checkout, and each takes out all but its own payment.
+    The edges are partitioned and sorted once and stay where they are, so a step takes one shuffle.
+    If there are best-sellers with very many edges, these are split into shards, and a second shuffle
+    copies the score to each. Bulk checkouts have no edges: their products pay into one pot per checkout,
+    and each takes out all but its own payment.
     """
     counts = baskets.with_bulk_count(baskets.ordinary_counts())
     links = materialize(counts, "product-links").selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (product_id, target)", "count AS weight", "shared"
     )
     nodes = materialize(_nodes(links, baskets.bulk, edges_per_shard), "products")
-    size = nodes.count() or 1
-    sharded = lookup(links, nodes.select("product_id", "shards"), "product_id", "inner").selectExpr(
-        "product_id", "pmod(xxhash64(target), shards) AS shard", "target", "weight"
-    )
-    placed = sharded.repartition(shuffle_partitions(nodes.sparkSession), "product_id", "shard")
+    size, has_hubs = nodes.selectExpr("greatest(count(*), 1)", "bool_or(shards > 1)").first()
+    key = ["product_id", "shard"] if has_hubs else ["product_id"]
+    sharded = lookup(links, nodes.select("product_id", "shards"), "product_id", "inner")
+    sharded = sharded.withColumn("shard", F.expr("pmod(xxhash64(target), shards)")).select(*key, "target", "weight")
     scores = nodes.selectExpr("*", f"1D / {size} AS score")
-    with cached(placed.sortWithinPartitions("product_id", "shard")) as edges:
+    with cached(sharded.repartition(shuffle_partitions(nodes.sparkSession), *key).sortWithinPartitions(*key)) as edges:
         for step in range(1, steps + 1):
             rates = scores.selectExpr("product_id", "shards", "score / strength AS rate")
-            copies = rates.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-            flows = edges.join(copies, ["product_id", "shard"]).selectExpr("target AS product_id", "weight * rate AS flow")
+            copies = rates.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").hint("merge")
+            flows = edges.join(copies, key).selectExpr("target AS product_id", "weight * rate AS flow")
             if baskets.bulk:
                 flows = flows.unionByName(_bulk_flows(baskets.bulk, rates))
-            received = flows.groupBy("product_id").agg(F.expr("sum(flow) AS received")).join(nodes, "product_id")
-            scores = received.selectExpr(*nodes.columns, f"(1D - {damping}D) / {size} + {damping}D * received AS score")
+            scores = _received(nodes, flows, (1 - damping) / size, damping)
             if baskets.bulk or step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores, "scores")
     return scores.select("product_id", "neighbours", "score")
 
 
+def _received(nodes: DataFrame, flows: DataFrame, base: float, damping: float) -> DataFrame:
+    """The nodes with their next ``score``. They travel in the same shuffle as the flows, which saves a join."""
+    carried = (F.expr(f"max({name}) AS {name}") for name in ("neighbours", "strength", "shards"))
+    arrived = nodes.unionByName(flows, allowMissingColumns=True).groupBy("product_id")
+    return arrived.agg(*carried, F.expr(f"{base!r}D + {damping!r}D * sum(flow) AS score"))
+
+
 def _nodes(links: DataFrame, bulk: Bulk | None, edges_per_shard: int) -> DataFrame:
     """Per product: its distinct ``neighbours``, its total weight ``strength``, and its number of edge ``shards``."""
     parts = links.selectExpr("product_id", "bigint(shared = 0) AS neighbours", "weight AS strength", "1 AS edges")

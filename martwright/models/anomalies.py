@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.functions.times import iso_instant
+from martwright.functions.times import iso_day
 from martwright.operators.dimensions import price_per_drop
-from martwright.operators.facts import with_order_time
-from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.facts import with_order_day
+from martwright.operators.joins import lookup_each
 from martwright.operators.timelines import timelines, value_on
-from martwright.scratch import materialize
+from martwright.scratch import cached, materialize
 
 # Per signal: whose habits it is compared with, and its measure. Greater is more suspicious; null is unknown.
 SIGNALS = {
     "quantity": ("product_id", "log1p(abs(double(quantity)))"),
     "discount": ("product_id", "if(discount != 0, log1p(abs(discount)), NULL)"),
-    "new_account": ("product_id", "-log1p(abs(unix_seconds(ordered_at) - unix_seconds(signed_up_at)) / 86400)"),
+    "new_account": ("product_id", "-log1p(abs(datediff(order_day, signup_day)))"),
     "spend": ("user_id", "log1p(abs(price * quantity))"),
     "pace": ("user_id", "ln(orders_that_day)"),
 }
@@ -41,7 +41,8 @@ def score_orders(
     and alarming for another, which no fixed limit can express.
     """
     orders = earlier.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    measured = materialize(_measures(orders, users, products), "order-measures")
+    with cached(with_order_day(orders).drop("created_at", "unparsed_line")) as dated:
+        measured = materialize(_measures(dated, users, products), "order-measures")
     history = measured.where("NOT is_new")
     overall = history.selectExpr(
         *(f"struct(avg({name}_measure) AS mean, var_pop({name}_measure) AS variance) AS {name}" for name in SIGNALS)
@@ -59,19 +60,21 @@ def score_orders(
     length = " + ".join(f"pow({name}_excess, 2)" for name in SIGNALS)
     greatest = ", ".join(f"struct({name}_excess AS excess, '{name}' AS signal)" for name in SIGNALS)
     return compared.selectExpr("*", f"round(sqrt({length}), 3) AS score").selectExpr(
-        "*", f"if(score > 0, greatest({greatest}).signal, NULL) AS main_signal", f"score >= {review_score} AS needs_review"
+        "*",
+        f"if(score > 0, greatest({greatest}).signal, NULL) AS main_signal",
+        f"score >= {review_score} AS needs_review",
     )
 
 
 def _measures(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    timed = with_order_time(orders)
     context = {
-        "user_id": users.groupBy(F.expr("id AS user_id")).agg(F.min(iso_instant("created_at")).alias("signed_up_at")),
+        "user_id": users.groupBy(F.expr("id AS user_id")).agg(F.min(iso_day("created_at")).alias("signup_day")),
         "product_id": timelines(price_per_drop(products).where("price > 0"), "product_id", "price", "prices"),
+        ("user_id", "order_day"): orders.groupBy("user_id", "order_day").agg(F.expr("count(*) AS orders_that_day")),
     }
-    days = timed.groupBy("user_id", "order_day").agg(F.expr("count(*) AS orders_that_day"))
-    priced = lookup_each(timed, context).withColumn("price", value_on("prices", "drop_date"))
-    return lookup(priced, days, ["user_id", "order_day"]).selectExpr(
+    finite = "if({0} < double('Infinity'), {0}, NULL)"
+    priced = lookup_each(orders, context).withColumn("price", value_on("prices", "drop_date"))
+    return priced.selectExpr(
         "id AS order_id",
         "drop_date",
         "user_id",
@@ -79,23 +82,23 @@ def _measures(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataF
         "quantity",
         "discount",
         "is_new",
-        *(f"if({measure} < double('Infinity'), {measure}, NULL) AS {name}_measure" for name, (_, measure) in SIGNALS.items()),
+        *(f"{finite.format(measure)} AS {name}_measure" for name, (_, measure) in SIGNALS.items()),
     )
 
 
 def _habits(history: DataFrame, key: str) -> DataFrame:
-    habit = "struct(count({0}_measure) AS seen, avg({0}_measure) AS mean, var_pop({0}_measure) AS variance) AS {0}_habit"
+    habit = "struct(count({0}_measure) AS seen, avg({0}_measure) AS mean, var_pop({0}_measure) AS variance)"
     own = (name for name, (owner, _) in SIGNALS.items() if owner == key)
-    return history.groupBy(key).agg(*(F.expr(habit.format(name)) for name in own))
+    return history.groupBy(key).agg(*(F.expr(habit.format(name)).alias(f"{name}_habit") for name in own))
 
 
 def _excess(name: str, overall: Row) -> str:
     """SQL for a signal's z-score against the owner's habit blended with the overall one, at least 0."""
     if overall.mean is None:
         return "0D"
-    seen = f"coalesce({name}_habit.seen, 0)"
+    trust = f"coalesce({name}_habit.seen / ({name}_habit.seen + {PRIOR_ORDERS}), 0)"
     mean, variance = (
-        f"({seen} * coalesce({name}_habit.{part}, 0) + {PRIOR_ORDERS} * {overall[part]!r}D) / ({seen} + {PRIOR_ORDERS})"
+        f"({trust} * coalesce({name}_habit.{part}, 0) + (1 - {trust}) * {overall[part]!r}D)"
         for part in ("mean", "variance")
     )
     return f"round(greatest(({name}_measure - {mean}) / greatest(sqrt({variance}), {SMALLEST_SPREAD}D), 0D), 3)"

@@ -70,7 +70,8 @@ def category_forecast(star: Star, horizon: int = 28, held_out_days: int = 28) ->
     Each day comes with its ``actual_orders`` and a flat ``baseline_orders`` to judge the forecast by.
     With no days held out, the forecast begins on the day after the last sale.
     """
-    daily = materialize(star.sales(["category"]).groupBy("category", "order_date").count(), "daily-orders")
+    sales = star.totals(F.col("order_date"), product=["category"]).groupBy("category", "order_date")
+    daily = materialize(sales.agg(F.expr("sum(order_count) AS count")), "daily-orders")
     first, last = daily.selectExpr("unix_date(min(order_date))", "unix_date(max(order_date))").first()
     start = (last or 0) + 1 - held_out_days
     numbered = daily.selectExpr("category", f"unix_date(order_date) - {start} AS day", "count")

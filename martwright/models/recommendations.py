@@ -1,8 +1,8 @@
-"""Product recommendations from what customers buy close together, on top of plain popularity.
+"""Product recommendations from what is bought in the same checkout, on top of plain popularity.
 
-The work is linear in the purchases. Each is related to the few that follow it in its customer's
-history, and each product recommends its few strongest companions. No customer is scored against
-the whole catalogue, and no history is expanded into all its pairs.
+A product's score for a customer is its popularity plus its affinity to what they have bought.
+Only companions of their purchases have any affinity, and among all other products the most popular
+score best. So the best of the whole catalogue are found exactly without scoring all of it for anyone.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.facts import with_order_time
-from martwright.operators.joins import lookup, lookup_each
+from martwright.graphs.baskets import baskets_of
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import running_totals
 from martwright.scratch import materialize
+from martwright.session import shuffle_partitions
 
-FOLLOWING_PURCHASES = 3
-COMPANIONS = 10
+# A single shared checkout is mostly chance, and so is a large share of very few.
+LEAST_SHARED_CHECKOUTS = 2
+PRIOR_MEETINGS = 5
 
-# How far a customer's own taste outweighs popularity, once they have bought a few products.
-TASTE_WEIGHT = 2
+# A companion accounts for at least this share of the times that a product met another.
+LEAST_AFFINITY = 0.02
 
-# Long histories, such as a walk-in account's, are handled in pieces of about this many products.
-PIECE = 2_000
+# The weight of a customer's own taste beside popularity, once they have bought a few products.
+TASTE_WEIGHT = 0.4
+PRIOR_PURCHASES = 2
 
-# Affinities are whole numbers in these units, so that their sums don't depend on the order of the tasks.
-_UNITS = 1_000_000_000
+# The offers to a customer who owns much of the catalogue, such as a walk-in account, are made in pieces.
+OFFERS_PER_PIECE = 2_000
+
+# Scores are whole numbers in these units, so that their sums don't depend on the order of the tasks.
+_UNITS = 10**15
 
 
 def purchases_of(orders: DataFrame) -> DataFrame:
@@ -33,54 +39,54 @@ def purchases_of(orders: DataFrame) -> DataFrame:
     return orders.where("user_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0")
 
 
-def recommend(purchases: DataFrame, places: int = 10, piece: int = PIECE) -> DataFrame:
+def recommend(purchases: DataFrame, places: int = 10, offers_per_piece: int = OFFERS_PER_PIECE) -> DataFrame:
     """For every buyer, the best ``places`` products that others have bought and they haven't, or all there are."""
-    firsts = with_order_time(purchases).groupBy("user_id", "product_id").agg(F.expr("min(ordered_at) AS bought_at"))
-    firsts = materialize(firsts, "first-purchases")
-    buyers = firsts.groupBy("user_id").agg(F.expr("count(*) AS owned"))
-    history = lookup(firsts, buyers, "user_id", "inner")
-    popularity = materialize(_popularity(firsts), "popularity")
-    by_taste = lookup(history, _companions(history, popularity, piece), "product_id", "inner").selectExpr(
-        "user_id", "companion AS product_id", f"{TASTE_WEIGHT} * affinity div (owned + 2) AS affinity"
+    owned = materialize(purchases.groupBy("user_id", "product_id").count(), "owned-products")
+    buyers = owned.groupBy("user_id").agg(F.expr("count(*) AS products"), F.expr("sum(count) AS purchases"))
+    buyers = materialize(buyers, "buyers")
+    popularity = materialize(_popularity(owned), "popularity")
+    suggested = lookup(lookup(owned, buyers, "user_id", "inner"), _companions(purchases), "product_id", "inner", owned)
+    by_taste = suggested.selectExpr(
+        "user_id",
+        "companion AS product_id",
+        f"bigint({_UNITS * TASTE_WEIGHT}D * affinity * count / (purchases + {PRIOR_PURCHASES})) AS taste",
     )
-    by_popularity = lookup(_ranks_to_offer(buyers, places, piece), popularity, "rank", "inner")
-    offers = by_taste.unionByName(by_popularity.selectExpr("user_id", "product_id", "0L AS affinity"))
-    summed = offers.groupBy("user_id", "product_id").agg(F.expr("sum(affinity) AS affinity"))
-    scored = lookup(summed.join(firsts, ["user_id", "product_id"], "left_anti"), popularity, "product_id", "inner")
-    place = f"row_number() OVER (PARTITION BY user_id ORDER BY share + affinity / {_UNITS} DESC, product_id) AS place"
+    by_popularity = lookup(_ranks_to_offer(buyers, places, offers_per_piece), popularity, "rank", "inner")
+    offers = by_taste.unionByName(by_popularity.selectExpr("user_id", "product_id", "0L AS taste"))
+    scored = lookup(_without_owned(offers, owned), popularity, "product_id", "inner", by_popularity)
+    place = "row_number() OVER (PARTITION BY user_id ORDER BY popularity + taste DESC, product_id) AS place"
     return scored.selectExpr("user_id", place, "product_id").where(f"place <= {places}")
 
 
-def _popularity(firsts: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers and its ``share`` of all first purchases."""
-    counted = firsts.groupBy("product_id").agg(F.expr("count(*) AS buyers")).selectExpr("*", "1L AS count")
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by distinct buyers, and its share of them all as ``popularity``."""
+    counted = owned.groupBy("product_id").agg(F.expr("count(*) AS buyers")).selectExpr("*", "1L AS count")
     ranked = running_totals(counted, [F.desc("buyers"), "product_id"], ["count", "buyers"])
-    return ranked.selectExpr("product_id", "running_count AS rank", "buyers / total_buyers AS share")
+    share = f"bigint(buyers / total_buyers * {_UNITS}) AS popularity"
+    return ranked.selectExpr("product_id", "running_count AS rank", share)
 
 
-def _companions(history: DataFrame, popularity: DataFrame, piece: int) -> DataFrame:
-    """Per product, those bought near it more often than their popularity explains, with that excess as ``affinity``."""
-    pieces = history.selectExpr("*", f"pmod(xxhash64(product_id), owned div {piece} + 1) AS piece")
-    in_order = "OVER (PARTITION BY user_id, piece ORDER BY bought_at, product_id)"
-    following = ", ".join(f"lead(product_id, {step}) {in_order}" for step in range(1, FOLLOWING_PURCHASES + 1))
-    near = pieces.selectExpr("product_id AS earlier", f"array_compact(array({following})) AS following")
-    met = near.selectExpr("earlier", "explode(following) AS later").selectExpr(
-        "stack(2, earlier, later, later, earlier) AS (product_id, companion)"
+def _companions(purchases: DataFrame) -> DataFrame:
+    """Per product, each ``companion`` with its ``affinity``: its share of the product's meetings in checkouts."""
+    pairs = materialize(baskets_of(purchases).frequent_pairs(LEAST_SHARED_CHECKOUTS), "frequent-pairs")
+    met = pairs.selectExpr("stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)", "together")
+    meetings = met.groupBy("product_id").agg(F.expr("sum(together) AS meetings"))
+    shares = lookup(met, meetings, "product_id", "inner").selectExpr(
+        "product_id", "companion", f"together / (meetings + {PRIOR_MEETINGS}) AS affinity"
     )
-    meetings = materialize(met.groupBy("product_id", "companion").count(), "meetings")
-    context = {
-        "product_id": meetings.groupBy("product_id").agg(F.expr("sum(count) AS all_meetings")),
-        "companion": popularity.selectExpr("product_id AS companion", "share"),
-    }
-    # A single meeting is mostly chance, and so is a large share of very few meetings.
-    affinity = f"bigint({_UNITS} * (count - 0.5D - all_meetings * share) / (all_meetings + 10)) AS affinity"
-    weighed = lookup_each(meetings, context).selectExpr("product_id", "companion", affinity).where("affinity > 0")
-    ranked = weighed.selectExpr("*", "row_number() OVER (PARTITION BY product_id ORDER BY affinity DESC, companion) AS n")
-    return materialize(ranked.where(f"n <= {COMPANIONS}").drop("n"), "companions")
+    return materialize(shares.where(f"affinity >= {LEAST_AFFINITY}"), "companions")
 
 
 def _ranks_to_offer(buyers: DataFrame, places: int, piece: int) -> DataFrame:
-    """Among the ``owned + places`` most popular products there are always enough that a buyer lacks."""
-    starts = buyers.selectExpr("user_id", f"owned + {places} AS last", f"explode(sequence(1, owned + {places}, {piece})) AS start")
-    spread = starts.repartition("user_id", "start")
+    """Among as many of the most popular products as a buyer owns plus ``places``, there are enough that they lack."""
+    needs = buyers.selectExpr("user_id", f"products + {places} AS last")
+    starts = needs.selectExpr("*", f"explode(sequence(1, last, {piece})) AS start")
+    spread = starts.repartition(shuffle_partitions(buyers.sparkSession), "user_id", "start")
     return spread.selectExpr("user_id", f"explode(sequence(start, least(start + {piece - 1}, last))) AS rank")
+
+
+def _without_owned(offers: DataFrame, owned: DataFrame) -> DataFrame:
+    """One row per offered product that its customer lacks. Ownership is a row without a taste in the same shuffle."""
+    both = offers.unionByName(owned.drop("count"), allowMissingColumns=True).groupBy("user_id", "product_id")
+    summed = both.agg(F.expr("sum(taste) AS taste"), F.expr("bool_or(taste IS NULL) AS is_owned"))
+    return summed.where("NOT is_owned")

@@ -56,9 +56,8 @@ def _fit(training: DataFrame, horizon: int) -> str:
     """SQL for the fitted probability. Without both outcomes to learn from, customers simply keep their pace."""
     if training.select("bought_again").distinct().count() < 2:
         return f"1 - exp(-{horizon} * active_days / (tenure + recency + {horizon}))"
-    examples = training.select(
-        array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"), F.expr("double(bought_again) AS label")
-    )
+    features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
+    examples = training.select(features.alias("features"), F.expr("double(bought_again) AS label"))
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
     terms = zip([model.intercept, *model.coefficients], ["1", *FEATURES])
     margin = " + ".join(f"{weight:.{COEFFICIENT_DECIMALS}f}D * {feature}" for weight, feature in terms)

@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-        chosen = F.expr(f"min_by(option, xxhash64({len(passes)}, option))" if passes else "min(option)").alias("component")
-        merged = materialize(options.groupBy("node").agg(chosen), "merged-nodes")
+        chosen = f"min_by(option, xxhash64({len(passes)}, option))" if passes else "min(option)"
+        merged = materialize(options.groupBy("node").agg(F.expr(f"{chosen} AS component")), "merged-nodes")
         ends = {end: merged.selectExpr(f"node AS {end}", f"component AS new_{end}") for end in ("a", "b")}
         remaining = lookup_each(edges, ends).where("new_a != new_b")
         ordered = remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import id_key
 from martwright.functions.numbers import rounded
-from martwright.functions.times import date_key, iso_instant, utc_day
-from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS
+from martwright.functions.times import date_key, iso_day, iso_instant
+from martwright.operators.columns import computed_once
 from martwright.operators.joins import lookup_each
 from martwright.operators.timelines import ALWAYS, first_day, timelines, value_on
+from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS
 
 _REASON = """
     CASE WHEN id IS NULL THEN 'null_id'
@@ -22,9 +23,14 @@ _REASON = """
          WHEN {product} IS NULL THEN 'unknown_product' END AS reason"""
 
 
+def with_order_day(orders: DataFrame) -> DataFrame:
+    """Add the UTC ``order_day`` to delivered orders; it is null if their time is unreadable."""
+    return computed_once(orders, "order_day", iso_day("created_at"))
+
+
 def with_order_time(orders: DataFrame) -> DataFrame:
-    """Add ``ordered_at`` and its UTC ``order_day`` to delivered orders; both are null if unreadable."""
-    return orders.withColumn("ordered_at", iso_instant("created_at")).withColumn("order_day", utc_day("ordered_at"))
+    """Add the instant ``ordered_at`` to delivered orders; it is null if their time is unreadable."""
+    return computed_once(orders, "ordered_at", iso_instant("created_at"))
 
 
 def user_keys(users: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def facts_of(resolved: DataFrame, *carried: str) -> DataFrame:
     Orders that already have an ``order_day`` keep it; for the others it is read from ``created_at``.
     """
     accepted = resolved.where("reason IS NULL")
-    dated = accepted if "order_day" in accepted.columns else with_order_time(accepted)
+    dated = accepted if "order_day" in accepted.columns else with_order_day(accepted)
     typed = {
         "order_sk": id_key("id"),
         "date_sk": date_key("order_day"),

@@ -25,7 +25,7 @@ _GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Per block, each pair of different texts ``text_a`` and ``text_b`` within two edits, once, with its ``distance``."""
+    """Per block, each pair ``text_a`` and ``text_b`` of different texts within two edits, with its ``distance``."""
     texts = rows.selectExpr(*block, f"{text} AS text").distinct()
     sizes = texts.groupBy(*block).count().where("count > 1")
     sized = materialize(lookup(texts, sizes, block, "inner"), "blocked-texts")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import key_date
-from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, Table
 from martwright.operators.joins import lookup_each
+from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, Table
 
 # Null without a price or a quantity; negative for returns.
 REVENUE = "price * quantity - coalesce(discount, 0)"
@@ -63,15 +63,18 @@ class Star:
             dimensions["user_sk"] = self.profiles(*user)
         return lookup_each(self.dated_facts(keep_undated), dimensions).selectExpr("*", f"{REVENUE} AS revenue")
 
-    def version_totals(self, *product: str) -> DataFrame:
-        """Per version with a price: ``order_count``, ``quantity``, ``discount`` and ``revenue`` of its sales.
+    def totals(self, *by: Column, product: Sequence[str] = (), where: str = "order_date IS NOT NULL") -> DataFrame:
+        """The ``order_count``, ``units``, ``discounts`` and ``revenue`` per version and calendar period ``by``.
 
-        Facts without a quantity have no revenue and are left out. Adding up before the join
-        shrinks the fact table to the size of the dimension and removes its skew.
+        Adding up before the join shrinks the facts, and leaves even a best-seller one row per period.
+        The version's ``price`` and its ``product`` columns are null if the dimension lacks it.
         """
-        totals = self.facts.where("quantity IS NOT NULL").groupBy("product_sk")
-        totals = totals.agg(
-            F.expr("count(*) AS order_count"), F.expr("sum(quantity) AS quantity"), F.expr("sum(discount) AS discount")
+        facts = self.dated_facts(keep_undated=True).where(where)
+        totals = facts.groupBy("product_sk", *by).agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("sum(quantity) AS units"),
+            F.expr("sum(discount) AS discounts"),
+            F.expr("sum(if(quantity IS NULL, NULL, discount)) AS deducted"),
         )
-        priced = self.versions("price", *product).where("price IS NOT NULL")
-        return totals.join(priced, "product_sk").selectExpr("*", f"{REVENUE} AS revenue")
+        priced = totals.join(self.versions("price", *product), "product_sk", "left")
+        return priced.withColumn("revenue", F.expr("price * units - coalesce(deducted, 0)")).drop("deducted")

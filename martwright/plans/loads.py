@@ -6,6 +6,16 @@ import dataclasses
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.calendar import calendar_of
+from martwright.operators.dimensions import (
+    latest_users,
+    merge_products,
+    merge_users,
+    product_versions,
+    typed_users,
+    without_id,
+)
+from martwright.operators.facts import facts_of, rejects_of, resolve_orders
 from martwright.schema import (
     CALENDAR,
     DIM_PRODUCTS,
@@ -18,16 +28,6 @@ from martwright.schema import (
     USERS,
     Feed,
 )
-from martwright.operators.calendar import calendar_of
-from martwright.operators.dimensions import (
-    latest_users,
-    merge_products,
-    merge_users,
-    product_versions,
-    typed_users,
-    without_id,
-)
-from martwright.operators.facts import facts_of, rejects_of, resolve_orders
 from martwright.scratch import cached
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import rounded, total
 from martwright.functions.times import iso_date, iso_instant
-from martwright.schema import DISCOUNT_TYPE, ORDERS, PRICE_TYPE, PRODUCTS, USERS, Feed
-from martwright.operators.facts import product_keys, user_keys, with_order_time, with_reason
-from martwright.operators.joins import lookup_each
+from martwright.operators.facts import product_keys, user_keys, with_order_day, with_reason
+from martwright.operators.joins import lookup, lookup_each, measured
 from martwright.operators.timelines import ALWAYS
+from martwright.schema import DISCOUNT_TYPE, ORDERS, PRICE_TYPE, PRODUCTS, USERS, Feed
 
 _TIME_READERS = {"created_at": iso_instant, "birth_date": iso_date}
 _DECIMAL_TYPES = {"price": PRICE_TYPE, "discount": DISCOUNT_TYPE}
@@ -44,18 +44,23 @@ def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def repeated_ids(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The ids with several rows in one drop: how many ``variants`` they have, and in which columns."""
+    """The ids with several rows in one drop: how many ``variants`` they have, and in which columns.
+
+    Ids are counted first, so that only the few repeated ones are shuffled with all their columns.
+    """
     others = sorted(name for name in feed.columns if name != "id")
-    variants = rows.where("id IS NOT NULL").groupBy("drop_date", "id", *others).count()
+    identified = rows.where("id IS NOT NULL")
+    repeated = identified.groupBy("drop_date", "id").count().where("count > 1").drop("count")
+    suspects = lookup(identified, measured(repeated, "repeated-ids"), ["drop_date", "id"], "left_semi")
+    variants = suspects.groupBy("drop_date", "id", *others).count()
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in others
     )
-    per_id = variants.groupBy("drop_date", "id").agg(
+    return variants.groupBy("drop_date", "id").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("count(*) AS variants"),
-        F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
+        F.expr(f"nullif(concat_ws(',', {differing}), '') AS differing_columns"),
     )
-    return per_id.where("row_count > 1").withColumn("differing_columns", F.expr("nullif(differing_columns, '')"))
 
 
 def cast_losses(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def _loss_counts(name: str) -> Column:
 
 def lateness(orders: DataFrame) -> DataFrame:
     """Per drop and order month: how many rows and days it touches, and how late they are."""
-    daily = with_order_time(orders).groupBy("drop_date", "order_day").count()
+    daily = with_order_day(orders).groupBy("drop_date", "order_day").count()
     return daily.groupBy("drop_date", F.expr("trunc(order_day, 'month') AS order_month")).agg(
         total("count").alias("order_rows"),
         F.expr("count(order_day) AS days_touched"),

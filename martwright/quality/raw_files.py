@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_form import csv_fields
-from martwright.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, read_integer
+from martwright.functions.numbers import NUMBER_PATTERN, read_integer
 from martwright.functions.times import iso_date, iso_instant
 from martwright.schema import FEEDS
 from martwright.sources.lines import data_lines, headers, malformed, named_field
@@ -36,11 +36,16 @@ def column_types(lines: DataFrame) -> DataFrame:
     Each value is ranked where it lies; only the lowest and highest rank per column are shuffled.
     """
     fields = data_lines(lines).selectExpr("path", "posexplode(if(reason IS NULL, fields, NULL)) AS (place, value)")
-    integer = f"value RLIKE r'{INTEGER_PATTERN}'"
+    whole = F.expr("try_cast(value AS bigint)")
+    number_rank = (
+        F.when(F.col("value").contains("."), _RANK["double"])
+        .when(whole.between(-(2**31), 2**31 - 1), _RANK["int"])
+        .when(whole.isNotNull(), _RANK["bigint"])
+        .otherwise(_RANK["double"])
+    )
     rank = (
-        F.when(F.expr(f"{integer} AND try_cast(value AS int) IS NOT NULL"), _RANK["int"])
-        .when(F.expr(f"{integer} AND try_cast(value AS bigint) IS NOT NULL"), _RANK["bigint"])
-        .when(F.expr(f"value RLIKE r'{NUMBER_PATTERN}'"), _RANK["double"])
+        F.when(F.col("value").rlike(NUMBER_PATTERN), number_rank)
+        .when(~F.col("value").contains("-"), _RANK["string"])
         .when(iso_date("value").isNotNull(), _RANK["date"])
         .when(iso_instant("value").isNotNull(), _RANK["timestamp"])
         .otherwise(_RANK["string"])

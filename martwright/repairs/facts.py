@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.schema import FACT_ORDERS, REJECTED_ORDERS
 from martwright.operators.facts import facts_of, rejects_of
 from martwright.operators.joins import lookup
 from martwright.operators.scd import merge_latest
 from martwright.operators.winners import greatest_per
 from martwright.plans.control import DEFAULT_LOAD, read_mark
 from martwright.plans.loads import resolve_against
+from martwright.schema import FACT_ORDERS, REJECTED_ORDERS
 from martwright.scratch import cached, materialize
 from martwright.sinks.changes import Change, append, replace_partitions
 from martwright.sinks.folders import Partition, partitions_of
@@ -48,9 +49,11 @@ def remove_copies(warehouse: Warehouse) -> list[Partition]:
     """Keep facts that are equal in every column once, and return the days that had to be rewritten.
 
     Facts without an order id all stay, since nothing shows that they are the same order.
+    The days are found by shuffling a hash per fact; only their own rows are then compared in full.
     """
     stored = warehouse.read(FACT_ORDERS)
-    copies = stored.where("order_id IS NOT NULL").groupBy(*stored.columns).count().where("count > 1")
+    fingerprints = stored.where("order_id IS NOT NULL").groupBy("date_sk", "order_id", F.xxhash64(*stored.columns))
+    copies = fingerprints.count().where("count > 1")
     days = partitions_of(FACT_ORDERS, copies)
     if days:
         affected = warehouse.read(FACT_ORDERS, days)

@@ -19,7 +19,8 @@ OLDEST_AGE = 109
 def sales_by_age(star: Star) -> DataFrame:
     """Orders, buyers and revenue per year and ten-year band of the buyer's age on the day of the order."""
     # The difference of two yyyyMMdd numbers has the completed years in its ten-thousands.
-    sales = star.sales(user=["birth_date"]).withColumn("age", F.floor((F.col("date_sk") - date_key("birth_date")) / 1e4))
+    age = F.floor((F.col("date_sk") - date_key("birth_date")) / 10_000)
+    sales = star.sales(user=["birth_date"]).withColumn("age", age)
     band = f"if(age >= 0 AND age <= {OLDEST_AGE}, int(age - age % 10), NULL) AS age_band"
     return sales.groupBy(F.expr("year(order_date) AS year"), F.expr(band)).agg(
         F.expr("count(*) AS order_count"),

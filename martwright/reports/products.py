@@ -17,12 +17,12 @@ from martwright.scratch import materialize
 def best_sellers(star: Star, places: int = 10) -> DataFrame:
     """The products with most revenue in each category and quarter, all versions added up.
 
-    Spark applies the limit within every task before it shuffles, so a large category costs no more than its places.
+    Spark applies the limit within every task before it shuffles, so a large category costs only its places.
     """
-    sales = star.sales(["product_id", "category"]).where("product_id IS NOT NULL")
     quarters = F.expr("year(order_date) AS year"), F.expr("quarter(order_date) AS quarter")
-    totals = sales.groupBy(*quarters, "category", "product_id").agg(
-        total("quantity").alias("units"), money_total("revenue").alias("revenue")
+    sales = star.totals(*quarters, product=["product_id", "category"]).where("product_id IS NOT NULL")
+    totals = sales.groupBy("year", "quarter", "category", "product_id").agg(
+        total("units").alias("units"), money_total("revenue").alias("revenue")
     )
     place = "row_number() OVER (PARTITION BY year, quarter, category ORDER BY revenue DESC, product_id) AS place"
     ranked = totals.selectExpr("year", "quarter", "category", place, "product_id", "units", "revenue")
@@ -51,7 +51,8 @@ def vendor_totals(star: Star) -> DataFrame:
 
 def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products by falling revenue, classed by the share of all revenue that those before them hold."""
-    products = star.version_totals("product_id").where("product_id IS NOT NULL").groupBy("product_id")
+    sold = star.totals(product=["product_id"], where="quantity IS NOT NULL")
+    products = sold.where("product_id IS NOT NULL").groupBy("product_id")
     earning = products.agg(money_total("revenue").alias("revenue")).where("revenue > 0").selectExpr("*", "1L AS count")
     ranked = running_totals(earning, [F.desc("revenue"), "product_id"], ["count", "revenue"])
     before = "(running_revenue - revenue) * 100"
@@ -73,15 +74,15 @@ def restated_sales(star: Star) -> DataFrame:
     current = current.where("price IS NOT NULL").selectExpr(
         "product_id", "category AS current_category", "price AS current_price"
     )
-    sold = star.version_totals("product_id", "category").withColumnRenamed("category", "sold_category")
+    sold = star.totals(product=["product_id", "category"], where="quantity IS NOT NULL").where("price IS NOT NULL")
     return (
-        lookup(sold, current, "product_id", "inner")
+        lookup(sold.withColumnRenamed("category", "sold_category"), current, "product_id", "inner", versions)
         .groupBy("sold_category", "current_category")
         .agg(
             total("order_count").alias("order_count"),
             total("if(price != current_price, order_count, 0)").alias("repriced_count"),
             money_total("revenue").alias("revenue_as_sold"),
-            money_total("current_price * quantity - coalesce(discount, 0)").alias("revenue_restated"),
+            money_total("current_price * units - coalesce(discounts, 0)").alias("revenue_restated"),
         )
     )
 
@@ -89,6 +90,7 @@ def restated_sales(star: Star) -> DataFrame:
 def unsold_products(star: Star, days: int = 90) -> DataFrame:
     """Current products of which no version has sold in the ``days`` up to the last sale of anything."""
     last_sales = star.dated_facts().where("quantity > 0").groupBy("product_sk").agg(F.expr("max(order_date) AS sold"))
+    last_sales = materialize(last_sales, "last-sales")
     versions = star.products.where("product_id IS NOT NULL").select("product_sk", "product_id", "title", "is_current")
     products = (
         lookup(versions, last_sales, "product_sk")

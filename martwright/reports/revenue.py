@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_total, total
 from martwright.functions.times import month_number, month_start
-from martwright.schema import DISCOUNT_TYPE, MONEY_TYPE, PRICE_TYPE, Table
 from martwright.operators.calendar import DAY_NAMES, carried_forward, day_span, days_of
 from martwright.operators.star import Star
+from martwright.schema import DISCOUNT_TYPE, MONEY_TYPE, PRICE_TYPE, Table
 
 SALES_MART = Table(
     "sales_mart",
@@ -33,6 +33,7 @@ SALES_MART = Table(
         "revenue": MONEY_TYPE,
     },
     partition_by="year",
+    few_partitions=True,
 )
 
 _PERIODS = ("year(order_date) AS year", "quarter(order_date) AS quarter", "month(order_date) AS month")
@@ -49,16 +50,9 @@ def calendar_rollup(star: Star) -> DataFrame:
 
     The rollup runs on the monthly totals, so that it doesn't copy every sale once per level.
     """
-    monthly = (
-        star.sales()
-        .groupBy(*map(F.expr, _PERIODS))
-        .agg(
-            F.expr("count(*) AS order_count"),
-            F.expr("sum(quantity) AS units"),
-            F.expr("sum(discount) AS discounts"),
-            F.expr("sum(revenue) AS revenue"),
-        )
-    )
+    measures = (F.sum(name).alias(name) for name in ("order_count", "units", "discounts", "revenue"))
+    monthly = star.totals(F.trunc("order_date", "month").alias("order_date")).groupBy(*map(F.expr, _PERIODS))
+    monthly = monthly.agg(*measures)
     levels = monthly.rollup("year", "quarter", "month").agg(
         F.expr("elt(bit_count(grouping_id()) + 1, 'month', 'quarter', 'year', 'total') AS level"),
         *(total(name).alias(name) for name in ("order_count", "units")),
@@ -69,8 +63,8 @@ def calendar_rollup(star: Star) -> DataFrame:
 
 def daily_trend(star: Star) -> DataFrame:
     """A gap-free daily series of orders and revenue, with seven-day and year-to-date revenue."""
-    daily = star.sales().groupBy(F.expr("order_date AS date_"))
-    daily = daily.agg(F.expr("count(*) AS orders"), F.expr("sum(revenue) AS amount"))
+    daily = star.totals(F.expr("order_date AS date_")).groupBy("date_")
+    daily = daily.agg(F.expr("sum(order_count) AS orders"), F.expr("sum(revenue) AS amount"))
     weeks = days_of(day_span(star.facts)).join(carried_forward(daily, 7), "date_", "left")
     series = weeks.groupBy("date_").agg(
         total("if(age = 0, orders, 0)").alias("order_count"),
@@ -82,7 +76,7 @@ def daily_trend(star: Star) -> DataFrame:
 
 def monthly_growth(star: Star) -> DataFrame:
     """Each category's monthly revenue beside that of one and of twelve calendar months earlier."""
-    monthly = star.sales(["category"]).groupBy("category", month_number("order_date").alias("month"))
+    monthly = star.totals(month_number("order_date").alias("month"), product=["category"]).groupBy("category", "month")
     earlier = "max(revenue) OVER (PARTITION BY category ORDER BY month RANGE BETWEEN {0} PRECEDING AND {0} PRECEDING)"
     compared = monthly.agg(money_total("revenue").alias("revenue")).select(
         "category",
@@ -100,9 +94,9 @@ def weekday_units(star: Star) -> DataFrame:
     weekdays = days_of(day_span(star.facts)).groupBy(F.expr("weekday(date_) AS weekday")).count()
     occurrences = weekdays.selectExpr("map_from_entries(collect_list(struct(weekday, count)))").scalar()
     names = [name.lower() for name in DAY_NAMES]
-    sales = star.sales(["category"]).selectExpr("category", "quantity", "weekday(order_date) AS weekday")
+    sales = star.totals(F.expr("weekday(order_date) AS weekday"), product=["category"])
     units = sales.groupBy("category").agg(
-        *(total(f"if(weekday = {number}, quantity, 0)").alias(name) for number, name in enumerate(names))
+        *(total(f"if(weekday = {number}, units, 0)").alias(name) for number, name in enumerate(names))
     )
     return units.withColumn("occurrences", occurrences).selectExpr(
         "category", *(f"{name} / try_element_at(occurrences, {number}) AS {name}" for number, name in enumerate(names))

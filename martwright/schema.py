@@ -32,11 +32,16 @@ class Feed:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table: its columns and how its files are laid out."""
+    """A warehouse table: its columns and how its files are laid out.
+
+    With ``few_partitions``, such as years, every task writes its own file into each of them.
+    Otherwise rows are first brought together by partition, which takes a shuffle but far fewer files.
+    """
 
     name: str
     columns: dict[str, str]
     partition_by: str | None = None
+    few_partitions: bool = False
     bucket_by: str | None = None
     buckets: int = 20
 
@@ -136,6 +141,7 @@ CALENDAR = Table(
         "day": "int",
     },
     partition_by="year",
+    few_partitions=True,
 )
 LOAD_MARKS = Table("etl_metadata", {"etl_name": "string", "loaded_until": "date"})
 CORE_TABLES = (DIM_USERS, DIM_PRODUCTS, FACT_ORDERS, CALENDAR, LOAD_MARKS)

@@ -11,10 +11,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import default_setting
+from martwright.session import default_settings
+from martwright.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Names the one folder that this process makes in the shared folder, so that it is never anyone else's.
+_PROCESS_ID = uuid.uuid4().hex[:8]
+
+_CACHE_SETTINGS = {
+    # Dictionary-encoding hashes and times takes longer than computing them again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets Spark merge small partitions and split skewed ones in a plan that ends in a cache.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -23,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     On a cluster a missing setting is an error, since no machine's own disk would do.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := _configured_folder(spark):
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
@@ -34,10 +48,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/martwright-{spark.sparkContext.applicationId}-{_PROCESS_ID}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet, grouped by Spark application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/martwright-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    """A path in the shared folder that nothing has used yet."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def release(spark: SparkSession) -> None:
+    """Remove all that this process has written to ``new_folder`` paths, once nothing reads it any more."""
+    if _configured_folder(spark):
+        folder = _application_folder(spark)
+        FileSystem(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -56,11 +80,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory or on disk while several actions read them; lost blocks are recomputed.
 
-    They aren't dictionary-encoded, which for hashes and times takes longer than computing them again.
+    The cache is filled at once. Readers that start together would otherwise each compute the rows,
+    and would plan their joins without knowing how many there are.
     """
-    with default_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
-        rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    try:
+        with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+            rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,7 +30,7 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 _defaults_lock = threading.Lock()
-_defaults_in_use: Counter[tuple[int, str]] = Counter()
+_defaults_in_use: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
 
 def build_session(
@@ -46,25 +47,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a tuning setting a value for the length of a block, unless the user has chosen one.
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give tuning settings a value for the length of a block, except those that the user has chosen.
 
-    Blocks may overlap in several threads; the last one to end takes the value back.
+    Blocks may overlap in several threads; the last one to end takes a value back.
     """
-    slot = (id(spark), name)
     with _defaults_lock:
-        ours = slot in _defaults_in_use or spark.conf.get(name, None) is None
-        if ours:
-            _defaults_in_use[slot] += 1
-            spark.conf.set(name, value)
+        in_use = _defaults_in_use.setdefault(spark, Counter())
+        ours = [name for name in settings if in_use[name] or spark.conf.get(name, None) is None]
+        in_use.update(ours)
+        for name in ours:
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if ours:
-            with _defaults_lock:
-                _defaults_in_use[slot] -= 1
-                if not _defaults_in_use[slot]:
-                    del _defaults_in_use[slot]
+        with _defaults_lock:
+            in_use.subtract(ours)
+            for name in ours:
+                if not in_use[name]:
                     spark.conf.unset(name)
 
 

@@ -9,11 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martwright.schema import Table
-from martwright.session import default_setting
+from martwright.session import default_settings
 from martwright.sinks.folders import Partition
 
 # A small load that touches many partitions spends its time opening files, so it should use all cores.
-_SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
+# On a local or mounted disk Hadoop adds a checksum file to every file, which doubles a partition's files.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,8 @@ class Change:
         if table.bucket_by:
             _write_buckets(rows, table, folder)
         elif table.partition_by:
-            _write_partitions(rows if self.arranged else rows.hint("rebalance", table.partition_by), table, folder)
+            in_place = self.arranged or table.few_partitions
+            _write_partitions(rows if in_place else rows.hint("rebalance", table.partition_by), table, folder)
         else:
             rows.write.parquet(folder)
 
@@ -57,8 +61,8 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[Partition
 
 
 def _write_partitions(rows: DataFrame, table: Table, folder: str) -> None:
-    with default_setting(rows.sparkSession, *_SMALLEST_WRITE_TASK):
-        rows.write.partitionBy(table.partition_by).parquet(folder)
+    with default_settings(rows.sparkSession, _SMALL_WRITE_TASKS):
+        rows.write.options(**_NO_SIDE_FILES).partitionBy(table.partition_by).parquet(folder)
 
 
 def _write_buckets(rows: DataFrame, table: Table, folder: str) -> None:
@@ -72,6 +76,6 @@ def _write_buckets(rows: DataFrame, table: Table, folder: str) -> None:
     by_bucket = rows.selectExpr("*", f"pmod(hash({key}), {table.buckets}) AS bucket").hint("rebalance", "bucket")
     writer = by_bucket.drop("bucket").write.bucketBy(table.buckets, key).sortBy(key)
     name = f"{table.name}_{uuid.uuid4().hex}"
-    with default_setting(spark, *_SMALLEST_WRITE_TASK):
+    with default_settings(spark, _SMALL_WRITE_TASKS):
         writer.saveAsTable(name, format="parquet", path=folder)
     spark.sql(f"DROP TABLE {name}")

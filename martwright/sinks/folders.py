@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.schema import Table, ddl
-from martwright.session import default_setting
+from martwright.session import default_settings
 from martwright.sources.literals import no_rows
 
 # A value of a table's partition column.
@@ -86,7 +86,7 @@ def scan(spark: SparkSession, table: Table, location: str, writes: Sequence[Writ
     """The rows of some writes. Only their live partitions are listed, and all of those are read in one scan."""
     metadata = [f"_metadata.{name}" for name in _FILE_COLUMNS] if with_files else []
     scans, paths = [], []
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         for write in writes:
             folder = write.folder(location)
             if write.adopted_from:

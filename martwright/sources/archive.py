@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.star import Star
 from martwright.schema import (
     DIM_PRODUCTS,
     DIM_USERS,
@@ -24,9 +25,8 @@ from martwright.schema import (
     Table,
     ddl,
 )
-from martwright.operators.star import Star
 from martwright.scratch import new_folder
-from martwright.session import run_together
+from martwright.session import run_together, shuffle_partitions
 from martwright.sinks.changes import replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.files import FileSystem
@@ -41,8 +41,11 @@ STORED_TABLES = {
     LOAD_MARKS: "etl_metadata",
 }
 
-# Exported values may hold line breaks, so a part file is read by one task; this bounds that task.
-ROWS_PER_PART = 1_000_000
+# Exported values may hold line breaks, so a part file is read by one task. Within these bounds,
+# parts are made small enough for every core to get some.
+FEWEST_ROWS_PER_PART = 50_000
+MOST_ROWS_PER_PART = 2_000_000
+PARTS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -115,12 +118,13 @@ class Replay:
 
     def _export(self, feed: Feed) -> dict[date, str]:
         folder = f"{self._folder}/{feed.name}"
-        writer = self._archive.drops(feed).drop("unparsed_line").write.partitionBy("drop_date")
-        writer.options(
+        rows = self._archive.drops(feed).drop("unparsed_line")
+        fair_share = rows.count() // (PARTS_PER_CORE * shuffle_partitions(rows.sparkSession))
+        rows.write.partitionBy("drop_date").options(
             **CSV_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            maxRecordsPerFile=ROWS_PER_PART,
+            maxRecordsPerFile=min(max(fair_share, FEWEST_ROWS_PER_PART), MOST_ROWS_PER_PART),
         ).csv(folder)
         names = self._system.names(folder)
         return {date.fromisoformat(name.removeprefix("drop_date=")): f"{folder}/{name}" for name in names}

@@ -33,7 +33,10 @@ class FileSystem:
         """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # The paths leave the JVM as one text, "{a,b}", since fetching each of them takes several calls.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = f",{listed}".split(f",{self.qualified(folder).rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str | None:
@@ -54,3 +57,7 @@ class FileSystem:
         """Rename a file or folder, creating the target's parents; False if the file system refuses."""
         self._system.mkdirs(self._path(target).getParent())
         return self._system.rename(self._path(source), self._path(target))
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder with all that is in it. Only ``martwright.scratch`` does this, to its own folder."""
+        self._system.delete(self._path(folder), True)

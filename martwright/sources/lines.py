@@ -14,9 +14,10 @@ from martwright.functions.keys import id_key, product_key
 from martwright.functions.numbers import read_integer, read_number
 from martwright.functions.text import ascii_lower
 from martwright.functions.times import iso_date, iso_instant
-from martwright.schema import DISCOUNT_TYPE, ORDERS, PRODUCTS, USERS, Feed, Table
+from martwright.operators.columns import computed_once
 from martwright.operators.dimensions import USER_TEXT
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, measured
+from martwright.schema import DISCOUNT_TYPE, ORDERS, PRODUCTS, USERS, Feed, Table
 from martwright.scratch import materialize
 
 LINE_COLUMNS = {"path": "string", "line_no": "bigint", "line": "string"}
@@ -67,9 +68,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` says how a line is malformed, and is null for a sound one.
     """
-    joined = lookup(lines.where("line_no != 1 AND line != ''"), headers(lines), "path")
+    joined = lookup(lines.where("line_no != 1 AND line != ''"), measured(headers(lines), "headers"), "path")
     data = joined.where("NOT line <=> header").drop("header")
-    return data.withColumn("fields", csv_fields("line")).selectExpr("*", _FLAW)
+    return computed_once(data, "fields", csv_fields("line")).selectExpr("*", _FLAW)
 
 
 def malformed(data: DataFrame) -> DataFrame:
@@ -83,9 +84,7 @@ def named_field(name: str) -> str:
 
 
 def _records(data: DataFrame, feed: Feed) -> DataFrame:
-    # Unlike a filter, the generator can't be pushed below the parsing, so each line is parsed once.
-    fields = ", ".join(f"{named_field(name)} AS {name}" for name in feed.columns)
-    return data.selectExpr("path", f"inline(CASE WHEN reason IS NULL THEN array(struct({fields})) END)")
+    return data.where("reason IS NULL").selectExpr("path", *(f"{named_field(n)} AS {n}" for n in feed.columns))
 
 
 def scan_orders(data: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.numbers import total
+from martwright.functions.times import month_number
+from martwright.operators.facts import with_order_day
 from martwright.schema import DELIVERY_COLUMNS, ORDERS, Table
-from martwright.operators.facts import with_order_time
 from martwright.scratch import cached
-from martwright.sinks.changes import append, replace_partitions
+from martwright.sinks.changes import Change, append, replace_partitions
 from martwright.sinks.folders import partitions_of
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
@@ -20,7 +23,7 @@ _TOTALS = {"order_count": "bigint", "units": "bigint"}
 
 ORDER_VERSIONS = Table("order_versions", {"id": "bigint"} | _VERSION)
 DAILY_SUMMARY = Table(
-    "daily_summary", {"order_day": "date", "product_id": "bigint"} | _TOTALS | {"year": "int"}, partition_by="year"
+    "daily_summary", {"order_day": "date", "product_id": "bigint"} | _TOTALS | {"month": "int"}, partition_by="month"
 )
 DAY_TOTALS = Table("day_totals", {"drop_date": "date", "order_day": "date"} | _TOTALS | {"late_count": "bigint"})
 LATE_ORDERS = Table("late_orders", ORDERS.columns | DELIVERY_COLUMNS)
@@ -32,35 +35,39 @@ def daily_summary(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Maintain orders and units per day and product, each order counting once with its latest values.
 
     ``ORDER_VERSIONS`` logs what each order has contributed. A correction takes that back and adds
-    its own values, so the summary is adjusted by differences and never recomputed.
+    its own values, so the summary is adjusted by differences, and only in the months that have any.
     """
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
-        delivered = batch.select(*ORDER_VERSIONS.columns)
-        known = current.read(ORDER_VERSIONS).join(delivered.select("id").distinct(), "id", "left_semi")
-        both = known.selectExpr("*", "true AS is_known").unionByName(delivered.selectExpr("*", "false AS is_known"))
-        latest = f"max(struct({', '.join(_VERSION)}))"
-        compared = both.groupBy("id").agg(F.expr(f"{latest} FILTER (WHERE is_known) AS old"), F.expr(f"{latest} AS new"))
-        with cached(compared.where("NOT old <=> new")) as changed:
-            differences = (
-                changed.selectExpr("stack(2, -1L, old, 1L, new) AS (order_count, version)")
-                .selectExpr("version.order_day", "version.product_id", "order_count", "order_count * version.quantity AS units")
-                .dropna(subset=["order_day", "product_id"])
-                .withColumn("year", F.year("order_day"))
-            )
-            years = partitions_of(DAILY_SUMMARY, differences)
-            revised = (
-                current.read(DAILY_SUMMARY, years)
-                .unionByName(differences)
-                .groupBy("year", "order_day", "product_id")
-                .agg(*(total(name).alias(name) for name in _TOTALS))
-            )
-            current.publish(
-                replace_partitions(DAILY_SUMMARY, revised.where("order_count > 0"), years),
-                append(ORDER_VERSIONS, changed.select("id", "new.*")),
-            )
+        with cached(batch), cached(_changed_orders(current.read(ORDER_VERSIONS), batch)) as changed:
+            current.publish(_revised_summary(current, changed), append(ORDER_VERSIONS, changed.select("id", "new.*")))
+
+    versions = with_order_day(orders.where("id IS NOT NULL")).select(*ORDER_VERSIONS.columns)
+    return into_warehouse(versions, warehouse, "daily-summary", publish)
+
 
-    return into_warehouse(with_order_time(orders.where("id IS NOT NULL")), warehouse, "daily-summary", publish)
+def _changed_orders(logged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The orders whose latest version is ``new``, with the ``old`` one if there was any."""
+    known = logged.join(delivered.select("id").distinct(), "id", "left_semi")
+    both = known.selectExpr("*", "true AS is_known").unionByName(delivered.selectExpr("*", "false AS is_known"))
+    latest = f"max(struct({', '.join(_VERSION)}))"
+    compared = both.groupBy("id").agg(F.expr(f"{latest} FILTER (WHERE is_known) AS old"), F.expr(f"{latest} AS new"))
+    return compared.where("NOT old <=> new")
+
+
+def _revised_summary(warehouse: Warehouse, changed: DataFrame) -> Change:
+    signed = changed.selectExpr("stack(2, -1L, old, 1L, new) AS (sign, version)").select("sign", "version.*")
+    differences = signed.dropna(subset=["order_day", "product_id"]).select(
+        "order_day",
+        "product_id",
+        F.expr("sign AS order_count"),
+        F.expr("sign * quantity AS units"),
+        month_number("order_day").alias("month"),
+    )
+    months = partitions_of(DAILY_SUMMARY, differences)
+    groups = warehouse.read(DAILY_SUMMARY, months).unionByName(differences).groupBy("month", "order_day", "product_id")
+    revised = groups.agg(*(total(name).alias(name) for name in _TOTALS))
+    return replace_partitions(DAILY_SUMMARY, revised.where("order_count > 0"), months)
 
 
 def daily_close(warehouse: Warehouse, orders: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataStreamWriter:
@@ -71,23 +78,26 @@ def daily_close(warehouse: Warehouse, orders: DataFrame, lateness_days: int = LA
     """
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
-        days = current.read(DAY_TOTALS).unionByName(batch, allowMissingColumns=True)
-        reached = days.groupBy("drop_date").agg(F.expr("max(order_day) AS day"))
-        reached = reached.selectExpr("collect_list(struct(drop_date, day)) AS drops")
-        earlier = "transform(filter(drops, other -> other.drop_date < this.drop_date), other -> other.day)"
-        openings = reached.selectExpr("drops", "explode(drops) AS this").selectExpr(
-            "this.drop_date", f"date_sub(array_max({earlier}), {lateness_days}) AS first_open_day"
-        )
-        judged = batch.join(F.broadcast(openings), "drop_date")
-        judged = judged.selectExpr("*", "coalesce(order_day < first_open_day, false) AS is_late")
-        totals = judged.groupBy("drop_date", "order_day").agg(
-            F.expr("count_if(NOT is_late) AS order_count"),
-            total("if(is_late, 0, quantity)").alias("units"),
-            F.expr("count_if(is_late) AS late_count"),
-        )
-        current.publish(append(DAY_TOTALS, totals), append(LATE_ORDERS, judged.where("is_late")))
-
-    return into_warehouse(with_order_time(orders).where("order_day IS NOT NULL"), warehouse, "daily-close", publish)
+        with cached(batch):
+            seen = current.read(DAY_TOTALS).unionByName(batch, allowMissingColumns=True)
+            behind = _day_reached_earlier(seen) - F.unix_date("order_day")
+            judged = batch.withColumn("is_late", F.coalesce(behind > lateness_days, F.lit(False)))
+            totals = judged.groupBy("drop_date", "order_day").agg(
+                F.expr("count_if(NOT is_late) AS order_count"),
+                total("if(is_late, 0, quantity)").alias("units"),
+                F.expr("count_if(is_late) AS late_count"),
+            )
+            current.publish(append(DAY_TOTALS, totals), append(LATE_ORDERS, judged.where("is_late")))
+
+    return into_warehouse(with_order_day(orders).where("order_day IS NOT NULL"), warehouse, "daily-close", publish)
+
+
+def _day_reached_earlier(seen: DataFrame) -> Column:
+    """For a row's drop, the number of the latest order day in all earlier drops. One row per drop is collected."""
+    latest = sorted(seen.groupBy("drop_date").agg(F.max(F.unix_date("order_day"))).collect())
+    reached = accumulate((day for _, day in latest), max)
+    cases = [f"WHEN DATE'{drop}' THEN {day}" for (drop, _), day in zip(latest[1:], reached)]
+    return F.expr(f"CASE drop_date {' '.join(cases)} END" if cases else "int(NULL)")
 
 
 def closed_days(warehouse: Warehouse) -> DataFrame:

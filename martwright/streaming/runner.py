@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.scratch import cached
-from martwright.session import default_setting
+from martwright.session import default_settings
 from martwright.sinks.warehouse import PublishConflict, Warehouse
 
 PUBLISH_ATTEMPTS = 5
 
 # No row is ever too late for these jobs, so their state only grows and belongs on disk, not on the heap.
+# Counting its rows would cost a further read for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,33 +30,31 @@ def into_warehouse(
 
     Spark replays the last batch after a stop. If the warehouse already has its number, the batch
     isn't published again. Progress is kept below the warehouse's root, so the two can't be parted.
+    If another job publishes meanwhile, the batch is redone against what that job left.
     """
     root, progress = warehouse.root, f"stream:{name}"
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            for attempts_left in reversed(range(PUBLISH_ATTEMPTS)):
-                current = Warehouse(batch.sparkSession, root)
-                if current.note(progress) == number:
-                    # Stateful operators save their state only when the whole batch is computed.
-                    batch.count()
-                    return
-                try:
-                    with current.transaction({progress: number}):
-                        publish(current, batch)
-                    return
-                except PublishConflict:
-                    if not attempts_left:
-                        raise
+        for attempts_left in reversed(range(PUBLISH_ATTEMPTS)):
+            current = Warehouse(batch.sparkSession, root)
+            if current.note(progress) == number:
+                # Stateful operators save their state only when the whole batch is computed.
+                batch.count()
+                return
+            try:
+                with current.transaction({progress: number}):
+                    publish(current, batch)
+                return
+            except PublishConflict:
+                if not attempts_left:
+                    raise
 
     return rows.writeStream.option("checkpointLocation", f"{root}/_streams/{name}").foreachBatch(publish_once)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job from its saved progress, with its state in RocksDB unless the session says otherwise."""
-    with ExitStack() as stack:
-        for setting in _STATE_SETTINGS.items():
-            stack.enter_context(default_setting(spark, *setting))
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.start()
 
 

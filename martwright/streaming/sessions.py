@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.numbers import total
 from martwright.functions.times import month_number, utc_day
-from martwright.schema import Table
 from martwright.operators.facts import with_order_time
+from martwright.schema import Table
+from martwright.scratch import cached
 from martwright.sinks.changes import replace_partitions
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
@@ -21,7 +22,7 @@ SESSION_COLUMNS = {
     "order_count": "bigint",
     "units": "bigint",
 }
-SESSIONS = Table("order_sessions", SESSION_COLUMNS | {"closing_month": "int"}, partition_by="closing_month")
+SESSIONS = Table("order_sessions", SESSION_COLUMNS | {"month": "int"}, partition_by="month")
 
 QUIET_MINUTES = 30
 
@@ -58,18 +59,18 @@ def order_sessions(warehouse: Warehouse, orders: DataFrame, quiet_minutes: int =
     """
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
-        earliest = batch.select(utc_day("min(first_order_at)").alias("day")).select(month_number("day")).first()[0]
-        if earliest is None:
-            return
-        months = [month for month in current.partitions(SESSIONS) if month >= earliest]
-        reachable = current.read(SESSIONS, months).select(*SESSION_COLUMNS)
-        merged = merge_sessions(reachable.unionByName(batch), quiet_minutes)
-        closes_at = f"timestamp_seconds(unix_seconds(last_order_at) + {quiet_minutes * 60})"
-        rows = merged.withColumn("day", utc_day(closes_at)).withColumn("closing_month", month_number("day"))
-        current.publish(replace_partitions(SESSIONS, rows, months))
+        with cached(batch):
+            (earliest,) = _with_month(batch.selectExpr("min(first_order_at) AS at"), "at").select("month").first()
+            if earliest is not None:
+                months = [month for month in current.partitions(SESSIONS) if month >= earliest]
+                merged = merge_sessions(current.read(SESSIONS, months).drop("month").unionByName(batch), quiet_minutes)
+                closes_at = f"timestamp_seconds(unix_seconds(last_order_at) + {quiet_minutes * 60})"
+                current.publish(replace_partitions(SESSIONS, _with_month(merged, closes_at), months))
 
     timed = with_order_time(orders.where("user_id IS NOT NULL")).where("ordered_at IS NOT NULL")
-    pieces = timed.selectExpr(
-        "user_id", "ordered_at AS first_order_at", "ordered_at AS last_order_at", "1L AS order_count", "bigint(quantity) AS units"
-    )
+    pieces = timed.selectExpr("user_id", "ordered_at", "ordered_at", "1L", "bigint(quantity)").toDF(*SESSION_COLUMNS)
     return into_warehouse(pieces, warehouse, "sessions", publish)
+
+
+def _with_month(rows: DataFrame, instant: str) -> DataFrame:
+    return rows.withColumn("day", utc_day(instant)).withColumn("month", month_number("day"))

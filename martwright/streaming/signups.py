@@ -33,13 +33,14 @@ def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hou
     The streams are joined without a watermark, since no row is too late. Their state is keyed by user
     and stretch of time, which spreads a busy account over many partitions and keeps each probe short.
     """
-    span = f"{hours * 3600 * 1_000_000}L"
+    span = hours * 3600 * 1_000_000
     micros = F.unix_micros(iso_instant("created_at"))
-    signups = _distinct(users.select(F.expr("id AS user_id"), micros.alias("signed_up")))
-    placed = _distinct(orders.select(F.expr("id AS order_id"), "user_id", micros.alias("ordered")))
-    reach = signups.selectExpr("*", f"explode(sequence(signed_up div {span}, (signed_up + {span}) div {span})) AS stretch")
+    signups = _thinned_out(users.select(F.expr("id AS user_id"), micros.alias("signed_up"))).dropDuplicates()
+    placed = _thinned_out(orders.select(F.expr("id AS order_id"), "user_id", micros.alias("ordered")))
+    reach = f"explode(sequence(signed_up div {span}, (signed_up + {span}) div {span})) AS stretch"
     matches = (
-        reach.join(placed.selectExpr("*", f"ordered div {span} AS stretch"), ["user_id", "stretch"])
+        signups.selectExpr("*", reach)
+        .join(placed.selectExpr("*", f"ordered div {span} AS stretch"), ["user_id", "stretch"])
         .where(f"ordered >= signed_up AND ordered < signed_up + {span}")
         .selectExpr(
             "user_id",
@@ -48,6 +49,7 @@ def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hou
             "timestamp_micros(ordered) AS ordered_at",
             "(ordered - signed_up) div 1000000 AS seconds_after",
         )
+        .dropDuplicates()
     )
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
@@ -56,12 +58,12 @@ def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hou
     return into_warehouse(matches, warehouse, "signup-orders", publish)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    """The distinct complete rows of a stream. Spark shuffles all copies of a row, so they are thinned out first."""
+def _thinned_out(rows: DataFrame) -> DataFrame:
+    """The complete rows of a stream without most of their copies, which Spark would all send to one task."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch]).drop_null()
             yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+    return rows.mapInArrow(distinct, rows.schema)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.schema import DIM_USERS, PRODUCTS, USERS, Table
-from martwright.operators.dimensions import latest_users, merge_users, typed_users
-from martwright.operators.joins import lookup
+from martwright.operators.dimensions import latest_users, typed_users
+from martwright.operators.scd import undelivered
 from martwright.plans.loads import publish_orders, publish_products, quarantine
-from martwright.scratch import cached
+from martwright.schema import DIM_USERS, PRODUCTS, USERS, Table
 from martwright.sinks.changes import replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
@@ -24,9 +23,9 @@ def user_dimension(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
         stored, delivered = current.read(DATED_USERS), typed_users(batch)
-        rivals = lookup(stored, delivered.select("user_id").distinct(), "user_id", "left_semi")
-        with cached(latest_users(delivered.unionByName(rivals))) as latest:
-            current.publish(replace(DATED_USERS, merge_users(stored, latest)), quarantine(USERS, batch))
+        latest = latest_users(delivered.unionByName(stored.where("drop_date IS NOT NULL")))
+        kept = undelivered(stored.where("drop_date IS NULL"), delivered.select("user_id").distinct(), "user_id")
+        current.publish(replace(DATED_USERS, latest.unionByName(kept)), quarantine(USERS, batch))
 
     return into_warehouse(users, warehouse, "users", publish)
 
