@@ -1,3 +1,22 @@
 """Martwright: load, repair and analyse a star-schema sales warehouse on Spark."""
 
+from martwright.operators.star import Star
+from martwright.plans.catch_up import catch_up
+from martwright.plans.runs import run_next
+from martwright.session import build_session
+from martwright.sinks.warehouse import PublishConflict, Warehouse
+from martwright.sources.landing import Delivery, Landing, UnusableDelivery
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Delivery",
+    "Landing",
+    "PublishConflict",
+    "Star",
+    "UnusableDelivery",
+    "Warehouse",
+    "build_session",
+    "catch_up",
+    "run_next",
+]

@@ -2,7 +2,7 @@
 
 import sys
 
-from martwright.cli import main
+from martwright.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

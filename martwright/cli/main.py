@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, for people and for schedulers."""
+"""Parsing the command line and running one command."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from martwright.commands import COMMANDS
+from martwright import scratch
+from martwright.cli import analysis, loading, upkeep
+from martwright.cli.arguments import Job
 from martwright.session import build_session
-from martwright.sinks.warehouse import PublishConflict, Warehouse
+from martwright.sinks.warehouse import NoSuchVersion, PublishConflict, Warehouse
 from martwright.sources.landing import UnusableDelivery
 
 WAREHOUSE_SETTING = "spark.martwright.warehouse"
@@ -25,34 +27,42 @@ EXIT_CONFLICT = 3
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Load, repair and analyse the sales warehouse.")
     subcommands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, (job, arguments) in COMMANDS.items():
-        summary = inspect.getdoc(job)
-        subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        for flag, details in arguments:
-            subcommand.add_argument(flag, **details)
+    for command in (*loading.commands, *upkeep.commands, *analysis.commands):
+        summary = inspect.getdoc(command.job)
+        subcommand = subcommands.add_parser(command.name, help=summary, description=summary)
+        for argument in command.arguments:
+            subcommand.add_argument(argument.flag, **argument.details)
         subcommand.add_argument(
             "--warehouse",
-            metavar="ROOT",
+            dest="root",
             help=f"the warehouse's folder (default: {WAREHOUSE_SETTING}, else 'sales' in spark.sql.warehouse.dir)",
         )
-        subcommand.set_defaults(job=job)
+        subcommand.set_defaults(job=command.job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code. Spark starts only once the command line is understood."""
+    """Run one command and return its exit code. Spark starts only once the command line is understood.
+
+    A caller that brings its own session also keeps that session's working files.
+    """
     arguments = vars(build_parser().parse_args(argv))
-    job, root = arguments.pop("job"), arguments.pop("warehouse")
+    if spark:
+        return _run(spark, **arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = build_session()
+    try:
+        return _run(spark, **arguments)
+    finally:
+        scratch.release(spark)
+
+
+def _run(spark: SparkSession, job: Job, root: str | None, **arguments: object) -> int:
     root = root or spark.conf.get(WAREHOUSE_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sales")
     try:
         succeeded = job(Warehouse(spark, root), **arguments)
-    except PublishConflict as conflict:
-        print(f"martwright: {conflict}", file=sys.stderr)
-        return EXIT_CONFLICT
-    except UnusableDelivery as problem:
+    except (PublishConflict, UnusableDelivery, NoSuchVersion) as problem:
         print(f"martwright: {problem}", file=sys.stderr)
-        return EXIT_FAILED
+        return EXIT_CONFLICT if isinstance(problem, PublishConflict) else EXIT_FAILED
     return EXIT_FAILED if succeeded is False else 0

@@ -8,6 +8,7 @@ from martwright.graphs.accounts import linked_accounts, misspelt_accounts
 from martwright.graphs.baskets import baskets_of
 from martwright.graphs.bundles import affinity_pairs, frequent_sets
 from martwright.graphs.centrality import product_rank
+from martwright.graphs.customers import golden_records
 from martwright.schema import DIM_USERS, ORDERS, USERS
 from martwright.sources.archive import Archive
 
@@ -17,6 +18,11 @@ def link_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return linked_accounts(Archive(spark, folder).drops(USERS))
 
 
+def golden_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per group of linked accounts, with the latest known value of each detail."""
+    return golden_records(Archive(spark, folder).drops(USERS))
+
+
 def similar_account_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stored accounts that are probably one person despite a misspelt name."""
     return misspelt_accounts(Archive(spark, folder).stored(DIM_USERS))

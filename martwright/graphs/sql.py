@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from martwright.functions.sql import match_form
-from martwright.operators.sql import TIMED_ORDERS
+from martwright.operators.sql import TIMED_ORDERS, TYPED_USERS, descending
 
 _ITEMS = f"""{TIMED_ORDERS},
 items AS MATERIALIZED (
@@ -57,6 +57,19 @@ reach(user_id, reached) AS (
     SELECT DISTINCT id, id FROM details UNION SELECT user_id, other FROM reach JOIN links ON reached = id)
 SELECT user_id, min(reached) AS master_id, count(*) AS group_size FROM reach GROUP BY user_id"""
 
+_LATEST_DETAILS = "".join(
+    f"""
+LEFT JOIN (SELECT master_id, {", ".join(columns)} FROM members WHERE {columns[0]} IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY master_id ORDER BY {descending("drop_date", *columns)}) = 1)
+    USING (master_id)"""
+    for columns in (["name"], ["email"], ["address", "city", "state", "zip"], ["birth_date"])
+)
+
+GOLDEN_RECORDS = f"""
+WITH {TYPED_USERS}, members AS MATERIALIZED (FROM typed_users JOIN ({LINKED_ACCOUNTS}) USING (user_id))
+FROM (SELECT master_id, max(group_size) AS accounts, min(created_at) AS first_signup FROM members GROUP BY ALL)
+{_LATEST_DETAILS}"""
+
 # DuckDB counts edits in bytes, so each pair of names is first respelt with one byte per character.
 _RESPELT = "array_to_string(list_transform(split({}, ''), lambda letter: chr(list_position(letters, letter))), '')"
 

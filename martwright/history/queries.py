@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.history import changes, prices
-from martwright.schema import ORDERS, PRODUCTS, USERS
+from martwright.history.changelog import changelog
+from martwright.history.returns import returns_with_purchases
+from martwright.plans.loads import publish_products
+from martwright.schema import DIM_PRODUCTS, ORDERS, PRODUCTS, USERS
 from martwright.sources.archive import Archive
 
 
@@ -35,3 +38,17 @@ def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The units ordered in the four weeks before and after every price change."""
     archive = Archive(spark, folder)
     return prices.units_around_changes(archive.drops(ORDERS), archive.drops(PRODUCTS))
+
+
+def product_load_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that merging all drops adds to and removes from the published product dimension."""
+    archive = Archive(spark, folder)
+    warehouse = archive.working_copy(DIM_PRODUCTS)
+    before = warehouse.version
+    publish_products(warehouse, archive.drops(PRODUCTS))
+    return changelog(warehouse, DIM_PRODUCTS, before)
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each returned order with the day of the purchase that it most likely undoes."""
+    return returns_with_purchases(Archive(spark, folder).drops(ORDERS))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from martwright.functions.sql import iso_instant, total
 from martwright.operators.dimensions import USER_ATTRIBUTES
-from martwright.operators.sql import TIMED_ORDERS, TYPED_PRODUCTS, USER_PRECEDENCE
+from martwright.operators.sql import PRODUCT_COLUMNS, STORED, TIMED_ORDERS, TYPED_PRODUCTS, USER_PRECEDENCE
+from martwright.plans.sql import MERGED_PRODUCTS
 
 _DIFFERING = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in USER_ATTRIBUTES)
 
@@ -72,3 +73,18 @@ SELECT c.*, {total("if(order_day - c.drop_date BETWEEN -28 AND -1, quantity, 0)"
        {total("if(order_day - c.drop_date BETWEEN 0 AND 27, quantity, 0)")} AS units_after
 FROM changes c LEFT JOIN timed_orders o ON c.product_id = o.product_id AND quantity > 0
 GROUP BY c.product_id, c.drop_date, old_price, new_price"""
+
+PRODUCT_CHANGELOG = f"""
+WITH {STORED}, merged AS ({MERGED_PRODUCTS})
+SELECT change, count(*) AS copies, {PRODUCT_COLUMNS}, is_current
+FROM (SELECT 'added' AS change, * FROM (FROM merged EXCEPT ALL FROM old_products)
+      UNION ALL SELECT 'removed', * FROM (FROM old_products EXCEPT ALL FROM merged))
+GROUP BY ALL"""
+
+RETURNS_WITH_PURCHASES = f"""
+WITH {TIMED_ORDERS}
+SELECT *, (return_day - purchase_day)::INT AS days_kept
+FROM (SELECT id AS order_id, drop_date, user_id, product_id, quantity, order_day AS return_day,
+             (SELECT max(p.order_day) FROM timed_orders p WHERE p.quantity > 0 AND p.order_day <= r.order_day
+                 AND p.user_id = r.user_id AND p.product_id = r.product_id) AS purchase_day
+      FROM timed_orders r WHERE quantity < 0)"""

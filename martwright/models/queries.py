@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.models.anomalies import score_orders
 from martwright.models.elasticity import category_elasticity
@@ -11,15 +10,11 @@ from martwright.models.forecast import category_forecast
 from martwright.models.recommendations import purchases_of, recommend
 from martwright.models.repeat_purchase import repeat_probabilities
 from martwright.models.segments import segment_buyers
+from martwright.operators.facts import earlier_and_latest
 from martwright.schema import ORDERS, PRODUCTS, USERS
 from martwright.sources.archive import Archive
 
 
-def _earlier_and_latest(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    latest = F.lit(orders.selectExpr("string(max(drop_date))").first()[0]).cast("date")
-    return orders.where(F.col("drop_date") < latest), orders.where(F.col("drop_date") == latest)
-
-
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How each category's demand responds to price."""
     archive = Archive(spark, folder)
@@ -43,12 +38,12 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     """Ten new products per customer, learnt without the latest drop so that it can serve as the test."""
-    earlier, _ = _earlier_and_latest(Archive(spark, folder).drops(ORDERS))
+    earlier, _ = earlier_and_latest(Archive(spark, folder).drops(ORDERS))
     return recommend(purchases_of(earlier))
 
 
 def score_unusual_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every order of the latest drop, scored against the habits seen in all earlier ones."""
     archive = Archive(spark, folder)
-    earlier, latest = _earlier_and_latest(archive.drops(ORDERS))
+    earlier, latest = earlier_and_latest(archive.drops(ORDERS))
     return score_orders(earlier, latest, archive.drops(USERS), archive.drops(PRODUCTS))

@@ -45,15 +45,15 @@ def recommend(purchases: DataFrame, places: int = 10, offers_per_piece: int = OF
     buyers = owned.groupBy("user_id").agg(F.expr("count(*) AS products"), F.expr("sum(count) AS purchases"))
     buyers = materialize(buyers, "buyers")
     popularity = materialize(_popularity(owned), "popularity")
-    suggested = lookup(lookup(owned, buyers, "user_id", "inner"), _companions(purchases), "product_id", "inner", owned)
-    by_taste = suggested.selectExpr(
+    history = lookup(owned, buyers, "user_id", "inner")
+    by_taste = lookup(history, _companions(purchases), "product_id", "inner", skewed_like=owned).selectExpr(
         "user_id",
         "companion AS product_id",
         f"bigint({_UNITS * TASTE_WEIGHT}D * affinity * count / (purchases + {PRIOR_PURCHASES})) AS taste",
     )
     by_popularity = lookup(_ranks_to_offer(buyers, places, offers_per_piece), popularity, "rank", "inner")
     offers = by_taste.unionByName(by_popularity.selectExpr("user_id", "product_id", "0L AS taste"))
-    scored = lookup(_without_owned(offers, owned), popularity, "product_id", "inner", by_popularity)
+    scored = lookup(_without_owned(offers, owned), popularity, "product_id", "inner", skewed_like=by_popularity)
     place = "row_number() OVER (PARTITION BY user_id ORDER BY popularity + taste DESC, product_id) AS place"
     return scored.selectExpr("user_id", place, "product_id").where(f"place <= {places}")
 
@@ -69,7 +69,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
 def _companions(purchases: DataFrame) -> DataFrame:
     """Per product, each ``companion`` with its ``affinity``: its share of the product's meetings in checkouts."""
     pairs = materialize(baskets_of(purchases).frequent_pairs(LEAST_SHARED_CHECKOUTS), "frequent-pairs")
-    met = pairs.selectExpr("stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)", "together")
+    both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)"
+    met = pairs.selectExpr(both_ways, "together")
     meetings = met.groupBy("product_id").agg(F.expr("sum(together) AS meetings"))
     shares = lookup(met, meetings, "product_id", "inner").selectExpr(
         "product_id", "companion", f"together / (meetings + {PRIOR_MEETINGS}) AS affinity"

@@ -33,6 +33,12 @@ def with_order_time(orders: DataFrame) -> DataFrame:
     return computed_once(orders, "ordered_at", iso_instant("created_at"))
 
 
+def earlier_and_latest(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delivered orders, split into those of all earlier drops and those of the latest."""
+    latest = F.lit(orders.selectExpr("string(max(drop_date))").first()[0]).cast("date")
+    return orders.where(F.col("drop_date") < latest), orders.where(F.col("drop_date") == latest)
+
+
 def user_keys(users: DataFrame) -> DataFrame:
     """One key per user id, so that a dimension with repeated rows can't multiply facts."""
     usable = users.where("user_id IS NOT NULL AND user_sk IS NOT NULL")

@@ -14,9 +14,10 @@ from martwright.operators.joins import lookup_each
 from martwright.plans.catch_up import RELEASED_ORDERS, catch_up
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, next_drops
 from martwright.plans.drills import overlap_drill, restart_drill
-from martwright.plans.loads import load_calendar, load_orders, load_products, load_users
+from martwright.plans.loads import load_calendar, load_orders, load_products, load_users, publish_orders
 from martwright.plans.runs import run_next
 from martwright.plans.shops import SHOP_FACTS, load_shops
+from martwright.plans.totals import CATEGORY_TOTALS, refresh_totals
 from martwright.schema import CALENDAR, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, FEEDS, LOAD_MARKS, ORDERS, PRODUCTS, USERS
 from martwright.sinks.changes import append
 from martwright.sources.archive import STORED_TABLES, Archive
@@ -132,3 +133,13 @@ def load_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = archive.working_copy(DIM_USERS, DIM_PRODUCTS)
     load_shops(warehouse, archive.lines())
     return warehouse.read(SHOP_FACTS)
+
+
+def refresh_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals per category, built from the stored facts and then refreshed for the days that all drops touch."""
+    archive = Archive(spark, folder)
+    warehouse = archive.working_copy(DIM_USERS, DIM_PRODUCTS, FACT_ORDERS)
+    refresh_totals(warehouse)
+    publish_orders(warehouse, archive.drops(ORDERS))
+    refresh_totals(warehouse)
+    return warehouse.read(CATEGORY_TOTALS)

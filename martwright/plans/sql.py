@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from martwright.functions.sql import date_key, key_date
+from martwright.functions.sql import date_key, key_date, money_total, total
 from martwright.operators.sql import (
     DATED_FACTS,
     FACT_COLUMNS,
@@ -78,7 +78,8 @@ SELECT {USER_COLUMNS} FROM old_users ANTI JOIN latest_users USING (user_id)"""
 MERGED_PRODUCTS = f"""
 WITH {STORED}, {TYPED_PRODUCTS},
 added AS (
-    SELECT {PRODUCT_COLUMNS}, 0 AS is_current FROM product_versions ANTI JOIN old_products USING (product_id, product_sk)
+    SELECT {PRODUCT_COLUMNS}, 0 AS is_current
+    FROM product_versions ANTI JOIN old_products USING (product_id, product_sk)
     QUALIFY row_number() OVER (PARTITION BY product_id, product_sk ORDER BY drop_date) = 1),
 latest AS (SELECT product_id, arg_max(product_sk, drop_date) AS latest_sk FROM product_versions GROUP BY ALL)
 SELECT {PRODUCT_COLUMNS},
@@ -153,7 +154,8 @@ WHERE loaded_on > drop_date AND user_sk IS NOT NULL AND product_sk IS NOT NULL""
 
 RESTART_REPORT = f"""
 WITH {_loading(_PENDING)}, {_TABLE_SIZES}
-SELECT drop_date, ['users', 'products', 'orders', 'calendar'][(row_number() OVER in_order - 1) % 4 + 1] AS stopped_after,
+SELECT drop_date,
+       ['users', 'products', 'orders', 'calendar'][(row_number() OVER in_order - 1) % 4 + 1] AS stopped_after,
        coalesce(lag(drop_date) OVER in_order, {MARK}) AS mark_after_stop, drop_date AS mark_after_restart,
        user_rows, product_rows, current_product_rows, fact_rows, calendar_days
 FROM sizes WINDOW in_order AS (ORDER BY drop_date)"""
@@ -172,3 +174,11 @@ FROM ({SCANNED_ORDERS})
 JOIN ({FOLDER_INVENTORY}) ON loadable AND path = base || '/' || drop_date || '/orders.csv'
 JOIN user_keys USING (user_id) JOIN product_keys USING (product_id)
 WHERE order_id IS NOT NULL"""
+
+CATEGORY_TOTALS = f"""
+SELECT date_sk, category, count(*) AS order_count, {total("quantity")} AS units, {money_total("discount")} AS discounts,
+       {money_total("price::DECIMAL(38, 2) * quantity - coalesce(discount, 0)")} AS revenue
+FROM ({APPENDED_FACTS})
+LEFT JOIN (SELECT product_sk, max(price) AS price, max(category) AS category FROM stored_products GROUP BY ALL)
+    USING (product_sk)
+GROUP BY date_sk, category"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.facts import rejects_of
 from martwright.quality import drops, raw_files
+from martwright.quality.health import drop_health
 from martwright.quality.integrity import integrity_violations
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FEEDS, ORDERS, PRODUCTS, REJECTED_ORDERS, USERS, Feed
 from martwright.sources import lines
@@ -80,6 +81,11 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return drops.for_each_feed(drops.column_profile, _all_drops(Archive(spark, folder)))
 
 
+def drop_health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any drop is much smaller, or any of its columns much emptier, than in the drop before."""
+    return drops.for_each_feed(drop_health, _all_drops(Archive(spark, folder)))
+
+
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that repeat within a drop, as harmless copies or conflicting rows."""
     return drops.for_each_feed(drops.repeated_ids, _all_drops(Archive(spark, folder)))

@@ -108,7 +108,8 @@ files AS (
 compared AS (
     SELECT path, feed, list_filter(expected, lambda one: one NOT IN found) AS missing,
            list_filter(found, lambda one: one NOT IN expected) AS extra,
-           list_filter(found, lambda one: one IN expected) != list_filter(expected, lambda one: one IN found) AS reordered
+           list_filter(found, lambda one: one IN expected)
+               != list_filter(expected, lambda one: one IN found) AS reordered
     FROM files)
 SELECT path, feed, if(missing = [], NULL, array_to_string(missing, ',')) AS missing_columns,
        if(extra = [], NULL, array_to_string(extra, ',')) AS extra_columns, reordered
@@ -127,7 +128,8 @@ folders AS (
            max(line_count) FILTER (file_name = 'orders.csv') AS order_lines, count(*) = 3 AS complete
     FROM files WHERE base != '' AND drop_date IS NOT NULL AND file_name IN ('users.csv', 'products.csv', 'orders.csv')
     GROUP BY base, drop_date)
-SELECT *, NOT EXISTS (FROM folders e WHERE e.base = f.base AND e.drop_date <= f.drop_date AND NOT e.complete) AS loadable
+SELECT *,
+       NOT EXISTS (FROM folders e WHERE e.base = f.base AND e.drop_date <= f.drop_date AND NOT e.complete) AS loadable
 FROM folders f"""
 
 REJECTED_ORDERS = f"""
@@ -142,7 +144,8 @@ fates AS (
     FROM (SELECT 'users' AS feed, drop_date, id FROM user_drops
           UNION ALL SELECT 'products', drop_date, id FROM product_drops)
     UNION ALL
-    SELECT 'orders', drop_date, CASE WHEN id IS NULL THEN 'null_id' WHEN reason IS NULL THEN 'loaded' ELSE 'unmatched' END
+    SELECT 'orders', drop_date,
+           CASE WHEN id IS NULL THEN 'null_id' WHEN reason IS NULL THEN 'loaded' ELSE 'unmatched' END
     FROM judged_orders)
 SELECT feed, drop_date, count(*) AS rows_read, count(*) FILTER (fate = 'null_id') AS null_ids,
        count(*) FILTER (fate = 'superseded') AS superseded, count(*) FILTER (fate = 'unmatched') AS unmatched,
@@ -164,7 +167,8 @@ REPEATED_IDS = "\nUNION ALL".join(
     f"""
 SELECT '{feed.name}' AS feed, drop_date, id, count(*) AS row_count,
        count(DISTINCT row({", ".join(feed.columns)})) AS variants,
-       nullif(concat_ws(',', {", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in sorted(feed.columns))}), '')
+       nullif(concat_ws(',',
+           {", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in sorted(feed.columns))}), '')
            AS differing_columns
 FROM {DROP_TABLES[feed]} WHERE id IS NOT NULL GROUP BY drop_date, id HAVING count(*) > 1"""
     for feed in FEEDS
@@ -214,3 +218,18 @@ checks(check_name, violations) AS (
     UNION ALL SELECT 'fact_orphan_product', count(*) FROM stored_orders ANTI JOIN stored_products USING (product_sk)
     UNION ALL SELECT 'fact_bad_date', count(*) FROM all_facts WHERE order_date IS NULL)
 SELECT *, violations = 0 AS passed FROM checks"""
+
+_MEASURES = "\nUNION ALL ".join(
+    f"SELECT '{feed.name}' AS feed, drop_date, '{measure}' AS measure, {value} AS value "
+    f"FROM {DROP_TABLES[feed]} GROUP BY drop_date"
+    for feed in FEEDS
+    for measure, value in [
+        ("rows", "count(*)::DOUBLE"),
+        *((name, f"count(nullif({name}::TEXT, '')) / count(*)") for name in feed.columns),
+    ]
+)
+
+DROP_HEALTH = f"""
+SELECT *, lag(value) OVER (PARTITION BY feed, measure ORDER BY drop_date) AS previous_value,
+       previous_value IS NULL OR value * 100 >= previous_value * 70 AS passed
+FROM ({_MEASURES})"""

@@ -19,7 +19,9 @@ def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per partition: the ``loads`` that gave it rows, and the number of its ``files`` and their ``bytes``."""
     files = warehouse.read_with_files(table).select(table.partition_by, "write", "file_path", "file_size").distinct()
     return files.groupBy(table.partition_by).agg(
-        F.expr("int(count(DISTINCT write)) AS loads"), F.expr("int(count(*)) AS files"), F.expr("sum(file_size) AS bytes")
+        F.expr("int(count(DISTINCT write)) AS loads"),
+        F.expr("int(count(*)) AS files"),
+        F.expr("sum(file_size) AS bytes"),
     )
 
 
@@ -30,16 +32,19 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     changes nothing. A partition below the target size ends in one file; a larger one is dealt out
     to as many tasks as it needs files.
     """
-    column = table.partition_by
     layout = materialize(file_layout(warehouse, table), "file-layout")
-    sized = layout.selectExpr(column, "files", f"int(ceil(bytes / {target_bytes})) AS pieces")
-    needed = sized.where("files > pieces")
+    needed = layout.selectExpr("*", f"int(ceil(bytes / {target_bytes})) AS pieces").where("files > pieces")
     if values := partitions_of(table, needed):
-        # One row per partition folder, and so small enough to broadcast.
-        plan = F.broadcast(needed.selectExpr(f"{column} AS planned", "pieces"))
-        rows = warehouse.read_with_files(table, values)
-        dealt = rows.join(plan, F.expr(f"{column} <=> planned")).repartition(
-            shuffle_partitions(warehouse.spark), column, F.expr("pmod(xxhash64(file_path, row_index), pieces)")
-        )
-        warehouse.publish(replace_partitions(table, dealt, values, arranged=True))
+        rows = _dealt_out(warehouse.read_with_files(table, values), table.partition_by, needed, target_bytes)
+        warehouse.publish(replace_partitions(table, rows, values, arranged=True))
     return layout
+
+
+def _dealt_out(rows: DataFrame, column: str, layout: DataFrame, target_bytes: int) -> DataFrame:
+    """Give each task about one file's worth of rows. The pieces of a partition go to consecutive tasks."""
+    (full_files,) = layout.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()
+    tasks = max(full_files, shuffle_partitions(rows.sparkSession))
+    # One row per partition folder, and so small enough to broadcast.
+    plan = F.broadcast(layout.selectExpr(f"{column} AS planned", "pieces"))
+    task = f"int((pmod(hash({column}), {tasks}) + pmod(xxhash64(file_path, row_index), pieces)) % {tasks})"
+    return rows.join(plan, F.expr(f"{column} <=> planned")).repartitionById(tasks, F.expr(task))

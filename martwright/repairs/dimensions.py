@@ -33,12 +33,14 @@ def with_one_current_version(products: DataFrame, facts: DataFrame) -> DataFrame
     A version that was current is preferred, then the one sold last, then the smallest key.
     """
     keyed = products.where("product_id IS NOT NULL AND product_sk IS NOT NULL")
-    versions = greatest_per(keyed, ["product_id", "product_sk"], ["is_current"])
+    flagged = keyed.withColumn("was_current", F.expr("int(is_current = 1)")).drop("is_current")
+    versions = greatest_per(flagged, ["product_id", "product_sk"], ["was_current"])
     last_sales = facts.groupBy("product_sk").agg(F.expr("max(date_sk) AS last_sold"))
-    sold = lookup(versions.withColumnRenamed("is_current", "was_current"), last_sales, "product_sk")
+    sold = lookup(versions, last_sales, "product_sk", skewed_like=keyed)
     preference = "struct(-was_current, last_sold IS NULL, -bigint(last_sold), product_sk)"
     chosen = sold.groupBy("product_id").agg(F.expr(f"min({preference}).product_sk AS chosen"))
-    return lookup(sold, chosen, "product_id").withColumn("is_current", F.expr("int(product_sk = chosen)")).drop("chosen")
+    compared = lookup(sold, chosen, "product_id", skewed_like=keyed)
+    return compared.withColumn("is_current", F.expr("int(product_sk = chosen)")).drop("chosen")
 
 
 def repair_flags(warehouse: Warehouse) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.facts import facts_of, rejects_of
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, measured
 from martwright.operators.scd import merge_latest
 from martwright.operators.winners import greatest_per
 from martwright.plans.control import DEFAULT_LOAD, read_mark
@@ -23,24 +23,37 @@ _CORRECTION_ORDER = ("drop_date", "date_sk", "quantity", "discount", "user_sk",
 def upsert_corrections(warehouse: Warehouse, orders: DataFrame) -> None:
     """Merge delivered orders into the fact table by order id, so that each counts once with its latest values.
 
-    Days that hold a superseded row are rewritten; all other winners are simply appended.
+    Only days that hold a superseded row are rewritten. A new order is simply appended,
+    and one that was resent unchanged costs no write at all.
     """
-    stored = warehouse.read(FACT_ORDERS)
     with cached(resolve_against(warehouse, orders)) as resolved:
-        latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER)
-        winners = materialize(latest.drop("drop_date"), "corrections")
-        days = partitions_of(FACT_ORDERS, lookup(stored, winners.select("order_id"), "order_id", "left_semi"))
+        latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER).drop("drop_date")
+        latest = materialize(latest, "latest-orders")
+        earlier = lookup(warehouse.read(FACT_ORDERS), latest.select("order_id"), "order_id", "left_semi")
+        earlier = materialize(earlier, "earlier-facts")
+        unchanged = materialize(_resent_unchanged(earlier, latest), "resent-orders")
+        days = partitions_of(FACT_ORDERS, lookup(earlier, unchanged, "order_id", "left_anti"))
+        winners = latest.join(unchanged, "order_id", "left_anti")
         merged = merge_latest(warehouse.read(FACT_ORDERS, days), winners, "order_id")
         warehouse.publish(replace_partitions(FACT_ORDERS, merged, days), _new_rejects(warehouse, resolved))
 
 
+def _resent_unchanged(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """The order ids whose only stored fact is the same as their latest delivery."""
+    fact = f"struct({', '.join(FACT_ORDERS.columns)})"
+    only_facts = earlier.groupBy("order_id").agg(F.expr(f"if(count(*) = 1, max({fact}), NULL) AS stored"))
+    return latest.join(only_facts, "order_id").where(f"stored = {fact}").select("order_id")
+
+
 def backfill(warehouse: Warehouse, orders: DataFrame, name: str = DEFAULT_LOAD) -> None:
     """Append orders that landed in a folder after it was committed. The mark and stored facts stay as they are."""
     mark = read_mark(warehouse, name)
     if mark is None:
         return
     committed = orders.where(f"drop_date <= DATE'{mark}' AND id IS NOT NULL")
-    loaded = warehouse.read(FACT_ORDERS).selectExpr("order_id AS id").distinct()
+    # Narrowing the facts to the ids in question spares them a shuffle whenever those ids are few.
+    ids = measured(committed.select("id").distinct(), "backfill-ids")
+    loaded = lookup(warehouse.read(FACT_ORDERS).selectExpr("order_id AS id"), ids, "id", "left_semi").distinct()
     with cached(resolve_against(warehouse, lookup(committed, loaded, "id", "left_anti"))) as resolved:
         warehouse.publish(append(FACT_ORDERS, facts_of(resolved).distinct()), _new_rejects(warehouse, resolved))
 

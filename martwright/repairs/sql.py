@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from martwright.functions.sql import money_total, total
 from martwright.operators.sql import FACT_COLUMNS, MARK, NEW_FACTS, STORED, descending
 from martwright.plans.sql import MERGED_PRODUCTS
 
@@ -20,6 +21,12 @@ FACTS_WITHOUT_COPIES = f"""
 SELECT {FACT_COLUMNS} FROM stored_orders
 QUALIFY order_id IS NULL OR row_number() OVER (PARTITION BY {FACT_COLUMNS}) = 1"""
 
+DAYS_AS_LOADED = f"""
+WITH {NEW_FACTS}
+SELECT date_sk, count(*) AS fact_rows, {total("quantity")} AS units, {money_total("discount")} AS discounts,
+       count(DISTINCT coalesce(drop_date::TEXT, 'stored'))::INT AS loads
+FROM (FROM stored_orders UNION ALL BY NAME FROM new_facts) GROUP BY date_sk"""
+
 ROLLED_BACK_PRODUCTS = f"""
 WITH earlier_drops AS (FROM product_drops WHERE drop_date < (SELECT max(drop_date) FROM product_drops))
 SELECT 'live' AS snapshot, * FROM ({MERGED_PRODUCTS.replace("product_drops", "earlier_drops")})
@@ -33,7 +40,8 @@ WITH versions AS (
 SELECT product_id, product_sk, was_current, last_sold,
        (row_number() OVER (PARTITION BY product_id
                            ORDER BY was_current DESC, last_sold DESC NULLS LAST, product_sk) = 1)::INT AS is_current
-FROM versions LEFT JOIN (SELECT product_sk, max(date_sk) AS last_sold FROM stored_orders GROUP BY ALL) USING (product_sk)"""
+FROM versions
+LEFT JOIN (SELECT product_sk, max(date_sk) AS last_sold FROM stored_orders GROUP BY ALL) USING (product_sk)"""
 
 MISSING_MEMBERS = "\nUNION ALL".join(
     f"""

@@ -76,8 +76,8 @@ def restated_sales(star: Star) -> DataFrame:
     )
     sold = star.totals(product=["product_id", "category"], where="quantity IS NOT NULL").where("price IS NOT NULL")
     return (
-        lookup(sold.withColumnRenamed("category", "sold_category"), current, "product_id", "inner", versions)
-        .groupBy("sold_category", "current_category")
+        lookup(sold, current, "product_id", "inner", skewed_like=star.products)
+        .groupBy(F.expr("category AS sold_category"), "current_category")
         .agg(
             total("order_count").alias("order_count"),
             total("if(price != current_price, order_count, 0)").alias("repriced_count"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.reports import customers, orders, products, revenue
+from martwright.reports import customers, orders, products, revenue, snapshots
 from martwright.schema import ORDERS
 from martwright.sources.archive import Archive
 
@@ -90,6 +90,16 @@ def buyer_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return customers.growth_accounting(Archive(spark, folder).star())
 
 
+def customer_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """When each user signed up, first bought, came back and first returned something."""
+    return snapshots.milestones(Archive(spark, folder).star())
+
+
+def monthly_product_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales in every month since its first, with its totals to date."""
+    return snapshots.product_months(Archive(spark, folder).star())
+
+
 def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose quantity is far above what is usual for their product."""
     return orders.oversized_orders(Archive(spark, folder).drops(ORDERS))

@@ -147,7 +147,8 @@ FROM buyers"""
 
 GROWTH_ACCOUNTING = f"""
 WITH {DATED_FACTS},
-active AS (SELECT DISTINCT user_sk, date_trunc('month', order_date)::DATE AS month_start, true AS buys FROM dated_facts),
+active AS (
+    SELECT DISTINCT user_sk, date_trunc('month', order_date)::DATE AS month_start, true AS buys FROM dated_facts),
 grid AS (
     FROM (SELECT DISTINCT user_sk FROM active),
          (SELECT DISTINCT date_trunc('month', date_)::DATE AS month_start FROM calendar)),
@@ -177,3 +178,22 @@ zoned AS (
 SELECT time_zone, {date_key("local_day")} AS date_sk, count(*) AS order_count, {total("quantity")} AS units,
        count(*) FILTER (local_day != order_day) AS shifted_count
 FROM zoned GROUP BY ALL"""
+
+MILESTONES = f"""
+WITH {DATED_FACTS},
+purchases AS (
+    SELECT user_sk, list_sort(list(DISTINCT order_date)) AS days FROM dated_facts WHERE quantity > 0 GROUP BY ALL),
+first_returns AS (SELECT user_sk, min(order_date) AS first_return FROM dated_facts WHERE quantity < 0 GROUP BY ALL)
+SELECT user_sk, signup, days[1] AS first_purchase, days[2] AS second_purchase, days[-1] AS last_purchase, first_return,
+       (days[1] - signup)::INT AS days_to_first, (days[2] - days[1])::INT AS days_to_second
+FROM (SELECT user_sk, min({utc("created_at")})::DATE AS signup FROM stored_users WHERE user_sk IS NOT NULL GROUP BY ALL)
+LEFT JOIN purchases USING (user_sk) LEFT JOIN first_returns USING (user_sk)"""
+
+PRODUCT_MONTHS = f"""
+WITH {SALES},
+months AS (SELECT DISTINCT date_trunc('month', date_)::DATE AS month_start FROM calendar)
+SELECT product_id, month_start, {total("if(order_date >= month_start, quantity, 0)")} AS units,
+       {money_total("if(order_date >= month_start, revenue, 0)")} AS revenue,
+       {total("quantity")} AS units_to_date, {money_total("revenue")} AS revenue_to_date
+FROM sales JOIN months ON order_date <= last_day(month_start)
+WHERE product_id IS NOT NULL GROUP BY product_id, month_start"""

@@ -152,3 +152,4 @@ DELIVERY_COLUMNS = {"drop_date": "date", "unparsed_line": "string"}
 QUARANTINED_USERS = Table("quarantined_users", USERS.columns | DELIVERY_COLUMNS)
 QUARANTINED_PRODUCTS = Table("quarantined_products", PRODUCTS.columns | DELIVERY_COLUMNS)
 REJECTED_ORDERS = Table("rejected_orders", ORDERS.columns | DELIVERY_COLUMNS | {"reason": "string"})
+SIDE_OUTPUTS = (QUARANTINED_USERS, QUARANTINED_PRODUCTS, REJECTED_ORDERS)

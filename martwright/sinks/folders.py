@@ -74,6 +74,16 @@ def partitions_of(table: Table, rows: DataFrame) -> list[Partition]:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
+def differing_partitions(before: Sequence[Write], after: Sequence[Write]) -> set[Partition] | None:
+    """The partitions that two states of a table don't read from the same folders; None if that isn't known."""
+    states = (before, after)
+    adopted = [{write.adopted_from for write in writes} - {None} for writes in states]
+    if adopted[0] != adopted[1]:
+        return None
+    listed = [{(write.id, at) for write in writes for at in (*write.partitions, *write.retired)} for writes in states]
+    return {value for _, value in listed[0] ^ listed[1]}
+
+
 def in_partitions(table: Table, values: Iterable[Partition]) -> str:
     """An SQL condition, never null, that Spark prunes a table's partitions by."""
     values = set(values)

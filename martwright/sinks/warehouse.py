@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.schema import Table
 from martwright.session import run_together
 from martwright.sinks.changes import Change
-from martwright.sinks.folders import Partition, Write, in_partitions, partition_value, scan
+from martwright.sinks.folders import Partition, Write, differing_partitions, in_partitions, partition_value, scan
 from martwright.sources.files import FileSystem
 from martwright.sources.literals import numbers
 
@@ -28,6 +29,10 @@ class PublishConflict(Exception):
     """Someone else published first. Nothing of the refused change is visible; reopen and try again."""
 
 
+class NoSuchVersion(ValueError):
+    """A version was asked for that the warehouse never published."""
+
+
 class Warehouse:
     """The tables below ``root`` as of one version, by default the latest. Version 0 has no tables.
 
@@ -52,6 +57,11 @@ class Warehouse:
         """The same warehouse as a new process would find it."""
         return Warehouse(self.spark, self.root)
 
+    @property
+    def published_at(self) -> str | None:
+        """When this version was published, as ISO text."""
+        return self._record.get("published_at")
+
     def exists(self, table: Table) -> bool:
         return bool(self.writes(table))
 
@@ -85,6 +95,15 @@ class Warehouse:
         """The partitions that a table's own writes hold; what adopted files hold isn't known."""
         return {value for write in self.writes(table) for value in write.partitions}
 
+    def changed_tables(self, version: int) -> list[str]:
+        """The names of the tables whose files differ from those of another version."""
+        ours, theirs = self._record["tables"], self.at(version)._record["tables"]
+        return sorted(name for name in ours | theirs if ours.get(name) != theirs.get(name))
+
+    def changed_partitions(self, table: Table, version: int) -> set[Partition] | None:
+        """The partitions whose files differ from those of another version; None if any rows may."""
+        return differing_partitions(self.at(version).writes(table), self.writes(table)) if table.partition_by else None
+
     def read_partition_column(self, table: Table) -> DataFrame:
         """Every value of a table's partition column at least once. Only adopted files are opened for it."""
         adopted = [write for write in self.writes(table) if write.adopted_from]
@@ -180,15 +199,17 @@ class Warehouse:
     def _read_record(self, version: int) -> dict:
         path = f"{self._version_folder(version)}/version.json"
         if not self._system.exists(path):
-            raise ValueError(f"{self.root} has no version {version}")
+            raise NoSuchVersion(f"{self.root} has no version {version}")
         return json.loads(self._system.first_line(path))
 
     def _claim_next_version(self) -> None:
         """Rename a draft folder to the next number, then read whose record is there."""
-        version, record = self.version + 1, self._record | {"id": uuid.uuid4().hex}
+        version = self.version + 1
+        record = self._record | {"id": uuid.uuid4().hex, "published_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"}
         draft = f"{self.root}/_versions/_draft-{record['id']}"
         self._system.create(f"{draft}/version.json", json.dumps(record))
         self._system.move(draft, self._version_folder(version))
-        if self._read_record(version)["id"] != record["id"]:
+        published = self._read_record(version)
+        if published["id"] != record["id"]:
             raise PublishConflict(f"another run has published version {version} of {self.root}")
-        self.version = version
+        self.version, self._record = version, published

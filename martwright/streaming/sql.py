@@ -52,7 +52,9 @@ FROM judged GROUP BY order_day"""
 SESSIONS = f"""
 WITH {TIMED_ORDERS},
 marked AS (
-    SELECT *, ordered_at > lag(ordered_at) OVER (PARTITION BY user_id ORDER BY ordered_at) + INTERVAL 30 MINUTE AS is_start
+    SELECT *,
+           ordered_at > lag(ordered_at) OVER (PARTITION BY user_id ORDER BY ordered_at) + INTERVAL 30 MINUTE
+               AS is_start
     FROM timed_orders WHERE user_id IS NOT NULL AND ordered_at IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY user_id ORDER BY ordered_at) AS number FROM marked)
 SELECT user_id, min(ordered_at) AS first_order_at, max(ordered_at) AS last_order_at, count(*) AS order_count,
@@ -62,7 +64,8 @@ FROM numbered GROUP BY user_id, number"""
 PRICE_ALERTS = f"""
 WITH {TYPED_PRODUCTS},
 prices AS (
-    FROM (SELECT product_id, drop_date, created_at, {rounded("price", "DECIMAL(13, 3)")} AS new_price FROM typed_products)
+    FROM (SELECT product_id, drop_date, created_at, {rounded("price", "DECIMAL(13, 3)")} AS new_price
+          FROM typed_products)
     WHERE new_price > 0
     QUALIFY row_number() OVER (PARTITION BY product_id, drop_date ORDER BY {descending("created_at", "new_price")}) = 1)
 SELECT product_id, drop_date, lag(drop_date) OVER w AS previous_drop, lag(new_price) OVER w AS old_price, new_price,
