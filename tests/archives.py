@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from martwright.schema import FEEDS
+from martwright.schema import FEEDS, Feed
 from martwright.sources.archive import DROP_TABLES, STORED_TABLES
 from martwright.sources.lines import LINE_COLUMNS
 
@@ -70,6 +70,7 @@ TIMES = READABLE_TIMES * 4 + UNREADABLE_TIMES
 ODD_TEXT = [None, "", " ", 'say "hi", \\', '"', "a\nb", "c\r\n", "#:", "Ünï", "ünï", "￮", "\U0001f600", "x" * 5000]
 NAMES = ["Ansa Velt", "ansa velt ", "Ansa Vet", "Anse Velts", "Änsa Velt", "Bo", "B", "Orrin Quell", "\U0001f600o"]
 BIRTH_DATES = ["2000-02-29", " 1990-01-01 ", "1900-01-01", "2001-02-29", "1990-01-01T00:00:00", "", None]
+STATES = ["QX", "qx", "", None]
 ZIPS = ["02134", "02134-1234", " 02134", "99999", "", None]
 CATEGORIES = ["Tools, Hand", "Tools, Hand", "Décor", "décor", "", None]
 VENDORS = ["Vexo  Works", " vexo works", "VÉXO Works", "a:b", " ", "", None]
@@ -78,10 +79,11 @@ DISCOUNTS = [None, None, None, 0.1, 2.125, 1.005, -1.005, 99.994, 99.995, 100.0,
 QUANTITIES = [1] * 8 + [2, 2, 3, 40, 0, -2, None, 2**31 - 1]
 DATE_KEYS = [20221231, 20230101, 20230228, 20230301, 20230302, 20230901, 20231201, 20231231, 20240229, 20240301]
 BAD_DATE_KEYS = [None, 20230229, 20231301, 20230100, 2023011, -20230101, 202301011, 0]
+HUGE = "9" * 400
 CSV_VALUES = {
     "bigint": ["1", "2", "3", "4", " +05 ", '"1"', "", " ", "1.0", "x", "9223372036854775808", "3000000000"],
     "int": ["1", "2", "-3", "007", "", "2147483648", "two", "\t1"],
-    "double": ["73", "73.0", "73.00", " 2.125", "99.995", "-1.005", "1e3", ".5", "5.", "NaN", "", "10000000", "9" * 400],
+    "double": ["73", "73.0", "73.00", " 2.125", "99.995", "-1.005", "1e3", ".5", "5.", "NaN", "", "10000000", HUGE],
     "string": ['"a, ""b"""', '""', "", "back\\slash", " pad ", "Ünï", "02134", "2024-01-01", '"' + 'q""' * 3000 + '"'],
 }
 
@@ -111,7 +113,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return rows + chance.sample(rows, count // 8)
 
     instants = [datetime(2022, 12, 31, 23, tzinfo=UTC), datetime(2023, 3, 1, tzinfo=UTC), None]
-    text = {"name": NAMES + ODD_TEXT[:3], "address": ODD_TEXT, "city": ODD_TEXT, "state": ["QX", "qx", "", None], "zip": ZIPS}
+    text = {"name": NAMES + ODD_TEXT[:3], "address": ODD_TEXT, "city": ODD_TEXT, "state": STATES, "zip": ZIPS}
     emails = [f"{number}@shop.test" for number in range(150)] + ["A@shop.test", " a@shop.test", "", None]
     versions = [md5(number) for number in range(25)] + [None]
     stored_products = draw(
@@ -136,10 +138,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         drop_date=DROPS[1:],
     )
     stored_products.append({"product_sk": md5("1:10.0:::"), "product_id": 1, "price": Decimal(10), "is_current": 0})
-    product_drops += [{"id": 1, "price": price, "drop_date": day} for price, day in zip([10.0, 12.0, 10.0, 10.0], DROPS[1:])]
+    reverting = zip([10.0, 12.0, 10.0, 10.0], DROPS[1:])
+    product_drops += [{"id": 1, "price": price, "drop_date": day} for price, day in reverting]
     return {
         "user_drops": draw(
-            90, id=[*range(2, 30), None], email=emails, birth_date=BIRTH_DATES, created_at=TIMES, drop_date=DROPS[1:], **text
+            90,
+            id=[*range(2, 30), None],
+            email=emails,
+            birth_date=BIRTH_DATES,
+            created_at=TIMES,
+            drop_date=DROPS[1:],
+            **text,
         ),
         "product_drops": product_drops,
         "order_drops": draw(
@@ -182,8 +191,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _field_values(feed: Feed, name: str) -> list[str | None]:
+    return TIMES[:-3] if name == "created_at" else CSV_VALUES[feed.columns.get(name, "string")]
+
+
 def _awkward_lines(chance: random.Random) -> list[dict]:
-    folders = [f"{base}/{day}" for base in ("a", "b/2020-01-01", "A ") for day in ("2024-01-01", "2024-02-01", "2024-03-01")]
+    folders = [f"{base}/2024-0{month}-01" for base in ("a", "b/2020-01-01", "A ") for month in (1, 2, 3)]
     rows = []
     for folder in [*folders, "a/2024-02-30", "/2024-01-01", "undated"]:
         for feed in FEEDS:
@@ -195,9 +208,9 @@ def _awkward_lines(chance: random.Random) -> list[dict]:
             header = ",".join(chance.choice([name, name, name.upper(), f'"{name}"']) for name in names)
             lines = [chance.choice([header] * 12 + ["", f'"{header}', None])]
             for _ in range(chance.choice([0, 1, 2, 25, 25])):
-                pools = (TIMES[:-3] if name == "created_at" else CSV_VALUES[feed.columns.get(name, "string")] for name in names)
-                line = ",".join(chance.choice(pool) or "" for pool in pools)
-                lines.append(chance.choice([line] * 16 + ["", " ", header, f"{line},", f'{line}"', f'"x"y{line}', line[:9]]))
+                line = ",".join(chance.choice(_field_values(feed, name)) or "" for name in names)
+                spoilt = ["", " ", header, f"{line},", f'{line}"', f'"x"y{line}', line[:9]]
+                lines.append(chance.choice([line] * 16 + spoilt))
             path = f"{folder}/{feed.file_name}"
             rows += [{"path": path, "line_no": n, "line": line} for n, line in enumerate(lines, 1) if line is not None]
     return [*rows, {"path": "a/2024-01-01/notes.txt", "line_no": 2, "line": "no header"}]

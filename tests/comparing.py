@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +29,24 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column of a small DataFrame, sorted with nulls first."""
+    return [value for (value,) in rows.select(name).sort(name).collect()]
+
+
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over an archive."""
+    with connect(folder) as connection:
+        return connection.execute(statement).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches(result: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's column names, types and rows; doubles may differ in their last digits."""
     with connect(folder) as connection:
@@ -64,5 +84,6 @@ def _same_row(found: tuple, expected: tuple) -> bool:
 
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-14) or (math.isnan(found) and math.isnan(expected))
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-14)
     return found == expected

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.schema import DELIVERY_COLUMNS, Feed, Table
 from martwright.session import build_session
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources.landing import Landing
 from tests.archives import arrow_table, awkward_tables, write_archive
+from tests.shop import SHOP_DROPS, write_drop
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -68,6 +72,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    """A landing area with the three drops of ``tests.shop``."""
+    for day, feeds in SHOP_DROPS.items():
+        write_drop(tmp_path / "landing", day, **feeds)
+    return Landing(spark, str(tmp_path / "landing"))
+
+
 @pytest.fixture
 def rows_of(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build rows of a table, or delivered rows of a feed, from dictionaries; unnamed columns are null."""

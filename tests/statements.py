@@ -33,6 +33,7 @@ STATEMENTS = {
     plans.resume_failed_run: plans_sql.RESTART_REPORT,
     plans.guard_overlapping_runs: plans_sql.OVERLAP_REPORT,
     plans.load_shop_orders: plans_sql.SHOP_FACTS,
+    plans.refresh_category_totals: plans_sql.CATEGORY_TOTALS,
     quality.scan_orders_csv: quality_sql.SCANNED_ORDERS,
     quality.scan_users_csv: quality_sql.SCANNED_USERS,
     quality.scan_products_csv: quality_sql.SCANNED_PRODUCTS,
@@ -43,6 +44,7 @@ STATEMENTS = {
     quality.order_rejects: quality_sql.REJECTED_ORDERS,
     quality.load_reconciliation: quality_sql.CONTROL_TOTALS,
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE,
+    quality.drop_health_check: quality_sql.DROP_HEALTH,
     quality.duplicate_key_report: quality_sql.REPEATED_IDS,
     quality.cast_loss_audit: quality_sql.CAST_LOSSES,
     quality.late_order_report: quality_sql.LATENESS,
@@ -52,6 +54,8 @@ STATEMENTS = {
     history.product_validity_history: history_sql.PRODUCT_PERIODS,
     history.price_orders_as_of: history_sql.ORDER_PRICES,
     history.price_change_impact: history_sql.UNITS_AROUND_CHANGES,
+    history.product_load_changelog: history_sql.PRODUCT_CHANGELOG,
+    history.match_returns: history_sql.RETURNS_WITH_PURCHASES,
     repairs.upsert_order_corrections: repairs_sql.CORRECTED_FACTS,
     repairs.backfill_missed_orders: repairs_sql.BACKFILLED_FACTS,
     repairs.dedupe_fact_table: repairs_sql.FACTS_WITHOUT_COPIES,
@@ -75,9 +79,12 @@ STATEMENTS = {
     reports.signup_cohort_retention: reports_sql.COHORT_RETENTION,
     reports.customer_rfm_scores: reports_sql.RFM_SCORES,
     reports.buyer_growth_accounting: reports_sql.GROWTH_ACCOUNTING,
+    reports.customer_milestones: reports_sql.MILESTONES,
+    reports.monthly_product_snapshot: reports_sql.PRODUCT_MONTHS,
     reports.quantity_outliers: reports_sql.OVERSIZED_ORDERS,
     reports.daily_orders_by_zone: reports_sql.ORDERS_BY_LOCAL_DAY,
     graphs.link_duplicate_accounts: graphs_sql.LINKED_ACCOUNTS,
+    graphs.golden_customer_records: graphs_sql.GOLDEN_RECORDS,
     graphs.similar_account_pairs: graphs_sql.MISSPELT_ACCOUNTS,
     graphs.product_affinity_pairs: graphs_sql.AFFINITY_PAIRS,
     graphs.frequent_product_sets: graphs_sql.FREQUENT_SETS,

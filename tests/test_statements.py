@@ -1,23 +1,40 @@
 """Every query with a fixed result against its DuckDB statement, on ordinary, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_matches
+from tests.comparing import assert_matches, plan_of
 from tests.statements import STATEMENTS
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# The session and the archive of each case. The awkward tables also get another time zone and no broadcasts.
+FIXTURES = {
+    "ordinary": ("spark", "small_archive"),
+    "awkward": ("unfriendly_spark", "awkward_archive"),
+    "empty": ("spark", "empty_archive"),
+}
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
-@each_query
-def test_ordinary_tables(spark, small_archive, query):
-    assert_matches(query(spark, small_archive), small_archive, STATEMENTS[query])
+def compare(query, spark, archive):
+    result = query(spark, archive)
+    assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches(result, archive, STATEMENTS[query])
 
 
-@each_query
-def test_awkward_tables_without_broadcasts_in_another_zone(unfriendly_spark, awkward_archive, query):
-    assert_matches(query(unfriendly_spark, awkward_archive), awkward_archive, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, run a few at a time because each mostly waits for small Spark jobs."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    inputs = {tables: [request.getfixturevalue(name) for name in names] for tables, names in FIXTURES.items()}
+    pool = ThreadPoolExecutor(4)
+    cases = [(params["tables"], params["query"]) for params in selected]
+    yield {(tables, query): pool.submit(compare, query, *inputs[tables]) for tables, query in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_archive, query):
-    assert_matches(query(spark, empty_archive), empty_archive, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", FIXTURES)
+def test_query_matches_its_statement(comparisons, tables, query):
+    comparisons[tables, query].result()
