@@ -12,21 +12,19 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.dimensions import latest_users, merge_products, merge_users, product_versions, typed_users
+from martwright.operators.dimensions import product_versions
 from martwright.operators.facts import facts_of, product_key_timelines, resolve_orders_by_drop, user_key_timelines
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, read_mark
-from martwright.plans.loads import load_calendar, order_changes, quarantine, receipts, unloaded
-from martwright.schema import (
-    DELIVERY_COLUMNS,
-    DIM_PRODUCTS,
-    DIM_USERS,
-    FACT_ORDERS,
-    FEEDS,
-    ORDERS,
-    PRODUCTS,
-    USERS,
-    Table,
+from martwright.plans.loads import (
+    load_calendar,
+    order_changes,
+    product_changes,
+    receipts,
+    unloaded,
+    unseen_rows,
+    user_changes,
 )
+from martwright.schema import DELIVERY_COLUMNS, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS, Table
 from martwright.scratch import cached
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse
@@ -70,24 +68,22 @@ def catch_up(
 
 
 def _load_drops(warehouse: Warehouse, landing: Landing, days: Sequence[date], park_orders: bool) -> None:
-    deliveries = {feed: landing.delivery(feed, days) for feed in FEEDS}
-    fresh = {feed: unloaded(warehouse, delivery).read() for feed, delivery in deliveries.items()}
-    users, products = warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS)
-    delivered_users = deliveries[USERS].read()
-    orders = fresh[ORDERS].unionByName(warehouse.read(PARKED_ORDERS)) if park_orders else fresh[ORDERS]
-    with (
-        cached(latest_users(typed_users(delivered_users))) as latest,
-        cached(product_versions(deliveries[PRODUCTS].read())) as versions,
-    ):
-        keys = user_key_timelines(users, delivered_users), product_key_timelines(products, versions)
-        resolved = resolve_orders_by_drop(orders, *keys, wait_from=days[0] if park_orders else None)
-        with cached(resolved), warehouse.transaction(receipts(*deliveries.values())):
+    user_files, product_files, order_files = (landing.delivery(feed, days) for feed in (USERS, PRODUCTS, ORDERS))
+    orders = unloaded(warehouse, order_files).read()
+    if park_orders:
+        orders = orders.unionByName(warehouse.read(PARKED_ORDERS))
+    with cached(user_files.read()) as users, cached(product_files.read()) as products:
+        resolved = resolve_orders_by_drop(
+            orders,
+            user_key_timelines(warehouse.read(DIM_USERS), users),
+            product_key_timelines(warehouse.read(DIM_PRODUCTS), product_versions(products)),
+            wait_from=days[0] if park_orders else None,
+        )
+        with cached(resolved), warehouse.transaction(receipts(user_files, product_files, order_files)):
             warehouse.publish(
                 *(_parking_changes(resolved) if park_orders else order_changes(resolved)),
-                replace(DIM_USERS, merge_users(users, latest)),
-                replace(DIM_PRODUCTS, merge_products(products, versions)),
-                quarantine(USERS, fresh[USERS]),
-                quarantine(PRODUCTS, fresh[PRODUCTS]),
+                *user_changes(warehouse, users, unseen_rows(warehouse, user_files, users)),
+                *product_changes(warehouse, products, unseen_rows(warehouse, product_files, products)),
             )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from itertools import cycle
 
@@ -51,6 +53,27 @@ class RunStopped(Exception):
     """A drill has ended a run on purpose."""
 
 
+@dataclass(frozen=True)
+class _Stop:
+    """A run that was stopped, with the versions that readers found after the stop and after the restart."""
+
+    day: date
+    job: str
+    stopped: Warehouse
+    restarted: Warehouse
+
+    def report(self) -> DataFrame:
+        return one_row(
+            self.stopped.spark,
+            RESTART_REPORT,
+            drop_date=self.day,
+            stopped_after=self.job,
+            mark_after_stop=read_mark(self.stopped),
+            mark_after_restart=read_mark(self.restarted),
+            **_row_counts(self.restarted, RESTART_REPORT),
+        )
+
+
 def stop_after(run: Run, last_job: str) -> None:
     """Execute a run, but fail it with ``RunStopped`` as soon as ``last_job`` has published."""
 
@@ -66,18 +89,17 @@ def restart_drill(warehouse: Warehouse, landing: Landing) -> DataFrame:
 
     Every attempt opens the warehouse afresh, so a restart knows only what was written.
     """
-    reports = [no_rows(warehouse.spark, RESTART_REPORT)]
+    stops = []
     for day, job in zip(landing.drops(after=read_mark(warehouse)), cycle(JOBS)):
         try:
             stop_after(Run(warehouse.reopen(), landing, day), job)
         except RunStopped as failure:
             log.info("run failed: %s", failure)
-        stopped = {"drop_date": day, "stopped_after": job, "mark_after_stop": read_mark(warehouse.reopen())}
+        stopped = warehouse.reopen()
         run_next(warehouse.reopen(), landing)
-        restarted = warehouse.reopen()
-        found = {"mark_after_restart": read_mark(restarted), **_row_counts(restarted, RESTART_REPORT)}
-        reports.append(one_row(warehouse.spark, RESTART_REPORT, **stopped, **found))
-    return reduce(DataFrame.unionByName, reports)
+        stops.append(_Stop(day, job, stopped, restarted=warehouse.reopen()))
+    reports = run_together(warehouse.spark, _Stop.report, stops)
+    return reduce(DataFrame.unionByName, reports, no_rows(warehouse.spark, RESTART_REPORT))
 
 
 def overlap_drill(warehouse: Warehouse, landing: Landing, runs: int = 2) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The four jobs of a drop: users, products, orders and calendar. Each is safe to run again."""
+"""The four jobs of a drop: users, products, orders and calendar. Each is safe to run again.
+
+A ``load_`` function takes files, parses them once and remembers them. A ``publish_`` function takes rows
+from anywhere else, such as a stream, whose caller must see to it that they come only once.
+"""
 
 from __future__ import annotations
 
@@ -21,20 +25,15 @@ from martwright.schema import (
     DIM_PRODUCTS,
     DIM_USERS,
     FACT_ORDERS,
-    PRODUCTS,
     QUARANTINED_PRODUCTS,
     QUARANTINED_USERS,
     REJECTED_ORDERS,
-    USERS,
-    Feed,
 )
 from martwright.scratch import cached
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery
 
-_QUARANTINES = {USERS: QUARANTINED_USERS, PRODUCTS: QUARANTINED_PRODUCTS}
-
 
 def receipts(*deliveries: Delivery) -> dict[str, str]:
     """Notes that mark files as loaded. Published with the files' rows, they can't disagree with the tables."""
@@ -47,13 +46,26 @@ def unloaded(warehouse: Warehouse, delivery: Delivery) -> Delivery:
     return dataclasses.replace(delivery, paths=paths)
 
 
+def unseen_rows(warehouse: Warehouse, delivery: Delivery, delivered: DataFrame) -> DataFrame:
+    """Of a delivery's rows, those in ``unloaded`` files. A merge can be repeated, but a quarantine would double."""
+    fresh = unloaded(warehouse, delivery)
+    return delivered if fresh == delivery else fresh.read()
+
+
 def _receipt(path: str) -> str:
     return f"file:{path}"
 
 
-def quarantine(feed: Feed, delivered: DataFrame) -> Change:
-    """Set aside the delivered users or products that have no id."""
-    return append(_QUARANTINES[feed], without_id(delivered))
+def user_changes(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
+    """Merge delivered users into the dimension, and quarantine the ``unseen`` rows that have no id."""
+    merged = merge_users(warehouse.read(DIM_USERS), latest_users(typed_users(delivered)))
+    return [replace(DIM_USERS, merged), append(QUARANTINED_USERS, without_id(unseen))]
+
+
+def product_changes(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
+    """Merge delivered products into the dimension, and quarantine the ``unseen`` rows that have no id."""
+    merged = merge_products(warehouse.read(DIM_PRODUCTS), product_versions(delivered))
+    return [replace(DIM_PRODUCTS, merged), append(QUARANTINED_PRODUCTS, without_id(unseen))]
 
 
 def order_changes(resolved: DataFrame) -> list[Change]:
@@ -66,16 +78,16 @@ def resolve_against(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return resolve_orders(orders, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS))
 
 
-def publish_users(warehouse: Warehouse, delivered: DataFrame, *alongside: Change) -> None:
+def publish_users(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the user dimension, creating it if it is missing."""
-    with cached(latest_users(typed_users(delivered))) as latest:
-        warehouse.publish(replace(DIM_USERS, merge_users(warehouse.read(DIM_USERS), latest)), *alongside)
+    with cached(delivered):
+        warehouse.publish(*user_changes(warehouse, delivered, delivered))
 
 
-def publish_products(warehouse: Warehouse, delivered: DataFrame, *alongside: Change) -> None:
+def publish_products(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the product dimension, creating it if it is missing."""
-    with cached(product_versions(delivered)) as versions:
-        warehouse.publish(replace(DIM_PRODUCTS, merge_products(warehouse.read(DIM_PRODUCTS), versions)), *alongside)
+    with cached(delivered):
+        warehouse.publish(*product_changes(warehouse, delivered, delivered))
 
 
 def publish_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -86,14 +98,14 @@ def publish_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
 
 def load_users(warehouse: Warehouse, delivery: Delivery) -> None:
     """The users job: delivered users overwrite stored ones, and nobody is deleted."""
-    with warehouse.transaction(receipts(delivery)):
-        publish_users(warehouse, delivery.read(), quarantine(USERS, unloaded(warehouse, delivery).read()))
+    with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
+        warehouse.publish(*user_changes(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
 
 
 def load_products(warehouse: Warehouse, delivery: Delivery) -> None:
     """The products job: every version of a product is kept, and the last delivered one is current."""
-    with warehouse.transaction(receipts(delivery)):
-        publish_products(warehouse, delivery.read(), quarantine(PRODUCTS, unloaded(warehouse, delivery).read()))
+    with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
+        warehouse.publish(*product_changes(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
 
 
 def load_orders(warehouse: Warehouse, delivery: Delivery) -> None:

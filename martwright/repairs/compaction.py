@@ -17,8 +17,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per partition: the ``loads`` that gave it rows, and the number of its ``files`` and their ``bytes``."""
-    files = warehouse.read_with_files(table).select(table.partition_by, "write", "file_path", "file_size").distinct()
-    return files.groupBy(table.partition_by).agg(
+    return warehouse.files(table).groupBy(table.partition_by).agg(
         F.expr("int(count(DISTINCT write)) AS loads"),
         F.expr("int(count(*)) AS files"),
         F.expr("sum(file_size) AS bytes"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_total, total
-from martwright.plans.loads import publish_orders, publish_products, quarantine
-from martwright.repairs.compaction import compact
+from martwright.plans.loads import publish_orders, publish_products
+from martwright.repairs.compaction import compact, file_layout
 from martwright.repairs.dimensions import (
     FLAG_REPAIRS,
     add_placeholders,
@@ -54,19 +54,14 @@ def compact_fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.publish(append(FACT_ORDERS, archive.stored(FACT_ORDERS)))
     for orders in archive.drop_by_drop(ORDERS).values():
         publish_orders(warehouse, orders)
-    before = compact(warehouse, FACT_ORDERS).selectExpr("date_sk AS day", "loads", "files AS files_before")
-    after = (
-        warehouse.read_with_files(FACT_ORDERS)
-        .groupBy("date_sk")
-        .agg(
-            F.expr("count(*) AS fact_rows"),
-            total("quantity").alias("units"),
-            money_total("discount").alias("discounts"),
-            F.expr("int(count(DISTINCT file_path)) AS files_after"),
-        )
+    before = compact(warehouse, FACT_ORDERS).selectExpr("date_sk AS day_before", "loads", "files AS files_before")
+    after = file_layout(warehouse, FACT_ORDERS).selectExpr("date_sk AS day_after", "files AS files_after")
+    days = warehouse.read(FACT_ORDERS).groupBy("date_sk")
+    days = days.agg(
+        F.expr("count(*) AS fact_rows"), total("quantity").alias("units"), money_total("discount").alias("discounts")
     )
-    compared = after.join(before, F.expr("date_sk <=> day"))
-    return compared.select("date_sk", "fact_rows", "units", "discounts", "loads", "files_before", "files_after")
+    compared = days.join(before, F.expr("date_sk <=> day_before")).join(after, F.expr("date_sk <=> day_after"))
+    return compared.drop("day_before", "day_after")
 
 
 def rollback_dim_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +71,7 @@ def rollback_dim_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     before_last = warehouse.version
     for products in archive.drop_by_drop(PRODUCTS).values():
         before_last = warehouse.version
-        publish_products(warehouse, products, quarantine(PRODUCTS, products))
+        publish_products(warehouse, products)
     after_last = warehouse.version
     warehouse.restore(DIM_PRODUCTS, before_last)
     live = warehouse.reopen().read(DIM_PRODUCTS).selectExpr("'live' AS snapshot", "*")

@@ -141,7 +141,6 @@ CALENDAR = Table(
         "day": "int",
     },
     partition_by="year",
-    few_partitions=True,
 )
 LOAD_MARKS = Table("etl_metadata", {"etl_name": "string", "loaded_until": "date"})
 CORE_TABLES = (DIM_USERS, DIM_PRODUCTS, FACT_ORDERS, CALENDAR, LOAD_MARKS)

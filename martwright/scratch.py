@@ -85,7 +85,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     try:
         with default_settings(rows.sparkSession, _CACHE_SETTINGS):
-            rows.persist().count()
+            rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from martwright.schema import Table, ddl
 from martwright.session import default_settings
@@ -23,6 +23,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _WRITE_COLUMN = {"write": "string"}
 _FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
+_LISTED_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 class Write(NamedTuple):
@@ -95,19 +96,36 @@ def in_partitions(table: Table, values: Iterable[Partition]) -> str:
 def scan(spark: SparkSession, table: Table, location: str, writes: Sequence[Write], with_files: bool) -> DataFrame:
     """The rows of some writes. Only their live partitions are listed, and all of those are read in one scan."""
     metadata = [f"_metadata.{name}" for name in _FILE_COLUMNS] if with_files else []
-    scans, paths = [], []
+    scans = []
+    for write in writes:
+        if write.adopted_from:
+            rows = _load(spark, spark.read.schema(ddl(table.columns)), "parquet", [write.adopted_from])
+            scans.append(rows.where(write.visible(table)).selectExpr("*", f"'{write.id}' AS write", *metadata))
+    if folders := _own_folders(table, location, writes):
+        reader = spark.read.schema(ddl(table.columns | _WRITE_COLUMN)).option("basePath", location)
+        scans.append(_load(spark, reader, "parquet", folders).selectExpr("*", *metadata))
+    columns = table.columns | (_WRITE_COLUMN | _FILE_COLUMNS if with_files else {})
+    return reduce(DataFrame.unionByName, scans).selectExpr(*columns) if scans else no_rows(spark, columns)
+
+
+def list_files(spark: SparkSession, table: Table, location: str, writes: Sequence[Write]) -> DataFrame:
+    """A row per partition and file of some writes. Only adopted files are opened, to see which partitions they hold."""
+    adopted = scan(spark, table, location, [write for write in writes if write.adopted_from], with_files=True)
+    files = adopted.select(table.partition_by, "write", "file_path", "file_size").distinct()
+    if folders := _own_folders(table, location, writes):
+        reader = spark.read.schema(ddl(_LISTED_COLUMNS | _WRITE_COLUMN | {table.partition_by: "int"}))
+        listed = _load(spark, reader.option("basePath", location), "binaryFile", folders)
+        files = files.union(listed.select(table.partition_by, "write", "path", "length"))
+    return files
+
+
+def _own_folders(table: Table, location: str, writes: Sequence[Write]) -> list[str]:
+    own = [write for write in writes if not write.adopted_from]
+    if not table.partition_by:
+        return [write.folder(location) for write in own]
+    return [f"{write.folder(location)}/{partition_name(table, value)}" for write in own for value in write.partitions]
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, kind: str, paths: list[str]) -> DataFrame:
     with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        for write in writes:
-            folder = write.folder(location)
-            if write.adopted_from:
-                rows = spark.read.schema(ddl(table.columns)).parquet(folder).where(write.visible(table))
-                scans.append(rows.selectExpr(*table.columns, f"'{write.id}' AS write", *metadata))
-            elif table.partition_by:
-                paths += [f"{folder}/{partition_name(table, value)}" for value in write.partitions]
-            else:
-                paths.append(folder)
-        if paths:
-            reader = spark.read.schema(ddl(table.columns | _WRITE_COLUMN)).option("basePath", location)
-            scans.append(reader.parquet(*paths).selectExpr(*table.columns, "write", *metadata))
-    rows = reduce(DataFrame.unionByName, scans or [no_rows(spark, table.columns | _WRITE_COLUMN | _FILE_COLUMNS)])
-    return rows if with_files else rows.drop(*_WRITE_COLUMN, *_FILE_COLUMNS)
+        return reader.load(paths, kind)

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.schema import Table
 from martwright.session import run_together
 from martwright.sinks.changes import Change
-from martwright.sinks.folders import Partition, Write, differing_partitions, in_partitions, partition_value, scan
+from martwright.sinks.folders import (
+    Partition,
+    Write,
+    differing_partitions,
+    in_partitions,
+    list_files,
+    partition_value,
+    scan,
+)
 from martwright.sources.files import FileSystem
 from martwright.sources.literals import numbers
 
@@ -91,6 +99,10 @@ class Warehouse:
         later = [write for write in self.writes(table) if write.id not in earlier]
         return self._scan(table, later, None, with_files=False)
 
+    def files(self, table: Table) -> DataFrame:
+        """Per partition of a table, each ``file_path`` that holds rows of it, with its ``write`` and ``file_size``."""
+        return list_files(self.spark, table, self.location(table), self.writes(table))
+
     def partitions(self, table: Table) -> set[Partition]:
         """The partitions that a table's own writes hold; what adopted files hold isn't known."""
         return {value for write in self.writes(table) for value in write.partitions}

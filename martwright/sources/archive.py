@@ -5,7 +5,7 @@ It lets any job be replayed or any report be run without touching the live wareh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,12 +26,11 @@ from martwright.schema import (
     ddl,
 )
 from martwright.scratch import new_folder
-from martwright.session import run_together, shuffle_partitions
 from martwright.sinks.changes import replace
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.files import FileSystem
-from martwright.sources.landing import CSV_DIALECT, Landing
+from martwright.sources.landing import Landing
 from martwright.sources.lines import LINE_COLUMNS
+from martwright.sources.replay import Replay
 
 DROP_TABLES = {USERS: "user_drops", PRODUCTS: "product_drops", ORDERS: "order_drops"}
 STORED_TABLES = {
@@ -41,12 +40,6 @@ STORED_TABLES = {
     LOAD_MARKS: "etl_metadata",
 }
 
-# Exported values may hold line breaks, so a part file is read by one task. Within these bounds,
-# parts are made small enough for every core to get some.
-FEWEST_ROWS_PER_PART = 50_000
-MOST_ROWS_PER_PART = 2_000_000
-PARTS_PER_CORE = 4
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -97,43 +90,13 @@ class Archive:
         warehouse.publish(replace(table, rows))
         return warehouse.read(table)
 
+    def replay(self, feeds: Sequence[Feed]) -> Replay:
+        """The archived drops of ``feeds`` as CSV files that haven't been delivered yet."""
+        return Replay(self.spark, {feed: self.drops(feed) for feed in feeds})
+
     def land(self, feeds: Sequence[Feed] = FEEDS) -> Landing:
         """A new landing area in the shared folder with all archived drops of ``feeds`` as CSV files."""
-        replay = Replay(self, feeds)
+        replay = self.replay(feeds)
         for feed in feeds:
             replay.deliver(feed, replay.days)
         return replay.landing
-
-
-class Replay:
-    """Archived drops, exported as CSV and waiting to be delivered to a landing area of their own."""
-
-    def __init__(self, archive: Archive, feeds: Sequence[Feed]) -> None:
-        self._archive = archive
-        self._folder = new_folder(archive.spark, "replay")
-        self._system = FileSystem(archive.spark, self._folder)
-        self.landing = Landing(archive.spark, f"{self._folder}/landing", multiline=True)
-        self._exported = dict(zip(feeds, run_together(archive.spark, self._export, feeds)))
-        self.days = sorted({day for folders in self._exported.values() for day in folders})
-
-    def _export(self, feed: Feed) -> dict[date, str]:
-        folder = f"{self._folder}/{feed.name}"
-        rows = self._archive.drops(feed).drop("unparsed_line")
-        fair_share = rows.count() // (PARTS_PER_CORE * shuffle_partitions(rows.sparkSession))
-        rows.write.partitionBy("drop_date").options(
-            **CSV_DIALECT,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            maxRecordsPerFile=min(max(fair_share, FEWEST_ROWS_PER_PART), MOST_ROWS_PER_PART),
-        ).csv(folder)
-        names = self._system.names(folder)
-        return {date.fromisoformat(name.removeprefix("drop_date=")): f"{folder}/{name}" for name in names}
-
-    def deliver(self, feed: Feed, days: Iterable[date]) -> None:
-        """Let a feed's files appear, each drop whole. A drop without rows gets a header-only file."""
-        for day in days:
-            target = self.landing.path(feed, day)
-            if day not in self._exported[feed]:
-                self._system.create(target, ",".join(feed.columns))
-            elif not self._system.move(self._exported[feed][day], target):
-                raise OSError(f"could not deliver {target}")

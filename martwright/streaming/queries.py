@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS, Feed, Table
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.archive import Archive, Replay
+from martwright.sources.archive import Archive
 from martwright.streaming.alerts import PRICE_ALERTS, price_alerts
 from martwright.streaming.daily import DAILY_SUMMARY, closed_days, daily_close, daily_summary
 from martwright.streaming.dedup import DISTINCT_ORDERS, distinct_orders
@@ -40,7 +40,7 @@ def replay(
     newest_first: bool = False,
 ) -> Warehouse:
     """Stream all archived drops of a feed through a job, into a working copy of the ``stored`` tables."""
-    warehouse, source = archive.working_copy(*stored), Replay(archive, [feed])
+    warehouse, source = archive.working_copy(*stored), archive.replay([feed])
     for wave in _waves(sorted(source.days, reverse=newest_first), drops_per_wave):
         source.deliver(feed, wave)
         drain(archive.spark, job(warehouse, source.landing.stream(feed)))
@@ -90,7 +90,7 @@ def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_signup_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders placed within a week of signup, with the order stream running ahead of the user stream."""
     archive = Archive(spark, folder)
-    warehouse, source = archive.working_copy(), Replay(archive, [USERS, ORDERS])
+    warehouse, source = archive.working_copy(), archive.replay([USERS, ORDERS])
     waves = _waves(source.days, DROPS_PER_WAVE), _waves(source.days, DROPS_PER_WAVE + 1)
     for user_days, order_days in zip_longest(*waves, fillvalue=()):
         source.deliver(USERS, user_days)

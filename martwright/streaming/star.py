@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.operators.dimensions import latest_users, typed_users
+from martwright.operators.dimensions import latest_users, typed_users, without_id
 from martwright.operators.scd import undelivered
-from martwright.plans.loads import publish_orders, publish_products, quarantine
-from martwright.schema import DIM_USERS, PRODUCTS, USERS, Table
-from martwright.sinks.changes import replace
+from martwright.plans.loads import publish_orders, publish_products
+from martwright.schema import DIM_USERS, QUARANTINED_USERS, Table
+from martwright.scratch import cached
+from martwright.sinks.changes import append, replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
 
@@ -22,21 +23,19 @@ def user_dimension(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
     """Merge user exports in any order: each row remembers its drop, so an older one never overwrites it."""
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
-        stored, delivered = current.read(DATED_USERS), typed_users(batch)
-        latest = latest_users(delivered.unionByName(stored.where("drop_date IS NOT NULL")))
-        kept = undelivered(stored.where("drop_date IS NULL"), delivered.select("user_id").distinct(), "user_id")
-        current.publish(replace(DATED_USERS, latest.unionByName(kept)), quarantine(USERS, batch))
+        with cached(batch):
+            stored, delivered = current.read(DATED_USERS), typed_users(batch)
+            latest = latest_users(delivered.unionByName(stored.where("drop_date IS NOT NULL")))
+            kept = undelivered(stored.where("drop_date IS NULL"), delivered.select("user_id").distinct(), "user_id")
+            merged = latest.unionByName(kept)
+            current.publish(replace(DATED_USERS, merged), append(QUARANTINED_USERS, without_id(batch)))
 
     return into_warehouse(users, warehouse, "users", publish)
 
 
 def product_dimension(warehouse: Warehouse, products: DataFrame) -> DataStreamWriter:
     """Merge catalogue exports, which must arrive as whole drops in date order, one or more per batch."""
-
-    def publish(current: Warehouse, batch: DataFrame) -> None:
-        publish_products(current, batch, quarantine(PRODUCTS, batch))
-
-    return into_warehouse(products, warehouse, "products", publish)
+    return into_warehouse(products, warehouse, "products", publish_products)
 
 
 def order_facts(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
