@@ -20,8 +20,8 @@ from martwright.schema import DELIVERY_COLUMNS, FEEDS, Feed, ddl
 from martwright.sources.files import FileSystem
 from martwright.sources.literals import no_rows
 
-# Standard CSV: a header, and quotes escaped by doubling, so that a backslash is a plain character.
-CSV_DIALECT = {"header": "true", "escape": '"'}
+# Standard CSV: a header, and quotes escaped by doubling, so that no other character has a special meaning.
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _READ_OPTIONS = CSV_DIALECT | {
     "mode": "PERMISSIVE",

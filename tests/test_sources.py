@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from martwright.sources.archive import Archive
 from martwright.sources.files import FileSystem
 from martwright.sources.landing import Delivery, Landing, UnusableDelivery
 from martwright.sources.lines import read_lines
+from tests.archives import write_archive
 from tests.comparing import bag, column, plan_of
 from tests.shop import APR, FEB, JAN, MAR, write_drop
 
@@ -95,6 +97,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert bag(read_lines(session, str(tmp_path)).select("line_no", "line")) == Counter(enumerate(lines, 1))
 
 
+def test_replayed_text_arrives_unchanged(spark, tmp_path):
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\x85", "\u2028", "\uffff"]
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product(pieces, repeat=length)]
+    users = [{"id": number, "name": text, "created_at": text, "drop_date": JAN} for number, text in enumerate(texts)]
+    archive = Archive(spark, write_archive(tmp_path, user_drops=[*users, {"drop_date": FEB}]))
+    assert bag(archive.land([USERS]).delivery(USERS).read()) == bag(archive.drops(USERS))
+
+
 def test_inferred_types_bring_exported_values_back(spark, small_archive):
     inferred = products_as_inferred(spark, small_archive)
     assert dict(inferred.dtypes).items() >= {"id": "int", "price": "double", "title": "string"}.items()

@@ -28,7 +28,7 @@ def comparisons(request):
     """The selected comparisons, run a few at a time because each mostly waits for small Spark jobs."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     inputs = {tables: [request.getfixturevalue(name) for name in names] for tables, names in FIXTURES.items()}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     cases = [(params["tables"], params["query"]) for params in selected]
     yield {(tables, query): pool.submit(compare, query, *inputs[tables]) for tables, query in cases}
     pool.shutdown(cancel_futures=True)
