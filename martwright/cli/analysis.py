@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from martwright.cli.arguments import LANDING, MULTILINE, OUTPUT, Argument, Commands
+from martwright.cli.arguments import LANDING, MULTILINE, OUTPUT, PATHS, Argument, Commands
 from martwright.graphs.accounts import linked_accounts, misspelt_accounts
 from martwright.graphs.baskets import baskets_of
 from martwright.graphs.bundles import affinity_pairs, frequent_sets
@@ -32,8 +32,10 @@ from martwright.reports import customers, orders, products, revenue, snapshots
 from martwright.schema import FEEDS, ORDERS, PRODUCTS, USERS, Feed
 from martwright.sinks.changes import replace
 from martwright.sinks.warehouse import Warehouse
+from martwright.sketches.buyers import BUYER_SKETCHES, extend_buyer_sketches, trailing_buyers
 from martwright.sketches.distributions import hot_keys, revenue_quantiles
-from martwright.sources.landing import Landing
+from martwright.sketches.membership import screen_orders, summarize_loaded_ids
+from martwright.sources.landing import Delivery, Landing
 from martwright.sources.lines import read_lines
 
 STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
@@ -118,6 +120,20 @@ def _totals(warehouse: Warehouse, full: bool) -> None:
     refresh_totals(warehouse, full)
 
 
+@commands.add("buyers", OUTPUT)
+def _buyers(warehouse: Warehouse, output: str) -> None:
+    """Bring the daily buyer sketches up to date and write their daily, weekly and four-week estimates."""
+    extend_buyer_sketches(warehouse)
+    trailing_buyers(warehouse.read(BUYER_SKETCHES)).write.parquet(output)
+
+
+@commands.add("screen", PATHS, OUTPUT, MULTILINE)
+def _screen(warehouse: Warehouse, paths: list[str], output: str, multiline: bool) -> None:
+    """Write which ids of some orders files may be in the fact table already."""
+    summarize_loaded_ids(warehouse)
+    screen_orders(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read()).write.parquet(output)
+
+
 @commands.add("report", _one_of(STAR_REPORTS), OUTPUT)
 def _report(warehouse: Warehouse, name: str, output: str) -> None:
     """Write a report on the star schema."""

@@ -6,15 +6,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from martwright.plans.control import DEFAULT_LANDING, DEFAULT_LOAD
-from martwright.plans.totals import CATEGORY_TOTALS
-from martwright.reports.revenue import SALES_MART
-from martwright.schema import CORE_TABLES, SIDE_OUTPUTS
+from martwright.tables import TABLES
 
 # A job takes the warehouse and its parsed arguments. It returns False if it found something wrong.
 Job = Callable[..., bool | None]
 
-TABLES = {table.name: table for table in (*CORE_TABLES, *SIDE_OUTPUTS, SALES_MART, CATEGORY_TOTALS)}
-
 
 class Argument:
     """What ``ArgumentParser.add_argument`` is to be called with."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from martwright.cli.arguments import LANDING, MULTILINE, NAME, OUTPUT, PATHS, TABLE, TABLES, Argument, Commands
+from martwright.cli.arguments import LANDING, MULTILINE, NAME, OUTPUT, PATHS, TABLE, Argument, Commands
 from martwright.history.changelog import changelog
 from martwright.repairs import dimensions, facts
 from martwright.repairs.compaction import TARGET_FILE_BYTES, compact
@@ -11,6 +11,7 @@ from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PROD
 from martwright.sinks import catalog
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery, Landing
+from martwright.tables import TABLES
 
 commands = Commands()
 
@@ -33,10 +34,14 @@ def _dedupe(warehouse: Warehouse) -> None:
     print(f"rewrote {len(facts.remove_copies(warehouse))} days")
 
 
-@commands.add("compact", Argument("--target-bytes", type=int, default=TARGET_FILE_BYTES))
-def _compact(warehouse: Warehouse, target_bytes: int) -> None:
-    """Merge the small files of the fact table."""
-    compact(warehouse, FACT_ORDERS, target_bytes)
+@commands.add(
+    "compact",
+    Argument("--table", choices=[name for name in TABLES if TABLES[name].partition_by], default=FACT_ORDERS.name),
+    Argument("--target-bytes", type=int, default=TARGET_FILE_BYTES),
+)
+def _compact(warehouse: Warehouse, table: str, target_bytes: int) -> None:
+    """Merge the small files of a partitioned table, by default the fact table."""
+    compact(warehouse, TABLES[table], target_bytes)
 
 
 @commands.add("repair-flags")

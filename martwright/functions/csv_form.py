@@ -24,3 +24,8 @@ def csv_fields(line: str) -> Column:
                              field))
         END"""
     )
+
+
+def csv_field_count(line: str) -> Column:
+    """The number of fields in a line, which is one more than its commas outside quotes."""
+    return F.expr(f"""regexp_count(regexp_replace({line}, '"[^"]*+"', ''), ',') + 1""")

@@ -1,9 +1,7 @@
 """Checkouts, and exact counts of the products that share them, for checkouts of any size.
 
 An ordinary checkout is a short array, so each of its products meets a bounded number of others.
-A bulk checkout is never gathered or expanded into pairs. Its products are put into *circles*,
-sets of products that occur in exactly the same bulk checkouts, and overlaps are counted between
-circles. One checkout with a third of all rows is thus a single circle.
+Larger ones are left to ``martwright.graphs.bulk``.
 """
 
 from __future__ import annotations
@@ -13,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.graphs.bulk import Bulk, Overlaps
 from martwright.operators.facts import with_order_time
-from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.joins import lookup
+from martwright.operators.sizes import spread
 from martwright.scratch import cached, materialize
 
 LARGEST_ORDINARY_CHECKOUT = 128
@@ -23,19 +23,6 @@ _CHECKOUT_KEY = ("user_id", "ordered_at")
 _CHECKOUT = "struct(user_id, ordered_at) AS checkout"
 
 
-@dataclass(frozen=True)
-class Bulk:
-    """The bulk checkouts: ``items`` (checkout, product_id), ``circles`` (product_id, circle),
-    and ``overlaps`` (circle_a, circle_b, shared) in both directions and of each circle with itself."""
-
-    items: DataFrame
-    circles: DataFrame
-    overlaps: DataFrame
-
-    def members(self, side: str) -> DataFrame:
-        return self.circles.selectExpr(f"product_id AS product_{side}", f"circle AS circle_{side}")
-
-
 @dataclass(frozen=True)
 class Baskets:
     """All checkouts: ``ordinary`` (checkout, sorted products) and the bulk ones, if there are any."""
@@ -63,48 +50,26 @@ class Baskets:
         """Per pair of products, the ``count`` of ordinary checkouts with both."""
         return self.ordinary_pairs().groupBy("product_a", "product_b").count()
 
-    def with_bulk_count(self, pairs: DataFrame) -> DataFrame:
-        """Add to pairs of products the number of bulk checkouts that they have ``shared``."""
-        if self.bulk is None:
-            return pairs.selectExpr("*", "0L AS shared")
-        circled = lookup_each(pairs, {f"product_{side}": self.bulk.members(side) for side in "ab"})
-        counted = lookup(circled, self.bulk.overlaps, ["circle_a", "circle_b"])
-        return counted.selectExpr(*pairs.columns, "coalesce(shared, 0) AS shared")
-
     def frequent_pairs(self, minimum: int) -> DataFrame:
         """The pairs of products that are ``together`` in at least ``minimum`` checkouts."""
-        counted = self.with_bulk_count(self.ordinary_counts())
-        counted = counted.selectExpr("product_a", "product_b", "count + shared AS together")
-        pairs = counted.where(f"together >= {minimum}")
-        if self.bulk is None:
-            return pairs
-        enough = self.bulk.overlaps.where(f"shared >= {minimum}")
-        reaching = lookup(self.bulk.members("a"), enough, "circle_a", "inner")
-        by_bulk_alone = lookup(reaching, self.bulk.members("b"), "circle_b", "inner").where("product_a < product_b")
-        both = pairs.unionByName(by_bulk_alone.selectExpr("product_a", "product_b", "shared AS together"))
-        return both.groupBy("product_a", "product_b").agg(F.expr("max(together) AS together"))
+        pairs = self.ordinary_counts().withColumnRenamed("count", "together")
+        if self.bulk:
+            overlaps = Overlaps(self.bulk, pairs, spared=minimum - 1)
+            both = overlaps.of_pairs().unionByName(overlaps.at_least(minimum), allowMissingColumns=True)
+            together = F.expr("coalesce(max(together), 0) + max(shared) AS together")
+            pairs = both.groupBy("product_a", "product_b").agg(together)
+        return materialize(pairs.where(f"together >= {minimum}"), "frequent-pairs")
 
 
 def baskets_of(orders: DataFrame, largest_ordinary: int = LARGEST_ORDINARY_CHECKOUT) -> Baskets:
     """Group delivered orders into checkouts: the distinct products of one user at one instant."""
-    timed = with_order_time(orders.where("user_id IS NOT NULL AND product_id IS NOT NULL"))
+    timed = with_order_time(spread(orders).where("user_id IS NOT NULL AND product_id IS NOT NULL"))
     with cached(timed.where("ordered_at IS NOT NULL").select(*_CHECKOUT_KEY, "product_id")) as items:
         sizes = items.groupBy(*_CHECKOUT_KEY).count()
         large = materialize(sizes.where(f"count > {largest_ordinary}").drop("count"), "bulk-checkouts")
         small, bulk = items, None
         if not large.isEmpty():
             small = lookup(items, large, _CHECKOUT_KEY, "left_anti")
-            bulk = _bulk(lookup(items, large, _CHECKOUT_KEY, "left_semi").selectExpr(_CHECKOUT, "product_id"))
+            bulk = Bulk.of(lookup(items, large, _CHECKOUT_KEY, "left_semi").selectExpr(_CHECKOUT, "product_id"))
         ordinary = small.groupBy(*_CHECKOUT_KEY).agg(F.expr("sort_array(collect_set(product_id)) AS products"))
         return Baskets(materialize(ordinary.selectExpr(_CHECKOUT, "products"), "baskets"), bulk)
-
-
-def _bulk(items: DataFrame) -> Bulk:
-    """A circle is named by two independent 64-bit hashes of its set of checkouts, which is never collected."""
-    items = materialize(items.distinct(), "bulk-items")
-    name = "array(bit_xor(xxhash64(1, checkout)), bit_xor(xxhash64(2, checkout))) AS circle"
-    circles = materialize(items.groupBy("product_id").agg(F.expr(name)), "circles")
-    attendance = lookup(items, circles, "product_id").select("checkout", "circle").distinct()
-    sides = [attendance.withColumnRenamed("circle", f"circle_{side}") for side in "ab"]
-    overlaps = lookup(*sides, "checkout", "inner").groupBy("circle_a", "circle_b").agg(F.expr("count(*) AS shared"))
-    return Bulk(items, circles, materialize(overlaps, "circle-overlaps"))

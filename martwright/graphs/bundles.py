@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.graphs.baskets import Baskets
-from martwright.operators.joins import lookup, lookup_each, measured
+from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.sizes import measured
 from martwright.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def affinity_pairs(baskets: Baskets, minimum: int = 3) -> DataFrame:
     counts = baskets.items().groupBy("product_id").count()
     sides = {f"product_{s}": counts.selectExpr(f"product_id AS product_{s}", f"count AS checkouts_{s}") for s in "ab"}
     everything = baskets.checkouts().selectExpr("count(*)").scalar()
-    pairs = lookup_each(materialize(baskets.frequent_pairs(minimum), "frequent-pairs"), sides)
+    pairs = lookup_each(baskets.frequent_pairs(minimum), sides)
     lift = F.expr("double(together)") * everything / F.expr("double(checkouts_a) * checkouts_b")
     return pairs.select("product_a", "product_b", "together", "checkouts_a", "checkouts_b", lift.alias("lift"))
 
@@ -29,7 +30,7 @@ def frequent_sets(baskets: Baskets, minimum: int = 5) -> DataFrame:
     differ in their last product. Nothing is collected, unlike in FP-growth, which needs the list of
     all frequent products in one place and each checkout whole in one task.
     """
-    pairs = materialize(baskets.frequent_pairs(minimum), "frequent-pairs")
+    pairs = baskets.frequent_pairs(minimum)
     levels = [pairs.selectExpr("array(product_a, product_b) AS products", "together AS checkouts")]
     found = _pair_occurrences(baskets, pairs)
     while True:

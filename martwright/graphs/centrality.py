@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.graphs.baskets import Baskets, Bulk
+from martwright.graphs.baskets import Baskets
+from martwright.graphs.bulk import Bulk, Overlaps
 from martwright.operators.joins import lookup
 from martwright.scratch import cached, materialize
 from martwright.session import shuffle_partitions
@@ -24,11 +25,7 @@ def product_rank(
     copies the score to each. Bulk checkouts have no edges: their products pay into one pot per checkout,
     and each takes out all but its own payment.
     """
-    counts = baskets.with_bulk_count(baskets.ordinary_counts())
-    links = materialize(counts, "product-links").selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, target)", "count AS weight", "shared"
-    )
-    nodes = materialize(_nodes(links, baskets.bulk, edges_per_shard), "products")
+    links, nodes = _network(baskets, edges_per_shard)
     size, has_hubs = nodes.selectExpr("greatest(count(*), 1)", "bool_or(shards > 1)").first()
     key = ["product_id", "shard"] if has_hubs else ["product_id"]
     sharded = lookup(links, nodes.select("product_id", "shards"), "product_id", "inner")
@@ -54,20 +51,27 @@ def _received(nodes: DataFrame, flows: DataFrame, base: float, damping: float) -
     return arrived.agg(*carried, F.expr(f"{base!r}D + {damping!r}D * sum(flow) AS score"))
 
 
-def _nodes(links: DataFrame, bulk: Bulk | None, edges_per_shard: int) -> DataFrame:
-    """Per product: its distinct ``neighbours``, its total weight ``strength``, and its number of edge ``shards``."""
-    parts = links.selectExpr("product_id", "bigint(shared = 0) AS neighbours", "weight AS strength", "1 AS edges")
+def _network(baskets: Baskets, edges_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The links of ordinary checkouts in both directions, and the products.
+
+    Each product has its distinct ``neighbours``, its total weight ``strength`` and its number of edge ``shards``.
+    """
+    bulk, counts = baskets.bulk, baskets.ordinary_counts()
+    overlaps = Overlaps(bulk, counts, spared=1) if bulk else None
+    counts = materialize(overlaps.of_pairs() if overlaps else counts.selectExpr("*", "0L AS shared"), "product-links")
+    both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, target)"
+    links = counts.selectExpr(both_ways, "count AS weight", "shared")
+    parts = links.selectExpr("product_id", "bigint(shared = 0) AS reach", "weight", "1 AS edges")
     if bulk:
-        sizes = bulk.members("b").groupBy("circle_b").count()
-        reach = lookup(bulk.overlaps, sizes, "circle_b").groupBy("circle_a").agg(F.expr("sum(count) - 1 AS reach"))
-        met = lookup(bulk.members("a"), reach, "circle_a").selectExpr("product_a", "reach", "0L", "0")
-        weights = lookup(bulk.items, bulk.items.groupBy("checkout").count(), "checkout")
-        parts = parts.union(met).union(weights.selectExpr("product_id", "0L", "count - 1", "0"))
-    return parts.groupBy("product_id").agg(
-        F.expr("sum(neighbours) AS neighbours"),
-        F.expr("sum(strength) AS strength"),
-        F.expr(f"sum(edges) div {edges_per_shard} + 1 AS shards"),
+        weights = lookup(bulk.items, bulk.sizes(), "checkout").selectExpr("product_id", "size - 1 AS weight")
+        for part in (overlaps.reach(), weights):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+    nodes = parts.groupBy("product_id").agg(
+        F.expr("sum(reach) AS neighbours"),
+        F.expr("sum(weight) AS strength"),
+        F.expr(f"count(edges) div {edges_per_shard} + 1 AS shards"),
     )
+    return links, materialize(nodes.where("neighbours > 0"), "products")
 
 
 def _bulk_flows(bulk: Bulk, rates: DataFrame) -> DataFrame:

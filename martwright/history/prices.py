@@ -9,6 +9,7 @@ from martwright.functions.numbers import total
 from martwright.operators.dimensions import price_per_drop
 from martwright.operators.facts import with_order_day
 from martwright.operators.joins import lookup
+from martwright.operators.sizes import spread
 from martwright.operators.timelines import timelines, value_on
 
 
@@ -18,7 +19,7 @@ def orders_with_prices(orders: DataFrame, products: DataFrame) -> DataFrame:
     Where the two differ, a late order was tied to a version that it wasn't sold as.
     """
     prices = timelines(price_per_drop(products), "product_id", "price", "prices")
-    return lookup(with_order_day(orders), prices, "product_id").select(
+    return with_order_day(lookup(spread(orders), prices, "product_id")).select(
         F.expr("id AS order_id"),
         "drop_date",
         "product_id",
@@ -47,7 +48,7 @@ def units_around_changes(orders: DataFrame, products: DataFrame, days: int = 28)
     of ``days`` days, of which a change needs only its own and the two beside it.
     """
     daily = (
-        with_order_day(orders.where("quantity > 0"))
+        with_order_day(spread(orders).where("quantity > 0"))
         .groupBy("product_id", "order_day")
         .agg(F.expr("sum(quantity) AS units"))
         .selectExpr("*", f"floor(unix_date(order_day) / {days}) AS stretch")

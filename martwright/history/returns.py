@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.facts import with_order_day
-from martwright.operators.joins import lookup, measured
+from martwright.operators.joins import lookup
+from martwright.operators.sizes import measured
 
 _HOLDING = ["user_id", "product_id"]
 

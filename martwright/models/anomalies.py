@@ -9,6 +9,7 @@ from martwright.functions.times import iso_day
 from martwright.operators.dimensions import price_per_drop
 from martwright.operators.facts import with_order_day
 from martwright.operators.joins import lookup_each
+from martwright.operators.sizes import measured, spread
 from martwright.operators.timelines import timelines, value_on
 from martwright.scratch import cached, materialize
 
@@ -41,7 +42,7 @@ def score_orders(
     and alarming for another, which no fixed limit can express.
     """
     orders = earlier.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    with cached(with_order_day(orders).drop("created_at", "unparsed_line")) as dated:
+    with cached(with_order_day(spread(orders)).drop("created_at", "unparsed_line")) as dated:
         measured = materialize(_measures(dated, users, products), "order-measures")
     history = measured.where("NOT is_new")
     overall = history.selectExpr(

@@ -68,7 +68,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _companions(purchases: DataFrame) -> DataFrame:
     """Per product, each ``companion`` with its ``affinity``: its share of the product's meetings in checkouts."""
-    pairs = materialize(baskets_of(purchases).frequent_pairs(LEAST_SHARED_CHECKOUTS), "frequent-pairs")
+    pairs = baskets_of(purchases).frequent_pairs(LEAST_SHARED_CHECKOUTS)
     both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)"
     met = pairs.selectExpr(both_ways, "together")
     meetings = met.groupBy("product_id").agg(F.expr("sum(together) AS meetings"))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.scratch import materialize
+from martwright.operators.sizes import fits_broadcast
 from martwright.session import shuffle_partitions
 
 # Only the choice of keys to spread comes from a sample. Every row is joined either way.
@@ -22,21 +22,6 @@ MOST_SALTED_KEYS = 1024
 Key = tuple[str, ...]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def measured(rows: DataFrame, label: str) -> DataFrame:
-    """A small extract of a large table, written out if Spark can't otherwise tell that it is small.
-
-    Spark takes a filtered or grouped table to be as large as its source, and would shuffle the other
-    side of a join for nothing. Written rows have a true size, and are broadcast only if that fits.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
-
-
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -56,12 +56,13 @@ class Star:
         """One row per ``product_sk`` with the given columns."""
         return _one_per_key(self.products, "product_sk", columns)
 
-    def sales(self, product: Sequence[str] = (), user: Sequence[str] = (), keep_undated: bool = False) -> DataFrame:
-        """``dated_facts`` with ``price``, ``revenue`` and further columns of the version sold and the buyer."""
+    def sales(self, product: Sequence[str] = (), user: Sequence[str] = (), facts: DataFrame | None = None) -> DataFrame:
+        """Facts, by default the dated ones, with ``price``, ``revenue`` and columns of their version and buyer."""
         dimensions = {"product_sk": self.versions("price", *product)}
         if user:
             dimensions["user_sk"] = self.profiles(*user)
-        return lookup_each(self.dated_facts(keep_undated), dimensions).selectExpr("*", f"{REVENUE} AS revenue")
+        facts = self.dated_facts() if facts is None else facts
+        return lookup_each(facts, dimensions).selectExpr("*", f"{REVENUE} AS revenue")
 
     def totals(self, *by: Column, product: Sequence[str] = (), where: str = "order_date IS NOT NULL") -> DataFrame:
         """The ``order_count``, ``units``, ``discounts`` and ``revenue`` per version and calendar period ``by``.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import rounded, total
 from martwright.functions.times import iso_date, iso_instant
 from martwright.operators.facts import product_keys, user_keys, with_order_day, with_reason
-from martwright.operators.joins import lookup, lookup_each, measured
+from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.sizes import measured
 from martwright.operators.timelines import ALWAYS
 from martwright.schema import DISCOUNT_TYPE, ORDERS, PRICE_TYPE, PRODUCTS, USERS, Feed
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.facts import facts_of, rejects_of
-from martwright.operators.joins import lookup, measured
+from martwright.operators.joins import lookup
 from martwright.operators.scd import merge_latest
+from martwright.operators.sizes import measured, spread
 from martwright.operators.winners import greatest_per
 from martwright.plans.control import DEFAULT_LOAD, read_mark
 from martwright.plans.loads import resolve_against
@@ -26,7 +27,7 @@ def upsert_corrections(warehouse: Warehouse, orders: DataFrame) -> None:
     Only days that hold a superseded row are rewritten. A new order is simply appended,
     and one that was resent unchanged costs no write at all.
     """
-    with cached(resolve_against(warehouse, orders)) as resolved:
+    with cached(resolve_against(warehouse, spread(orders))) as resolved:
         latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER).drop("drop_date")
         latest = materialize(latest, "latest-orders")
         earlier = lookup(warehouse.read(FACT_ORDERS), latest.select("order_id"), "order_id", "left_semi")
@@ -78,4 +79,6 @@ def remove_copies(warehouse: Warehouse) -> list[Partition]:
 def _new_rejects(warehouse: Warehouse, resolved: DataFrame) -> Change:
     """Repairs go over drops that were seen before, so they record only rejects that aren't yet on file."""
     rejects = rejects_of(resolved).select(*REJECTED_ORDERS.columns)
-    return append(REJECTED_ORDERS, rejects.exceptAll(warehouse.read(REJECTED_ORDERS)))
+    if warehouse.exists(REJECTED_ORDERS):
+        rejects = rejects.exceptAll(warehouse.read(REJECTED_ORDERS))
+    return append(REJECTED_ORDERS, rejects)

@@ -11,6 +11,7 @@ from martwright.functions.numbers import total
 from martwright.functions.times import date_key, local_day, utc_day
 from martwright.operators.facts import with_order_time
 from martwright.operators.joins import lookup
+from martwright.operators.sizes import spread
 
 REPORTING_ZONES = ("UTC", "America/Los_Angeles", "Asia/Tokyo")
 
@@ -43,8 +44,8 @@ def oversized_orders(orders: DataFrame, min_orders: int = 20, spreads: int = 3)
 
 def orders_by_local_day(orders: DataFrame, zones: Sequence[str] = REPORTING_ZONES) -> DataFrame:
     """Orders and units per local day in each time zone, and how many of them have another day in UTC."""
-    timed = with_order_time(orders).where("ordered_at IS NOT NULL").withColumn("order_day", utc_day("ordered_at"))
-    zoned = timed.withColumn("time_zone", F.explode(F.lit(list(zones))))
+    timed = with_order_time(spread(orders)).where("ordered_at IS NOT NULL")
+    zoned = timed.withColumn("order_day", utc_day("ordered_at")).withColumn("time_zone", F.explode(F.lit(list(zones))))
     daily = (
         zoned.withColumn("day", local_day("ordered_at", "time_zone"))
         .groupBy("time_zone", "day")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import money_total, total
 from martwright.functions.times import month_number, month_start
 from martwright.operators.calendar import DAY_NAMES, carried_forward, day_span, days_of
+from martwright.operators.sizes import spread
 from martwright.operators.star import Star
 from martwright.schema import DISCOUNT_TYPE, MONEY_TYPE, PRICE_TYPE, Table
 
@@ -41,7 +42,8 @@ _PERIODS = ("year(order_date) AS year", "quarter(order_date) AS quarter", "month
 
 def sales_mart(star: Star) -> DataFrame:
     """One row per fact, with its date parts, its buyer and the product version that was sold."""
-    sales = star.sales(["product_id", "title", "category", "vendor"], ["user_id", "city", "state"], keep_undated=True)
+    facts = spread(star.dated_facts(keep_undated=True))
+    sales = star.sales(["product_id", "title", "category", "vendor"], ["user_id", "city", "state"], facts)
     return sales.selectExpr("*", *_PERIODS, "weekday(order_date) + 1 AS day_of_week").select(*SALES_MART.columns)
 
 
@@ -110,7 +112,7 @@ def state_category_totals(star: Star) -> DataFrame:
     buyers are then simply counted, and the busiest account is a few rows when it meets its dimension.
     """
     per_buyer = (
-        star.sales(["category"], keep_undated=True)
+        star.sales(["category"], facts=star.facts)
         .groupingSets([("user_sk", "category"), ("user_sk",)], "user_sk", "category")
         .agg(
             F.expr("int(grouping(category)) AS all_categories"),

@@ -34,8 +34,8 @@ class Feed:
 class Table:
     """A warehouse table: its columns and how its files are laid out.
 
-    With ``few_partitions``, such as years, every task writes its own file into each of them.
-    Otherwise rows are first brought together by partition, which takes a shuffle but far fewer files.
+    ``partition_by`` names an int column. With ``few_partitions``, such as years, every task writes its own
+    file into each. Otherwise rows are first brought together by partition, for a shuffle but far fewer files.
     """
 
     name: str

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import default_settings
+from martwright.session import default_settings, is_local
 from martwright.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,15 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without one gets a temporary folder that lasts as long as the process.
     On a cluster a missing setting is an error, since no machine's own disk would do.
     """
-    context = spark.sparkContext
     if folder := _configured_folder(spark):
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="martwright-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(temporary)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def _application_folder(spark: SparkSession) -> str:

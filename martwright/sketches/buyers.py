@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import key_date
 from martwright.operators.calendar import carried_forward, days_of
-from martwright.schema import Table
+from martwright.schema import FACT_ORDERS, Table
 from martwright.sinks.changes import replace
 from martwright.sinks.warehouse import Warehouse
 
@@ -18,13 +18,20 @@ BUYER_SKETCHES = Table("buyer_sketches", {"date_": "date", "sketch": "binary"})
 # 2^14 registers: at most 16 KB a day, and a standard error of 0.8%.
 REGISTER_BITS = 14
 
+_EXTENDED_TO = f"{BUYER_SKETCHES.name}:version"
 
-def extend_buyer_sketches(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Merge the buyers of new facts into the stored daily sketches. Merging facts again changes nothing."""
+
+def extend_buyer_sketches(warehouse: Warehouse) -> None:
+    """Merge the facts that were written since the last call into the daily sketches.
+
+    Facts that a repair or compaction has rewritten don't count twice, but removed ones aren't forgotten.
+    """
+    facts = warehouse.read_since(FACT_ORDERS, warehouse.note(_EXTENDED_TO) or 0)
     added = facts.groupBy("date_sk").agg(F.expr(f"hll_sketch_agg(xxhash64(user_sk), {REGISTER_BITS}) AS sketch"))
     dated = added.select(key_date("date_sk").alias("date_"), "sketch").where("date_ IS NOT NULL")
     merged = dated.unionByName(warehouse.read(BUYER_SKETCHES)).groupBy("date_")
-    warehouse.publish(replace(BUYER_SKETCHES, merged.agg(F.expr("hll_union_agg(sketch) AS sketch"))))
+    with warehouse.transaction({_EXTENDED_TO: warehouse.version}):
+        warehouse.publish(replace(BUYER_SKETCHES, merged.agg(F.expr("hll_union_agg(sketch) AS sketch"))))
 
 
 def trailing_buyers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:

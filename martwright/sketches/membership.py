@@ -20,6 +20,7 @@ LOADED_ID_FILTER = Table("loaded_id_filter", {"block": "bigint"} | dict.fromkeys
 IDS_PER_BLOCK = 16
 
 _BLOCKS_NOTE = f"{LOADED_ID_FILTER.name}:blocks"
+_VERSION_NOTE = f"{LOADED_ID_FILTER.name}:version"
 
 
 def _block(blocks: int) -> str:
@@ -33,11 +34,14 @@ def _mask(word: str) -> str:
 
 
 def summarize_loaded_ids(warehouse: Warehouse) -> None:
-    """Publish a filter of the fact table's order ids, sized to the table."""
+    """Publish a filter of the fact table's order ids, sized to the table, unless the stored one is up to date."""
+    summarized = warehouse.note(_VERSION_NOTE)
+    if summarized is not None and FACT_ORDERS.name not in warehouse.changed_tables(summarized):
+        return
     ids = warehouse.read(FACT_ORDERS).select("order_id").dropna()
     blocks = ids.count() // IDS_PER_BLOCK + 1
     words = ids.groupBy(F.expr(_block(blocks))).agg(*(F.expr(f"bit_or({_mask(word)}) AS {word}") for word in _WORDS))
-    with warehouse.transaction({_BLOCKS_NOTE: blocks}):
+    with warehouse.transaction({_BLOCKS_NOTE: blocks, _VERSION_NOTE: warehouse.version}):
         warehouse.publish(replace(LOADED_ID_FILTER, words))
 
 

@@ -13,9 +13,8 @@ from martwright.sources.archive import Archive
 
 def approx_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily, weekly and four-week buyers, from stored daily sketches."""
-    archive = Archive(spark, folder)
-    warehouse = archive.working_copy()
-    extend_buyer_sketches(warehouse, archive.stored(FACT_ORDERS))
+    warehouse = Archive(spark, folder).working_copy(FACT_ORDERS)
+    extend_buyer_sketches(warehouse)
     return trailing_buyers(warehouse.read(BUYER_SKETCHES))
 
 

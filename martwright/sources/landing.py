@@ -15,7 +15,9 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.csv_form import csv_field_count
 from martwright.schema import DELIVERY_COLUMNS, FEEDS, Feed, ddl
 from martwright.sources.files import FileSystem
 from martwright.sources.literals import no_rows
@@ -27,6 +29,8 @@ _READ_OPTIONS = CSV_DIALECT | {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed_line",
     "enforceSchema": "false",
+    # Otherwise it would depend on the columns that a job reads whether a line counts as unparsed.
+    "columnPruning": "false",
 }
 
 
@@ -48,6 +52,12 @@ def _drop_date(depth: int | str) -> str:
     return f"try_cast({name} AS date) AS drop_date"
 
 
+def _without_broken_ids(rows: DataFrame, fields: int) -> DataFrame:
+    """Take the id from lines with too few or too many fields, so that they are set aside and not half loaded."""
+    broken = csv_field_count("unparsed_line") != fields
+    return rows.withColumn("id", F.when(broken, None).otherwise(F.col("id")))
+
+
 class _Layout(NamedTuple):
     """What files must share to be read in one scan: their column names, and how far up their dated folder is."""
 
@@ -79,6 +89,7 @@ class Delivery:
 
         Columns are matched by header name, whatever their order and case: extra ones are dropped
         and missing ones are null. A value that isn't of its type is null, and the row stays.
+        A line with the wrong number of fields has no id.
         """
         by_layout = defaultdict(list)
         for path in self.paths:
@@ -118,7 +129,7 @@ class Delivery:
         options = _READ_OPTIONS | {"multiLine": self.multiline, "enforceSchema": tuple(unique) != header}
         columns = [name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in declared.items()]
         rows = self.spark.read.schema(ddl(schema)).options(**options).csv(paths)
-        return rows.selectExpr(*columns, _drop_date(layout.depth), "unparsed_line")
+        return _without_broken_ids(rows.selectExpr(*columns, _drop_date(layout.depth), "unparsed_line"), len(header))
 
 
 @dataclass(frozen=True)
@@ -157,4 +168,5 @@ class Landing:
         reader = reader.options(**_READ_OPTIONS, multiLine=self.multiline, maxFileAge="36500d")
         rows = reader.csv(f"{self.base.rstrip('/')}/[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]/{feed.file_name}")
         depth = f"if(endswith(_metadata.file_path, '/{feed.file_name}'), 1, 2)"
-        return rows.selectExpr(*feed.columns, _drop_date(depth), "unparsed_line")
+        dated = rows.selectExpr(*feed.columns, _drop_date(depth), "unparsed_line")
+        return _without_broken_ids(dated, len(feed.columns))

@@ -16,7 +16,8 @@ from martwright.functions.text import ascii_lower
 from martwright.functions.times import iso_date, iso_instant
 from martwright.operators.columns import computed_once
 from martwright.operators.dimensions import USER_TEXT
-from martwright.operators.joins import lookup, measured
+from martwright.operators.joins import lookup
+from martwright.operators.sizes import measured, spread
 from martwright.schema import DISCOUNT_TYPE, ORDERS, PRODUCTS, USERS, Feed, Table
 from martwright.scratch import materialize
 
@@ -68,7 +69,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` says how a line is malformed, and is null for a sound one.
     """
-    joined = lookup(lines.where("line_no != 1 AND line != ''"), measured(headers(lines), "headers"), "path")
+    later_lines = spread(lines.where("line_no != 1 AND line != ''"))
+    joined = lookup(later_lines, measured(headers(lines), "headers"), "path")
     data = joined.where("NOT line <=> header").drop("header")
     return computed_once(data, "fields", csv_fields("line")).selectExpr("*", _FLAW)
 

@@ -7,19 +7,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.sizes import spread
 from martwright.schema import Feed
 from martwright.scratch import new_folder
-from martwright.session import run_together, shuffle_partitions
+from martwright.session import run_together
 from martwright.sources.files import FileSystem
 from martwright.sources.landing import CSV_DIALECT, Landing
 
-# Exported values may hold line breaks, so a part file is read by one task. Within these bounds,
-# parts are made small enough for every task to get some.
-FEWEST_ROWS_PER_PART = 50_000
-MOST_ROWS_PER_PART = 2_000_000
-PARTS_PER_TASK = 4
+# Exported values may hold line breaks, so a part file is read by one task; this bounds that task.
+ROWS_PER_PART = 1_000_000
 
-_WRITE_OPTIONS = CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE_OPTIONS = CSV_DIALECT | {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": ROWS_PER_PART,
+}
 
 
 class Replay:
@@ -44,9 +46,7 @@ class Replay:
     def _export(self, feed: Feed, rows: DataFrame) -> dict[date, str]:
         """Write a folder of part files per drop, and return those folders."""
         folder = f"{self._folder}/{feed.name}"
-        fair_share = rows.count() // (PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-        rows_per_part = min(max(fair_share, FEWEST_ROWS_PER_PART), MOST_ROWS_PER_PART)
-        writer = rows.select(*feed.columns, "drop_date").write.partitionBy("drop_date")
-        writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part).csv(folder)
+        exported = spread(rows).select(*feed.columns, "drop_date")
+        exported.write.partitionBy("drop_date").options(**_WRITE_OPTIONS).csv(folder)
         names = self._system.names(folder)
         return {date.fromisoformat(name.removeprefix("drop_date=")): f"{folder}/{name}" for name in names}

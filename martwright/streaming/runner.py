@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.session import default_settings
+from martwright.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from martwright.sinks.warehouse import PublishConflict, Warehouse
 
 PUBLISH_ATTEMPTS = 5
@@ -54,7 +54,7 @@ def into_warehouse(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job from its saved progress, with its state in RocksDB unless the session says otherwise."""
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
         return writer.start()
 
 

@@ -93,6 +93,18 @@ def test_a_loaded_warehouse_can_be_repaired_and_published(spark, command, wareho
     assert spark.sql("SELECT * FROM shop.fact_orders JOIN shop.dim_products USING (product_sk)").count() == 7
 
 
+def test_the_sketches_follow_the_fact_table(spark, command, warehouse, landing, tmp_path):
+    def suspects(output):
+        command("screen", landing.path(ORDERS, JAN), landing.path(ORDERS, FEB), tmp_path / output)
+        return column(spark.read.parquet(str(tmp_path / output)).where("maybe_loaded"), "order_id")
+
+    assert suspects("first") == suspects("second") == [] and warehouse.reopen().version == 1
+    command("run", "--landing", landing.base)
+    assert suspects("third") == [101, 102]
+    command("buyers", tmp_path / "buyers")
+    assert column(spark.read.parquet(str(tmp_path / "buyers")), "buyers_7d") == [1, 1, 2]
+
+
 def test_a_stream_takes_in_the_files_that_have_arrived(command, warehouse, landing):
     command("stream", "products", "--landing", landing.base)
     assert column(warehouse.reopen().read(DIM_PRODUCTS).where("is_current = 1"), "price") == [10, 21]

@@ -17,9 +17,9 @@ from martwright.graphs.centrality import product_rank
 from martwright.operators.similarity import similar_texts
 from martwright.schema import DIM_USERS, ORDERS, USERS
 from martwright.sources.archive import Archive
-from tests.archives import arrow_table
+from tests.archives import arrow_table, write_archive
 from tests.comparing import assert_matches, bag
-from tests.shop import order
+from tests.shop import JAN, order
 
 
 def edits(first, second):
@@ -41,31 +41,42 @@ def misspellings(chance, text, count):
 
 
 @pytest.fixture(scope="module")
-def mostly_bulk(spark, awkward_archive):
-    """Checkouts of which all with more than three rows count as bulk."""
-    baskets = baskets_of(Archive(spark, awkward_archive).drops(ORDERS), largest_ordinary=3)
+def checkouts(tmp_path_factory):
+    """Checkouts of all sizes over 40 products, one with most of them and one with nothing but copies of a row."""
+    chance = random.Random(11)
+    baskets = [chance.choices(range(40), range(40, 0, -1), k=chance.choice([1, 2, 3, 4, 9, 14])) for _ in range(110)]
+    baskets += [range(5, 60), [77] * 9, *[[80, 81, 82, 80, 81]] * 5]
+    orders = [order(None, user, product, drop_date=JAN) for user, basket in enumerate(baskets) for product in basket]
+    return write_archive(tmp_path_factory.mktemp("checkouts"), order_drops=orders)
+
+
+@pytest.fixture(scope="module")
+def often_bulk(spark, checkouts):
+    """The checkouts, of which all with more than four rows count as bulk."""
+    baskets = baskets_of(Archive(spark, checkouts).drops(ORDERS), largest_ordinary=4)
     assert baskets.bulk and not baskets.ordinary_pairs().isEmpty()
     return baskets
 
 
-def test_bulk_checkouts_give_the_same_pairs(mostly_bulk, awkward_archive):
-    assert_matches(affinity_pairs(mostly_bulk), awkward_archive, sql.AFFINITY_PAIRS)
+def test_bulk_checkouts_give_the_same_pairs(often_bulk, checkouts):
+    assert_matches(affinity_pairs(often_bulk), checkouts, sql.AFFINITY_PAIRS)
 
 
-def test_bulk_checkouts_give_the_same_sets(mostly_bulk, awkward_archive):
-    assert_matches(frequent_sets(mostly_bulk), awkward_archive, sql.FREQUENT_SETS)
+def test_bulk_checkouts_give_the_same_sets(often_bulk, checkouts):
+    assert_matches(frequent_sets(often_bulk), checkouts, sql.FREQUENT_SETS)
 
 
-def test_bulk_checkouts_and_sharded_edges_give_the_same_ranks(mostly_bulk, awkward_archive):
-    assert_matches(product_rank(mostly_bulk, edges_per_shard=3), awkward_archive, sql.PRODUCT_RANK)
+def test_bulk_checkouts_and_sharded_edges_give_the_same_ranks(often_bulk, checkouts):
+    assert_matches(product_rank(often_bulk, edges_per_shard=3), checkouts, sql.PRODUCT_RANK)
 
 
-def test_a_huge_checkout_counts_without_being_expanded_into_pairs(rows_of):
-    huge = [order(product, 1, product) for product in range(50_000)]
-    small = [order(None, user, product) for user in range(2, 6) for product in (7, 8, 9)]
-    sets = frequent_sets(baskets_of(rows_of(ORDERS, *huge, *small)))
-    pairs = [(ids, 2, 5, False) for ids in ("7,8", "7,9", "8,9")]
-    assert bag(sets) == Counter([*pairs, ("7,8,9", 3, 5, True)])
+def test_a_huge_checkout_among_many_bulk_ones_is_not_expanded_into_pairs(spark, rows_of):
+    """Its 150,000 products lie in 30,000 circles, which would make 900 million pairs."""
+    both_users = "explode(array(0, 10 + id div 5)) AS user_id"
+    large = spark.range(150_000).selectExpr("id AS product_id", both_users, "'2024-01-05' AS created_at")
+    small = rows_of(ORDERS, *(order(None, user, product) for user in (1, 2) for product in (7, 8, 99)))
+    pairs = baskets_of(large.unionByName(small.select(*large.columns)), largest_ordinary=4).frequent_pairs(3)
+    assert bag(pairs) == Counter([(7, 8, 4), (7, 99, 3), (8, 99, 3)])
 
 
 def test_long_chains_and_mass_shared_emails_are_followed(rows_of):

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fits_broadcast, lookup, lookup_each, measured
+from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.sizes import fits_broadcast, measured, spread
 from tests.comparing import bag, plan_of
 
 ROWS = 24_000
@@ -68,3 +69,11 @@ def test_a_small_extract_of_a_large_table_gets_its_true_size(spark):
     extract = spark.range(5_000_000).where("id % 1000000 = 0")
     assert not fits_broadcast(extract)
     assert fits_broadcast(measured(extract, "extract"))
+
+
+def test_only_a_table_of_few_files_is_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for files, is_spread in [(1, True), (8, False)]:
+        spark.range(0, 100_000, numPartitions=files).selectExpr("md5(string(id))").write.parquet(f"{tmp_path}/{files}")
+        rows = spread(spark.read.parquet(f"{tmp_path}/{files}"))
+        assert ("Exchange" in plan_of(rows)) == is_spread and rows.count() == 100_000

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from martwright.schema import FACT_ORDERS, ORDERS
+from martwright.sinks.changes import append
 from martwright.sketches import queries, sql
 from martwright.sketches.buyers import BUYER_SKETCHES, extend_buyer_sketches, trailing_buyers
 from martwright.sketches.membership import screen_orders
@@ -63,7 +64,8 @@ def test_later_loads_extend_the_daily_sketches(warehouse, rows_of):
     first = [fact(1, 20240101, user_sk="a")]
     second = [*first, fact(2, 20240101, user_sk="b"), fact(3, 20240103, user_sk="c")]
     for facts in (first, second, first):
-        extend_buyer_sketches(warehouse, rows_of(FACT_ORDERS, *facts))
+        warehouse.publish(append(FACT_ORDERS, rows_of(FACT_ORDERS, *facts)))
+        extend_buyer_sketches(warehouse)
     days = sorted(trailing_buyers(warehouse.read(BUYER_SKETCHES), spans=(1, 3)).collect())
     assert [row[1:] for row in days] == [(2, 2), (0, 2), (1, 3)]
 

@@ -35,6 +35,20 @@ def test_a_bad_value_is_null_and_its_line_is_kept(spark, tmp_path):
     assert bag(rows) == Counter([(1, None, "1,two"), (2, 2, None)])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_line_with_the_wrong_number_of_fields_loses_its_id(spark, tmp_path, multiline):
+    (tmp_path / "products.csv").write_text('id,price,title\n1,2.5\n2,2.5,Lamp,extra\n3,free,"Lamp, red"\n4,,""\n')
+    rows = delivered(spark, PRODUCTS, tmp_path / "products.csv", multiline=multiline)
+    assert column(rows, "id") == [None, None, 3, 4]
+    assert column(rows.where("id IS NULL"), "unparsed_line") == ["1,2.5", "2,2.5,Lamp,extra"]
+
+
+def test_files_from_another_csv_writer_are_read_exactly(spark, tmp_path):
+    names = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('a ,"\\', repeat=length)]
+    write_drop(tmp_path, JAN, users=[{"id": number, "name": name} for number, name in enumerate(names)])
+    assert bag(Landing(spark, str(tmp_path)).delivery(USERS).read().select("id", "name")) == Counter(enumerate(names))
+
+
 def test_a_feed_may_be_a_folder_of_compressed_parts(spark, tmp_path):
     folder = tmp_path / "2020-05-05" / "2024-02-01" / "orders.csv"
     folder.mkdir(parents=True)
