@@ -4,7 +4,7 @@ from martwright.operators.star import Star
 from martwright.plans.catch_up import catch_up
 from martwright.plans.runs import run_next
 from martwright.session import build_session
-from martwright.sinks.warehouse import PublishConflict, Warehouse
+from martwright.sinks.warehouse import PublishConflict, Warehouse, WarehouseError
 from martwright.sources.landing import Delivery, Landing, UnusableDelivery
 
 __version__ = "0.1.0"
@@ -16,6 +16,7 @@ __all__ = [
     "Star",
     "UnusableDelivery",
     "Warehouse",
+    "WarehouseError",
     "build_session",
     "catch_up",
     "run_next",

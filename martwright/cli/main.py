@@ -14,7 +14,7 @@ from martwright import scratch
 from martwright.cli import analysis, loading, upkeep
 from martwright.cli.arguments import Job
 from martwright.session import build_session
-from martwright.sinks.warehouse import NoSuchVersion, PublishConflict, Warehouse
+from martwright.sinks.warehouse import PublishConflict, Warehouse, WarehouseError
 from martwright.sources.landing import UnusableDelivery
 
 WAREHOUSE_SETTING = "spark.martwright.warehouse"
@@ -62,7 +62,7 @@ def _run(spark: SparkSession, job: Job, root: str | None, **arguments: object) -
     root = root or spark.conf.get(WAREHOUSE_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sales")
     try:
         succeeded = job(Warehouse(spark, root), **arguments)
-    except (PublishConflict, UnusableDelivery, NoSuchVersion) as problem:
+    except (UnusableDelivery, WarehouseError) as problem:
         print(f"martwright: {problem}", file=sys.stderr)
         return EXIT_CONFLICT if isinstance(problem, PublishConflict) else EXIT_FAILED
     return EXIT_FAILED if succeeded is False else 0

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import default_settings, is_local
@@ -80,8 +81,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory or on disk while several actions read them; lost blocks are recomputed.
 
     The cache is filled at once. Readers that start together would otherwise each compute the rows,
-    and would plan their joins without knowing how many there are.
+    and would plan their joins without knowing how many there are. Someone else's cache is left alone.
     """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     try:
         with default_settings(rows.sparkSession, _CACHE_SETTINGS):
             rows.persist().select().write.format("noop").mode("append").save()

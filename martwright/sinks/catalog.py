@@ -7,26 +7,28 @@ import hashlib
 from pyspark.sql import functions as F
 
 from martwright.schema import Table, ddl
-from martwright.sinks.folders import Write
-from martwright.sinks.warehouse import Warehouse
+from martwright.sinks.warehouse import Warehouse, WarehouseError
 
 
 def register(warehouse: Warehouse, table: Table, database: str) -> str:
     """Point the view ``<database>.<table>`` at the table's files as of this version, and return its name.
 
-    No rows are copied. Each folder becomes an external table that declares its buckets or partitions,
-    so Spark can prune by them and join on the bucket key without shuffling the dimension.
+    No rows are copied. The view selects the live folders of an external table that declares the buckets
+    or partitions, so Spark can prune by them and join on the bucket key without shuffling the dimension.
     """
-    spark, writes = warehouse.spark, warehouse.writes(table)
+    spark, writes, columns = warehouse.spark, warehouse.writes(table), ", ".join(table.columns)
     if not writes:
-        raise ValueError(f"{table.name} has not been published")
+        raise WarehouseError(f"{table.name} has not been published")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{warehouse.root}/_catalog')}")
-    selects = []
-    for write in writes:
-        part = _external_table(warehouse, table, write, database)
-        selects.append(f"SELECT {', '.join(table.columns)} FROM {part} WHERE {write.visible(table)}")
-    view = f"{database}.{table.name}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+    sources = [
+        f"parquet.`{write.adopted_from.replace('`', '``')}` WHERE {write.visible(table)}"
+        for write in writes
+        if write.adopted_from
+    ]
+    if live := [f"(write = '{write.id}' AND {write.visible(table)})" for write in writes if not write.adopted_from]:
+        sources.append(f"{_all_writes(warehouse, table, database)} WHERE {' OR '.join(live)}")
+    view, rows = f"{database}.{table.name}", " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
     return view
 
 
@@ -48,20 +50,16 @@ def export(warehouse: Warehouse, table: Table, namespace: str, provider: str) ->
     return name
 
 
-def _external_table(warehouse: Warehouse, table: Table, write: Write, database: str) -> str:
-    spark, folder = warehouse.spark, write.folder(warehouse.location(table))
-    name = f"{database}.{table.name}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-    if write.adopted_from:
-        return f"parquet.`{folder.replace('`', '``')}`"
-    layout = ""
+def _all_writes(warehouse: Warehouse, table: Table, database: str) -> str:
+    """An external table over every folder of a table, live or not, with a partition per write."""
+    spark, location = warehouse.spark, warehouse.location(table)
+    name = f"{database}.{table.name}_{hashlib.sha256(location.encode()).hexdigest()[:8]}"
+    layout = f"PARTITIONED BY (write, {table.partition_by})" if table.partition_by else "PARTITIONED BY (write)"
     if table.bucket_by:
-        layout = f"CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by}) INTO {table.buckets} BUCKETS"
-    elif table.partition_by:
-        layout = f"PARTITIONED BY ({table.partition_by})"
-    storage = f"USING parquet {layout} LOCATION {_quoted(folder)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) {storage}")
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
+        layout += f" CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by}) INTO {table.buckets} BUCKETS"
+    storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}, write string) {storage}")
+    spark.catalog.recoverPartitions(name)
     return name
 
 

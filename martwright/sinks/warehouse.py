@@ -33,12 +33,12 @@ from martwright.sources.files import FileSystem
 from martwright.sources.literals import numbers
 
 
-class PublishConflict(Exception):
-    """Someone else published first. Nothing of the refused change is visible; reopen and try again."""
+class WarehouseError(Exception):
+    """The warehouse can't do what was asked, such as open a version that it never published."""
 
 
-class NoSuchVersion(ValueError):
-    """A version was asked for that the warehouse never published."""
+class PublishConflict(WarehouseError):
+    """Someone else published first. Nothing of the refused change is visible; reopen and try again."""
 
 
 class Warehouse:
@@ -151,12 +151,12 @@ class Warehouse:
     def adopt(self, locations: Mapping[Table, str]) -> None:
         """Start tables from existing Parquet files where they lie, without copying or ever changing them."""
         if existing := [table.name for table in locations if self.exists(table)]:
-            raise ValueError(f"can't adopt files for existing tables: {', '.join(existing)}")
+            raise WarehouseError(f"can't adopt files for existing tables: {', '.join(existing)}")
         writes = {}
         for table, path in locations.items():
             system = FileSystem(self.spark, path)
             if not system.exists(path):
-                raise ValueError(f"can't adopt {path}: it does not exist")
+                raise WarehouseError(f"can't adopt {path}: it does not exist")
             writes[table] = [Write("adopted", adopted_from=system.qualified(path))]
         self._point(writes)
 
@@ -211,7 +211,7 @@ class Warehouse:
     def _read_record(self, version: int) -> dict:
         path = f"{self._version_folder(version)}/version.json"
         if not self._system.exists(path):
-            raise NoSuchVersion(f"{self.root} has no version {version}")
+            raise WarehouseError(f"{self.root} has no version {version}")
         return json.loads(self._system.first_line(path))
 
     def _claim_next_version(self) -> None:

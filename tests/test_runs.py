@@ -70,6 +70,21 @@ def test_a_catch_up_equals_one_run_per_drop(after, warehouse, landing, drops_per
     assert contents(warehouse) == contents(after[MAR])
 
 
+def test_a_load_survives_losing_all_that_its_executors_hold(after, spark, warehouse, landing, monkeypatch):
+    publish, environment, lost = Warehouse.publish, spark.sparkContext._jsc.sc().env(), []
+
+    def publish_after_a_loss(*arguments):
+        for cache in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cache, True)
+            lost.append(cache)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        publish(*arguments)
+
+    monkeypatch.setattr(Warehouse, "publish", publish_after_a_loss)
+    catch_up(warehouse, landing)
+    assert lost and contents(warehouse) == contents(after[MAR])
+
+
 def test_without_a_new_drop_nothing_is_written(warehouse, landing, tmp_path):
     commit_mark(warehouse, MAR)
     files = set(tmp_path.rglob("*"))

@@ -29,6 +29,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_cache_ends_with_its_block(spark):
     rows = spark.range(11)
     with pytest.raises(ZeroDivisionError), scratch.cached(rows):
+        with scratch.cached(rows):
+            pass
         assert rows.storageLevel.useDisk
         raise ZeroDivisionError
     assert not rows.storageLevel.useDisk

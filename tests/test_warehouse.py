@@ -15,7 +15,7 @@ from martwright.schema import CALENDAR, DIM_USERS, FACT_ORDERS, LOAD_MARKS
 from martwright.session import run_together
 from martwright.sinks import catalog
 from martwright.sinks.changes import append, replace, replace_partitions
-from martwright.sinks.warehouse import NoSuchVersion, PublishConflict
+from martwright.sinks.warehouse import PublishConflict, WarehouseError
 from tests.archives import arrow_table, md5
 from tests.comparing import bag, column, plan_of
 from tests.shop import fact
@@ -79,7 +79,7 @@ def test_a_table_can_be_replaced_from_itself_and_restored(warehouse, facts):
     warehouse.restore(FACT_ORDERS, 1)
     assert [order_ids(warehouse.at(version)) for version in range(5)] == [[], [1], [1, 2], [2], [1]]
     assert warehouse.reopen().version == 4
-    with pytest.raises(NoSuchVersion):
+    with pytest.raises(WarehouseError, match="no version 5"):
         warehouse.at(5)
 
 
@@ -91,7 +91,7 @@ def test_adopted_files_are_never_changed(warehouse, facts, old_files):
     assert old_files.read_bytes() == original
     assert warehouse.changed_partitions(FACT_ORDERS, 1) == {20240102, None}
     assert warehouse.changed_partitions(FACT_ORDERS, 0) is None
-    with pytest.raises(ValueError, match="existing tables"):
+    with pytest.raises(WarehouseError, match="existing tables"):
         warehouse.adopt({FACT_ORDERS: str(old_files)})
 
 
@@ -156,6 +156,9 @@ def test_registered_views_show_the_live_rows(spark, warehouse, facts, old_files)
     warehouse.publish(append(FACT_ORDERS, facts((4, 20240102), (5, None))))
     warehouse.publish(replace_partitions(FACT_ORDERS, facts((6, 20240102)), [20240102]))
     assert column(spark.table(catalog.register(warehouse, FACT_ORDERS, "live")), "order_id") == [1, 3, 5, 6]
+    warehouse.publish(replace(FACT_ORDERS, facts((7, 20240103))))
+    assert column(spark.table("live.fact_orders"), "order_id") == [1, 3, 5, 6]
+    assert column(spark.table(catalog.register(warehouse, FACT_ORDERS, "live")), "order_id") == [7]
 
 
 def test_a_registered_dimension_is_grouped_by_its_key_without_a_shuffle(spark, warehouse, users):
