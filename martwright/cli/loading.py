@@ -14,7 +14,7 @@ from martwright.plans.runs import plan_run, run_next
 from martwright.plans.shops import load_shops
 from martwright.quality.drops import for_each_feed
 from martwright.quality.health import LEAST_PERCENT_KEPT, drop_health
-from martwright.schema import FEEDS, ORDERS, PRODUCTS, USERS
+from martwright.schema import FACT_ORDERS, FEEDS, ORDERS, PRODUCTS, SIDE_OUTPUTS, USERS
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery, Landing
 from martwright.sources.lines import read_lines
@@ -38,8 +38,9 @@ commands = Commands()
 @commands.add("run", LANDING, NAME, MULTILINE)
 def _run(warehouse: Warehouse, landing: str, name: str, multiline: bool) -> None:
     """Load the next drop, if there is one, and commit it. This is the command to schedule."""
+    before = warehouse.version
     day = run_next(warehouse, Landing(warehouse.spark, landing, multiline), name)
-    print(f"loaded {day}" if day else "no new drop")
+    print(_summary(warehouse, before, [day] if day else []))
 
 
 @commands.add(
@@ -52,8 +53,17 @@ def _run(warehouse: Warehouse, landing: str, name: str, multiline: bool) -> None
 )
 def _catch_up(warehouse: Warehouse, landing: str, multiline: bool, **options) -> None:
     """Load all pending drops."""
+    before = warehouse.version
     days = catch_up(warehouse, Landing(warehouse.spark, landing, multiline), **options)
-    print(f"loaded {', '.join(map(str, days))}" if days else "no new drop")
+    print(_summary(warehouse, before, days))
+
+
+def _summary(warehouse: Warehouse, before: int, days: list[date]) -> str:
+    """The loaded drops, and how many rows the fact table and the side outputs have gained since version ``before``."""
+    if not days:
+        return "no new drop"
+    gains = (f"{table.name} +{warehouse.read_since(table, before).count()}" for table in (FACT_ORDERS, *SIDE_OUTPUTS))
+    return f"loaded {', '.join(map(str, days))}: {', '.join(gains)}"
 
 
 @commands.add("next-drop", LANDING, NAME)

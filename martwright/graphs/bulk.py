@@ -48,6 +48,12 @@ class Bulk:
         """Per checkout, the ``size`` of its set of products."""
         return self.items.groupBy("checkout").agg(F.expr("count(*) AS size"))
 
+    def most_crowded(self, count: int) -> DataFrame:
+        """Per ``circle_a``, those ``count`` of its checkouts that hold the most circles."""
+        place = "row_number() OVER (PARTITION BY circle ORDER BY crowd DESC, checkout) AS place"
+        ranked = self.attendance.selectExpr("checkout", "circle AS circle_a", place)
+        return ranked.where(f"place <= {count}").drop("place")
+
 
 class Overlaps:
     """How many bulk checkouts are shared by the given ``pairs`` of products, and by all that share over ``spared``.
@@ -57,22 +63,25 @@ class Overlaps:
     """
 
     def __init__(self, bulk: Bulk, pairs: DataFrame, spared: int) -> None:
+        circles = {f"product_{side}": bulk.members(side) for side in "ab"}
         self._bulk = bulk
-        pairs = materialize(pairs, "product-pairs")
-        self._pairs = materialize(lookup_each(pairs, {f"product_{s}": bulk.members(s) for s in "ab"}), "circled-pairs")
-        own, theirs = (bulk.attendance.selectExpr("checkout", f"circle AS {circle}") for circle in _CIRCLES)
-        place = "row_number() OVER (PARTITION BY circle ORDER BY crowd DESC, checkout) AS place"
-        ranked = bulk.attendance.selectExpr("checkout", "circle AS circle_a", place)
-        self._crowded = materialize(ranked.where(f"place <= {spared}").drop("place"), "crowded-checkouts")
+        self._pairs = materialize(lookup_each(materialize(pairs, "product-pairs"), circles), "circled-pairs")
+        self._crowded = materialize(bulk.most_crowded(spared), "crowded-checkouts")
+        self._counts = materialize(self._count_shared(), "circle-overlaps")
+
+    def _count_shared(self) -> DataFrame:
+        """Per candidate pair of circles: the checkouts ``shared``, and whether one is ``in_crowded`` for the first."""
+        own, theirs = (self._bulk.attendance.selectExpr("checkout", f"circle AS {circle}") for circle in _CIRCLES)
         proposing = own.join(self._crowded, own.columns, "left_anti")
-        proposed = lookup(proposing, theirs, "checkout", "inner", skewed_like=own).groupBy(*_CIRCLES).count()
-        proposed = materialize(proposed, "proposed-circles")
+        met = lookup(proposing, theirs, "checkout", "inner", skewed_like=own)
+        proposed = materialize(met.groupBy(*_CIRCLES).count(), "proposed-circles")
+
         candidates = proposed.select(*_CIRCLES).union(self._pairs.select(*_CIRCLES).dropna()).distinct()
         probes = materialize(lookup(candidates, self._crowded, "circle_a", "inner"), "probes")
         confirmed = lookup(probes, theirs, ["checkout", "circle_b"], "left_semi")
-        both = proposed.unionByName(confirmed, allowMissingColumns=True).groupBy(*_CIRCLES)
-        counts = both.agg(F.expr("sum(coalesce(count, 1)) AS shared"), F.expr("count(checkout) > 0 AS in_crowded"))
-        self._counts = materialize(counts, "circle-overlaps")
+
+        found = proposed.selectExpr("*", "false AS in_crowded").union(confirmed.selectExpr(*_CIRCLES, "1", "true"))
+        return found.groupBy(*_CIRCLES).agg(F.expr("sum(count) AS shared"), F.expr("bool_or(in_crowded) AS in_crowded"))
 
     def of_pairs(self) -> DataFrame:
         """The given pairs with their number of ``shared`` bulk checkouts."""

@@ -61,13 +61,14 @@ def _hash(key: Key) -> str:
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
     """Per key, the hashes of the values that alone have half of a task's fair share of the rows, or more."""
-    # The constant in first place counts the whole sample.
+    # A constant goes before the keys' hashes. It is in every row, so it comes out on top with the sample's size.
     hashes = rows.selectExpr(f"array(0L, {', '.join(map(_hash, keys))}) AS hashes").sample(SAMPLE_SHARE, seed=0)
     counts = hashes.selectExpr("posexplode(hashes) AS (place, hash)").groupBy("place", "hash").count()
-    busiest = counts.orderBy(F.desc("count"), "place").take(MOST_SALTED_KEYS + 1)
-    tasks, hot = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    busiest = counts.orderBy(F.desc("count"), "place").take(1 + MOST_SALTED_KEYS)
+    fair_share = busiest[0]["count"] / shuffle_partitions(rows.sparkSession) if busiest else 0
+    hot = defaultdict(list)
     for place, value, count in busiest[1:]:
-        if 2 * count * tasks >= busiest[0]["count"]:
+        if count >= fair_share / 2:
             hot[keys[place - 1]].append(value)
     return hot
 

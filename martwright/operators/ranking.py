@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,15 +22,14 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Sequ
     """
     sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
     per_slice = sliced.groupBy("slice").agg(*(F.sum(name).alias(name) for name in amounts))
-    kinds, sums = dict(per_slice.dtypes), {row["slice"]: row for row in per_slice.collect()}
-    slices = range(max(sums, default=0) + 1)
+    sums = {row["slice"]: row for row in per_slice.collect()}
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {}
-    for name in amounts:
-        *starts, whole = accumulate((sums[number][name] if number in sums else 0 for number in slices), initial=0)
-        start = F.expr(f"CAST(split('{','.join(map(str, starts))}', ',') AS array<{kinds[name]}>)[slice]")
-        added[f"running_{name}"] = start + F.sum(name).over(so_far)
-        added[f"total_{name}"] = F.expr(f"CAST('{whole}' AS {kinds[name]})")
+    for name, kind in per_slice.drop("slice").dtypes:
+        in_order = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0) + 1))
+        starts = _exact_array(list(accumulate(in_order, initial=0)), kind)
+        added[f"running_{name}"] = F.get(starts, "slice") + F.sum(name).over(so_far)
+        added[f"total_{name}"] = F.element_at(starts, -1)
     return sliced.withColumns(added).drop("slice")
 
 
@@ -39,14 +39,27 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -
     Equal values get equal scores. Ranking runs on the distinct values, and only the value at which
     each score begins comes back to the rows. ``rows`` is read twice, so it should be materialized.
     """
-    cells = ", ".join(f"{number}, CAST({measure} AS {MONEY_TYPE})" for number, measure in enumerate(measures.values()))
-    histogram = rows.selectExpr(f"stack({len(measures)}, {cells}) AS (measure, value)").groupBy("measure", "value")
-    ranked = running_totals(histogram.count(), ["measure", "value"], ["count"])
-    size = f"(total_count div {len(measures)})"
-    score = f"1 + {levels} * (running_count - count - measure * {size}) div {size} AS score"
-    starts = sorted(ranked.groupBy("measure", F.expr(score)).agg(F.min("value")).collect(), reverse=True)
+    starts = _score_starts(rows, list(measures.values()), levels)
     scores = []
-    for number, (name, measure) in enumerate(measures.items()):
-        steps = [f"WHEN {measure} >= {start}BD THEN {level}" for which, level, start in starts if which == number]
+    for (name, measure), thresholds in zip(measures.items(), starts):
+        steps = [f"WHEN {measure} >= {thresholds[score]}BD THEN {score}" for score in sorted(thresholds, reverse=True)]
         scores.append(f"CASE {' '.join(steps)} END AS {name}" if steps else f"int(NULL) AS {name}")
     return rows.selectExpr("*", *scores)
+
+
+def _score_starts(rows: DataFrame, measures: Sequence[str], levels: int) -> list[dict[int, Decimal]]:
+    """Per measure, the smallest value with each score. All measures are ranked in one pass, one after the other."""
+    cells = ", ".join(f"{number}, CAST({measure} AS {MONEY_TYPE})" for number, measure in enumerate(measures))
+    histogram = rows.selectExpr(f"stack({len(measures)}, {cells}) AS (measure, value)").groupBy("measure", "value")
+    ranked = running_totals(histogram.count(), ["measure", "value"], ["count"])
+    size = f"(total_count div {len(measures)})"
+    smaller = f"(running_count - count - measure * {size})"
+    scored = ranked.groupBy("measure", F.expr(f"1 + {levels} * {smaller} div {size}")).min("value")
+    starts = [{} for _ in measures]
+    for measure, score, value in scored.collect():
+        starts[measure][score] = value
+    return starts
+
+
+def _exact_array(values: Sequence[int | Decimal], kind: str) -> Column:
+    return F.expr(f"array({', '.join(f'CAST({value} AS {kind})' for value in values)})")

@@ -1,7 +1,7 @@
 """Loading a backlog of drops.
 
 The tables end up exactly as one scheduled run per drop would leave them, but a pass rewrites
-each dimension once and shuffles each order once, however many drops it covers.
+each dimension once and resolves all orders together, however many drops it covers.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from martwright.operators.dimensions import product_versions
 from martwright.operators.facts import facts_of, product_key_timelines, resolve_orders_by_drop, user_key_timelines
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, read_mark
 from martwright.plans.loads import (
+    changes_for_orders,
+    changes_for_products,
+    changes_for_users,
     load_calendar,
-    order_changes,
-    product_changes,
     receipts,
     unloaded,
     unseen_rows,
-    user_changes,
 )
 from martwright.schema import DELIVERY_COLUMNS, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS, Table
 from martwright.scratch import cached
@@ -81,9 +81,9 @@ def _load_drops(warehouse: Warehouse, landing: Landing, days: Sequence[date], pa
         )
         with cached(resolved), warehouse.transaction(receipts(user_files, product_files, order_files)):
             warehouse.publish(
-                *(_parking_changes(resolved) if park_orders else order_changes(resolved)),
-                *user_changes(warehouse, users, unseen_rows(warehouse, user_files, users)),
-                *product_changes(warehouse, products, unseen_rows(warehouse, product_files, products)),
+                *(_parking_changes(resolved) if park_orders else changes_for_orders(resolved)),
+                *changes_for_users(warehouse, users, unseen_rows(warehouse, user_files, users)),
+                *changes_for_products(warehouse, products, unseen_rows(warehouse, product_files, products)),
             )
 
 
@@ -91,7 +91,7 @@ def _parking_changes(resolved: DataFrame) -> list[Change]:
     can_wait = "coalesce(reason IN ('unknown_user', 'unknown_product'), false) AND product_id IS NOT NULL"
     released = resolved.where("loaded_on > drop_date")
     return [
-        *order_changes(resolved.where(f"NOT ({can_wait})")),
+        *changes_for_orders(resolved.where(f"NOT ({can_wait})")),
         replace(PARKED_ORDERS, resolved.where(can_wait)),
         append(RELEASED_ORDERS, facts_of(released, "drop_date", "loaded_on")),
     ]

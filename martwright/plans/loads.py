@@ -53,22 +53,22 @@ def unseen_rows(warehouse: Warehouse, delivery: Delivery, delivered: DataFrame)
 
 
 def _receipt(path: str) -> str:
-    return f"file:{path}"
+    return f"loaded:{path}"
 
 
-def user_changes(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
+def changes_for_users(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
     """Merge delivered users into the dimension, and quarantine the ``unseen`` rows that have no id."""
     merged = merge_users(warehouse.read(DIM_USERS), latest_users(typed_users(delivered)))
     return [replace(DIM_USERS, merged), append(QUARANTINED_USERS, without_id(unseen))]
 
 
-def product_changes(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
+def changes_for_products(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
     """Merge delivered products into the dimension, and quarantine the ``unseen`` rows that have no id."""
     merged = merge_products(warehouse.read(DIM_PRODUCTS), product_versions(delivered))
     return [replace(DIM_PRODUCTS, merged), append(QUARANTINED_PRODUCTS, without_id(unseen))]
 
 
-def order_changes(resolved: DataFrame) -> list[Change]:
+def changes_for_orders(resolved: DataFrame) -> list[Change]:
     """Append resolved orders: each becomes either a fact or a reject."""
     return [append(FACT_ORDERS, facts_of(resolved)), append(REJECTED_ORDERS, rejects_of(resolved))]
 
@@ -81,31 +81,31 @@ def resolve_against(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 def publish_users(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the user dimension, creating it if it is missing."""
     with cached(delivered):
-        warehouse.publish(*user_changes(warehouse, delivered, delivered))
+        warehouse.publish(*changes_for_users(warehouse, delivered, delivered))
 
 
 def publish_products(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the product dimension, creating it if it is missing."""
     with cached(delivered):
-        warehouse.publish(*product_changes(warehouse, delivered, delivered))
+        warehouse.publish(*changes_for_products(warehouse, delivered, delivered))
 
 
 def publish_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Append delivered rows to the fact table, creating it if it is missing, and keep the rejects."""
     with cached(resolve_against(warehouse, delivered)) as resolved:
-        warehouse.publish(*order_changes(resolved))
+        warehouse.publish(*changes_for_orders(resolved))
 
 
 def load_users(warehouse: Warehouse, delivery: Delivery) -> None:
     """The users job: delivered users overwrite stored ones, and nobody is deleted."""
     with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
-        warehouse.publish(*user_changes(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
+        warehouse.publish(*changes_for_users(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
 
 
 def load_products(warehouse: Warehouse, delivery: Delivery) -> None:
     """The products job: every version of a product is kept, and the last delivered one is current."""
     with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
-        warehouse.publish(*product_changes(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
+        warehouse.publish(*changes_for_products(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
 
 
 def load_orders(warehouse: Warehouse, delivery: Delivery) -> None:

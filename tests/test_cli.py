@@ -47,10 +47,11 @@ def test_the_jobs_can_be_run_one_by_one(command, warehouse, landing):
         ["cdim_calendar"],
         ["etl_metadata"],
     ]
-    assert command("run", "--landing", landing.base) == f"loaded {FEB}"
+    gains = "fact_orders +2, quarantined_users +0, quarantined_products +0, rejected_orders +1"
+    assert command("run", "--landing", landing.base) == f"loaded {FEB}: {gains}"
     command("rollback", 5)
     assert read_mark(warehouse.reopen()) == JAN
-    assert command("catch-up", "--landing", landing.base) == f"loaded {FEB}, {MAR}"
+    assert command("catch-up", "--landing", landing.base).startswith(f"loaded {FEB}, {MAR}: fact_orders +3")
     assert column(warehouse.reopen().read(FACT_ORDERS), "order_id") == [101, 102, 104, 105, 107]
     assert command("run", "--landing", landing.base) == "no new drop"
     assert json.loads(command("next-drop", "--landing", landing.base)) == {"nodata": True}
