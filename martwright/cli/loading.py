@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date
 from functools import partial
+from itertools import islice
 
 from martwright.cli.arguments import LANDING, MULTILINE, NAME, PATHS, Argument, Commands
 from martwright.plans import loads
@@ -80,7 +81,10 @@ def _vet(warehouse: Warehouse, landing: str, name: str, multiline: bool, least_p
     """Compare the next drop with the one before; fail if a file has shrunk or a column has gone blank."""
     area = Landing(warehouse.spark, landing, multiline)
     run = plan_run(warehouse, area, name)
-    days = [day for day in area.drops() if day <= run.day][-2:] if run else []
+    if run is None:
+        return True
+    complete = (day for day in reversed(area.drops()) if day <= run.day and not area.missing_files(day))
+    days = list(islice(complete, 2))
     drops = {feed: area.delivery(feed, days).read() for feed in FEEDS}
     failures = for_each_feed(partial(drop_health, least_percent=least_percent), drops).where("NOT passed").collect()
     for failure in failures:

@@ -48,7 +48,7 @@ def misspelt_accounts(users: DataFrame, small_block: int = SMALL_BLOCK) -> DataF
     people = users.select(
         "user_id", "birth_date", F.expr("nullif(left(trim(zip), 5), '') AS area"), match_form("name").alias("name")
     )
-    people = people.dropna().distinct()
+    people = materialize(people.distinct(), "people").dropna()
     namesakes = people.groupBy(*block, "name").count().where("count > 1")
     pairs = similar_texts(people, block, "name", small_block).unionByName(
         namesakes.selectExpr(*block, "name AS text_a", "name AS text_b", "0 AS distance")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +58,8 @@ def _fit(training: DataFrame, horizon: int) -> str:
         return f"1 - exp(-{horizon} * active_days / (tenure + recency + {horizon}))"
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
     examples = training.select(features.alias("features"), F.expr("double(bought_again) AS label"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
+    # With so few features, Newton steps need a fraction of the passes over the rows that gradient steps do.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
     terms = zip([model.intercept, *model.coefficients], ["1", *FEATURES])
     margin = " + ".join(f"{weight:.{COEFFICIENT_DECIMALS}f}D * {feature}" for weight, feature in terms)
     return f"1 / (1 + exp(-({margin})))"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import date_key, key_date
 
+# English names, so that the calendar doesn't depend on a machine's locale.
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 

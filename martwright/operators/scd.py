@@ -28,18 +28,10 @@ def new_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key:
     return least_per(delivered, keys, ["drop_date"]).join(stored.select(*keys).distinct(), keys, "left_anti")
 
 
-def with_next_flag(versions: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:
-    """Add ``next_flag``: 1 for a member's last delivered version, 0 for its others, else ``is_current``."""
-    latest = greatest_per(delivered.select(key, "drop_date", version_key), [key], ["drop_date"])
-    marked = lookup(versions, latest.selectExpr(key, f"{version_key} AS latest_key"), key)
-    flag = F.expr(f"if(latest_key IS NULL, is_current, int({version_key} <=> latest_key))")
-    return marked.withColumn("next_flag", flag).drop("latest_key")
-
-
 def expiring_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:
     """The stored rows that are current now and won't be after a merge, as they will then stand."""
-    expiring = with_next_flag(stored.where("is_current = 1"), delivered, key, version_key).where("next_flag = 0")
-    return expiring.withColumn("is_current", F.lit(0)).select(*stored.columns)
+    marked = lookup(stored.where("is_current = 1"), _latest_keys(delivered, key, version_key), key, "inner")
+    return _reflagged(marked, version_key).where("is_current = 0").select(*stored.columns)
 
 
 def merge_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:
@@ -49,5 +41,17 @@ def merge_versions(stored: DataFrame, delivered: DataFrame, key: str, version_ke
     merging them in date order. A member that returns to earlier values reactivates its old row.
     """
     added = new_versions(stored, delivered, key, version_key).withColumn("is_current", F.lit(0))
-    flagged = with_next_flag(stored.unionByName(added.select(*stored.columns)), delivered, key, version_key)
-    return flagged.withColumn("is_current", F.col("next_flag")).select(*stored.columns)
+    versions = stored.unionByName(added.select(*stored.columns))
+    marked = lookup(versions, _latest_keys(delivered, key, version_key), key, skewed_like=stored)
+    return _reflagged(marked, version_key).select(*stored.columns)
+
+
+def _latest_keys(delivered: DataFrame, key: str, version_key: str) -> DataFrame:
+    latest = greatest_per(delivered.select(key, "drop_date", version_key), [key], ["drop_date"])
+    return latest.selectExpr(key, f"{version_key} AS latest_key")
+
+
+def _reflagged(marked: DataFrame, version_key: str) -> DataFrame:
+    """Make the ``latest_key`` of each delivered member its only current version; other members keep their flags."""
+    flag = f"if(latest_key IS NULL, is_current, int({version_key} <=> latest_key))"
+    return marked.withColumn("is_current", F.expr(flag))

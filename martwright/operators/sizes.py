@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.scratch import materialize
 
@@ -10,7 +11,7 @@ from martwright.scratch import materialize
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 # For less than this, a shuffle takes longer than the work that it would share out.
-WORTH_SPREADING_BYTES = 1024 * 1024
+WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +40,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A table of many files or row groups, and so every large one, is returned as it is.
     """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if WORTH_SPREADING_BYTES <= size < ROW_GROUP_BYTES * cores / 2 and 0 < len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores)
-    return rows
+    if not WORTH_SPREADING_BYTES <= size < ROW_GROUP_BYTES * cores / 2 or len(rows.inputFiles()) >= cores / 2:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if busy_tasks < cores / 2 else rows

@@ -14,9 +14,14 @@ ALWAYS = "DATE'0001-01-01' - 1"
 
 
 def timelines(entries: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Gather rows that are unique in ``key`` and ``drop_date`` into a column ``name`` of timelines."""
+    """Gather rows that are unique in ``key`` and ``drop_date`` into a column ``name`` of timelines.
+
+    An entry that repeats the value before it answers nothing new and is left out.
+    """
     entry = f"struct(drop_date AS since, {value} AS value)"
-    return entries.groupBy(key).agg(F.expr(f"sort_array(collect_list({entry})) AS {name}"))
+    gathered = entries.groupBy(key).agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+    is_change = "(entry, place) -> place = 0 OR NOT entry.value <=> get(entries, place - 1).value"
+    return gathered.selectExpr(key, f"filter(entries, {is_change}) AS {name}")
 
 
 def value_on(timeline: str, day: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The stored number types: prices in whole units, discounts in cents below 100, and sums of either.
 PRICE_TYPE = "decimal(10,0)"
 DISCOUNT_TYPE = "decimal(4,2)"
 MONEY_TYPE = "decimal(38,2)"

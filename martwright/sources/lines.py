@@ -69,7 +69,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` says how a line is malformed, and is null for a sound one.
     """
-    later_lines = spread(lines.where("line_no != 1 AND line != ''"))
+    later_lines = spread(lines).where("line_no != 1 AND line != ''")
     joined = lookup(later_lines, measured(headers(lines), "headers"), "path")
     data = joined.where("NOT line <=> header").drop("header")
     return computed_once(data, "fields", csv_fields("line")).selectExpr("*", _FLAW)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -41,10 +39,8 @@ def fetch(folder: str, statement: str) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain("formatted")`` prints, which can't be captured while other threads print too."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_matches(result: DataFrame, folder: str, statement: str) -> None:
