@@ -67,7 +67,7 @@ def _season_factor(orders: Mapping[int, int], first_day: int, horizon: int) -> f
 def category_forecast(star: Star, horizon: int = 28, held_out_days: int = 28) -> DataFrame:
     """Forecast ``horizon`` days per category from the sales before the last ``held_out_days``.
 
-    Each day comes with its ``actual_orders`` and a flat ``baseline_orders`` to judge the forecast by.
+    Each day comes with its ``actual_orders`` and a flat ``baseline_orders`` to compare the forecast with.
     With no days held out, the forecast begins on the day after the last sale.
     """
     sales = star.totals(F.col("order_date"), product=["category"]).groupBy("category", "order_date")

@@ -37,13 +37,21 @@ def segment_buyers(star: Star, segments: int = 5, seed: int = 1) -> DataFrame:
             return buyers.selectExpr("*", "0 AS segment")
         axes = [_standardised(name, *moment) for name, moment in zip(MEASURES, moments)]
         vectors = points.select(array_to_vector(F.expr(f"array({', '.join(axes)})")).alias("features"), "count")
-        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=5e-3).fit(vectors)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=_engagement)
+        centres = sorted(_centres(vectors, segments, seed), key=_engagement)
     distances = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre)) for centre in centres)
     nearest = ", ".join(f"struct({distance}, {number} AS segment)" for number, distance in enumerate(distances))
     return buyers.selectExpr("*", f"array_min(array({nearest})).segment AS segment")
 
 
+def _centres(vectors: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """Spark's k-means fails with fewer points than segments; then each point is its own centre."""
+    few = vectors.take(segments + 1)
+    if len(few) <= segments:
+        return [row.features.toArray().tolist() for row in few]
+    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=5e-3).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _weighted_moments(name: str) -> str:
     return f"""struct(sum(count * log1p({name})) / sum(count) AS mean,
                       sum(count * pow(log1p({name}), 2)) / sum(count) AS mean_square,

@@ -11,7 +11,7 @@ from martwright.functions.keys import id_key
 from martwright.functions.numbers import rounded
 from martwright.functions.times import date_key, iso_day, iso_instant
 from martwright.operators.columns import computed_once
-from martwright.operators.joins import lookup_each
+from martwright.operators.joins import lookup_each, narrowed
 from martwright.operators.timelines import ALWAYS, first_day, timelines, value_on
 from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS
 
@@ -58,7 +58,11 @@ def with_reason(orders: DataFrame, user: str = "user_sk", product: str = "produc
 
 def resolve_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every delivered order with ``user_sk`` and ``product_sk`` from the dimensions, and a ``reason``."""
-    return with_reason(lookup_each(orders, {"user_id": user_keys(users), "product_id": product_keys(products)}))
+    keys = {
+        "user_id": user_keys(narrowed(users, orders, "user_id")),
+        "product_id": product_keys(narrowed(products, orders, "product_id")),
+    }
+    return with_reason(lookup_each(orders, keys))
 
 
 def user_key_timelines(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -44,6 +44,16 @@ def lookup_each(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame]) -> D
     return _join_all(rows, keyed, "left", rows)
 
 
+def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large dimension without the keys that a small batch of rows doesn't use; in any other case, all of it.
+
+    The batch's keys are broadcast to the scan, so a frequent small load never shuffles the whole dimension.
+    """
+    if fits_broadcast(rows) and not fits_broadcast(dimension):
+        return dimension.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return dimension
+
+
 def _join_all(rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame) -> DataFrame:
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     hot = _hot_hashes(sampled, shuffled) if shuffled and not fits_broadcast(sampled) else {}

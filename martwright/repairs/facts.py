@@ -55,7 +55,8 @@ def backfill(warehouse: Warehouse, orders: DataFrame, name: str = DEFAULT_LOAD)
     # Narrowing the facts to the ids in question spares them a shuffle whenever those ids are few.
     ids = measured(committed.select("id").distinct(), "backfill-ids")
     loaded = lookup(warehouse.read(FACT_ORDERS).selectExpr("order_id AS id"), ids, "id", "left_semi").distinct()
-    with cached(resolve_against(warehouse, lookup(committed, loaded, "id", "left_anti"))) as resolved:
+    missed = lookup(committed, measured(loaded, "loaded-ids"), "id", "left_anti")
+    with cached(resolve_against(warehouse, missed)) as resolved:
         warehouse.publish(append(FACT_ORDERS, facts_of(resolved).distinct()), _new_rejects(warehouse, resolved))
 
 

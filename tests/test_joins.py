@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.joins import lookup, lookup_each, narrowed
 from martwright.operators.sizes import fits_broadcast, measured, spread
 from tests.comparing import bag, plan_of
 
@@ -65,6 +65,13 @@ def test_only_a_dimension_of_a_checked_size_is_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_small_batch_narrows_a_large_dimension_where_it_lies(spark):
+    large, batch = spark.range(5_000_000).toDF("key"), spark.range(6).selectExpr("nullif(id % 3, 0) AS key")
+    used = narrowed(large, batch, "key")
+    assert "hashpartitioning" not in plan_of(used) and bag(used) == {(1,): 1, (2,): 1}
+    assert narrowed(large, large, "key") is large and narrowed(batch, batch, "key") is batch
+
+
 def test_a_small_extract_of_a_large_table_gets_its_true_size(spark):
     extract = spark.range(5_000_000).where("id % 1000000 = 0")
     assert not fits_broadcast(extract)

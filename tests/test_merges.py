@@ -73,6 +73,13 @@ def test_each_order_gives_one_fact_or_one_reason(rows_of):
     assert dict(resolved.select("id", "reason").collect()) == reasons
 
 
+def test_a_few_orders_find_their_keys_in_large_dimensions(spark, rows_of):
+    users = spark.range(2_000_000).selectExpr("id AS user_id", "concat('u', id) AS user_sk")
+    products = spark.range(2_000_000).selectExpr("id AS product_id", "concat('p', id) AS product_sk", "1 AS is_current")
+    resolved = resolve_orders(rows_of(ORDERS, order(1, 7, 9), order(1, 7, 9), order(2, -1, None)), users, products)
+    assert bag(resolved.select("id", "user_sk", "product_sk")) == {(1, "u7", "p9"): 2, (2, None, None): 1}
+
+
 def test_the_calendar_has_no_gaps_and_ignores_bad_keys(rows_of):
     facts = rows_of(FACT_ORDERS, *(fact(1, day) for day in (20240228, 20240303, 20240230, 99, None)))
     days = sorted(map(tuple, calendar_of(facts).collect()))

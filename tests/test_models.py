@@ -12,12 +12,13 @@ from martwright.models.anomalies import score_orders
 from martwright.models.forecast import category_forecast
 from martwright.models.recommendations import recommend
 from martwright.models.repeat_purchase import repeat_probabilities
+from martwright.models.segments import segment_buyers
 from martwright.operators.facts import earlier_and_latest
 from martwright.operators.star import Star
-from martwright.schema import FACT_ORDERS, ORDERS, PRODUCTS, USERS
+from martwright.schema import DIM_PRODUCTS, FACT_ORDERS, ORDERS, PRODUCTS, USERS
 from martwright.sources.archive import Archive
-from tests.comparing import bag, fetch
-from tests.shop import FEB, JAN, order
+from tests.comparing import bag, column, fetch
+from tests.shop import FEB, JAN, fact, order
 
 MODELS = [
     queries.forecast_category_demand,
@@ -71,6 +72,26 @@ def test_awkward_tables_give_the_same_rows_in_any_session(spark, unfriendly_spar
     assert rows and rows == Counter(map(repr, model(unfriendly_spark, awkward_archive).collect()))
 
 
+@pytest.mark.parametrize(
+    "visits",
+    [
+        [("a", 20230101)],
+        [("a", 20230101), ("b", 20230101), ("a", 20230801), ("a", 20231231)],
+        [("a", 20230601), ("b", 20230101), ("a", 20230801), ("a", 20231231)],
+    ],
+    ids=["one order", "twins with different outcomes", "perfectly separable"],
+)
+def test_models_cope_with_almost_no_history(rows_of, visits):
+    tables = {
+        FACT_ORDERS: rows_of(FACT_ORDERS, *(fact(1, day, user_sk=user) for user, day in visits)),
+        DIM_PRODUCTS: rows_of(DIM_PRODUCTS, {"product_sk": "p", "category": "Lamps"}),
+    }
+    star = Star(tables.get)
+    assert all(0 <= chance <= 1 for chance in column(repeat_probabilities(star), "probability"))
+    assert all(0 <= orders < 2 for orders in column(category_forecast(star), "forecast_orders"))
+    assert len(set(column(segment_buyers(star), "segment"))) == len(dict(visits))
+
+
 def test_the_forecast_beats_a_flat_one_without_seeing_the_test_days(spark, large_archive):
     forecast = queries.forecast_category_demand(spark, large_archive)
     days = forecast.toPandas()
