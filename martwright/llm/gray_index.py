@@ -39,8 +39,8 @@ class GrayIndex:
                 for values in (patterns.view(np.uint64), masks.view(np.uint64))
             )
             shared = np.bitwise_and.reduce(masks & ~(patterns ^ patterns[:, :1]), axis=1)
-            # What siblings share moves up into their parent, so each bit is compared once on a path.
-            self._levels.insert(0, (nodes, patterns, masks & ~shared[:, None]))
+            # What siblings share moves up into their parent, if they have one, so a path compares each bit once.
+            self._levels.insert(0, (nodes, patterns, masks & ~shared[:, None] if nodes > _FAN_OUT else masks))
             patterns, masks = patterns[:, 0], shared
 
     def search(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
