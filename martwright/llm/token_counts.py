@@ -80,7 +80,7 @@ def _spliced(texts: DataFrame, tokenizer_path: str, stride: int, overlap: int) -
 
     chunks = map_texts(texts.select("row", "text"), cut, "row bigint, start bigint, text string")
     dealt = chunks.repartition(shuffle_partitions(texts.sparkSession), "row", "start")
-    encoded = map_texts(dealt, encode, "row bigint, start bigint, tokens bigint, head map<int, int>, tail map<int, int>")
+    encoded = map_texts(dealt, encode, "row long, start long, tokens long, head map<int, int>, tail map<int, int>")
     seams = encoded.withColumn("next_head", F.lead("head").over(Window.partitionBy("row").orderBy("start")))
     boundary = "array_min(array_intersect(map_keys(tail), map_keys(next_head)))"
     own = F.expr(f"tokens - if(next_head IS NULL, 0, tail[{boundary}] + next_head[{boundary}])")
@@ -96,8 +96,9 @@ def _encode_chunk(encoder: TextEncoder, text: str, stride: int, overlap: int) ->
     firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
     if len(firsts) > 2 * (reach := overlap + 2 * _UNSAFE_PRE_TOKENS):
         del firsts[reach:-reach]
-    # Read backwards, so that of several pre-tokens made from one character the first remains.
-    token_at = {encoding.token_to_chars(token)[0]: token for token in reversed(firsts)}
+    # Normalising can turn one character into several pre-tokens, and an offset can't name a boundary between those.
+    span_of = encoding.token_to_chars
+    token_at = {span_of(token)[0]: token for token in firsts if not token or span_of(token - 1)[1] <= span_of(token)[0]}
     # The cut may also have gone through the string of a special token.
     uncut = sorted(offset for offset in token_at if offset <= len(text) - encoder.longest_special)
     safe = uncut[_UNSAFE_PRE_TOKENS:-_UNSAFE_PRE_TOKENS]
