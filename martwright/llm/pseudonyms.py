@@ -127,12 +127,18 @@ def _card(value: Column, permute: Feistel) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Feistel) -> Column:
-    """The country code stays, and neither area code nor exchange begins with 0 or 1."""
-    lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+    """The country code stays. Area code and exchange begin with 0 or 1, which none in service do, only if they did."""
 
     def change(digits: Column) -> Column:
-        number = _within(F.slice(digits, -10, 10), F.lit(lowest), F.lit([10 - low for low in lowest]), permute)
-        return F.concat(F.slice(digits, 1, F.size(digits) - 10), number)
+        number = F.slice(digits, -10, 10)
+
+        def by_place(ordinary: int, unused: int, in_service: int) -> Column:
+            return F.transform(
+                number, lambda digit, n: F.when(~n.isin(0, 3), ordinary).when(digit < 2, unused).otherwise(in_service)
+            )
+
+        permuted = _within(number, by_place(0, 0, 2), by_place(10, 2, 8), permute)
+        return F.concat(F.slice(digits, 1, F.size(digits) - 10), permuted)
 
     return _with_digits(value, change)
 
@@ -202,8 +208,8 @@ FORMATS = {
     ),
     "card": Format(rf"{_BEFORE}[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_AFTER}", _card),
     "north_american_phone": Format(
-        rf"{_BEFORE}(?:(?:\+1[ .-]?|1[.-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{{4}}"
-        rf"|\+1 ?[2-9]\d\d[2-9]\d{{6}}){_AFTER}",
+        rf"{_BEFORE}(?:(?:\+1[ .-]?)?\(\d{{3}}\) ?\d{{3}}[ .-]|\+1(?:[ .-]?\d{{3}}){{2}}[ .-]?"
+        rf"|(?:1[.-])?(?:[2-9]\d\d[ .-]){{2}})\d{{4}}{_AFTER}",
         _north_american_phone,
     ),
     "international_phone": Format(rf"\+[2-9](?:[ .-]?\d){{7,14}}{_AFTER}", _international_phone),
