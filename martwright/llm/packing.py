@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,22 +63,22 @@ def pack_pieces(
     by id, so a rerun or a retried task gives the same sequences.
     """
     reach_workers(pieces.sparkSession)
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    lots = pieces.count() // lot_pieces + 1
+    boxes = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("box")), "pieces")
+    lots = boxes.count() // lot_pieces + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() << 32
         # Only a row that is repeated in masses can overfill a lot. Its copies are then packed in instalments.
         for lot in _instalments(batches, 2 * lot_pieces):
-            sequences, offsets = _places(lot["length"].to_pylist(), capacity, effort)
+            sequences, offsets = _places(pc.struct_field(lot["box"], "length").to_pylist(), capacity, effort)
             placed = lot.append_column("sequence_id", [sequences + next_sequence]).append_column("offset", [offsets])
             next_sequence += int(sequences.max()) + 1
             yield from placed.to_batches()
 
-    dealt = pieces.repartitionById(lots, F.hash("doc_id", "piece", "length"))
-    plain = [name for name, kind in pieces.dtypes if name.isidentifier() and kind.isalpha() and kind != "variant"]
-    columns = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.sortWithinPartitions("doc_id", "piece", *plain).mapInArrow(place, columns)
+    key = [F.col("box")[name] for name in ("doc_id", "piece", "length")]
+    dealt = boxes.repartitionById(lots, F.hash(*key)).sortWithinPartitions(*key, F.col("box").cast("string"))
+    columns = StructType([*boxes.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return dealt.mapInArrow(place, columns).select("box.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
