@@ -32,6 +32,7 @@ class GrayIndex:
 
     def __init__(self, patterns: np.ndarray, masks: np.ndarray) -> None:
         self._levels: list[tuple[int, np.ndarray, np.ndarray]] = []
+        self._leaves = len(patterns)
         while len(patterns) > 1 or not self._levels:
             nodes = len(patterns)
             patterns, masks = (
@@ -46,8 +47,8 @@ class GrayIndex:
     def search(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions of every probe and leaf that differ in at most ``radius`` known bits."""
         probes = probes.view(np.uint64)
-        probe = np.arange(len(probes))
-        node, differences = np.zeros_like(probe), np.zeros(len(probes), np.uint8)
+        probe = np.arange(len(probes) if self._leaves else 0)
+        node, differences = np.zeros_like(probe), np.zeros(len(probe), np.uint8)
         for nodes, patterns, masks in self._levels:
             below = differences[:, None] + np.bitwise_count((probes[probe, None] ^ patterns[node]) & masks[node])
             parent, child = np.nonzero(below <= radius)
