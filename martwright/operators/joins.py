@@ -17,7 +17,6 @@ from martwright.session import shuffle_partitions
 
 # Only the choice of keys to spread comes from a sample. Every row is joined either way.
 SAMPLE_SHARE = 0.01
-MOST_SALTED_KEYS = 1024
 
 Key = tuple[str, ...]
 
@@ -56,7 +55,11 @@ def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def _join_all(rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame) -> DataFrame:
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = _hot_hashes(sampled, shuffled) if shuffled and not fits_broadcast(sampled) else {}
+    per_task = [(*key, "spark_partition_id()") for key in shuffled]
+    hot = _hot_hashes(sampled, shuffled + per_task) if shuffled and not fits_broadcast(sampled) else {}
+    if any(key in hot for key in per_task):
+        # A hot key that comes in few splits, as from a compressed file, has few salts until it is dealt out.
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession))
     for key, dimension in dimensions.items():
         if key in hot:
             rows = _salted_join(rows, dimension, key, how, hot[key])
@@ -70,15 +73,16 @@ def _hash(key: Key) -> str:
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
-    """Per key, the hashes of the values that alone have half of a task's fair share of the rows, or more."""
+    """Per key, the hashes of all values that alone have half of a task's fair share of the rows, or more."""
     # A constant goes before the keys' hashes. It is in every row, so it comes out on top with the sample's size.
     hashes = rows.selectExpr(f"array(0L, {', '.join(map(_hash, keys))}) AS hashes").sample(SAMPLE_SHARE, seed=0)
     counts = hashes.selectExpr("posexplode(hashes) AS (place, hash)").groupBy("place", "hash").count()
-    busiest = counts.orderBy(F.desc("count"), "place").take(1 + MOST_SALTED_KEYS)
-    fair_share = busiest[0]["count"] / shuffle_partitions(rows.sparkSession) if busiest else 0
+    # No key can have more values than this with so large a share.
+    half_shares = 2 * shuffle_partitions(rows.sparkSession)
+    busiest = counts.orderBy(F.desc("count"), "place").take(1 + half_shares * len(keys))
     hot = defaultdict(list)
     for place, value, count in busiest[1:]:
-        if count >= fair_share / 2:
+        if count * half_shares >= busiest[0]["count"]:
             hot[keys[place - 1]].append(value)
     return hot
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, lookup_each, narrowed
+from martwright.operators.joins import _hot_hashes, lookup, lookup_each, narrowed
 from martwright.operators.sizes import fits_broadcast, measured, spread
 from tests.comparing import bag, plan_of
 
@@ -47,6 +47,17 @@ def test_no_task_gets_a_hot_key_whole(shuffling):
     assert largest_task(lookup(rows, values, "key")) < ROWS / 4
 
 
+def test_a_hot_key_from_a_single_split_is_spread_too(shuffling):
+    assert largest_task(lookup(skewed_rows(shuffling).coalesce(1), dimension(shuffling), "key")) < ROWS / 4
+
+
+def test_every_hot_key_is_salted_however_many_there_are(shuffling):
+    session = shuffling.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    rows = session.range(3_000_000).selectExpr("id % 1500 AS key")
+    assert len(_hot_hashes(rows, [("key",)])["key",]) == 1500
+
+
 def test_several_dimensions_are_salted_each_by_its_own_key(shuffling):
     rows, values = skewed_rows(shuffling), dimension(shuffling)
     labels = shuffling.range(50).selectExpr("id AS payload", "string(id) AS label")
