@@ -1,7 +1,7 @@
 """Daily orders per category, forecast as level times weekday pattern times season.
 
 The level is each category's own. The weekday pattern and the season are learnt from all categories
-together, whose daily totals over one year are the only thing that is collected.
+together and from all earlier days, whose totals, one per day, are the only thing that is collected.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import total
 from martwright.operators.star import Star
@@ -43,25 +42,26 @@ class Pattern:
 
 
 def _weekday_factors(orders: Mapping[int, int], first_day: int) -> tuple[float, ...]:
-    """Weekday means without their highest and lowest tenth, which hold the outages and the double loads."""
-    past = range(max(first_day, -YEAR), 0)
-    if len(past) < 7:
+    """Weekday means over every week with sales, without the extreme tenths, which hold outages and double loads."""
+    weeks = {day // 7 for day in orders}
+    by_weekday = [[orders.get(day, 0) for week in weeks if (day := 7 * week + n) >= first_day] for n in range(7)]
+    if not all(by_weekday):
         return (1.0,) * 7
     means = []
-    for weekday in range(7):
-        counts = sorted(orders.get(day, 0) for day in past if day % 7 == weekday)
+    for counts in map(sorted, by_weekday):
         cut = len(counts) // 10
-        means.append(fmean(counts[cut : len(counts) - cut]) + PRIOR_ORDERS / len(past))
+        means.append(fmean(counts[cut : len(counts) - cut]) + PRIOR_ORDERS / (7 * len(weeks)))
     return tuple(mean / fmean(means) for mean in means)
 
 
 def _season_factor(orders: Mapping[int, int], first_day: int, horizon: int) -> float:
-    """How demand moved across the same date a year ago; a single year is weak evidence, so half of it."""
-    if first_day > -YEAR - horizon:
-        return 1.0
-    before = sum(orders.get(day, 0) for day in range(-YEAR - horizon, -YEAR))
-    after = sum(orders.get(day, 0) for day in range(-YEAR, -YEAR + horizon))
-    return ((after + PRIOR_ORDERS) / (before + PRIOR_ORDERS)) ** 0.5
+    """How demand moved across the same date in all earlier years. One year counts half, two count two thirds."""
+    years = [
+        (sum(orders.get(day - 1 - n, 0) for n in range(horizon)), sum(orders.get(day + n, 0) for n in range(horizon)))
+        for day in range(-YEAR, first_day + horizon - 1, -YEAR)
+    ]
+    before, after, seen = sum(year[0] for year in years), sum(year[1] for year in years), sum(map(any, years))
+    return ((after + PRIOR_ORDERS) / (before + PRIOR_ORDERS)) ** (seen / (seen + 1))
 
 
 def category_forecast(star: Star, horizon: int = 28, held_out_days: int = 28) -> DataFrame:
@@ -70,13 +70,12 @@ def category_forecast(star: Star, horizon: int = 28, held_out_days: int = 28) ->
     Each day comes with its ``actual_orders`` and a flat ``baseline_orders`` to compare the forecast with.
     With no days held out, the forecast begins on the day after the last sale.
     """
-    sales = star.totals(F.col("order_date"), product=["category"]).groupBy("category", "order_date")
-    daily = materialize(sales.agg(F.expr("sum(order_count) AS count")), "daily-orders")
+    daily = materialize(star.sales(["category"]).groupBy("category", "order_date").count(), "daily-orders")
     first, last = daily.selectExpr("unix_date(min(order_date))", "unix_date(max(order_date))").first()
     start = (last or 0) + 1 - held_out_days
     numbered = daily.selectExpr("category", f"unix_date(order_date) - {start} AS day", "count")
     past = numbered.where("day < 0")
-    overall = past.where(f"day >= {-YEAR - horizon}").groupBy("day").sum("count")
+    overall = past.groupBy("day").sum("count")
     pattern = Pattern.learn(dict(overall.collect()), (first or 0) - start, horizon)
     levels = (
         past.where("category IS NOT NULL")

@@ -1,12 +1,15 @@
 """Product recommendations from what is bought in the same checkout, on top of plain popularity.
 
-A product's score for a customer is its popularity plus its affinity to what they have bought.
-Only companions of their purchases have any affinity, and among all other products the most popular
-score best. So the best of the whole catalogue are found exactly without scoring all of it for anyone.
+A product's score for a customer is its popularity plus its affinity to all that they have bought. The best
+of the whole catalogue are found exactly, by the threshold algorithm (Fagin, Lotem and Naor, PODS 2001): only
+popular products and strong companions are proposed, the best of those are scored in full, and a customer goes
+on to weaker companions only if those could still lift another product into their list.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ from martwright.session import shuffle_partitions
 LEAST_SHARED_CHECKOUTS = 2
 PRIOR_MEETINGS = 5
 
-# A companion accounts for at least this share of the times that a product met another.
-LEAST_AFFINITY = 0.02
+# Companions are proposed from this affinity up at first, and from ever lower ones later. Neither changes the result.
+FIRST_AFFINITY = 0.02
+DEEPENING = 16
 
 # The weight of a customer's own taste beside popularity, once they have bought a few products.
 TASTE_WEIGHT = 0.4
@@ -32,6 +36,7 @@ OFFERS_PER_PIECE = 2_000
 
 # Scores are whole numbers in these units, so that their sums don't depend on the order of the tasks.
 _UNITS = 10**15
+_TASTE = f"bigint({_UNITS * TASTE_WEIGHT}D * affinity * count / (purchases + {PRIOR_PURCHASES}))"
 
 
 def purchases_of(orders: DataFrame) -> DataFrame:
@@ -39,23 +44,65 @@ def purchases_of(orders: DataFrame) -> DataFrame:
     return orders.where("user_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0")
 
 
-def recommend(purchases: DataFrame, places: int = 10, offers_per_piece: int = OFFERS_PER_PIECE) -> DataFrame:
-    """For every buyer, the best ``places`` products that others have bought and they haven't, or all there are."""
+def recommend(
+    purchases: DataFrame,
+    places: int = 10,
+    least_shared_checkouts: int = LEAST_SHARED_CHECKOUTS,
+    first_affinity: float = FIRST_AFFINITY,
+    offers_per_piece: int = OFFERS_PER_PIECE,
+) -> DataFrame:
+    """For every buyer, the best ``places`` products that others have bought and they haven't, or all there are.
+
+    Two products are companions if they share ``least_shared_checkouts``, and every companion counts in the score.
+    """
     owned = materialize(purchases.groupBy("user_id", "product_id").count(), "owned-products")
     buyers = owned.groupBy("user_id").agg(F.expr("count(*) AS products"), F.expr("sum(count) AS purchases"))
     buyers = materialize(buyers, "buyers")
     popularity = materialize(_popularity(owned), "popularity")
-    history = lookup(owned, buyers, "user_id", "inner")
-    by_taste = lookup(history, _companions(purchases), "product_id", "inner", skewed_like=owned).selectExpr(
-        "user_id",
-        "companion AS product_id",
-        f"bigint({_UNITS * TASTE_WEIGHT}D * affinity * count / (purchases + {PRIOR_PURCHASES})) AS taste",
-    )
-    by_popularity = lookup(_ranks_to_offer(buyers, places, offers_per_piece), popularity, "rank", "inner")
-    offers = by_taste.unionByName(by_popularity.selectExpr("user_id", "product_id", "0L AS taste"))
-    scored = lookup(_without_owned(offers, owned), popularity, "product_id", "inner", skewed_like=by_popularity)
-    place = "row_number() OVER (PARTITION BY user_id ORDER BY popularity + taste DESC, product_id) AS place"
-    return scored.selectExpr("user_id", place, "product_id").where(f"place <= {places}")
+    companions = _companions(purchases, least_shared_checkouts)
+    lists, least_affinity, finalists = [], first_affinity, 2 * places
+    while not lists or not buyers.isEmpty():
+        history = materialize(lookup(owned, buyers, "user_id", "inner"), "history")
+        popular = lookup(_ranks_to_offer(buyers, finalists + 1, offers_per_piece), popularity, "rank", "inner")
+        is_strong = F.col("affinity") >= least_affinity
+        proposed = _proposals(history, companions.where(is_strong), popular, popularity, finalists + 1)
+        ranked = materialize(_scored_in_full(proposed, history, companions.where(~is_strong), finalists), "ranked")
+        is_final = F.expr(f"bound IS NULL OR -get(best, {places - 1}).deficit > bound")
+        lists.append(ranked.where(is_final).select("user_id", F.posexplode(F.slice("best.product_id", 1, places))))
+        buyers = materialize(buyers.join(ranked.where(~is_final), "user_id", "left_semi"), "buyers")
+        least_affinity /= DEEPENING
+    return reduce(DataFrame.unionByName, lists).selectExpr("user_id", "pos + 1 AS place", "col AS product_id")
+
+
+def _proposals(
+    history: DataFrame, strong: DataFrame, popular: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
+    """Each customer's first ``count`` new products by the ``score`` that popularity and strong companions give."""
+    by_taste = lookup(history, strong, "product_id", "inner")
+    by_taste = by_taste.selectExpr("user_id", "companion AS product_id", f"{_TASTE} AS taste")
+    offers = by_taste.unionByName(popular.selectExpr("user_id", "product_id", "0L AS taste"))
+    scored = lookup(_without_owned(offers, history), popularity, "product_id", "inner", skewed_like=popular)
+    scored = scored.selectExpr("user_id", "product_id", "popularity + taste AS score")
+    place = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS place"
+    return materialize(scored.selectExpr("*", place).where(f"place <= {count}"), "proposals")
+
+
+def _scored_in_full(proposed: DataFrame, history: DataFrame, weak: DataFrame, finalists: int) -> DataFrame:
+    """Per customer: the finalists, ``best`` first, and a ``bound`` on the full score of any other product.
+
+    Weak companions are looked up for each finalist and never listed. The bound is null if they can't matter.
+    """
+    strongest = weak.groupBy("product_id").agg(F.expr("max(affinity) AS affinity"))
+    open_ended = materialize(lookup(history, strongest, "product_id", "inner"), "open-ended-history")
+    chosen = proposed.where(f"place <= {finalists}")
+    probes = lookup(open_ended, chosen.selectExpr("user_id", "product_id AS companion"), "user_id", "inner")
+    found = lookup(probes.drop("affinity"), weak, ["product_id", "companion"], "inner")
+    parts = chosen.drop("place").union(found.selectExpr("user_id", "companion", _TASTE))
+    scores = parts.groupBy("user_id", "product_id").agg(F.expr("-sum(score) AS deficit"))
+    best = scores.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(deficit, product_id))) AS best"))
+    slack = open_ended.groupBy("user_id").agg(F.expr(f"sum({_TASTE}) AS slack"))
+    runners_up = proposed.where(f"place > {finalists}").join(slack, "user_id")
+    return best.join(runners_up.selectExpr("user_id", "score + slack AS bound"), "user_id", "left")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -66,16 +113,16 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "running_count AS rank", share)
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
+def _companions(purchases: DataFrame, least_shared_checkouts: int) -> DataFrame:
     """Per product, each ``companion`` with its ``affinity``: its share of the product's meetings in checkouts."""
-    pairs = baskets_of(purchases).frequent_pairs(LEAST_SHARED_CHECKOUTS)
+    pairs = baskets_of(purchases).frequent_pairs(least_shared_checkouts)
     both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)"
     met = pairs.selectExpr(both_ways, "together")
     meetings = met.groupBy("product_id").agg(F.expr("sum(together) AS meetings"))
     shares = lookup(met, meetings, "product_id", "inner").selectExpr(
         "product_id", "companion", f"together / (meetings + {PRIOR_MEETINGS}) AS affinity"
     )
-    return materialize(shares.where(f"affinity >= {LEAST_AFFINITY}"), "companions")
+    return materialize(shares, "companions")
 
 
 def _ranks_to_offer(buyers: DataFrame, places: int, piece: int) -> DataFrame:
@@ -88,6 +135,7 @@ def _ranks_to_offer(buyers: DataFrame, places: int, piece: int) -> DataFrame:
 
 def _without_owned(offers: DataFrame, owned: DataFrame) -> DataFrame:
     """One row per offered product that its customer lacks. Ownership is a row without a taste in the same shuffle."""
-    both = offers.unionByName(owned.drop("count"), allowMissingColumns=True).groupBy("user_id", "product_id")
+    key = ["user_id", "product_id"]
+    both = offers.unionByName(owned.select(*key), allowMissingColumns=True).groupBy(*key)
     summed = both.agg(F.expr("sum(taste) AS taste"), F.expr("bool_or(taste IS NULL) AS is_owned"))
     return summed.where("NOT is_owned")

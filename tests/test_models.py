@@ -1,7 +1,8 @@
 """The models on held-out data: they beat simple baselines, never see the future and repeat their results."""
 
+import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -102,6 +103,13 @@ def test_the_forecast_beats_a_flat_one_without_seeing_the_test_days(spark, large
     assert bag(disturbed.drop("actual_orders")) == bag(forecast.drop("actual_orders"))
 
 
+def test_the_oldest_sales_inform_the_forecast_too(spark, small_archive):
+    archive = Archive(spark, small_archive)
+    facts = archive.stored(FACT_ORDERS).where("date_sk > 20220601 OR date_sk % 7 != 0")
+    thinned = Star(lambda table: facts if table is FACT_ORDERS else archive.stored(table))
+    assert bag(category_forecast(thinned)) != bag(category_forecast(archive.star()))
+
+
 def test_repeat_probabilities_rank_and_add_up_well_without_seeing_the_test_days(spark, large_archive):
     predicted = queries.predict_repeat_purchase(spark, large_archive)
     users = predicted.toPandas()
@@ -135,6 +143,34 @@ def test_recommendations_hit_more_users_than_the_best_sellers_do(spark, large_ar
     assert hits > 1.25 * baseline_hits
 
 
+def test_recommendations_equal_scoring_every_product_where_a_best_seller_has_many_companions(rows_of):
+    chance = random.Random(3)
+    checkouts = [
+        (chance.randrange(250), {0, *chance.choices(range(1, 150), k=chance.randint(1, 2))}) for _ in range(700)
+    ]
+    times = (f"2024-01-01T{number // 60:02}:{number % 60:02}:00" for number in range(len(checkouts)))
+    orders = [order(None, user, product, at) for (user, basket), at in zip(checkouts, times) for product in basket]
+    met = Counter(pair for _, basket in checkouts for pair in permutations(basket, 2))
+    together, bought = defaultdict(Counter), defaultdict(Counter)
+    for (product, companion), count in met.items():
+        together[product][companion] = count * (count >= 2)
+    for row in orders:
+        bought[row["user_id"]][row["product_id"]] += 1
+    buyers = Counter(product for own in bought.values() for product in own)
+
+    def score(own, candidate):
+        affinities = ((together[product][candidate] / (together[product].total() + 5), n) for product, n in own.items())
+        taste = sum(int(4e14 * affinity * count / (own.total() + 2)) for affinity, count in affinities)
+        return int(buyers[candidate] / buyers.total() * 10**15) + taste
+
+    expected = Counter(
+        (user, place, product)
+        for user, own in bought.items()
+        for place, product in enumerate(sorted(buyers.keys() - own, key=lambda new: (-score(own, new), new))[:10], 1)
+    )
+    assert len(+together[0]) > 100 and bag(recommend(rows_of(ORDERS, *orders))) == expected
+
+
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(rows_of):
     history = {1: set(range(37)), 2: set(range(40)), 3: {0, 1}, 4: set(range(25))}
     purchases = rows_of(ORDERS, *(order(None, user, product) for user, owned in history.items() for product in owned))
