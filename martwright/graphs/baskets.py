@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.graphs.bulk import Bulk, Overlaps
+from martwright.graphs.bulk import Bulk
 from martwright.operators.facts import with_order_time
 from martwright.operators.joins import lookup
 from martwright.operators.sizes import spread
@@ -54,8 +54,7 @@ class Baskets:
         """The pairs of products that are ``together`` in at least ``minimum`` checkouts."""
         pairs = self.ordinary_counts().withColumnRenamed("count", "together")
         if self.bulk:
-            overlaps = Overlaps(self.bulk, pairs, spared=minimum - 1)
-            both = overlaps.of_pairs().unionByName(overlaps.at_least(minimum), allowMissingColumns=True)
+            both = self.bulk.with_shared(pairs).unionByName(self.bulk.pairs_sharing(minimum), allowMissingColumns=True)
             together = F.expr("coalesce(max(together), 0) + max(shared) AS together")
             pairs = both.groupBy("product_a", "product_b").agg(together)
         return materialize(pairs.where(f"together >= {minimum}"), "frequent-pairs")

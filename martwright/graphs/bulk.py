@@ -1,9 +1,9 @@
-"""Counting what bulk checkouts have in common, exactly and without gathering them.
+"""Counting what bulk checkouts have in common, exactly and without expanding them into their pairs.
 
-Two things keep a bulk checkout from being expanded into all its pairs. Products that occur in exactly
-the same bulk checkouts are handled together as one *circle*. And a circle's most crowded checkouts
-never propose partners; they are only asked whether they hold a partner that was found elsewhere.
-The latter is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+Products that occur in exactly the same bulk checkouts are handled together as one *circle*. Two circles become
+candidates only through two checkouts that they share, so one chance meeting proposes nothing, and a circle's
+most crowded checkouts propose nothing at all: the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+Distinct neighbours are counted on bitmaps.
 """
 
 from __future__ import annotations
@@ -14,90 +14,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, lookup_each
+from martwright.operators.ranking import running_totals
 from martwright.scratch import materialize
 
+# A circle in more checkouts than this has too many pairs of them, and proposes through single checkouts instead.
+FEW_CHECKOUTS = 64
+
 _CIRCLES = ["circle_a", "circle_b"]
 
 
 @dataclass(frozen=True)
 class Bulk:
-    """The bulk checkouts' ``items`` (checkout, product_id) and ``circles`` (product_id, circle).
+    """The bulk checkouts' ``items`` (checkout, product_id) and ``circles`` (product_id, circle, degree).
 
-    ``attendance`` has a row per checkout and circle, with the checkout's number of circles as ``crowd``.
+    A circle's ``degree`` is its number of checkouts. ``attendance`` has a row per checkout and circle, with
+    that degree and the checkout's number of circles as ``crowd``.
     """
 
     items: DataFrame
     circles: DataFrame
     attendance: DataFrame
+    few_checkouts: int = FEW_CHECKOUTS
 
     @classmethod
     def of(cls, items: DataFrame) -> Bulk:
         """A circle is named by two independent 64-bit hashes of its set of checkouts, which is never collected."""
         items = materialize(items.distinct(), "bulk-items")
         name = "array(bit_xor(xxhash64(1, checkout)), bit_xor(xxhash64(2, checkout))) AS circle"
-        circles = materialize(items.groupBy("product_id").agg(F.expr(name)), "circles")
-        present = materialize(lookup(items, circles, "product_id").select("checkout", "circle").distinct(), "presence")
+        circles = materialize(items.groupBy("product_id").agg(F.expr(name), F.expr("count(*) AS degree")), "circles")
+        present = materialize(lookup(items, circles, "product_id").drop("product_id").distinct(), "presence")
         crowds = present.groupBy("checkout").agg(F.expr("count(*) AS crowd"))
         return cls(items, circles, materialize(lookup(present, crowds, "checkout"), "attendance"))
 
-    def members(self, side: str) -> DataFrame:
-        """``circles`` as ``product_<side>`` and ``circle_<side>``."""
-        return self.circles.selectExpr(f"product_id AS product_{side}", f"circle AS circle_{side}")
-
     def sizes(self) -> DataFrame:
         """Per checkout, the ``size`` of its set of products."""
         return self.items.groupBy("checkout").agg(F.expr("count(*) AS size"))
 
-    def most_crowded(self, count: int) -> DataFrame:
-        """Per ``circle_a``, those ``count`` of its checkouts that hold the most circles."""
-        place = "row_number() OVER (PARTITION BY circle ORDER BY crowd DESC, checkout) AS place"
-        ranked = self.attendance.selectExpr("checkout", "circle AS circle_a", place)
-        return ranked.where(f"place <= {count}").drop("place")
-
-
-class Overlaps:
-    """How many bulk checkouts are shared by the given ``pairs`` of products, and by all that share over ``spared``.
-
-    Each circle's ``spared`` most crowded checkouts propose no partners. A pair that shares
-    more than that many must also share one of the others, so none is missed.
-    """
-
-    def __init__(self, bulk: Bulk, pairs: DataFrame, spared: int) -> None:
-        circles = {f"product_{side}": bulk.members(side) for side in "ab"}
-        self._bulk = bulk
-        self._pairs = materialize(lookup_each(materialize(pairs, "product-pairs"), circles), "circled-pairs")
-        self._crowded = materialize(bulk.most_crowded(spared), "crowded-checkouts")
-        self._counts = materialize(self._count_shared(), "circle-overlaps")
-
-    def _count_shared(self) -> DataFrame:
-        """Per candidate pair of circles: the checkouts ``shared``, and whether one is ``in_crowded`` for the first."""
-        own, theirs = (self._bulk.attendance.selectExpr("checkout", f"circle AS {circle}") for circle in _CIRCLES)
-        proposing = own.join(self._crowded, own.columns, "left_anti")
-        met = lookup(proposing, theirs, "checkout", "inner", skewed_like=own)
-        proposed = materialize(met.groupBy(*_CIRCLES).count(), "proposed-circles")
-
-        candidates = proposed.select(*_CIRCLES).union(self._pairs.select(*_CIRCLES).dropna()).distinct()
-        probes = materialize(lookup(candidates, self._crowded, "circle_a", "inner"), "probes")
-        confirmed = lookup(probes, theirs, ["checkout", "circle_b"], "left_semi")
-
-        found = proposed.selectExpr("*", "false AS in_crowded").union(confirmed.selectExpr(*_CIRCLES, "1", "true"))
-        return found.groupBy(*_CIRCLES).agg(F.expr("sum(count) AS shared"), F.expr("bool_or(in_crowded) AS in_crowded"))
-
-    def of_pairs(self) -> DataFrame:
-        """The given pairs with their number of ``shared`` bulk checkouts."""
-        counted = lookup(self._pairs, self._counts.drop("in_crowded"), _CIRCLES)
-        return counted.drop(*_CIRCLES).fillna({"shared": 0})
-
-    def at_least(self, minimum: int) -> DataFrame:
-        """All pairs of products with ``minimum`` or more ``shared`` bulk checkouts, for a minimum above ``spared``."""
-        reaching = lookup(self._bulk.members("a"), self._counts.where(f"shared >= {minimum}"), "circle_a", "inner")
-        pairs = lookup(reaching, self._bulk.members("b"), "circle_b", "inner").where("product_a < product_b")
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of ``product_a`` and ``product_b`` with their number of ``shared`` bulk checkouts.
+
+        The checkouts of the product that has fewer are each asked whether they hold the other.
+        """
+        sides = {f"product_{side}": self._members(side) for side in "ab"}
+        circled = lookup_each(materialize(pairs, "product-pairs"), sides).selectExpr(
+            *pairs.columns,
+            "if(degree_a <= degree_b, circle_a, circle_b) AS circle_a",
+            "if(degree_a <= degree_b, circle_b, circle_a) AS circle_b",
+        )
+        circled = materialize(circled, "circled-pairs")
+        candidates = circled.select(*_CIRCLES).dropna().distinct()
+        counts = self._confirmed(candidates, self._attending("a")).groupBy(*_CIRCLES).agg(F.expr("count(*) AS shared"))
+        return lookup(circled, counts, _CIRCLES).drop(*_CIRCLES).fillna({"shared": 0})
+
+    def pairs_sharing(self, minimum: int) -> DataFrame:
+        """Every ``product_a`` and greater ``product_b`` with ``minimum`` or more ``shared`` bulk checkouts."""
+        is_busy = f"degree > {self.few_checkouts if minimum > 1 else 0}"
+        able = self.attendance.where(f"degree >= {minimum}")
+        found = self._through_single_checkouts(able.where(is_busy), minimum)
+        if minimum > 1:
+            found = found.unionByName(_through_two_checkouts(able.where(f"NOT {is_busy}"), minimum))
+        both_ways = "stack(2, circle_a, circle_b, circle_b, circle_a) AS (circle_a, circle_b)"
+        found = materialize(found.selectExpr(both_ways, "shared").distinct(), "circle-overlaps")
+        reaching = lookup(self._members("a"), found, "circle_a", "inner")
+        pairs = lookup(reaching, self._members("b"), "circle_b", "inner").where("product_a < product_b")
         return pairs.select("product_a", "product_b", "shared")
 
     def reach(self) -> DataFrame:
-        """Per product, the number of others in its bulk checkouts as ``reach``, for one spared checkout."""
-        in_crowded = lookup(self._crowded, self._bulk.sizes(), "checkout").select("circle_a", "size")
-        circle_sizes = self._bulk.members("b").groupBy("circle_b").agg(F.expr("count(*) AS size"))
-        elsewhere = lookup(self._counts.where("NOT in_crowded"), circle_sizes, "circle_b").select("circle_a", "size")
-        reach = in_crowded.union(elsewhere).groupBy("circle_a").agg(F.expr("sum(size) - 1 AS reach"))
-        return lookup(self._bulk.members("a"), reach, "circle_a").selectExpr("product_a AS product_id", "reach")
+        """Per product, the number of others in its bulk checkouts as ``reach``: the bits of their united bitmaps."""
+        numbers = running_totals(self.circles.selectExpr("product_id", "1L AS count"), ["product_id"], ["count"])
+        numbered = lookup(self.items, numbers.select("product_id", "running_count"), "product_id")
+        bitmaps = numbered.groupBy("checkout", F.expr("bitmap_bucket_number(running_count) AS bucket")).agg(
+            F.expr("bitmap_construct_agg(bitmap_bit_position(running_count)) AS products")
+        )
+        united = lookup(self.attendance, bitmaps, "checkout", "inner").groupBy("circle", "bucket")
+        counted = united.agg(F.expr("bitmap_count(bitmap_or_agg(products)) AS count"))
+        reach = counted.groupBy("circle").agg(F.expr("sum(count) - 1 AS reach"))
+        return lookup(self.circles, reach, "circle").select("product_id", "reach")
+
+    def _members(self, side: str) -> DataFrame:
+        return self.circles.toDF(f"product_{side}", f"circle_{side}", f"degree_{side}")
+
+    def _attending(self, side: str) -> DataFrame:
+        return self.attendance.selectExpr("checkout", f"circle AS circle_{side}")
+
+    def _confirmed(self, candidates: DataFrame, asked: DataFrame) -> DataFrame:
+        """A row per pair of circles and each of the checkouts ``asked`` for ``circle_a`` that ``circle_b`` is in."""
+        probes = lookup(candidates, asked, "circle_a", "inner")
+        return lookup(probes, self._attending("b"), ["checkout", "circle_b"], "left_semi").select(*_CIRCLES)
+
+    def _through_single_checkouts(self, attendance: DataFrame, minimum: int) -> DataFrame:
+        """The partners of some circles. A pair that shares ``minimum`` checkouts shares one that isn't spared."""
+        place = "row_number() OVER (PARTITION BY circle ORDER BY crowd DESC, checkout) AS place"
+        ranked = materialize(attendance.selectExpr("checkout", "circle AS circle_a", place), "ranked-checkouts")
+        met = lookup(ranked.where(f"place >= {minimum}"), self._attending("b"), "checkout", "inner").select(*_CIRCLES)
+        shared = met.union(self._confirmed(met.distinct(), ranked.where(f"place < {minimum}")))
+        return shared.groupBy(*_CIRCLES).agg(F.expr("count(*) AS shared")).where(f"shared >= {minimum}")
+
+
+def _through_two_checkouts(attendance: DataFrame, minimum: int) -> DataFrame:
+    """The partners among circles with few checkouts. A pair is reported by the two least crowded that it shares."""
+    circles = attendance.groupBy("circle").agg(F.expr("sort_array(collect_list(struct(crowd, checkout))) AS checkouts"))
+    prefixes = circles.selectExpr("*", f"slice(checkouts, 1, size(checkouts) - {minimum - 2}) AS prefix")
+    signatures = prefixes.selectExpr("*", "posexplode(prefix) AS (place, first)").selectExpr(
+        "first", "explode(slice(prefix, place + 2, size(prefix))) AS second", "circle", "checkouts"
+    )
+    own, theirs = (signatures.toDF("first", "second", f"circle_{side}", f"checkouts_{side}") for side in "ab")
+    met = lookup(own, theirs, ["first", "second"], "inner").where("circle_a <= circle_b")
+    common = met.selectExpr("*", "explode(array(array_intersect(checkouts_a, checkouts_b))) AS common")
+    reported = common.where(f"size(common) >= {minimum} AND slice(common, 1, 2) = array(first, second)")
+    return reported.selectExpr(*_CIRCLES, "bigint(size(common)) AS shared")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.graphs.baskets import Baskets
-from martwright.graphs.bulk import Bulk, Overlaps
+from martwright.graphs.bulk import Bulk
 from martwright.operators.joins import lookup
 from martwright.scratch import cached, materialize
 from martwright.session import shuffle_partitions
@@ -57,14 +57,13 @@ def _network(baskets: Baskets, edges_per_shard: int) -> tuple[DataFrame, DataFra
     Each product has its distinct ``neighbours``, its total weight ``strength`` and its number of edge ``shards``.
     """
     bulk, counts = baskets.bulk, baskets.ordinary_counts()
-    overlaps = Overlaps(bulk, counts, spared=1) if bulk else None
-    counts = materialize(overlaps.of_pairs() if overlaps else counts.selectExpr("*", "0L AS shared"), "product-links")
+    counts = materialize(bulk.with_shared(counts) if bulk else counts.selectExpr("*", "0L AS shared"), "product-links")
     both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, target)"
     links = counts.selectExpr(both_ways, "count AS weight", "shared")
     parts = links.selectExpr("product_id", "bigint(shared = 0) AS reach", "weight", "1 AS edges")
     if bulk:
         weights = lookup(bulk.items, bulk.sizes(), "checkout").selectExpr("product_id", "size - 1 AS weight")
-        for part in (overlaps.reach(), weights):
+        for part in (bulk.reach(), weights):
             parts = parts.unionByName(part, allowMissingColumns=True)
     nodes = parts.groupBy("product_id").agg(
         F.expr("sum(reach) AS neighbours"),

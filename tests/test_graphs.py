@@ -5,17 +5,20 @@ All names and addresses are made up for the tests.
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.graphs import sql
+from martwright.graphs import bulk, sql
 from martwright.graphs.accounts import linked_accounts, misspelt_accounts
 from martwright.graphs.baskets import baskets_of
 from martwright.graphs.bundles import affinity_pairs, frequent_sets
 from martwright.graphs.centrality import product_rank
 from martwright.operators.similarity import similar_texts
 from martwright.schema import DIM_USERS, ORDERS, USERS
+from martwright.scratch import materialize
 from martwright.sources.archive import Archive
 from tests.archives import arrow_table, write_archive
 from tests.comparing import assert_matches, bag
@@ -79,6 +82,25 @@ def test_a_huge_checkout_among_many_bulk_ones_is_not_expanded_into_pairs(spark,
     assert bag(pairs) == Counter([(7, 8, 4), (7, 99, 3), (8, 99, 3)])
 
 
+@pytest.mark.parametrize(("minimum", "few_checkouts"), [(1, 64), (2, 3), (4, 8)])
+def test_circles_in_many_and_in_few_checkouts_are_counted_alike(often_bulk, minimum, few_checkouts):
+    baskets = often_bulk.bulk.items.groupBy("checkout").agg(F.sort_array(F.collect_list("product_id"))).collect()
+    shared = Counter(pair for _, products in baskets for pair in combinations(products, 2))
+    found = replace(often_bulk.bulk, few_checkouts=few_checkouts).pairs_sharing(minimum)
+    assert bag(found) == Counter((*pair, count) for pair, count in shared.items() if count >= minimum)
+
+
+def test_overlapping_bulk_checkouts_write_no_more_rows_than_they_have(spark, monkeypatch):
+    """The rows, columns and diagonals of a grid: every product meets 180 others, but none of them twice."""
+    lines = "explode(array(id div 61, 100 + id % 61, 200 + (id div 61 + id) % 61)) AS user_id"
+    baskets = baskets_of(spark.range(61 * 61).selectExpr("id AS product_id", lines, "'2024-01-05' AS created_at"), 4)
+    written = []
+    monkeypatch.setattr(bulk, "materialize", lambda *given: written.append(materialize(*given)) or written[-1])
+    assert baskets.frequent_pairs(2).isEmpty()
+    assert bag(baskets.bulk.reach().select("reach")) == {(180,): 61 * 61}
+    assert sum(rows.count() for rows in written) <= 3 * 61 * 61
+
+
 def test_long_chains_and_mass_shared_emails_are_followed(rows_of):
     chain = random.Random(5).sample(range(1, 301), 300)
     links = [{"id": user, "email": f"{place + side}@shop.test"} for place, user in enumerate(chain) for side in (0, 1)]
