@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import key_date
@@ -68,6 +68,7 @@ class Star:
         """The ``order_count``, ``units``, ``discounts`` and ``revenue`` per version and calendar period ``by``.
 
         Adding up before the join shrinks the facts, and leaves even a best-seller one row per period.
+        A version seldom sells twice on one day, so daily figures are better made from ``sales``.
         The version's ``price`` and its ``product`` columns are null if the dimension lacks it.
         """
         facts = self.dated_facts(keep_undated=True).where(where)

@@ -9,7 +9,7 @@ from martwright.functions.numbers import money_total, total
 from martwright.operators.star import Star
 from martwright.schema import FACT_ORDERS, MONEY_TYPE, Table
 from martwright.sinks.changes import replace
-from martwright.sinks.folders import in_partitions
+from martwright.sinks.folders import outside_partitions
 from martwright.sinks.warehouse import Warehouse
 
 CATEGORY_TOTALS = Table(
@@ -29,10 +29,11 @@ _REFRESHED_FROM = f"{CATEGORY_TOTALS.name}:version"
 
 def category_totals(star: Star) -> DataFrame:
     """Orders, units, discounts and revenue per date key and category. Every fact counts, undated ones too."""
-    sales = star.totals(F.col("date_sk"), product=["category"], where="true")
-    return sales.groupBy("date_sk", "category").agg(
-        *(total(name).alias(name) for name in ("order_count", "units")),
-        *(money_total(name).alias(name) for name in ("discounts", "revenue")),
+    return star.sales(["category"], facts=star.facts).groupBy("date_sk", "category").agg(
+        F.expr("count(*) AS order_count"),
+        total("quantity").alias("units"),
+        money_total("discount").alias("discounts"),
+        money_total("revenue").alias("revenue"),
     )
 
 
@@ -48,6 +49,6 @@ def refresh_totals(warehouse: Warehouse, full: bool = False) -> None:
         return
     rows = category_totals(Star(lambda table: warehouse.read(table, days if table is FACT_ORDERS else None)))
     if days:
-        rows = rows.unionByName(warehouse.read(CATEGORY_TOTALS).where(f"NOT {in_partitions(FACT_ORDERS, days)}"))
+        rows = rows.unionByName(warehouse.read(CATEGORY_TOTALS).where(outside_partitions(FACT_ORDERS, days)))
     with warehouse.transaction({_REFRESHED_FROM: warehouse.version}):
         warehouse.publish(replace(CATEGORY_TOTALS, rows))

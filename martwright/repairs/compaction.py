@@ -1,4 +1,4 @@
-"""Merging the small files that many loads leave in a partitioned table."""
+"""Merging the small files that many loads leave in a table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.schema import Table
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
-from martwright.sinks.changes import replace_partitions
+from martwright.sinks.changes import replace, replace_partitions
 from martwright.sinks.folders import partitions_of
 from martwright.sinks.warehouse import Warehouse
 
@@ -34,11 +34,18 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     layout = materialize(file_layout(warehouse, table), "file-layout")
     needed = layout.selectExpr("*", f"int(ceil(bytes / {target_bytes})) AS pieces").where("files > pieces")
     if values := partitions_of(table, needed):
-        rows = _dealt_out(warehouse.read_with_files(table, values), table.partition_by, needed, target_bytes)
+        rows = warehouse.read_with_files(table.with_origin, values)
+        rows = _dealt_out(rows, table.partition_by, needed, target_bytes)
         warehouse.publish(replace_partitions(table, rows, values, arranged=True))
     return layout
 
 
+def compact_whole(warehouse: Warehouse, table: Table) -> None:
+    """Merge the folders that appends have given a table without partitions into one of evenly sized files."""
+    if len(warehouse.writes(table)) > 1:
+        warehouse.publish(replace(table, warehouse.read(table.with_origin).hint("rebalance")))
+
+
 def _dealt_out(rows: DataFrame, column: str, layout: DataFrame, target_bytes: int) -> DataFrame:
     """Give each task about one file's worth of rows. The pieces of a partition go to consecutive tasks."""
     (full_files,) = layout.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()

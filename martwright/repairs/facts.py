@@ -9,7 +9,7 @@ from martwright.operators.facts import facts_of, rejects_of
 from martwright.operators.joins import lookup
 from martwright.operators.scd import merge_latest
 from martwright.operators.sizes import measured, spread
-from martwright.operators.winners import greatest_per
+from martwright.operators.winners import greatest_per, least_per
 from martwright.plans.control import DEFAULT_LOAD, read_mark
 from martwright.plans.loads import resolve_against
 from martwright.schema import FACT_ORDERS, REJECTED_ORDERS
@@ -18,6 +18,9 @@ from martwright.sinks.changes import Change, append, replace_partitions
 from martwright.sinks.folders import Partition, partitions_of
 from martwright.sinks.warehouse import Warehouse
 
+# The ``source`` of the facts that corrections have written.
+CORRECTIONS = "corrections"
+
 _CORRECTION_ORDER = ("drop_date", "date_sk", "quantity", "discount", "user_sk", "product_sk")
 
 
@@ -28,14 +31,14 @@ def upsert_corrections(warehouse: Warehouse, orders: DataFrame) -> None:
     and one that was resent unchanged costs no write at all.
     """
     with cached(resolve_against(warehouse, spread(orders))) as resolved:
-        latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER).drop("drop_date")
+        latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER)
         latest = materialize(latest, "latest-orders")
         earlier = lookup(warehouse.read(FACT_ORDERS), latest.select("order_id"), "order_id", "left_semi")
         earlier = materialize(earlier, "earlier-facts")
         unchanged = materialize(_resent_unchanged(earlier, latest), "resent-orders")
         days = partitions_of(FACT_ORDERS, lookup(earlier, unchanged, "order_id", "left_anti"))
-        winners = latest.join(unchanged, "order_id", "left_anti")
-        merged = merge_latest(warehouse.read(FACT_ORDERS, days), winners, "order_id")
+        winners = latest.join(unchanged, "order_id", "left_anti").withColumn("source", F.lit(CORRECTIONS))
+        merged = merge_latest(warehouse.read(FACT_ORDERS.with_origin, days), winners, "order_id")
         warehouse.publish(replace_partitions(FACT_ORDERS, merged, days), _new_rejects(warehouse, resolved))
 
 
@@ -55,9 +58,15 @@ def backfill(warehouse: Warehouse, orders: DataFrame, name: str = DEFAULT_LOAD)
     # Narrowing the facts to the ids in question spares them a shuffle whenever those ids are few.
     ids = measured(committed.select("id").distinct(), "backfill-ids")
     loaded = lookup(warehouse.read(FACT_ORDERS).selectExpr("order_id AS id"), ids, "id", "left_semi").distinct()
-    missed = lookup(committed, measured(loaded, "loaded-ids"), "id", "left_anti")
+    missed = lookup(committed, measured(loaded, "loaded-ids"), "id", "left_anti").withColumn("source", F.lit(name))
     with cached(resolve_against(warehouse, missed)) as resolved:
-        warehouse.publish(append(FACT_ORDERS, facts_of(resolved).distinct()), _new_rejects(warehouse, resolved))
+        facts = _once_each(facts_of(resolved, *FACT_ORDERS.origin))
+        warehouse.publish(append(FACT_ORDERS, facts), _new_rejects(warehouse, resolved))
+
+
+def _once_each(facts: DataFrame) -> DataFrame:
+    """Equal facts as one, with the origin of the earliest."""
+    return least_per(facts, list(FACT_ORDERS.columns), list(FACT_ORDERS.origin))
 
 
 def remove_copies(warehouse: Warehouse) -> list[Partition]:
@@ -71,8 +80,8 @@ def remove_copies(warehouse: Warehouse) -> list[Partition]:
     copies = fingerprints.count().where("count > 1")
     days = partitions_of(FACT_ORDERS, copies)
     if days:
-        affected = warehouse.read(FACT_ORDERS, days)
-        kept = affected.where("order_id IS NOT NULL").distinct().unionByName(affected.where("order_id IS NULL"))
+        affected = warehouse.read(FACT_ORDERS.with_origin, days)
+        kept = _once_each(affected.where("order_id IS NOT NULL")).unionByName(affected.where("order_id IS NULL"))
         warehouse.publish(replace_partitions(FACT_ORDERS, kept, days))
     return days
 

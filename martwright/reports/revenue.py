@@ -11,6 +11,7 @@ from martwright.operators.calendar import DAY_NAMES, carried_forward, day_span,
 from martwright.operators.sizes import spread
 from martwright.operators.star import Star
 from martwright.schema import DISCOUNT_TYPE, MONEY_TYPE, PRICE_TYPE, Table
+from martwright.scratch import materialize
 
 SALES_MART = Table(
     "sales_mart",
@@ -65,9 +66,9 @@ def calendar_rollup(star: Star) -> DataFrame:
 
 def daily_trend(star: Star) -> DataFrame:
     """A gap-free daily series of orders and revenue, with seven-day and year-to-date revenue."""
-    daily = star.totals(F.expr("order_date AS date_")).groupBy("date_")
-    daily = daily.agg(F.expr("sum(order_count) AS orders"), F.expr("sum(revenue) AS amount"))
-    weeks = days_of(day_span(star.facts)).join(carried_forward(daily, 7), "date_", "left")
+    daily = star.sales().groupBy("date_sk", F.expr("order_date AS date_"))
+    daily = materialize(daily.agg(F.expr("count(*) AS orders"), F.expr("sum(revenue) AS amount")), "daily-sales")
+    weeks = days_of(day_span(daily)).join(carried_forward(daily, 7), "date_", "left")
     series = weeks.groupBy("date_").agg(
         total("if(age = 0, orders, 0)").alias("order_count"),
         money_total("if(age = 0, amount, 0)").alias("revenue"),

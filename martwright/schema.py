@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 # The stored number types: prices in whole units, discounts in cents below 100, and sums of either.
 PRICE_TYPE = "decimal(10,0)"
@@ -37,6 +37,9 @@ class Table:
 
     ``partition_by`` names an int column. With ``few_partitions``, such as years, every task writes its own
     file into each. Otherwise rows are first brought together by partition, for a shuffle but far fewer files.
+
+    ``origin`` has further columns that say where a row came from. They are written whenever the rows have them,
+    but only ``with_origin`` reads them, as every job must that writes a table's rows again.
     """
 
     name: str
@@ -45,6 +48,12 @@ class Table:
     few_partitions: bool = False
     bucket_by: str | None = None
     buckets: int = 20
+    origin: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def with_origin(self) -> Table:
+        """The same table with its origin among the columns; that is null for rows that were written without."""
+        return replace(self, columns=self.columns | self.origin, origin={})
 
 
 USERS = Feed(
@@ -100,6 +109,7 @@ DIM_USERS = Table(
         "created_at": "timestamp",
     },
     bucket_by="user_sk",
+    origin={"drop_date": "date"},
 )
 DIM_PRODUCTS = Table(
     "dim_products",
@@ -127,6 +137,7 @@ FACT_ORDERS = Table(
         "quantity": "int",
     },
     partition_by="date_sk",
+    origin={"drop_date": "date", "source": "string"},
 )
 CALENDAR = Table(
     "cdim_calendar",
@@ -151,5 +162,7 @@ DELIVERY_COLUMNS = {"drop_date": "date", "unparsed_line": "string"}
 
 QUARANTINED_USERS = Table("quarantined_users", USERS.columns | DELIVERY_COLUMNS)
 QUARANTINED_PRODUCTS = Table("quarantined_products", PRODUCTS.columns | DELIVERY_COLUMNS)
-REJECTED_ORDERS = Table("rejected_orders", ORDERS.columns | DELIVERY_COLUMNS | {"reason": "string"})
+REJECTED_ORDERS = Table(
+    "rejected_orders", ORDERS.columns | DELIVERY_COLUMNS | {"reason": "string"}, origin={"source": "string"}
+)
 SIDE_OUTPUTS = (QUARANTINED_USERS, QUARANTINED_PRODUCTS, REJECTED_ORDERS)

@@ -3,11 +3,33 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
-from martwright.schema import Table, ddl
-from martwright.sinks.warehouse import Warehouse, WarehouseError
+from martwright.schema import CORE_TABLES, SIDE_OUTPUTS, Table, ddl
+from martwright.sinks.warehouse import SETTING, Warehouse, WarehouseError
+
+LOADED_TABLES = (*CORE_TABLES, *SIDE_OUTPUTS)
+
+_DATABASE = f"{SETTING}database"
+
+
+def keep_registered(warehouse: Warehouse, database: str, tables: Iterable[Table] = LOADED_TABLES) -> list[str]:
+    """Register those of the tables that exist, and note the database, so that every later load keeps it current."""
+    with warehouse.transaction({_DATABASE: database}):
+        return [register(warehouse, table, database) for table in tables if warehouse.exists(table)]
+
+
+def refresh(warehouse: Warehouse, since: int = 0, tables: Iterable[Table] = LOADED_TABLES) -> None:
+    """Register the tables again that have changed since a version, if the warehouse is kept registered."""
+    if database := warehouse.note(_DATABASE):
+        changed = warehouse.changed_tables(since)
+        for table in (table for table in tables if table.name in changed):
+            if warehouse.exists(table):
+                register(warehouse, table, database)
+            else:
+                warehouse.spark.sql(f"DROP VIEW IF EXISTS {database}.{table.name}")
 
 
 def register(warehouse: Warehouse, table: Table, database: str) -> str:
@@ -19,7 +41,7 @@ def register(warehouse: Warehouse, table: Table, database: str) -> str:
     spark, writes, columns = warehouse.spark, warehouse.writes(table), ", ".join(table.columns)
     if not writes:
         raise WarehouseError(f"{table.name} has not been published")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{warehouse.root}/_catalog')}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(f'{warehouse.root}/_catalog')}")
     sources = [
         f"parquet.`{write.adopted_from.replace('`', '``')}` WHERE {write.visible(table)}"
         for write in writes
@@ -52,16 +74,17 @@ def export(warehouse: Warehouse, table: Table, namespace: str, provider: str) ->
 
 def _all_writes(warehouse: Warehouse, table: Table, database: str) -> str:
     """An external table over every folder of a table, live or not, with a partition per write."""
-    spark, location = warehouse.spark, warehouse.location(table)
-    name = f"{database}.{table.name}_{hashlib.sha256(location.encode()).hexdigest()[:8]}"
+    spark, location, columns = warehouse.spark, warehouse.location(table), ddl(warehouse.columns(table))
+    name = f"{database}.{table.name}_{hashlib.sha256(f'{location} {columns}'.encode()).hexdigest()[:8]}"
     layout = f"PARTITIONED BY (write, {table.partition_by})" if table.partition_by else "PARTITIONED BY (write)"
     if table.bucket_by:
         layout += f" CLUSTERED BY ({table.bucket_by}) SORTED BY ({table.bucket_by}) INTO {table.buckets} BUCKETS"
-    storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}, write string) {storage}")
+    storage = f"USING parquet {layout} LOCATION {quoted(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, write string) {storage}")
     spark.catalog.recoverPartitions(name)
     return name
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

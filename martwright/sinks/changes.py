@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +28,13 @@ class Change:
     replaces_table: bool = False
     replaces_partitions: tuple[Partition, ...] = ()
     arranged: bool = False
+    retyped: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, folder: str) -> None:
-        """Write the rows into a new folder, in the table's layout. An existing folder is an error."""
+    def write(self, folder: str, types: Mapping[str, str]) -> None:
+        """Write the rows into a new folder, in the table's layout, with ``types`` in place of the declared ones."""
         table = self.table
-        rows = self.rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        origin = {name: kind for name, kind in table.origin.items() if name in self.rows.columns}
+        rows = conformed(self.rows, {**table.columns, **origin, **types})
         if table.bucket_by:
             _write_buckets(rows, table, folder)
         elif table.partition_by:
@@ -42,14 +44,22 @@ class Change:
             rows.write.parquet(folder)
 
 
+def conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Just these columns, in this order and with these types."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+
+
 def append(table: Table, rows: DataFrame) -> Change:
     """Add rows to a table, creating it if it is missing."""
     return Change(table, rows)
 
 
-def replace(table: Table, rows: DataFrame) -> Change:
-    """Create or replace a table. The rows may be computed from the table itself."""
-    return Change(table, rows, replaces_table=True)
+def replace(table: Table, rows: DataFrame, retyped: Mapping[str, str] | None = None) -> Change:
+    """Create or replace a table. The rows may be computed from the table itself.
+
+    ``retyped`` gives columns other types than the declared ones, for this change and all later ones.
+    """
+    return Change(table, rows, replaces_table=True, retyped=retyped or {})
 
 
 def replace_partitions(table: Table, rows: DataFrame, values: Iterable[Partition], arranged: bool = False) -> Change:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -30,12 +30,14 @@ class Write(NamedTuple):
     """One folder of a table, with those of its ``partitions`` that no later write has replaced.
 
     Adopted files can have any layout, so for them the ``retired`` partitions are listed instead.
+    ``types`` has the columns that a migration has given another type than the declared one.
     """
 
     id: str
     partitions: Sequence[Partition] = ()
     adopted_from: str | None = None
     retired: Sequence[Partition] = ()
+    types: Mapping[str, str] = {}
 
     def folder(self, location: str) -> str:
         return self.adopted_from or f"{location}/write={self.id}"
@@ -55,7 +57,7 @@ class Write(NamedTuple):
     def visible(self, table: Table) -> str:
         """An SQL condition for the rows in the folder that still belong to the table."""
         if self.retired:
-            return f"NOT {in_partitions(table, self.retired)}"
+            return outside_partitions(table, self.retired)
         return in_partitions(table, self.partitions) if table.partition_by and not self.adopted_from else "true"
 
 
@@ -86,11 +88,17 @@ def differing_partitions(before: Sequence[Write], after: Sequence[Write]) -> set
 
 
 def in_partitions(table: Table, values: Iterable[Partition]) -> str:
-    """An SQL condition, never null, that Spark prunes a table's partitions by."""
+    """An SQL condition for the rows of some partitions, by which Spark prunes both folders and Parquet row groups."""
+    values, column = set(values), table.partition_by
+    listed = ", ".join(map(str, sorted(values - {None})))
+    conditions = [f"{column} IN ({listed})"] * bool(listed) + [f"{column} IS NULL"] * (None in values)
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def outside_partitions(table: Table, values: Iterable[Partition]) -> str:
+    """The opposite of ``in_partitions``, whose mere negation would lose the rows without a value."""
     values = set(values)
-    listed = ", ".join(str(value) for value in sorted(values - {None})) or "NULL"
-    column = table.partition_by
-    return f"coalesce({column} IN ({listed}), {f'{column} IS NULL' if None in values else 'false'})"
+    return f"(NOT {in_partitions(table, values)}{'' if None in values else f' OR {table.partition_by} IS NULL'})"
 
 
 def scan(spark: SparkSession, table: Table, location: str, writes: Sequence[Write], with_files: bool) -> DataFrame:

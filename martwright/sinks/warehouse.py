@@ -3,11 +3,12 @@
 Spark writes every change into a new folder, ``<root>/<table>/write=<id>``. Readers see those
 folders only once a numbered record in ``<root>/_versions`` lists them. So a failed job leaves
 nothing visible, a table can be rebuilt from itself, and earlier versions stay readable.
-Nothing is ever overwritten or deleted here.
+Nothing that was published is ever overwritten or deleted here.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -32,6 +33,9 @@ from martwright.sinks.folders import (
 from martwright.sources.files import FileSystem
 from martwright.sources.literals import numbers
 
+# Notes with this prefix are the owner's choices and not a job's progress, so a rollback keeps them.
+SETTING = "setting:"
+
 
 class WarehouseError(Exception):
     """The warehouse can't do what was asked, such as open a version that it never published."""
@@ -77,6 +81,14 @@ class Warehouse:
         """What a job noted under this name when it published, such as how far it has come."""
         return self._record["notes"].get(name)
 
+    def notes(self, prefix: str) -> dict[str, str | int]:
+        """All notes whose names begin with ``prefix``."""
+        return {name: value for name, value in self._record["notes"].items() if name.startswith(prefix)}
+
+    def columns(self, table: Table) -> dict[str, str]:
+        """A table's columns with the types that they are stored in, which a migration may have widened."""
+        return table.columns | self._types(table)
+
     def location(self, table: Table) -> str:
         """The folder that a table's writes go into."""
         return f"{self.root}/{table.name}"
@@ -166,12 +178,16 @@ class Warehouse:
 
     def restore_all(self, version: int) -> None:
         """Publish an earlier version again whole, with its marks and notes, so that its later loads can be redone."""
-        with self.transaction():
+        with self.transaction(self.notes(SETTING)):
             self._record = self.at(version)._record
 
+    def _types(self, table: Table) -> dict[str, str]:
+        return {name: kind for write in self.writes(table) for name, kind in write.types.items()}
+
     def _scan(
         self, table: Table, writes: list[Write], partitions: Collection[Partition] | None, with_files: bool
     ) -> DataFrame:
+        table = dataclasses.replace(table, columns=self.columns(table))
         if partitions is None:
             return scan(self.spark, table, self.location(table), writes, with_files)
         rows = scan(self.spark, table, self.location(table), [write.only(partitions) for write in writes], with_files)
@@ -179,15 +195,19 @@ class Warehouse:
 
     def _write(self, change: Change) -> list[Write]:
         """Write a change's rows, and return the folders that its table consists of once it is published."""
-        table, new = change.table, Write(uuid.uuid4().hex[:16])
+        table = change.table
+        new = Write(uuid.uuid4().hex[:16], types={**self._types(table), **change.retyped})
         folder = new.folder(self.location(table))
-        change.write(folder)
-        if table.partition_by:
-            new = new._replace(partitions=[partition_value(name) for name in self._system.names(folder)])
+        change.write(folder, new.types)
         kept = [] if change.replaces_table else self.writes(table)
         if table.partition_by:
+            new = new._replace(partitions=[partition_value(name) for name in self._system.names(folder)])
             kept = [write.without(change.replaces_partitions) for write in kept]
             kept = [write for write in kept if write.partitions or write.adopted_from]
+        if kept and not new.partitions and self._scan(table, [new], None, with_files=False).isEmpty():
+            # Most batches have nothing for a side table, and shouldn't each leave it a folder.
+            self._system.remove(folder)
+            return kept
         return [*kept, new]
 
     def _point(self, writes: Mapping[Table, list[Write]]) -> None:

@@ -59,5 +59,5 @@ class FileSystem:
         return self._system.rename(self._path(source), self._path(target))
 
     def remove(self, folder: str) -> None:
-        """Delete a folder with all that is in it. Only ``martwright.scratch`` does this, to its own folder."""
+        """Delete a folder with all that is in it. Callers do this only to a folder that they have just made."""
         self._system.delete(self._path(folder), True)

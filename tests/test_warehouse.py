@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from martwright.history.changelog import changelog
 from martwright.plans.loads import load_calendar
+from martwright.repairs.compaction import compact_whole
 from martwright.repairs.retention import unused_folders
 from martwright.schema import CALENDAR, DIM_USERS, FACT_ORDERS, LOAD_MARKS
 from martwright.session import run_together
@@ -95,6 +96,23 @@ def test_adopted_files_are_never_changed(warehouse, facts, old_files):
         warehouse.adopt({FACT_ORDERS: str(old_files)})
 
 
+def test_a_choice_of_days_is_pushed_into_adopted_files(warehouse, facts, old_files):
+    warehouse.adopt({FACT_ORDERS: str(old_files)})
+    some = warehouse.read(FACT_ORDERS, [20240101, 20240103, None])
+    assert "PushedFilters: [Or(In(date_sk, [20240101,20240103]),IsNull(date_sk))]" in plan_of(some)
+    warehouse.publish(replace_partitions(FACT_ORDERS, facts(), [20240101]))
+    assert column(some, "order_id") == [1, 3] and order_ids(warehouse) == [2, 3]
+
+
+def test_an_empty_append_adds_no_folder_and_appended_ones_can_be_merged(warehouse, rows_of, tmp_path):
+    for names in ("a", "", "bc"):
+        warehouse.publish(append(LOAD_MARKS, rows_of(LOAD_MARKS, *({"etl_name": name} for name in names))))
+    assert len(warehouse.writes(LOAD_MARKS)) == len(list(tmp_path.rglob("write=*"))) == 2
+    compact_whole(warehouse, LOAD_MARKS)
+    assert len(warehouse.read(LOAD_MARKS).inputFiles()) == 1
+    assert column(warehouse.read(LOAD_MARKS), "etl_name") == ["a", "b", "c"]
+
+
 def test_a_failed_write_hides_the_other_tables_too(warehouse, facts, users):
     failing = facts((1, 20240101)).selectExpr("* EXCEPT (quantity)", "int(raise_error('disk full')) AS quantity")
     with pytest.raises(PySparkException, match="disk full"):
