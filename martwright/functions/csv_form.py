@@ -6,6 +6,9 @@ Their quantifiers are possessive: matching takes linear time and constant stack,
 
 from __future__ import annotations
 
+import csv
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def header_names(line: str) -> list[str] | None:
+    """``csv_fields`` of a single header, with A to Z in lower case."""
+    lowered = line.encode().lower().decode()
+    return next(csv.reader([lowered])) or [""] if re.fullmatch(f"{_FIELD}(?:,{_FIELD})*+", line) else None
+
+
 def csv_field_count(line: str) -> Column:
     """The number of fields in a line, which is one more than its commas outside quotes."""
     return F.expr(f"""regexp_count(regexp_replace({line}, '"[^"]*+"', ''), ',') + 1""")

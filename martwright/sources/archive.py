@@ -8,8 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.operators.star import Star
 from martwright.schema import (
@@ -90,13 +91,17 @@ class Archive:
         warehouse.publish(replace(table, rows))
         return warehouse.read(table)
 
-    def replay(self, feeds: Sequence[Feed]) -> Replay:
-        """The archived drops of ``feeds`` as CSV files that haven't been delivered yet."""
-        return Replay(self.spark, {feed: self.drops(feed) for feed in feeds})
+    def drop_dates(self) -> DataFrame:
+        """The ``drop_date`` of every row of every feed."""
+        return reduce(DataFrame.unionByName, (self.drops(feed).select("drop_date") for feed in FEEDS))
 
-    def land(self, feeds: Sequence[Feed] = FEEDS) -> Landing:
-        """A new landing area in the shared folder with all archived drops of ``feeds`` as CSV files."""
-        replay = self.replay(feeds)
+    def replay(self, feeds: Sequence[Feed], drops: Column | str = "true") -> Replay:
+        """The archived ``drops`` of ``feeds``, a condition on their date, as CSV files that are yet to be delivered."""
+        return Replay(self.spark, {feed: self.drops(feed).where(drops) for feed in feeds})
+
+    def land(self, feeds: Sequence[Feed] = FEEDS, drops: Column | str = "true") -> Landing:
+        """A new landing area in the shared folder with the archived ``drops`` of ``feeds`` as CSV files."""
+        replay = self.replay(feeds, drops)
         for feed in feeds:
             replay.deliver(feed, replay.days)
         return replay.landing

@@ -1,31 +1,39 @@
 """The landing area: ``<base>/<YYYY-MM-DD>/{users,products,orders}.csv``.
 
-A feed's path may be one file or a folder of part files that share a header.
+A feed's path may be one file or a folder of part files. Files are read line by line under the rules of
+``martwright.sources.lines``, so a load and a check never disagree about a line. Files that Spark itself has
+exported are ``multiline`` instead: their values may span lines and their doubles may have exponents.
 """
 
 from __future__ import annotations
 
-import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from martwright.functions.csv_form import csv_field_count
+from martwright.functions.csv_form import csv_field_count, header_names
 from martwright.schema import DELIVERY_COLUMNS, FEEDS, Feed, ddl
 from martwright.sources.files import FileSystem
+from martwright.sources.lines import delivered_rows, parsed, with_names
 from martwright.sources.literals import no_rows
 
 # Standard CSV: a header, and quotes escaped by doubling, so that no other character has a special meaning.
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_READ_OPTIONS = CSV_DIALECT | {
+# A stream reads a file up to this size in one piece, and so knows the header of each of its lines.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
+_MULTILINE_OPTIONS = CSV_DIALECT | {
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed_line",
     "enforceSchema": "false",
@@ -58,75 +66,122 @@ def _without_broken_ids(rows: DataFrame, fields: int) -> DataFrame:
     return rows.withColumn("id", F.when(broken, None).otherwise(F.col("id")))
 
 
+def drop_of(path: str) -> date | None:
+    """The drop that a file belongs to: the date of the nearest folder above it that is named after one."""
+    return next(filter(None, map(folder_date, reversed(path.split("/")))), None)
+
+
 class _Layout(NamedTuple):
-    """What files must share to be read in one scan: their column names, and how far up their dated folder is."""
+    """What files must share to be read in one scan: their first line, and how far up their dated folder is."""
 
-    header: tuple[str, ...]
+    header: str
     depth: int
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(header_names(self.header) or ())
+
 
 @dataclass(frozen=True)
 class Delivery:
     """Files of one feed that are loaded together.
 
-    ``multiline`` allows line breaks inside quoted values. Spark can't split such a file between
-    tasks, so it suits feeds that come as many part files.
+    Spark can't split a ``multiline`` file between tasks, so such a feed should come as many part files.
+    A header without an id column is refused, unless ``any_header`` lets all its lines be set aside instead.
     """
 
     spark: SparkSession
     feed: Feed
     paths: tuple[str, ...]
     multiline: bool = False
+    any_header: bool = False
 
     @classmethod
-    def of(cls, spark: SparkSession, feed: Feed, paths: Iterable[str], multiline: bool = False) -> Delivery:
-        """Name each file once and in full, so that it is recognised however its path was spelt."""
+    def of(
+        cls, spark: SparkSession, feed: Feed, paths: Iterable[str], multiline: bool = False, any_header: bool = False
+    ) -> Delivery:
+        """Name each file once and in full, however its path was spelt."""
         qualified = dict.fromkeys(FileSystem(spark, path).qualified(path) for path in paths)
-        return cls(spark, feed, tuple(qualified), multiline)
+        return cls(spark, feed, tuple(qualified), multiline, any_header)
+
+    @property
+    def days(self) -> list[date | None]:
+        """The drops that the files belong to; None stands for those outside any dated folder."""
+        return list(dict.fromkeys(map(drop_of, self.paths)))
+
+    def in_order(self) -> Iterator[Delivery]:
+        """The files as they are to be loaded: dated ones together, and others one by one in the order given."""
+        for _, paths in groupby(self.paths, lambda path: drop_of(path) is not None or path):
+            yield replace(self, paths=tuple(paths))
 
     def read(self) -> DataFrame:
         """The rows under the feed's declared schema, with ``drop_date`` and ``unparsed_line``.
 
         Columns are matched by header name, whatever their order and case: extra ones are dropped
         and missing ones are null. A value that isn't of its type is null, and the row stays.
-        A line with the wrong number of fields has no id.
+        A malformed line has no id.
         """
-        by_layout = defaultdict(list)
-        for path in self.paths:
-            if layout := self._layout(path):
-                by_layout[layout].append(path)
-        if not by_layout:
-            return no_rows(self.spark, self.feed.columns | DELIVERY_COLUMNS)
-        return reduce(DataFrame.unionByName, (self._scan(layout, paths) for layout, paths in by_layout.items()))
+        scan = self._scan_records if self.multiline else self._scan_lines
+        scans = [scan(layout, paths) for layout, paths in self._by_layout().items()]
+        return reduce(DataFrame.unionByName, scans or [no_rows(self.spark, self.feed.columns | DELIVERY_COLUMNS)])
 
     def read_inferred(self) -> DataFrame:
-        """The rows under the types that Spark infers, for exploring a feed; this costs an extra pass."""
-        if not self.paths:
-            return no_rows(self.spark, self.feed.columns)
-        reader = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline, inferSchema=True)
-        return reader.option("timeZone", "UTC").csv(list(self.paths))
-
-    def _layout(self, path: str) -> _Layout | None:
-        """The layout of a file, or of a folder of parts; None if it is empty."""
-        system = FileSystem(self.spark, path)
-        if not system.exists(path):
-            raise UnusableDelivery(f"{path} does not exist")
-        parts = [f"{path}/{name}" for name in system.names(path)] if system.is_folder(path) else [path]
-        line = next((line for line in map(system.first_line, parts) if line is not None), None)
-        if line is None:
-            return None
-        names = tuple(name.lower() for name in next(csv.reader([line.removeprefix("\ufeff")])))
-        if "id" not in names:
-            raise UnusableDelivery(f"the header of {path} has no id column")
-        folders = reversed(parts[0].split("/")[:-1])
-        return _Layout(names, next((depth for depth, name in enumerate(folders, 1) if folder_date(name)), 0))
-
-    def _scan(self, layout: _Layout, paths: list[str]) -> DataFrame:
-        header, declared = layout.header, self.feed.columns
+        """The rows under the types that Spark infers, for exploring a feed; this costs an extra pass.
+
+        Columns are matched by header name. One that isn't of one type or numeric under all headers is text.
+        """
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline, inferSchema=True, timeZone="UTC")
+        scans = [reader.csv(paths) for paths in self._by_layout().values()] or [no_rows(self.spark, self.feed.columns)]
+        if len(scans) == 1:
+            return scans[0]
+        scans = [rows.toDF(*map(str.lower, rows.columns)) for rows in scans if not rows.isEmpty()] or scans[:1]
+        kinds = defaultdict(set)
+        for name, kind in (column for rows in scans for column in rows.dtypes):
+            kinds[name].add("number" if re.match("int|bigint|double|decimal", kind) else kind)
+
+        def agreed_column(name: str, kind: str) -> Column:
+            return F.col("row")[name].cast(kind if len(kinds[name]) == 1 else "string").alias(name)
+
+        agreed = (
+            rows.select(F.struct("*").alias("row")).select([agreed_column(*column) for column in rows.dtypes])
+            for rows in scans
+        )
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), agreed)
+
+    def _by_layout(self) -> dict[_Layout, list[str]]:
+        by_layout = defaultdict(list)
+        for path in self.paths:
+            system = FileSystem(self.spark, path)
+            if not system.exists(path):
+                raise UnusableDelivery(f"{path} does not exist")
+            for part in [f"{path}/{name}" for name in system.names(path)] if system.is_folder(path) else [path]:
+                if (line := system.first_line(part)) is not None:
+                    by_layout[self._layout(part, line)].append(path if self.multiline else part)
+                    if self.multiline:
+                        # Spark's own parser checks the other parts' headers.
+                        break
+        return by_layout
+
+    def _layout(self, part: str, first_line: str) -> _Layout:
+        folders = reversed(part.split("/")[:-1])
+        depth = next((depth for depth, name in enumerate(folders, 1) if folder_date(name)), 0)
+        layout = _Layout(first_line.removeprefix("\ufeff"), depth)
+        if "id" not in layout.names and not self.any_header:
+            raise UnusableDelivery(f"the header of {part} has no id column")
+        return layout
+
+    def _scan_lines(self, layout: _Layout, paths: list[str]) -> DataFrame:
+        lines = self.spark.read.text(paths).selectExpr("value AS line", _drop_date(layout.depth))
+        names = F.lit(header_names(layout.header)).cast("array<string>")
+        data = parsed(lines.withColumns({"header": F.lit(layout.header), "names": names}))
+        return delivered_rows(data, self.feed, "drop_date")
+
+    def _scan_records(self, layout: _Layout, paths: list[str]) -> DataFrame:
+        header, declared = layout.names, self.feed.columns
         unique = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
         schema = {name: declared.get(name, "string") for name in unique} | {"unparsed_line": "string"}
         # Spark checks every part's header against the schema, unless a name had to be made up.
-        options = _READ_OPTIONS | {"multiLine": self.multiline, "enforceSchema": tuple(unique) != header}
+        options = _MULTILINE_OPTIONS | {"enforceSchema": tuple(unique) != header}
         columns = [name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in declared.items()]
         rows = self.spark.read.schema(ddl(schema)).options(**options).csv(paths)
         return _without_broken_ids(rows.selectExpr(*columns, _drop_date(layout.depth), "unparsed_line"), len(header))
@@ -153,20 +208,49 @@ class Landing:
         system = FileSystem(self.spark, self.base)
         return [path for feed in FEEDS if not system.exists(path := self.path(feed, day))]
 
+    def require(self, day: date) -> None:
+        """Raise ``UnusableDelivery`` unless a drop has all its files."""
+        if missing := self.missing_files(day):
+            raise UnusableDelivery(f"drop {day} lacks {', '.join(missing)}")
+
     def delivery(self, feed: Feed, days: Iterable[date] | None = None) -> Delivery:
         """One feed's files in the given drops, or in all drops."""
         days = self.drops() if days is None else days
         return Delivery.of(self.spark, feed, [self.path(feed, day) for day in days], self.multiline)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """One feed as a stream of arriving files, with the same columns as ``Delivery.read``.
+    def stream(self, feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """One feed as a stream of arriving files, with the same rows as ``Delivery.read``. No file is too old.
 
-        A file whose header isn't the declared one stops the stream instead of being misread.
-        No file is too old to be picked up.
+        A file of over ``whole_file_bytes`` is read in splits that can't see its header. If such a file, or
+        a multiline one, names other columns than the declared ones, it stops the stream instead of being misread.
         """
-        reader = self.spark.readStream.schema(ddl(feed.columns | {"unparsed_line": "string"}))
-        reader = reader.options(**_READ_OPTIONS, multiLine=self.multiline, maxFileAge="36500d")
-        rows = reader.csv(f"{self.base.rstrip('/')}/[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]/{feed.file_name}")
-        depth = f"if(endswith(_metadata.file_path, '/{feed.file_name}'), 1, 2)"
-        dated = rows.selectExpr(*feed.columns, _drop_date(depth), "unparsed_line")
-        return _without_broken_ids(dated, len(feed.columns))
+        files = f"{self.base.rstrip('/')}/[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]/{feed.file_name}"
+        drop_date = _drop_date(f"if(endswith(_metadata.file_path, '/{feed.file_name}'), 1, 2)")
+
+        def arriving() -> DataStreamReader:
+            return self.spark.readStream.option("maxFileAge", "36500d")
+
+        if self.multiline:
+            reader = arriving().schema(ddl(feed.columns | {"unparsed_line": "string"})).options(**_MULTILINE_OPTIONS)
+            rows = reader.csv(files).selectExpr(*feed.columns, drop_date, "unparsed_line")
+            return _without_broken_ids(rows, len(feed.columns))
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        small = _lines_of_files(arriving().text(files, wholetext=True).where(is_small).selectExpr("value", drop_date))
+        large = _lines_as_declared(arriving().text(files).where(~is_small).selectExpr("value AS line", drop_date), feed)
+        return delivered_rows(small.unionByName(large), feed, "drop_date")
+
+
+def _lines_of_files(files: DataFrame) -> DataFrame:
+    """The parsed lines of files that are each one ``value``."""
+    lines = F.split(F.regexp_replace("value", "^\ufeff", ""), r"\r\n|[\r\n]")
+    headed = with_names(files.select("drop_date", lines.alias("lines")).withColumn("header", F.get("lines", 0)))
+    return parsed(headed.selectExpr("drop_date", "header", "names", "explode(lines) AS line"))
+
+
+def _lines_as_declared(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Lines parsed under the declared header. One that names most of the columns is a header, and must be that one."""
+    data = parsed(lines.withColumns({"header": F.lit(",".join(feed.columns)), "names": F.lit(list(feed.columns))}))
+    spelt = "split(lower(replace(line, '\"')), ',')"
+    misfit = f"raise_error(concat('a large {feed.file_name} of ', drop_date, ' has the header ', line))"
+    is_header = f"contains(lower(line), 'id') AND 2 * size(array_intersect({spelt}, names)) > size(names)"
+    return data.where(f"CASE WHEN {is_header} THEN if({spelt} = names, false, {misfit}) ELSE true END")

@@ -60,8 +60,12 @@ def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file with a first line: that ``header`` and its lower-cased ``names``, null if it breaks the form."""
-    first = lines.where("line_no = 1").select("path", F.expr("line AS header"), ascii_lower("line").alias("names"))
-    return first.withColumn("names", csv_fields("names"))
+    return with_names(lines.where("line_no = 1").selectExpr("path", "line AS header"))
+
+
+def with_names(rows: DataFrame) -> DataFrame:
+    """Add the lower-cased ``names`` in each row's ``header``."""
+    return rows.withColumn("names", ascii_lower("header")).withColumn("names", csv_fields("names"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -69,12 +73,40 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` says how a line is malformed, and is null for a sound one.
     """
-    later_lines = spread(lines).where("line_no != 1 AND line != ''")
-    joined = lookup(later_lines, measured(headers(lines), "headers"), "path")
-    data = joined.where("NOT line <=> header").drop("header")
+    return parsed(lookup(spread(lines).where("line_no != 1"), measured(headers(lines), "headers"), "path"))
+
+
+def parsed(lines: DataFrame) -> DataFrame:
+    """``data_lines`` for lines that come with their file's ``header`` and ``names``. Every reader goes through here."""
+    data = lines.where("line != '' AND NOT line <=> header").drop("header")
     return computed_once(data, "fields", csv_fields("line")).selectExpr("*", _FLAW)
 
 
+def parsed_once(data: DataFrame) -> DataFrame:
+    """``data_lines`` written out for several readers. A sound line keeps only its fields, a malformed one its text."""
+    slimmed = {"line": F.expr("if(reason IS NULL, NULL, line)"), "fields": F.expr("if(reason IS NULL, fields, NULL)")}
+    return materialize(data.withColumns(slimmed), "parsed-lines")
+
+
+def delivered_rows(data: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+    """All ``data_lines`` under a feed's declared schema, followed by the ``carried`` columns and ``unparsed_line``.
+
+    A malformed line has no values, and a number that isn't of its kind is null. Then, and under a header without
+    an id, the line's text is kept.
+    """
+    texts = (f"if(reason IS NULL, {named_field(name)}, NULL) AS {name}" for name in feed.columns)
+    numbers = {
+        name: read_number(name) if kind == "double" else read_integer(name, kind)
+        for name, kind in feed.columns.items()
+        if kind != "string"
+    }
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in numbers)
+    typed = data.selectExpr(*texts, *carried, "line", "names", "reason")
+    typed = typed.withColumns({"given": F.expr(filled), **numbers})
+    unparsed = f"reason IS NOT NULL OR {filled} < given OR NOT array_contains(names, 'id')"
+    return typed.selectExpr(*feed.columns, *carried, f"if({unparsed}, line, NULL) AS unparsed_line")
+
+
 def malformed(data: DataFrame) -> DataFrame:
     """Of ``data_lines``, those with a reason, in the quarantine's columns."""
     return data.where("reason IS NOT NULL").select(*QUARANTINED_LINES.columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators.sizes import spread
 from martwright.schema import Feed
@@ -43,6 +44,15 @@ class Replay:
             elif not self._system.move(self._exported[feed][day], target):
                 raise OSError(f"could not deliver {target}")
 
+    def deliver_again(self, drops: Mapping[Feed, DataFrame]) -> None:
+        """Overwrite the files that this replay has delivered with other rows of the same drops."""
+        again = Replay(self.landing.spark, drops)
+        again.landing = self.landing
+        for feed in drops:
+            for day in self.days:
+                self._system.remove(self.landing.path(feed, day))
+            again.deliver(feed, self.days)
+
     def _export(self, feed: Feed, rows: DataFrame) -> dict[date, str]:
         """Write a folder of part files per drop, and return those folders."""
         folder = f"{self._folder}/{feed.name}"
@@ -50,3 +60,36 @@ class Replay:
         exported.write.partitionBy("drop_date").options(**_WRITE_OPTIONS).csv(folder)
         names = self._system.names(folder)
         return {date.fromisoformat(name.removeprefix("drop_date=")): f"{folder}/{name}" for name in names}
+
+
+def lay_out(lines: DataFrame) -> str:
+    """Write ``line`` by ``line_no`` into the files ``<base>/<drop_date>/<feed>.csv`` below a new folder, and return it.
+
+    A base that isn't made of plain names, and so might be hidden or lead elsewhere, is spelt in hexadecimal.
+    """
+    spark = lines.sparkSession
+    root = new_folder(spark, "shops")
+    plain = r"^[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*\z"
+    folder = F.when(F.col("base").rlike(plain), F.col("base")).otherwise(F.concat(F.lit("~"), F.hex("base")))
+    path = F.concat(folder, F.expr("concat('/', drop_date, '/', feed, '.csv')"))
+    placed = lines.select(F.md5(path).alias("file"), path.alias("path"), "line_no", "line")
+    files = placed.groupBy("file", "path").agg(F.min("line_no").alias("line_no"))
+    without_header = files.where("line_no > 1").withColumns({"line_no": F.lit(1), "line": F.lit("")})
+    in_order = placed.unionByName(without_header).repartition("file").sortWithinPartitions("file", "line_no")
+    in_order.select("file", "line").write.partitionBy("file").option("maxRecordsPerFile", 0).text(f"{root}/_parts")
+    system = FileSystem(spark, root)
+
+    def deliver(file: tuple[str, str]) -> None:
+        parts, target = f"{root}/_parts/file={file[0]}", f"{root}/{file[1]}"
+        (part,) = system.names(parts)
+        if not system.move(f"{parts}/{part}", target):
+            raise OSError(f"could not deliver {target}")
+
+    run_together(spark, deliver, files.select("file", "path").collect())
+    return root
+
+
+def shop_of(folder: str, root: str) -> Column:
+    """The base that ``lay_out`` has made a folder of, given that folder's full path."""
+    name = F.substring_index(folder, f"/{root.rpartition('/')[2]}/", -1)
+    return F.when(name.startswith("~"), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)

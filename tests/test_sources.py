@@ -1,7 +1,7 @@
 """Reading delivered files. Their names and corrupted lines are made up for the tests."""
 
 import gzip
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
@@ -9,10 +9,19 @@ import pytest
 
 from martwright.previews.queries import new_facts, products_as_inferred
 from martwright.schema import ORDERS, PRODUCTS, USERS
+from martwright.scratch import materialize
 from martwright.sources.archive import Archive
 from martwright.sources.files import FileSystem
 from martwright.sources.landing import Delivery, Landing, UnusableDelivery
-from martwright.sources.lines import read_lines
+from martwright.sources.lines import (
+    data_lines,
+    lines_of,
+    malformed,
+    read_lines,
+    scan_orders,
+    scan_products,
+    scan_users,
+)
 from tests.archives import write_archive
 from tests.comparing import bag, column, plan_of
 from tests.shop import APR, FEB, JAN, MAR, write_drop
@@ -43,6 +52,42 @@ def test_a_line_with_the_wrong_number_of_fields_loses_its_id(spark, tmp_path, mu
     assert column(rows.where("id IS NULL"), "unparsed_line") == ["1,2.5", "2,2.5,Lamp,extra"]
 
 
+def test_the_loader_keeps_the_strict_form_of_lines_and_numbers(spark, tmp_path):
+    lines = ["id,price,vendor", '1,10,"Vendor, cut of', '2,10,"a"b', " 5 ,1e1,ok", "id,price,vendor"]
+    (tmp_path / "products.csv").write_text("\n".join(lines))
+    rows = delivered(spark, PRODUCTS, tmp_path / "products.csv").select("id", "price", "vendor")
+    assert bag(rows) == {(None, None, None): 2, (5, None, "ok"): 1}
+
+
+@pytest.mark.parametrize(("feed", "scan"), [(ORDERS, scan_orders), (PRODUCTS, scan_products), (USERS, scan_users)])
+def test_loads_and_streams_judge_every_line_as_the_checks_do(spark, awkward_archive, tmp_path, feed, scan):
+    files = defaultdict(dict)
+    for path, number, line in lines_of(Archive(spark, awkward_archive).lines(), feed).collect():
+        files[path][number] = line
+    area = Landing(spark, str(tmp_path / "landing"))
+    Path(area.path(feed, JAN)).mkdir(parents=True)
+    for part, lines in enumerate(files.values()):
+        text = "".join(f"{lines.get(number, '')}\n" for number in range(1, max(lines) + 1))
+        Path(area.path(feed, JAN), f"part-{part}.csv").write_text(text)
+    sink = area.stream(feed).writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    sink.trigger(availableNow=True).start(str(tmp_path / "streamed")).awaitTermination()
+    loaded = materialize(delivered(spark, feed, area.path(feed, JAN), any_header=True), "loaded")
+    assert bag(spark.read.parquet(str(tmp_path / "streamed"))) == bag(loaded)
+
+    data = data_lines(lines_of(Archive(spark, awkward_archive).lines(), feed))
+    flawed, last = column(malformed(data), "line"), {ORDERS: "quantity", PRODUCTS: "price", USERS: "zip"}[feed]
+    accepted = bag(scan(data).select(f"{feed.name[:-1]}_id", last))
+    assert flawed and bag(loaded.select("id", last)) == accepted + Counter({(None, None): len(flawed)})
+    assert list(Counter(flawed) - Counter(column(loaded.where("id IS NULL"), "unparsed_line"))) == []
+
+
+def test_inferred_columns_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,category,vendor,price\n1,Lamps,7,10\n")
+    (tmp_path / "b.csv").write_text("price,Vendor,category,id\n2.5,Vexo,Tools,2\n")
+    rows = Delivery.of(spark, PRODUCTS, [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]).read_inferred()
+    assert bag(rows) == Counter([(1, "Lamps", "7", 10.0), (2, "Tools", "Vexo", 2.5)])
+
+
 def test_files_from_another_csv_writer_are_read_exactly(spark, tmp_path):
     names = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('a ,"\\', repeat=length)]
     write_drop(tmp_path, JAN, users=[{"id": number, "name": name} for number, name in enumerate(names)])
