@@ -50,5 +50,5 @@ def product_load_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each returned order with the day of the purchase that it most likely undoes."""
+    """Each returned order with the purchase that it most likely undoes."""
     return returns_with_purchases(Archive(spark, folder).drops(ORDERS))

@@ -5,31 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.facts import with_order_day
+from martwright.functions.times import utc_day
+from martwright.operators.facts import with_order_time
 from martwright.operators.joins import lookup
 from martwright.operators.sizes import measured
+from martwright.operators.winners import greatest_per
+from martwright.scratch import materialize
 
 _HOLDING = ["user_id", "product_id"]
 
 
 def returns_with_purchases(orders: DataFrame) -> DataFrame:
-    """Each return with the last ``purchase_day`` of its user and product up to its own day, and the ``days_kept``.
+    """Each return, once, with the last purchase of its user and product up to that instant, and the ``days_kept``.
 
-    Both are null for a return that no purchase explains. Only users and products that have a return
-    are followed, a row per day, so the calendar bounds the window even for the walk-in account.
+    An order counts with the values of its latest drop, and not at all without an id. Of simultaneous purchases
+    the greatest id is taken. The purchase is null for a return that none explains. Windows run over the orders
+    of one day and over a row per day, so they stay short even for the walk-in account.
     """
-    returns = orders.where("quantity < 0")
-    returned = measured(returns.select(*_HOLDING).distinct(), "returned-products")
-    related = with_order_day(lookup(orders, returned, _HOLDING, "left_semi"))
-    daily = related.groupBy(*_HOLDING, "order_day").agg(F.expr("bool_or(quantity > 0) AS bought"))
-    last_purchase = "max(if(bought, order_day, NULL)) OVER (PARTITION BY user_id, product_id ORDER BY order_day)"
-    purchases = daily.selectExpr(*_HOLDING, "order_day", f"{last_purchase} AS purchase_day")
-    return lookup(with_order_day(returns), purchases, [*_HOLDING, "order_day"]).selectExpr(
+    values = ["drop_date", "ordered_at", *_HOLDING, "quantity"]
+    latest = greatest_per(with_order_time(orders.where("id IS NOT NULL")).select("id", *values), ["id"], values)
+    returned = orders.where("quantity < 0").selectExpr(*_HOLDING, "true AS is_returned").distinct()
+    related = lookup(latest, measured(returned, "returned-products"), _HOLDING, skewed_like=orders)
+    related = related.where("quantity < 0 OR quantity > 0 AND is_returned").withColumns(
+        {"day": utc_day("ordered_at"), "purchase": F.expr("if(quantity > 0, struct(ordered_at, id), NULL)")}
+    )
+    related = materialize(related, "returns-and-purchases")
+    is_matchable = "user_id IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL"
+    unmatchable = related.where(f"quantity < 0 AND NOT ({is_matchable})")
+    matched = _with_last_purchase(related.where(is_matchable)).unionByName(unmatchable)
+    return matched.withColumn("purchase_day", utc_day("purchase.ordered_at")).selectExpr(
         "id AS order_id",
         "drop_date",
         *_HOLDING,
         "quantity",
-        "order_day AS return_day",
-        "purchase_day",
-        "datediff(order_day, purchase_day) AS days_kept",
+        "ordered_at AS returned_at",
+        "purchase.id AS purchase_order_id",
+        "purchase.ordered_at AS purchased_at",
+        "datediff(day, purchase_day) AS days_kept",
     )
+
+
+def _with_last_purchase(orders: DataFrame) -> DataFrame:
+    """The returns, with the last ``purchase`` of their own day so far, or else that of all earlier days."""
+    daily = orders.groupBy(*_HOLDING, "day").agg(F.expr("max(purchase) AS purchase"))
+    earlier_days = "PARTITION BY user_id, product_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = daily.selectExpr(*_HOLDING, "day", f"max(purchase) OVER ({earlier_days}) AS before")
+    today = "max(purchase) OVER (PARTITION BY user_id, product_id, day ORDER BY ordered_at) AS today"
+    returns = orders.selectExpr("*", today).where("quantity < 0").join(before, [*_HOLDING, "day"])
+    return returns.withColumn("purchase", F.coalesce("today", "before")).drop("today", "before")

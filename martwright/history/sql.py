@@ -82,9 +82,14 @@ FROM (SELECT 'added' AS change, * FROM (FROM merged EXCEPT ALL FROM old_products
 GROUP BY ALL"""
 
 RETURNS_WITH_PURCHASES = f"""
-WITH {TIMED_ORDERS}
-SELECT *, (return_day - purchase_day)::INT AS days_kept
-FROM (SELECT id AS order_id, drop_date, user_id, product_id, quantity, order_day AS return_day,
-             (SELECT max(p.order_day) FROM timed_orders p WHERE p.quantity > 0 AND p.order_day <= r.order_day
-                 AND p.user_id = r.user_id AND p.product_id = r.product_id) AS purchase_day
-      FROM timed_orders r WHERE quantity < 0)"""
+WITH {TIMED_ORDERS},
+latest AS (
+    FROM timed_orders WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY drop_date DESC, ordered_at DESC, user_id DESC, product_id DESC, quantity DESC) = 1)
+SELECT r.id AS order_id, r.drop_date, r.user_id, r.product_id, r.quantity, r.ordered_at AS returned_at,
+       p.id AS purchase_order_id, p.ordered_at AS purchased_at, (r.order_day - p.order_day)::INT AS days_kept
+FROM latest r LEFT JOIN latest p
+    ON p.quantity > 0 AND p.ordered_at <= r.ordered_at AND p.user_id = r.user_id AND p.product_id = r.product_id
+WHERE r.quantity < 0
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.ordered_at DESC, p.id DESC) = 1"""

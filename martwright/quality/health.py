@@ -5,6 +5,9 @@ This matters most for users: a column that arrives blank would overwrite every s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +16,20 @@ from martwright.schema import Feed
 LEAST_PERCENT_KEPT = 70
 
 
-def drop_health(feed: Feed, rows: DataFrame, least_percent: int = LEAST_PERCENT_KEPT) -> DataFrame:
-    """Per drop and ``measure``: its ``value``, that of the previous drop, and whether it ``passed``.
+def drop_health(
+    feed: Feed, rows: DataFrame, days: Sequence[date], least_percent: int = LEAST_PERCENT_KEPT
+) -> DataFrame:
+    """For the drops of ``days``, per ``measure``: its ``value``, that of the previous drop, and whether it ``passed``.
 
-    The measure 'rows' is the drop's size, and each column's measure is the share of rows that fill it.
-    A measure passes unless it falls below ``least_percent`` of its previous value.
+    The measure 'rows' is the drop's size, and each column's measure is the share of rows that fill it; in a drop
+    without rows of the feed all are 0. A measure passes unless it falls below ``least_percent`` of its previous value.
     """
     filled = {name: f"nullif({name}, '')" if kind == "string" else name for name, kind in feed.columns.items()}
-    measures = {"rows": "double(count(*))"} | {name: f"count({value}) / count(*)" for name, value in filled.items()}
-    per_drop = rows.groupBy("drop_date").agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
+    shares = {name: f"count({value}) / greatest(count(delivered), 1)" for name, value in filled.items()}
+    measures = {"rows": "double(count(delivered))"} | shares
+    expected = rows.sparkSession.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("drop_date"))
+    drops = rows.withColumn("delivered", F.lit(True)).unionByName(expected, allowMissingColumns=True)
+    per_drop = drops.groupBy("drop_date").agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
     compared = per_drop.unpivot("drop_date", list(measures), "measure", "value").selectExpr(
         "*", "lag(value) OVER (PARTITION BY measure ORDER BY drop_date) AS previous_value"
     )

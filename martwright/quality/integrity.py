@@ -11,7 +11,10 @@ from martwright.operators.star import Star
 
 
 def integrity_violations(star: Star) -> DataFrame:
-    """One row per check with its number of ``violations``, and whether it ``passed``."""
+    """One row per check with its number of ``violations``, and whether it ``passed``.
+
+    The facts are scanned four times, but each time for one other column, so no byte of them is read twice.
+    """
     flags = star.products.where("product_id IS NOT NULL").groupBy("product_id")
     checks = [
         _key_checks(star.users, "user", "user_sk"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.facts import rejects_of
@@ -14,7 +16,7 @@ from martwright.sources.archive import Archive
 
 
 def _screened_lines(archive: Archive, feed: Feed) -> DataFrame:
-    data = lines.data_lines(lines.lines_of(archive.lines(), feed))
+    data = lines.parsed_once(lines.data_lines(lines.lines_of(archive.lines(), feed)))
     archive.keep(lines.QUARANTINED_LINES, lines.malformed(data))
     return data
 
@@ -83,7 +85,9 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_health_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether any drop is much smaller, or any of its columns much emptier, than in the drop before."""
-    return drops.for_each_feed(drop_health, _all_drops(Archive(spark, folder)))
+    archive = Archive(spark, folder)
+    days = [day for (day,) in archive.drop_dates().distinct().collect()]
+    return drops.for_each_feed(partial(drop_health, days=days), _all_drops(archive))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,15 +221,30 @@ SELECT *, violations = 0 AS passed FROM checks"""
 
 _MEASURES = "\nUNION ALL ".join(
     f"SELECT '{feed.name}' AS feed, drop_date, '{measure}' AS measure, {value} AS value "
-    f"FROM {DROP_TABLES[feed]} GROUP BY drop_date"
+    f"FROM every_drop LEFT JOIN {DROP_TABLES[feed]} d USING (drop_date) GROUP BY drop_date"
     for feed in FEEDS
     for measure, value in [
-        ("rows", "count(*)::DOUBLE"),
+        ("rows", "count(d.drop_date)::DOUBLE"),
         *((name, f"count(nullif({name}::TEXT, '')) / count(*)") for name in feed.columns),
     ]
 )
 
 DROP_HEALTH = f"""
+WITH every_drop AS ({" UNION ".join(f"SELECT drop_date FROM {table}" for table in DROP_TABLES.values())})
 SELECT *, lag(value) OVER (PARTITION BY feed, measure ORDER BY drop_date) AS previous_value,
        previous_value IS NULL OR value * 100 >= previous_value * 70 AS passed
 FROM ({_MEASURES})"""
+
+
+def _declared(name: str, kind: str) -> str:
+    return name if kind == "string" else read_number(name) if kind == "double" else read_integer(name, kind.upper())
+
+
+# The shops' sound lines in the place of the three tables of drops.
+SHOP_DROPS = f"{_LINES}, folders AS ({FOLDER_INVENTORY})," + ",".join(
+    f"""
+{DROP_TABLES[feed]} AS (
+    SELECT base, drop_date, {", ".join(f"{_declared(name, kind)} AS {name}" for name, kind in feed.columns.items())}
+    FROM ({_RECORDS[feed.name]}) JOIN folders ON path = base || '/' || drop_date || '/{feed.file_name}')"""
+    for feed in FEEDS
+)
