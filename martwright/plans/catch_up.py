@@ -11,6 +11,7 @@ from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators.dimensions import product_versions
 from martwright.operators.facts import facts_of, product_key_timelines, resolve_orders_by_drop, user_key_timelines
@@ -20,15 +21,15 @@ from martwright.plans.loads import (
     changes_for_products,
     changes_for_users,
     load_calendar,
-    receipts,
-    unloaded,
-    unseen_rows,
+    parsed_once,
 )
+from martwright.plans.receipts import admit, of_drops
 from martwright.schema import DELIVERY_COLUMNS, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS, Table
 from martwright.scratch import cached
+from martwright.sinks import catalog
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.landing import Landing, UnusableDelivery
+from martwright.sources.landing import Landing
 
 # Bounds the work that a failure can cost; a longer backlog takes several passes.
 DROPS_PER_PASS = 12
@@ -56,35 +57,42 @@ def catch_up(
         raise ValueError("a pass must load at least one drop")
     backlog = pending = landing.drops(after=read_mark(warehouse, name))
     while pending:
+        landing.require(pending[0])
         days = list(takewhile(lambda day: not landing.missing_files(day), pending[:drops_per_pass]))
-        if not days:
-            raise UnusableDelivery(f"drop {pending[0]} lacks {', '.join(landing.missing_files(pending[0]))}")
         with warehouse.transaction():
-            _load_drops(warehouse, landing, days, park_orders)
+            _load_drops(warehouse, landing, name, days, park_orders)
             load_calendar(warehouse)
             commit_mark(warehouse, days[-1], name)
+        catalog.refresh(warehouse)
         pending = pending[len(days) :]
     return backlog
 
 
-def _load_drops(warehouse: Warehouse, landing: Landing, days: Sequence[date], park_orders: bool) -> None:
+def key_timelines(warehouse: Warehouse, users: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that users and products will have after each of the drops that these delivered rows are from."""
+    return (
+        user_key_timelines(warehouse.read(DIM_USERS), users),
+        product_key_timelines(warehouse.read(DIM_PRODUCTS), product_versions(products)),
+    )
+
+
+def _load_drops(warehouse: Warehouse, landing: Landing, name: str, days: Sequence[date], park_orders: bool) -> None:
     user_files, product_files, order_files = (landing.delivery(feed, days) for feed in (USERS, PRODUCTS, ORDERS))
-    orders = unloaded(warehouse, order_files).read()
-    if park_orders:
-        orders = orders.unionByName(warehouse.read(PARKED_ORDERS))
     with cached(user_files.read()) as users, cached(product_files.read()) as products:
-        resolved = resolve_orders_by_drop(
-            orders,
-            user_key_timelines(warehouse.read(DIM_USERS), users),
-            product_key_timelines(warehouse.read(DIM_PRODUCTS), product_versions(products)),
-            wait_from=days[0] if park_orders else None,
-        )
-        with cached(resolved), warehouse.transaction(receipts(user_files, product_files, order_files)):
-            warehouse.publish(
-                *(_parking_changes(resolved) if park_orders else changes_for_orders(resolved)),
-                *changes_for_users(warehouse, users, unseen_rows(warehouse, user_files, users)),
-                *changes_for_products(warehouse, products, unseen_rows(warehouse, product_files, products)),
-            )
+        timelines = key_timelines(warehouse, users, products)
+        orders = parsed_once(order_files, name, *timelines).withColumn("was_parked", F.lit(False))
+        if park_orders:
+            parked = warehouse.read(PARKED_ORDERS).withColumns({"source": F.lit(name), "was_parked": F.lit(True)})
+            orders = orders.unionByName(parked)
+        with cached(resolve_orders_by_drop(orders, *timelines, wait_from=days[0] if park_orders else None)) as resolved:
+            admitted = admit(warehouse, name, order_files, resolved.where("NOT was_parked"), merged_from=days[0])
+            due = resolved.where(F.col("was_parked") | of_drops(admitted.days))
+            with warehouse.transaction(admitted.receipts):
+                warehouse.publish(
+                    *(_parking_changes(due) if park_orders else changes_for_orders(due)),
+                    *changes_for_users(warehouse, users, days),
+                    *changes_for_products(warehouse, products, days),
+                )
 
 
 def _parking_changes(resolved: DataFrame) -> list[Change]:

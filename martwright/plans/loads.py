@@ -1,14 +1,16 @@
 """The four jobs of a drop: users, products, orders and calendar. Each is safe to run again.
 
-A ``load_`` function takes files, parses them once and remembers them. A ``publish_`` function takes rows
-from anywhere else, such as a stream, whose caller must see to it that they come only once.
+A ``load_`` function takes files, parses them once and adds nothing a second time. A ``publish_`` function takes
+rows from anywhere else, such as a stream, whose caller must see to it that they come only once.
 """
 
 from __future__ import annotations
 
-import dataclasses
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators.calendar import calendar_of
 from martwright.operators.dimensions import (
@@ -20,6 +22,9 @@ from martwright.operators.dimensions import (
     without_id,
 )
 from martwright.operators.facts import facts_of, rejects_of, resolve_orders
+from martwright.operators.sizes import fits_broadcast
+from martwright.plans.control import DEFAULT_LOAD
+from martwright.plans.receipts import admit, of_drops
 from martwright.schema import (
     CALENDAR,
     DIM_PRODUCTS,
@@ -28,49 +33,49 @@ from martwright.schema import (
     QUARANTINED_PRODUCTS,
     QUARANTINED_USERS,
     REJECTED_ORDERS,
+    Table,
 )
-from martwright.scratch import cached
+from martwright.scratch import cached, materialize
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery
 
 
-def receipts(*deliveries: Delivery) -> dict[str, str]:
-    """Notes that mark files as loaded. Published with the files' rows, they can't disagree with the tables."""
-    return {_receipt(path): delivery.feed.name for delivery in deliveries for path in delivery.paths}
+def changes_for_users(warehouse: Warehouse, delivered: DataFrame, days: Sequence[date | None] = ()) -> list[Change]:
+    """Merge delivered users into the dimension and quarantine those without an id; ``days`` may have come before."""
+    merged = merge_users(warehouse.read(DIM_USERS.with_origin), latest_users(typed_users(delivered)))
+    return [replace(DIM_USERS, merged), _quarantine(warehouse, QUARANTINED_USERS, delivered, days)]
 
 
-def unloaded(warehouse: Warehouse, delivery: Delivery) -> Delivery:
-    """The files of a delivery that the warehouse holds no receipt for."""
-    paths = tuple(path for path in delivery.paths if warehouse.note(_receipt(path)) is None)
-    return dataclasses.replace(delivery, paths=paths)
+def changes_for_products(warehouse: Warehouse, delivered: DataFrame, days: Sequence[date | None] = ()) -> list[Change]:
+    """Merge delivered products into the dimension and quarantine those without an id; ``days`` may have come before."""
+    versions = product_versions(delivered, warehouse.columns(DIM_PRODUCTS)["price"])
+    merged = merge_products(warehouse.read(DIM_PRODUCTS), versions)
+    return [replace(DIM_PRODUCTS, merged), _quarantine(warehouse, QUARANTINED_PRODUCTS, delivered, days)]
 
 
-def unseen_rows(warehouse: Warehouse, delivery: Delivery, delivered: DataFrame) -> DataFrame:
-    """Of a delivery's rows, those in ``unloaded`` files. A merge can be repeated, but a quarantine would double."""
-    fresh = unloaded(warehouse, delivery)
-    return delivered if fresh == delivery else fresh.read()
+def _quarantine(warehouse: Warehouse, table: Table, delivered: DataFrame, days: Sequence[date | None]) -> Change:
+    """A merge can be repeated, but a quarantine would double, so what it already has of these drops is left out."""
+    rows = without_id(delivered).select(*table.columns)
+    if days and warehouse.exists(table):
+        rows = rows.exceptAll(warehouse.read(table).where(of_drops(days)))
+    return append(table, rows)
 
 
-def _receipt(path: str) -> str:
-    return f"loaded:{path}"
-
-
-def changes_for_users(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
-    """Merge delivered users into the dimension, and quarantine the ``unseen`` rows that have no id."""
-    merged = merge_users(warehouse.read(DIM_USERS), latest_users(typed_users(delivered)))
-    return [replace(DIM_USERS, merged), append(QUARANTINED_USERS, without_id(unseen))]
+def changes_for_orders(resolved: DataFrame) -> list[Change]:
+    """Append resolved orders: each becomes either a fact or a reject, and keeps what is known of its origin."""
+    origin = (name for name in FACT_ORDERS.origin if name in resolved.columns)
+    return [append(FACT_ORDERS, facts_of(resolved, *origin)), append(REJECTED_ORDERS, rejects_of(resolved))]
 
 
-def changes_for_products(warehouse: Warehouse, delivered: DataFrame, unseen: DataFrame) -> list[Change]:
-    """Merge delivered products into the dimension, and quarantine the ``unseen`` rows that have no id."""
-    merged = merge_products(warehouse.read(DIM_PRODUCTS), product_versions(delivered))
-    return [replace(DIM_PRODUCTS, merged), append(QUARANTINED_PRODUCTS, without_id(unseen))]
+def parsed_once(delivery: Delivery, name: str, *dimensions: DataFrame) -> DataFrame:
+    """A delivery's orders, with the load's name as their ``source``, for looking up in these dimensions.
 
-
-def changes_for_orders(resolved: DataFrame) -> list[Change]:
-    """Append resolved orders: each becomes either a fact or a reject."""
-    return [append(FACT_ORDERS, facts_of(resolved)), append(REJECTED_ORDERS, rejects_of(resolved))]
+    A lookup in a dimension that is too large to broadcast first reads the orders' keys. CSV can only be
+    parsed whole, so then the orders are written as Parquet, of which that reads two columns.
+    """
+    orders = delivery.read().withColumn("source", F.lit(name))
+    return orders if all(map(fits_broadcast, dimensions)) else materialize(orders, "parsed-orders")
 
 
 def resolve_against(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -81,13 +86,13 @@ def resolve_against(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 def publish_users(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the user dimension, creating it if it is missing."""
     with cached(delivered):
-        warehouse.publish(*changes_for_users(warehouse, delivered, delivered))
+        warehouse.publish(*changes_for_users(warehouse, delivered))
 
 
 def publish_products(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Merge delivered rows into the product dimension, creating it if it is missing."""
     with cached(delivered):
-        warehouse.publish(*changes_for_products(warehouse, delivered, delivered))
+        warehouse.publish(*changes_for_products(warehouse, delivered))
 
 
 def publish_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -98,22 +103,35 @@ def publish_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
 
 def load_users(warehouse: Warehouse, delivery: Delivery) -> None:
     """The users job: delivered users overwrite stored ones, and nobody is deleted."""
-    with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
-        warehouse.publish(*changes_for_users(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
+    with warehouse.transaction():
+        for files in delivery.in_order():
+            with cached(files.read()) as delivered:
+                warehouse.publish(*changes_for_users(warehouse, delivered, files.days))
 
 
 def load_products(warehouse: Warehouse, delivery: Delivery) -> None:
     """The products job: every version of a product is kept, and the last delivered one is current."""
-    with cached(delivery.read()) as delivered, warehouse.transaction(receipts(delivery)):
-        warehouse.publish(*changes_for_products(warehouse, delivered, unseen_rows(warehouse, delivery, delivered)))
-
-
-def load_orders(warehouse: Warehouse, delivery: Delivery) -> None:
-    """The orders job: append a fact per order. Files that were loaded before are skipped."""
-    fresh = unloaded(warehouse, delivery)
-    if fresh.paths:
-        with warehouse.transaction(receipts(fresh)):
-            publish_orders(warehouse, fresh.read())
+    with warehouse.transaction():
+        for files in delivery.in_order():
+            with cached(files.read()) as delivered:
+                warehouse.publish(*changes_for_products(warehouse, delivered, files.days))
+
+
+def load_orders(warehouse: Warehouse, delivery: Delivery, name: str = DEFAULT_LOAD) -> list[str]:
+    """The orders job: append a fact per order, and return the paths that were skipped as loaded before.
+
+    A drop that was loaded with other rows is refused with ``ChangedDelivery``, and nothing is appended.
+    """
+    skipped = []
+    with warehouse.transaction():
+        for files in delivery.in_order():
+            orders = parsed_once(files, name, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS))
+            with cached(resolve_against(warehouse, orders)) as resolved:
+                admitted = admit(warehouse, name, files, resolved)
+                with warehouse.transaction(admitted.receipts):
+                    warehouse.publish(*changes_for_orders(resolved.where(of_drops(admitted.days))))
+                skipped += admitted.skipped
+    return skipped
 
 
 def load_calendar(warehouse: Warehouse) -> None:

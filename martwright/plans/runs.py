@@ -10,8 +10,9 @@ from datetime import date
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, read_mark
 from martwright.plans.loads import load_calendar, load_orders, load_products, load_users
 from martwright.schema import ORDERS, PRODUCTS, USERS
+from martwright.sinks import catalog
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.landing import Landing, UnusableDelivery
+from martwright.sources.landing import Landing
 
 # Orders look up the keys that the two dimension jobs leave, and the calendar spans the orders.
 JOBS = ("users", "products", "orders", "calendar")
@@ -33,7 +34,7 @@ class Run:
 
         Every job publishes its tables together with a note that it is done. After a failure the
         mark is unchanged, and the next run carries on with the first job that has no such note.
-        A run that another has overtaken ends with ``PublishConflict``.
+        A run that another has overtaken ends with ``PublishConflict``. Registered names show the drop at the end.
         """
         warehouse, progress = self.warehouse, f"run:{self.name}"
         day, _, last_done = (warehouse.note(progress) or "").partition(" ")
@@ -46,6 +47,7 @@ class Run:
                 after_job(job)
         with warehouse.transaction({progress: ""}):
             commit_mark(warehouse, self.day, self.name)
+        catalog.refresh(warehouse)
 
     def _run_job(self, job: str) -> None:
         match job:
@@ -54,7 +56,7 @@ class Run:
             case "products":
                 load_products(self.warehouse, self.landing.delivery(PRODUCTS, [self.day]))
             case "orders":
-                load_orders(self.warehouse, self.landing.delivery(ORDERS, [self.day]))
+                load_orders(self.warehouse, self.landing.delivery(ORDERS, [self.day]), self.name)
             case "calendar":
                 load_calendar(self.warehouse)
 
@@ -62,11 +64,17 @@ class Run:
 def plan_run(warehouse: Warehouse, landing: Landing, name: str = DEFAULT_LOAD) -> Run | None:
     """The run for the earliest drop after the mark, or None. A drop that still lacks a file is an error."""
     pending = landing.drops(after=read_mark(warehouse, name))
-    if not pending:
-        return None
-    if missing := landing.missing_files(pending[0]):
-        raise UnusableDelivery(f"drop {pending[0]} lacks {', '.join(missing)}")
-    return Run(warehouse, landing, pending[0], name)
+    return _run_of(warehouse, landing, pending[0], name) if pending else None
+
+
+def _run_of(warehouse: Warehouse, landing: Landing, day: date, name: str) -> Run:
+    landing.require(day)
+    return Run(warehouse, landing, day, name)
+
+
+def run_drop(warehouse: Warehouse, landing: Landing, day: date, name: str = DEFAULT_LOAD) -> None:
+    """Load one named drop and make its date the mark, whatever that was. Drops that this skips stay unloaded."""
+    _run_of(warehouse, landing, day, name).execute()
 
 
 def run_next(warehouse: Warehouse, landing: Landing, name: str = DEFAULT_LOAD) -> date | None:
