@@ -1,12 +1,13 @@
-"""Correcting the dimensions: current flags, missing members and the data of departed users."""
+"""Correcting the dimensions: current flags, missing members, lost versions and digits, and departed users."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.keys import content_key, id_key
-from martwright.operators.dimensions import PRODUCT_ATTRIBUTES
+from martwright.functions.keys import content_key, id_key, product_key
+from martwright.functions.numbers import rounded
+from martwright.operators.dimensions import PRODUCT_ATTRIBUTES, PRODUCT_TEXT, typed_products
 from martwright.operators.joins import lookup
 from martwright.operators.winners import greatest_per
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, Table
@@ -20,6 +21,8 @@ PERSONAL_COLUMNS = ("name", "email", "address", "city", "zip", "birth_date")
 # An open account can skip a drop, so it counts as closed only when it is missing from this many.
 RECENT_DROPS = 2
 
+EXACT_PRICE_TYPE = "decimal(13,3)"
+
 UNKEYED_PRODUCTS = Table("unkeyed_products", DIM_PRODUCTS.columns)
 FLAG_REPAIRS = Table(
     "flag_repairs",
@@ -99,6 +102,49 @@ def add_placeholders(warehouse: Warehouse, orders: DataFrame, users: DataFrame,
     return members.select("dimension", "member_id", "member_sk", "first_needed", "resolved_on", "waiting_orders")
 
 
+def _every_version(delivered: DataFrame) -> DataFrame:
+    """All delivered products that have an id, keyed and unrounded, whether or not they won their drop."""
+    return typed_products(delivered).withColumn("product_sk", product_key())
+
+
+def widen_prices(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Store prices with three decimals from now on, recovering the lost digits from retained exports by key.
+
+    No key or row changes. The result is the new dimension with each ``old_price`` and whether it was ``recovered``.
+    """
+    versions = _every_version(delivered).groupBy("product_sk")
+    exact = versions.agg(F.max(rounded("price", EXACT_PRICE_TYPE)).alias("exact"))
+    widened = lookup(warehouse.read(DIM_PRODUCTS), exact, "product_sk").withColumns(
+        {
+            "price": F.coalesce("exact", rounded("price", EXACT_PRICE_TYPE)),
+            "old_price": F.col("price"),
+            "recovered": F.isnotnull("exact"),
+        }
+    )
+    widened = materialize(widened.select(*DIM_PRODUCTS.columns, "old_price", "recovered"), "widened-prices")
+    warehouse.publish(replace(DIM_PRODUCTS, widened, retyped={"price": EXACT_PRICE_TYPE}))
+    return widened
+
+
+def restore_versions(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Add the versions that facts name and the dimension lacks, as they were first exported or else as placeholders.
+
+    None of them is current. The result is those rows, with the drop they were ``found_in`` and their ``orphan_facts``.
+    """
+    named = warehouse.read(FACT_ORDERS).where("product_sk IS NOT NULL").groupBy("product_sk")
+    known = warehouse.read(DIM_PRODUCTS).select("product_sk").distinct()
+    lost = named.agg(F.expr("count(*) AS orphan_facts")).join(known, "product_sk", "left_anti")
+    lost = materialize(lost, "lost-versions")
+    exported = lookup(_every_version(delivered), lost, "product_sk", "left_semi")
+    exported = exported.withColumn("earliness", -F.unix_date("drop_date")).withColumnRenamed("drop_date", "found_in")
+    first = greatest_per(exported, ["product_sk"], ["earliness", "created_at", *PRODUCT_TEXT])
+    typed = {"price": rounded("price", warehouse.columns(DIM_PRODUCTS)["price"]), "is_current": F.lit(0)}
+    restored = lost.join(first, "product_sk", "left").withColumns(typed)
+    restored = materialize(restored.select(*DIM_PRODUCTS.columns, "found_in", "orphan_facts"), "restored-versions")
+    warehouse.publish(append(DIM_PRODUCTS, restored))
+    return restored
+
+
 def with_departure(users: DataFrame, delivered: DataFrame, recent_drops: int = RECENT_DROPS) -> DataFrame:
     """Add ``departed``: whether a user is in none of the latest drops. Without any drop, nobody is."""
     days = delivered.select("drop_date").distinct().orderBy(F.desc("drop_date")).take(recent_drops)
@@ -113,8 +159,10 @@ def with_departure(users: DataFrame, delivered: DataFrame, recent_drops: int = R
 def anonymize_departed(warehouse: Warehouse, delivered: DataFrame, recent_drops: int = RECENT_DROPS) -> None:
     """Blank the personal data of departed users, keeping their keys so that every fact still finds its user.
 
+    A blanked row is dated like the latest drop, so no older export that is streamed in later can fill it again.
     Earlier versions of the dimension keep the data until their folders are removed.
     """
-    marked = with_departure(warehouse.read(DIM_USERS), delivered, recent_drops)
+    marked = with_departure(warehouse.read(DIM_USERS.with_origin), delivered, recent_drops)
+    as_of = F.when(F.col("departed"), delivered.agg(F.max("drop_date")).scalar())
     blanked = marked.withColumns({name: F.expr(f"if(departed, NULL, {name})") for name in PERSONAL_COLUMNS})
-    warehouse.publish(replace(DIM_USERS, blanked))
+    warehouse.publish(replace(DIM_USERS, blanked.withColumn("drop_date", F.greatest("drop_date", as_of))))

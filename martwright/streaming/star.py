@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.operators.dimensions import latest_users, typed_users, without_id
 from martwright.operators.scd import undelivered
 from martwright.plans.loads import publish_orders, publish_products
-from martwright.schema import DIM_USERS, QUARANTINED_USERS, Table
+from martwright.schema import DIM_USERS, QUARANTINED_USERS
 from martwright.scratch import cached
 from martwright.sinks.changes import append, replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
 
-# The user dimension with one more column, which readers of ``DIM_USERS`` don't see.
-# Rows that the batch job wrote have no drop date, so any streamed row succeeds them.
-DATED_USERS = Table(DIM_USERS.name, DIM_USERS.columns | {"drop_date": "date"}, bucket_by=DIM_USERS.bucket_by)
+# Adopted rows and those of undated files have no drop date, so any streamed row succeeds them.
+DATED_USERS = DIM_USERS.with_origin
 
 
 def user_dimension(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
@@ -40,4 +39,10 @@ def product_dimension(warehouse: Warehouse, products: DataFrame) -> DataStreamWr
 
 def order_facts(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Append orders to the fact table in any order, with the keys that the dimensions have at each batch."""
-    return into_warehouse(orders, warehouse, "orders", publish_orders)
+
+    def publish(current: Warehouse, batch: DataFrame) -> None:
+        # The lookups may read a batch several times, and only its cache tells them how small it is.
+        with cached(batch):
+            publish_orders(current, batch)
+
+    return into_warehouse(orders, warehouse, "orders", publish)

@@ -6,7 +6,14 @@ import pytest
 
 from martwright.plans.loads import publish_orders, publish_products, publish_users
 from martwright.repairs.compaction import compact, file_layout
-from martwright.repairs.dimensions import UNKEYED_PRODUCTS, add_placeholders, anonymize_departed, repair_flags
+from martwright.repairs.dimensions import (
+    UNKEYED_PRODUCTS,
+    add_placeholders,
+    anonymize_departed,
+    repair_flags,
+    restore_versions,
+    widen_prices,
+)
 from martwright.repairs.facts import backfill, remove_copies, upsert_corrections
 from martwright.repairs.queries import compact_fact_partitions
 from martwright.repairs.sql import DAYS_AS_LOADED
@@ -118,3 +125,28 @@ def test_a_user_is_blanked_after_missing_two_drops(stocked, rows_of, last_export
     others = ({"id": 2, "drop_date": day} for day in (FEB, MAR))
     anonymize_departed(stocked, rows_of(USERS, {"id": 1, "drop_date": last_export}, *others))
     assert bag(stocked.read(DIM_USERS).select("user_sk", "name", "state")) == {("u", name, "QX"): 1}
+
+
+def test_widened_prices_come_back_and_later_loads_keep_their_decimals(warehouse, rows_of):
+    def prices():
+        return sorted(map(str, column(warehouse.reopen().read(DIM_PRODUCTS), "price")))
+
+    exports = rows_of(PRODUCTS, {"id": 1, "price": 18.1255}, {"id": 2, "price": 7.5})
+    publish_products(warehouse, exports)
+    for _ in range(2):
+        assert column(widen_prices(warehouse, exports.where("id = 1")), "recovered") == [False, True]
+        assert prices() == ["18.126", "8.000"]
+    publish_products(warehouse, rows_of(PRODUCTS, {"id": 3, "price": 0.25}))
+    assert prices() == ["0.250", "18.126", "8.000"]
+    warehouse.restore(DIM_PRODUCTS, 1)
+    assert prices() == ["18", "8"]
+
+
+def test_lost_versions_come_back_once_from_their_first_export_or_as_placeholders(warehouse, rows_of):
+    keys = [md5("1:10.0:::"), md5("1:10.0:::"), "gone", None]
+    warehouse.publish(append(FACT_ORDERS, rows_of(FACT_ORDERS, *(fact(1, 20240101, product_sk=key) for key in keys))))
+    versions = [(10.0, FEB), (10.0, JAN), (99.0, JAN)]
+    exports = rows_of(PRODUCTS, *({"id": 1, "price": price, "drop_date": day} for price, day in versions))
+    restored = restore_versions(warehouse, exports).select("product_id", "is_current", "found_in", "orphan_facts")
+    assert bag(restored) == {(1, 0, JAN, 2): 1, (None, 0, None, 1): 1}
+    assert restore_versions(warehouse, exports).isEmpty() and warehouse.read(DIM_PRODUCTS).count() == 2
