@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.numbers import total
 from martwright.functions.times import month_number
 from martwright.operators.facts import with_order_day
+from martwright.operators.joins import narrowed
 from martwright.schema import DELIVERY_COLUMNS, ORDERS, Table
 from martwright.scratch import cached
 from martwright.sinks.changes import Change, append, replace_partitions
@@ -34,25 +35,35 @@ LATENESS_DAYS = 7
 def daily_summary(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Maintain orders and units per day and product, each order counting once with its latest values.
 
-    ``ORDER_VERSIONS`` logs what each order has contributed. A correction takes that back and adds
-    its own values, so the summary is adjusted by differences, and only in the months that have any.
+    The stream's state has each order's first and latest values. A correction takes back what the order had
+    contributed and adds its own values, so the summary is adjusted by differences, and only in the months that
+    have any. Only corrected orders are logged, in ``ORDER_VERSIONS``, for the case that they are corrected again.
     """
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
-        with cached(batch), cached(_changed_orders(current.read(ORDER_VERSIONS), batch)) as changed:
-            current.publish(_revised_summary(current, changed), append(ORDER_VERSIONS, changed.select("id", "new.*")))
-
-    versions = with_order_day(orders.where("id IS NOT NULL")).select(*ORDER_VERSIONS.columns)
-    return into_warehouse(versions, warehouse, "daily-summary", publish)
+        with cached(batch), cached(_corrections(current, batch)) as corrected:
+            new = batch.where("is_new").select("id", "new")
+            summary = _revised_summary(current, corrected.unionByName(new, allowMissingColumns=True))
+            current.publish(summary, append(ORDER_VERSIONS, corrected.select("id", "new.*")))
+
+    version = f"struct({', '.join(_VERSION)})"
+    timed = with_order_day(orders.where("id IS NOT NULL")).withColumn("batch", F.unix_micros(F.current_timestamp()))
+    versions = timed.groupBy("id").agg(
+        F.expr(f"max(struct(-batch, {version} AS version)).version AS first"),
+        F.expr(f"max({version}) AS new"),
+        F.expr("min(batch) = max(batch) AS is_new"),
+    )
+    return into_warehouse(versions, warehouse, "daily-summary", publish).outputMode("update")
 
 
-def _changed_orders(logged: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The orders whose latest version is ``new``, with the ``old`` one if there was any."""
-    known = logged.join(delivered.select("id").distinct(), "id", "left_semi")
-    both = known.selectExpr("*", "true AS is_known").unionByName(delivered.selectExpr("*", "false AS is_known"))
-    latest = f"max(struct({', '.join(_VERSION)}))"
-    compared = both.groupBy("id").agg(F.expr(f"{latest} FILTER (WHERE is_known) AS old"), F.expr(f"{latest} AS new"))
-    return compared.where("NOT old <=> new")
+def _corrections(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
+    """The orders whose ``new`` values displace ``old`` ones. Only their range of ids is read from the log."""
+    revised = versions.where("new != first")
+    lowest, highest = revised.agg(F.min("id"), F.max("id")).first()
+    logged = warehouse.read(ORDER_VERSIONS).where(F.col("id").between(lowest, highest))
+    latest = narrowed(logged, revised, "id").groupBy("id").agg(F.max(F.struct(*_VERSION)).alias("logged"))
+    compared = revised.join(latest, "id", "left").selectExpr("id", "coalesce(logged, first) AS old", "new")
+    return compared.where("old != new")
 
 
 def _revised_summary(warehouse: Warehouse, changed: DataFrame) -> Change:

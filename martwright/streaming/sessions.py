@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.numbers import total
 from martwright.functions.times import month_number, utc_day
 from martwright.operators.facts import with_order_time
+from martwright.operators.joins import lookup
 from martwright.schema import Table
 from martwright.scratch import cached
 from martwright.sinks.changes import replace_partitions
+from martwright.sinks.folders import partitions_of
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import into_warehouse
 
@@ -54,23 +56,32 @@ def _added_up(pieces: DataFrame) -> DataFrame:
 def order_sessions(warehouse: Warehouse, orders: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataStreamWriter:
     """Maintain every user's sessions from orders that arrive in any order.
 
-    Sessions are stored by the month in which they close. A batch can't reach those that closed
-    before its earliest order, so it neither reads nor rewrites their months.
+    Sessions are stored by month, and the few that run over the end of one in a partition without a month.
+    So a batch reads and rewrites only that and the months that its orders touch, and merges only its own users.
     """
 
     def publish(current: Warehouse, batch: DataFrame) -> None:
         with cached(batch):
-            (earliest,) = _with_month(batch.selectExpr("min(first_order_at) AS at"), "at").select("month").first()
-            if earliest is not None:
-                months = [month for month in current.partitions(SESSIONS) if month >= earliest]
-                merged = merge_sessions(current.read(SESSIONS, months).drop("month").unionByName(batch), quiet_minutes)
-                closes_at = f"timestamp_seconds(unix_seconds(last_order_at) + {quiet_minutes * 60})"
-                current.publish(replace_partitions(SESSIONS, _with_month(merged, closes_at), months))
+            gap = f"INTERVAL {quiet_minutes} MINUTES"
+            reach = batch.selectExpr(f"explode(sequence(first_order_at - {gap}, first_order_at + {gap}, {gap})) AS at")
+            if months := partitions_of(SESSIONS, _with_month(reach, "at")):
+                stored, users = current.read(SESSIONS, [*months, None]), batch.select("user_id").distinct()
+                marked = lookup(stored, users.withColumn("has_ordered", F.lit(True)), "user_id")
+                pieces = marked.where("has_ordered").select(*SESSION_COLUMNS).unionByName(batch)
+                others = marked.where("has_ordered IS NULL").drop("has_ordered")
+                rows = _filed(merge_sessions(pieces, quiet_minutes)).unionByName(others)
+                current.publish(replace_partitions(SESSIONS, rows, [*months, None]))
 
     timed = with_order_time(orders.where("user_id IS NOT NULL")).where("ordered_at IS NOT NULL")
     pieces = timed.selectExpr("user_id", "ordered_at", "ordered_at", "1L", "bigint(quantity)").toDF(*SESSION_COLUMNS)
     return into_warehouse(pieces, warehouse, "sessions", publish)
 
 
+def _filed(sessions: DataFrame) -> DataFrame:
+    """Sessions with the ``month`` that holds all their orders, if there is one."""
+    begun = _with_month(sessions, "first_order_at").withColumnRenamed("month", "begun")
+    return _with_month(begun, "last_order_at").selectExpr(*SESSION_COLUMNS, "if(month = begun, month, NULL) AS month")
+
+
 def _with_month(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumn("day", utc_day(instant)).withColumn("month", month_number("day"))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.times import iso_instant
+from martwright.operators.columns import computed_once
 from martwright.schema import Table
 from martwright.sinks.changes import append
 from martwright.sinks.warehouse import Warehouse
@@ -26,6 +24,8 @@ SIGNUP_ORDERS = Table(
     },
 )
 
+_SALTS = 64
+
 
 def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hours: int = 168) -> DataStreamWriter:
     """Append each order placed less than ``hours`` after its user's signup once, whichever of the two comes first.
@@ -34,9 +34,8 @@ def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hou
     and stretch of time, which spreads a busy account over many partitions and keeps each probe short.
     """
     span = hours * 3600 * 1_000_000
-    micros = F.unix_micros(iso_instant("created_at"))
-    signups = _thinned_out(users.select(F.expr("id AS user_id"), micros.alias("signed_up"))).dropDuplicates()
-    placed = _thinned_out(orders.select(F.expr("id AS order_id"), "user_id", micros.alias("ordered")))
+    signups = _thinned_out(users.selectExpr("id AS user_id", "created_at"), "signed_up").dropDuplicates()
+    placed = _thinned_out(orders.selectExpr("id AS order_id", "user_id", "created_at"), "ordered")
     reach = f"explode(sequence(signed_up div {span}, (signed_up + {span}) div {span})) AS stretch"
     matches = (
         signups.selectExpr("*", reach)
@@ -58,12 +57,10 @@ def signup_orders(warehouse: Warehouse, users: DataFrame, orders: DataFrame, hou
     return into_warehouse(matches, warehouse, "signup-orders", publish)
 
 
-def _thinned_out(rows: DataFrame) -> DataFrame:
-    """The complete rows of a stream without most of their copies, which Spark would all send to one task."""
+def _thinned_out(rows: DataFrame, instant: str) -> DataFrame:
+    """The complete rows of a stream, with ``created_at`` in microseconds as ``instant``, and at most ``_SALTS`` copies.
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch]).drop_null()
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    Without the salt, Spark would send all copies of a row to one task.
+    """
+    timed = computed_once(rows, instant, F.unix_micros(iso_instant("created_at"))).drop("created_at").dropna()
+    return timed.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("salt")

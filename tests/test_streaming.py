@@ -9,13 +9,21 @@ from pyspark.errors import StreamingQueryException
 
 from martwright.plans.control import commit_mark
 from martwright.plans.loads import publish_users
+from martwright.repairs.dimensions import anonymize_departed
 from martwright.schema import DIM_USERS, ORDERS, PRODUCTS, QUARANTINED_USERS, USERS
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Landing
 from martwright.streaming.alerts import PRICE_ALERTS, price_alerts
-from martwright.streaming.daily import DAILY_SUMMARY, LATE_ORDERS, closed_days, daily_close, daily_summary
+from martwright.streaming.daily import (
+    DAILY_SUMMARY,
+    LATE_ORDERS,
+    ORDER_VERSIONS,
+    closed_days,
+    daily_close,
+    daily_summary,
+)
 from martwright.streaming.dedup import DISTINCT_ORDERS, distinct_orders
-from martwright.streaming.runner import drain
+from martwright.streaming.runner import drain, start
 from martwright.streaming.sessions import SESSIONS, order_sessions
 from martwright.streaming.signups import SIGNUP_ORDERS, signup_orders
 from martwright.streaming.star import user_dimension
@@ -74,12 +82,34 @@ def test_a_batch_is_redone_when_another_job_publishes_first(arrive, monkeypatch)
     assert after.version == 2 and column(after.read(DISTINCT_ORDERS), "order_id") == [1]
 
 
-def test_a_file_with_another_header_stops_the_stream(arrive, tmp_path):
-    write_drop(tmp_path / "arrivals", JAN, orders=[order(1, 2, 3)])
-    path = Path(tmp_path, "arrivals", str(JAN), ORDERS.file_name)
-    path.write_text(path.read_text().replace("user_id,product_id", "product_id,user_id"))
+def test_only_a_large_file_with_another_header_stops_the_stream(spark, arrive, warehouse, tmp_path):
+    area = Landing(spark, str(tmp_path / "arrivals"))
+
+    def deliver_swapped(day):
+        write_drop(area.base, day, orders=[order(1, 2, 3)])
+        path = Path(area.path(ORDERS, day))
+        path.write_text(path.read_text().replace("user_id,product_id", "product_id,user_id"))
+
+    def drain_as_large():
+        drain(spark, distinct_orders(warehouse, area.stream(ORDERS, whole_file_bytes=0)))
+
+    deliver_swapped(JAN)
+    arrive(distinct_orders, [ORDERS])
+    write_drop(area.base, FEB, orders=[order(2, 2, 3)])
+    drain_as_large()
+    assert bag(warehouse.reopen().read(DISTINCT_ORDERS).select("order_id", "user_id")) == Counter([(1, 3), (2, 2)])
+    deliver_swapped(MAR)
     with pytest.raises(StreamingQueryException, match="orders.csv"):
-        arrive(distinct_orders, [ORDERS])
+        drain_as_large()
+
+
+def test_batch_jobs_keep_the_drop_dates_and_blanked_data_stays_blank(arrive, warehouse, rows_of):
+    arrive(user_dimension, [USERS], JAN, users=[{"id": 2, "name": "Departed"}])
+    current = arrive(user_dimension, [USERS], MAR, users=[{"id": 1, "name": "March"}])
+    anonymize_departed(current, rows_of(USERS, {"id": 1, "drop_date": MAR}), recent_drops=1)
+    publish_users(current, rows_of(USERS, {"id": 3, "name": "Batch", "drop_date": MAR}))
+    after = arrive(user_dimension, [USERS], FEB, users=[{"id": number, "name": "February"} for number in (1, 2, 3)])
+    assert dict(after.read(DIM_USERS).select("user_id", "name").collect()) == {1: "March", 2: None, 3: "Batch"}
 
 
 def test_an_older_export_never_overwrites_a_newer_one(arrive, warehouse, rows_of):
@@ -96,6 +126,14 @@ def test_a_correction_empties_the_group_that_its_order_was_in(arrive):
     assert bag(after.read(DAILY_SUMMARY).drop("month")) == {(date(2024, 1, 5), 2, 2, 5): 1}
 
 
+def test_only_corrected_orders_are_logged_and_a_second_correction_takes_back_the_first(arrive):
+    arrive(daily_summary, [ORDERS], JAN, orders=[order(number, 1, 1) for number in range(50)])
+    arrive(daily_summary, [ORDERS], FEB, orders=[order(7, 1, 2, quantity=4), order(50, 1, 1)])
+    after = arrive(daily_summary, [ORDERS], MAR, orders=[order(7, 1, 3, quantity=9)])
+    assert bag(after.read(DAILY_SUMMARY).select("product_id", "order_count", "units")) == {(1, 50, 50): 1, (3, 1, 9): 1}
+    assert column(after.read(ORDER_VERSIONS), "id") == [7, 7]
+
+
 def test_a_closed_day_keeps_its_totals_and_its_late_orders_are_kept(arrive):
     arrive(daily_close, [ORDERS], JAN, orders=[order(1, 1, 1, "2024-01-02"), order(2, 1, 1, "2024-01-10")])
     after = arrive(daily_close, [ORDERS], FEB, orders=[order(3, 1, 1, "2024-01-02"), order(4, 1, 1, "2024-01-03")])
@@ -111,6 +149,22 @@ def test_a_late_order_joins_two_sessions_across_the_end_of_a_month(arrive):
     assert bag(after.read(SESSIONS).select("user_id", "order_count")) == Counter([(1, 3), (2, 1)])
 
 
+def test_a_very_late_order_rewrites_only_its_own_month(arrive):
+    monthly = [order(month, 1, 1, f"2023-{month:02}-15") for month in range(1, 13)]
+    before = arrive(order_sessions, [ORDERS], JAN, orders=monthly)
+    after = arrive(order_sessions, [ORDERS], FEB, orders=[order(13, 1, 1, "2023-02-15T00:30:00")])
+    assert after.changed_partitions(SESSIONS, before.version) == {(2023 - 1970) * 12 + 1}
+    assert column(after.read(SESSIONS), "order_count") == [1] * 11 + [2]
+
+
+def test_the_signup_join_runs_no_python(spark, warehouse, landing):
+    job = signup_orders(warehouse, landing.stream(USERS), landing.stream(ORDERS))
+    query = start(spark, job.trigger(availableNow=True))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingSymmetricHashJoin" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_a_price_is_compared_with_the_last_usable_one(arrive):
     for day, first, second in [(JAN, 10.0, 10.0), (FEB, -1.0, 11.999), (MAR, 8.0, 11.0)]:
         after = arrive(price_alerts, [PRODUCTS], day, products=[{"id": 1, "price": first}, {"id": 2, "price": second}])
