@@ -41,7 +41,8 @@ class Commands(list[Command]):
 
 
 PATHS = Argument("paths", nargs="+", metavar="PATH", help="a CSV file with a header, or a folder of part files")
-MULTILINE = Argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+MULTILINE = Argument("--multiline", action="store_true", help="read Spark's exports, whose values may span lines")
+ANY_HEADER = Argument("--any-header", action="store_true", help="set a file without an id column aside, not refuse it")
 LANDING = Argument("--landing", default=DEFAULT_LANDING, help="the folder of dated drops (default: %(default)s)")
 NAME = Argument("--name", default=DEFAULT_LOAD, help="the control record (default: %(default)s)")
 TABLE = Argument("table", choices=TABLES, metavar="TABLE", help="one of %(choices)s")

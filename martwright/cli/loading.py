@@ -7,15 +7,17 @@ from datetime import date
 from functools import partial
 from itertools import islice
 
-from martwright.cli.arguments import LANDING, MULTILINE, NAME, PATHS, Argument, Commands
+from martwright.cli.arguments import ANY_HEADER, LANDING, MULTILINE, NAME, PATHS, Argument, Commands
 from martwright.plans import loads
 from martwright.plans.catch_up import DROPS_PER_PASS, catch_up
 from martwright.plans.control import commit_mark, read_mark
-from martwright.plans.runs import plan_run, run_next
-from martwright.plans.shops import load_shops
+from martwright.plans.in_catalog import catch_up_in_catalog
+from martwright.plans.runs import plan_run, run_drop, run_next
+from martwright.plans.shops import consolidate_shops, load_shops
 from martwright.quality.drops import for_each_feed
 from martwright.quality.health import LEAST_PERCENT_KEPT, drop_health
 from martwright.schema import FACT_ORDERS, FEEDS, ORDERS, PRODUCTS, SIDE_OUTPUTS, USERS
+from martwright.sinks.database import Database
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery, Landing
 from martwright.sources.lines import read_lines
@@ -36,11 +38,20 @@ STREAMS = {
 commands = Commands()
 
 
-@commands.add("run", LANDING, NAME, MULTILINE)
-def _run(warehouse: Warehouse, landing: str, name: str, multiline: bool) -> None:
+@commands.add(
+    "run",
+    LANDING,
+    NAME,
+    MULTILINE,
+    Argument("--date", dest="day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="this drop instead of the next"),
+)
+def _run(warehouse: Warehouse, landing: str, name: str, multiline: bool, day: date | None) -> None:
     """Load the next drop, if there is one, and commit it. This is the command to schedule."""
-    before = warehouse.version
-    day = run_next(warehouse, Landing(warehouse.spark, landing, multiline), name)
+    before, area = warehouse.version, Landing(warehouse.spark, landing, multiline)
+    if day:
+        run_drop(warehouse, area, day, name)
+    else:
+        day = run_next(warehouse, area, name)
     print(_summary(warehouse, before, [day] if day else []))
 
 
@@ -59,6 +70,13 @@ def _catch_up(warehouse: Warehouse, landing: str, multiline: bool, **options) ->
     print(_summary(warehouse, before, days))
 
 
+@commands.add("run-in", Argument("database", help="holds the star schema as ordinary tables"), LANDING, NAME, MULTILINE)
+def _run_in(warehouse: Warehouse, database: str, landing: str, name: str, multiline: bool) -> None:
+    """Load all pending drops from and into the tables of a catalog's database, instead of the warehouse folder."""
+    days = catch_up_in_catalog(Database(warehouse.spark, database), Landing(warehouse.spark, landing, multiline), name)
+    print(f"loaded {', '.join(map(str, days))}" if days else "no new drop")
+
+
 def _summary(warehouse: Warehouse, before: int, days: list[date]) -> str:
     """The loaded drops, and how many rows the fact table and the side outputs have gained since version ``before``."""
     if not days:
@@ -86,28 +104,30 @@ def _vet(warehouse: Warehouse, landing: str, name: str, multiline: bool, least_p
     complete = (day for day in reversed(area.drops()) if day <= run.day and not area.missing_files(day))
     days = list(islice(complete, 2))
     drops = {feed: area.delivery(feed, days).read() for feed in FEEDS}
-    failures = for_each_feed(partial(drop_health, least_percent=least_percent), drops).where("NOT passed").collect()
+    health = for_each_feed(partial(drop_health, days=days, least_percent=least_percent), drops)
+    failures = health.where("NOT passed").collect()
     for failure in failures:
         print(f"{failure.feed}: {failure.measure} fell from {failure.previous_value:g} to {failure.value:g}")
     return not failures
 
 
-@commands.add("users", PATHS, MULTILINE)
-def _users(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
-    """Merge users files into the user dimension."""
-    loads.load_users(warehouse, Delivery.of(warehouse.spark, USERS, paths, multiline))
+@commands.add("users", PATHS, MULTILINE, ANY_HEADER)
+def _users(warehouse: Warehouse, **files) -> None:
+    """Merge users files into the user dimension: by their folders' dates, or else in the order given."""
+    loads.load_users(warehouse, Delivery.of(warehouse.spark, USERS, **files))
 
 
-@commands.add("products", PATHS, MULTILINE)
-def _products(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
-    """Merge products files into the versioned product dimension."""
-    loads.load_products(warehouse, Delivery.of(warehouse.spark, PRODUCTS, paths, multiline))
+@commands.add("products", PATHS, MULTILINE, ANY_HEADER)
+def _products(warehouse: Warehouse, **files) -> None:
+    """Merge products files into the product dimension: by their folders' dates, or else in the order given."""
+    loads.load_products(warehouse, Delivery.of(warehouse.spark, PRODUCTS, **files))
 
 
-@commands.add("orders", PATHS, MULTILINE)
-def _orders(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
-    """Append orders files to the fact table, each at most once."""
-    loads.load_orders(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline))
+@commands.add("orders", PATHS, NAME, MULTILINE, ANY_HEADER)
+def _orders(warehouse: Warehouse, name: str, **files) -> None:
+    """Append orders files to the fact table, skipping what was loaded before and refusing a drop that has changed."""
+    for path in loads.load_orders(warehouse, Delivery.of(warehouse.spark, ORDERS, **files), name):
+        print(f"skipped {path}: loaded before")
 
 
 @commands.add("calendar")
@@ -128,6 +148,12 @@ def _shops(warehouse: Warehouse, folder: str) -> None:
     load_shops(warehouse, read_lines(warehouse.spark, folder))
 
 
+@commands.add("consolidate", Argument("folder", help="holds <shop>/<YYYY-MM-DD>/<feed>.csv"), NAME)
+def _consolidate(warehouse: Warehouse, folder: str, name: str) -> None:
+    """Load the users, products and orders of many shops into the one star schema."""
+    consolidate_shops(warehouse, read_lines(warehouse.spark, folder), name)
+
+
 @commands.add(
     "stream",
     Argument("name", choices=STREAMS, metavar="NAME", help="one of %(choices)s"),

@@ -14,8 +14,10 @@ from martwright import scratch
 from martwright.cli import analysis, loading, upkeep
 from martwright.cli.arguments import Job
 from martwright.session import build_session
+from martwright.sinks import catalog
 from martwright.sinks.warehouse import PublishConflict, Warehouse, WarehouseError
 from martwright.sources.landing import UnusableDelivery
+from martwright.tables import TABLES
 
 WAREHOUSE_SETTING = "spark.martwright.warehouse"
 
@@ -61,7 +63,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, job: Job, root: str | None, **arguments: object) -> int:
     root = root or spark.conf.get(WAREHOUSE_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sales")
     try:
-        succeeded = job(Warehouse(spark, root), **arguments)
+        warehouse = Warehouse(spark, root)
+        before = warehouse.version
+        succeeded = job(warehouse, **arguments)
+        catalog.refresh(warehouse.reopen(), before, TABLES.values())
     except (UnusableDelivery, WarehouseError) as problem:
         print(f"martwright: {problem}", file=sys.stderr)
         return EXIT_CONFLICT if isinstance(problem, PublishConflict) else EXIT_FAILED

@@ -5,7 +5,8 @@ from __future__ import annotations
 from martwright.cli.arguments import LANDING, MULTILINE, NAME, OUTPUT, PATHS, TABLE, Argument, Commands
 from martwright.history.changelog import changelog
 from martwright.repairs import dimensions, facts
-from martwright.repairs.compaction import TARGET_FILE_BYTES, compact
+from martwright.repairs.compaction import TARGET_FILE_BYTES, compact, compact_whole
+from martwright.repairs.reloads import reload_changed
 from martwright.repairs.retention import unused_folders
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS
 from martwright.sinks import catalog
@@ -28,6 +29,13 @@ def _backfill(warehouse: Warehouse, paths: list[str], name: str, multiline: bool
     facts.backfill(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read(), name)
 
 
+@commands.add("reload", LANDING, NAME, MULTILINE)
+def _reload(warehouse: Warehouse, landing: str, name: str, multiline: bool) -> None:
+    """Replace the facts of the loaded drops whose orders files have changed."""
+    for day, changed in reload_changed(warehouse, Landing(warehouse.spark, landing, multiline), name).items():
+        print(day, "reloaded" if changed else "skipped")
+
+
 @commands.add("dedupe")
 def _dedupe(warehouse: Warehouse) -> None:
     """Remove the copies that a double append left in the fact table."""
@@ -36,12 +44,15 @@ def _dedupe(warehouse: Warehouse) -> None:
 
 @commands.add(
     "compact",
-    Argument("--table", choices=[name for name in TABLES if TABLES[name].partition_by], default=FACT_ORDERS.name),
+    Argument("--table", choices=TABLES, metavar="TABLE", default=FACT_ORDERS.name),
     Argument("--target-bytes", type=int, default=TARGET_FILE_BYTES),
 )
 def _compact(warehouse: Warehouse, table: str, target_bytes: int) -> None:
-    """Merge the small files of a partitioned table, by default the fact table."""
-    compact(warehouse, TABLES[table], target_bytes)
+    """Merge the small files of a table, by default the fact table."""
+    if TABLES[table].partition_by:
+        compact(warehouse, TABLES[table], target_bytes)
+    else:
+        compact_whole(warehouse, TABLES[table])
 
 
 @commands.add("repair-flags")
@@ -57,6 +68,19 @@ def _placeholders(warehouse: Warehouse, landing: str, multiline: bool) -> None:
     dimensions.add_placeholders(warehouse, *(area.delivery(feed).read() for feed in (ORDERS, USERS, PRODUCTS)))
 
 
+@commands.add("restore-versions", LANDING, MULTILINE)
+def _restore_versions(warehouse: Warehouse, landing: str, multiline: bool) -> None:
+    """Put back the product versions that facts name and the dimension has lost."""
+    exports = Landing(warehouse.spark, landing, multiline).delivery(PRODUCTS).read()
+    print(f"restored {dimensions.restore_versions(warehouse, exports).count()} versions")
+
+
+@commands.add("widen-prices", LANDING, MULTILINE)
+def _widen_prices(warehouse: Warehouse, landing: str, multiline: bool) -> None:
+    """Store prices with three decimals from now on, recovering them from the retained exports."""
+    dimensions.widen_prices(warehouse, Landing(warehouse.spark, landing, multiline).delivery(PRODUCTS).read())
+
+
 @commands.add("anonymize", LANDING, MULTILINE)
 def _anonymize(warehouse: Warehouse, landing: str, multiline: bool) -> None:
     """Blank the personal data of users who are no longer exported."""
@@ -103,9 +127,10 @@ def _unused(warehouse: Warehouse, table: str, kept_versions: int) -> None:
 
 @commands.add("register", Argument("database"), Argument("--copy-as", metavar="FORMAT", help="for example iceberg"))
 def _register(warehouse: Warehouse, database: str, copy_as: str | None) -> None:
-    """Make the tables available to SQL users, as views or as copies in another table format."""
-    for table in filter(warehouse.exists, TABLES.values()):
-        if copy_as:
-            print(catalog.export(warehouse, table, database, copy_as))
-        else:
-            print(catalog.register(warehouse, table, database))
+    """Make the tables available to SQL users, as views that stay current or as copies in another table format."""
+    tables = list(filter(warehouse.exists, TABLES.values()))
+    if copy_as:
+        names = [catalog.export(warehouse, table, database, copy_as) for table in tables]
+    else:
+        names = catalog.keep_registered(warehouse, database, tables)
+    print(*names, sep="\n")

@@ -53,7 +53,7 @@ timed_orders AS (
 TYPED_ORDERS = f"""{TIMED_ORDERS},
 typed_orders AS (
     SELECT md5(id::TEXT) AS order_sk, {date_key("order_day")} AS date_sk, id AS order_id, user_id, product_id,
-           {rounded("discount", "DECIMAL(4, 2)")} AS discount, quantity, drop_date
+           {rounded("discount", "DECIMAL(4, 2)")} AS discount, quantity, COLUMNS('^(drop_date|base)$')
     FROM timed_orders WHERE id IS NOT NULL)"""
 
 NEW_FACTS = f"""{STORED}, {TYPED_ORDERS},

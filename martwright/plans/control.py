@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.schema import FEEDS, LOAD_MARKS
 from martwright.sinks.changes import replace
+from martwright.sinks.database import Database
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.literals import one_row
 
@@ -16,17 +17,21 @@ DEFAULT_LOAD = "sales"
 DEFAULT_LANDING = "data/raw/sales"
 
 
-def read_mark(warehouse: Warehouse, name: str = DEFAULT_LOAD) -> date | None:
+def read_mark(warehouse: Warehouse | Database, name: str = DEFAULT_LOAD) -> date | None:
     """The last committed drop of a load; None if it has no record or no mark."""
     record = warehouse.read(LOAD_MARKS).where(F.col("etl_name") == name).first()
     return record.loaded_until if record else None
 
 
+def with_mark(marks: DataFrame, processed: date, name: str = DEFAULT_LOAD) -> DataFrame:
+    """The control records with a load's mark set, whatever it was; the record is inserted if there is none."""
+    record = one_row(marks.sparkSession, LOAD_MARKS.columns, etl_name=name, loaded_until=processed)
+    return marks.where(F.col("etl_name") != name).unionByName(record).hint("rebalance")
+
+
 def commit_mark(warehouse: Warehouse, processed: date, name: str = DEFAULT_LOAD) -> None:
-    """Set a load's mark, whatever it was, inserting the record if there is none."""
-    others = warehouse.read(LOAD_MARKS).where(F.col("etl_name") != name)
-    record = one_row(warehouse.spark, LOAD_MARKS.columns, etl_name=name, loaded_until=processed)
-    warehouse.publish(replace(LOAD_MARKS, others.unionByName(record).hint("rebalance")))
+    """Publish a load's new mark."""
+    warehouse.publish(replace(LOAD_MARKS, with_mark(warehouse.read(LOAD_MARKS), processed, name)))
 
 
 def next_drops(marks: DataFrame, drops: DataFrame, base: str = DEFAULT_LANDING, name: str = DEFAULT_LOAD) -> DataFrame:

@@ -6,25 +6,55 @@ warehouse in the shared folder, and returns what readers find afterwards.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.numbers import total
 from martwright.operators.joins import lookup_each
+from martwright.operators.star import Star
 from martwright.plans.catch_up import RELEASED_ORDERS, catch_up
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, next_drops
 from martwright.plans.drills import overlap_drill, restart_drill
+from martwright.plans.in_catalog import catch_up_in_catalog
 from martwright.plans.loads import load_calendar, load_orders, load_products, load_users, publish_orders
-from martwright.plans.runs import run_next
-from martwright.plans.shops import SHOP_FACTS, load_shops
+from martwright.plans.runs import run_drop, run_next
+from martwright.plans.shops import SHOP_FACTS, consolidate_shops, load_shops
 from martwright.plans.totals import CATEGORY_TOTALS, refresh_totals
-from martwright.schema import CALENDAR, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, FEEDS, LOAD_MARKS, ORDERS, PRODUCTS, USERS
+from martwright.quality.raw_files import with_folder
+from martwright.schema import CALENDAR, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, LOAD_MARKS, ORDERS, PRODUCTS, USERS
+from martwright.scratch import materialize, new_folder
+from martwright.session import run_together
+from martwright.sinks import catalog
 from martwright.sinks.changes import append
+from martwright.sinks.database import Database
 from martwright.sources.archive import STORED_TABLES, Archive
+from martwright.sources.landing import Landing
+from martwright.sources.lines import read_lines
+from martwright.sources.replay import lay_out, shop_of
 
 OUTLET_LOAD = "sales_outlets"
 
 
+def _mark(marks: DataFrame) -> Column:
+    return marks.where(F.col("etl_name") == DEFAULT_LOAD).select("loaded_until").scalar()
+
+
+def _pending(archive: Archive) -> Column:
+    """Whether a row's drop comes after the archived mark."""
+    return F.coalesce(F.col("drop_date") > _mark(archive.stored(LOAD_MARKS)), F.lit(True))
+
+
+def _land_next(archive: Archive) -> Landing:
+    """A landing area with only the first pending drop, or with nothing."""
+    (day,) = archive.drop_dates().where(_pending(archive)).agg(F.min("drop_date")).first()
+    if day is None:
+        return Landing(archive.spark, new_folder(archive.spark, "landing"))
+    return archive.land(drops=F.col("drop_date") == day)
+
+
 def load_dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """The user dimension after every users file has been merged into it."""
     archive = Archive(spark, folder)
@@ -60,8 +90,7 @@ def build_calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
 def select_next_drop(spark: SparkSession, folder: str) -> DataFrame:
     """For each control record, the next drop to load and its three files."""
     archive = Archive(spark, folder)
-    drops = reduce(DataFrame.unionByName, (archive.drops(feed).select("drop_date") for feed in FEEDS))
-    return next_drops(archive.stored(LOAD_MARKS), drops)
+    return next_drops(archive.stored(LOAD_MARKS), archive.drop_dates())
 
 
 def commit_load_mark(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +109,52 @@ def run_next_drop(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     warehouse = archive.working_copy(*STORED_TABLES)
     before = warehouse.version
-    run_next(warehouse, archive.land())
-    mark = warehouse.read(LOAD_MARKS).where(f"etl_name = '{DEFAULT_LOAD}'").select("loaded_until").scalar()
-    return warehouse.read_since(FACT_ORDERS, before).withColumn("loaded_until", mark)
+    run_next(warehouse, _land_next(archive))
+    return warehouse.read_since(FACT_ORDERS, before).withColumn("loaded_until", _mark(warehouse.read(LOAD_MARKS)))
+
+
+def run_named_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts as read by name after a manual run of only the latest drop, with the mark and the drops it skipped."""
+    archive, database = Archive(spark, folder), Database(spark, f"sales_{uuid.uuid4().hex[:12]}")
+    warehouse = archive.working_copy(*STORED_TABLES)
+    catalog.keep_registered(warehouse, database.name)
+    days = sorted(archive.drop_dates().distinct().withColumn("is_pending", _pending(archive)).collect())
+    if days:
+        named = days.pop().drop_date
+        run_drop(warehouse, archive.land(drops=F.col("drop_date") == named), named)
+    skipped = F.lit(sum(day.is_pending for day in days))
+    mark = _mark(database.read(LOAD_MARKS))
+    return database.read(FACT_ORDERS).withColumns({"loaded_until": mark, "skipped_drops": skipped})
+
+
+def run_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL readers find by year, state and category after each drop is loaded into ordinary catalog tables."""
+    archive, database = Archive(spark, folder), Database(spark, f"sales_{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE DATABASE {database.name} LOCATION {catalog.quoted(new_folder(spark, 'database'))}")
+    copies = {f"{database.name}.{table.name}": archive.stored(table) for table in STORED_TABLES}
+    run_together(spark, lambda name: copies[name].write.saveAsTable(name), copies)
+    reports = []
+
+    def report() -> None:
+        reports.append(materialize(_sales_by_name(database), "sales-by-name"))
+
+    catch_up_in_catalog(database, archive.land(), after_commit=report)
+    return reduce(DataFrame.unionByName, reports or [_sales_by_name(database).where("false")])
+
+
+def _sales_by_name(database: Database) -> DataFrame:
+    star = Star(database.read)
+    dimensions = {
+        "date_sk": database.read(CALENDAR).select("date_sk", "year"),
+        "user_sk": star.profiles("state"),
+        "product_sk": star.versions("category", "is_current"),
+    }
+    totals = lookup_each(star.facts, dimensions).groupBy("year", "state", "category").agg(
+        F.expr("count(*) AS order_count"),
+        F.expr("count_if(is_current = 1) AS current_count"),
+        total("quantity").alias("units"),
+    )
+    return totals.select(_mark(database.read(LOAD_MARKS)).alias("loaded_until"), "*")
 
 
 def run_all_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +196,7 @@ def resume_failed_run(spark: SparkSession, folder: str) -> DataFrame:
 def guard_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
     """How two runs that race for the same drop end, and the mark and table sizes that they leave."""
     archive = Archive(spark, folder)
-    return overlap_drill(archive.working_copy(*STORED_TABLES), archive.land())
+    return overlap_drill(archive.working_copy(*STORED_TABLES), _land_next(archive))
 
 
 def load_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +207,18 @@ def load_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SHOP_FACTS)
 
 
+def consolidate_shop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of all shops' raw files, each with its shop and drop, joined to the dimensions that they share."""
+    archive = Archive(spark, folder)
+    warehouse = archive.working_copy(DIM_USERS, DIM_PRODUCTS)
+    shops = lay_out(with_folder(archive.lines()).where("drop_date IS NOT NULL"))
+    consolidate_shops(warehouse, read_lines(spark, shops))
+    star, user, product = Star(warehouse.read), ("email", "zip"), ("price", "vendor", "is_current")
+    dimensions = {"user_sk": star.profiles(*user), "product_sk": star.versions(*product)}
+    facts = lookup_each(warehouse.read(FACT_ORDERS.with_origin), dimensions)
+    return facts.select(shop_of("source", shops).alias("base"), "drop_date", *FACT_ORDERS.columns, *user, *product)
+
+
 def refresh_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per category, built from the stored facts and then refreshed for the days that all drops touch."""
     archive = Archive(spark, folder)

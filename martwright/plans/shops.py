@@ -1,4 +1,4 @@
-"""Loading the raw orders files of many shops into one fact table, with a mark per shop."""
+"""Loading the raw files of many shops: their orders with a mark per shop, or all feeds into shared dimensions."""
 
 from __future__ import annotations
 
@@ -6,16 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import utc_day
-from martwright.operators.facts import facts_of, rejects_of
+from martwright.operators.facts import facts_of, rejects_of, resolve_orders_by_drop
 from martwright.operators.joins import lookup
 from martwright.operators.scd import merge_latest
-from martwright.plans.loads import resolve_against
+from martwright.plans.catch_up import key_timelines
+from martwright.plans.control import DEFAULT_LOAD, commit_mark, read_mark
+from martwright.plans.loads import (
+    changes_for_orders,
+    changes_for_products,
+    changes_for_users,
+    load_calendar,
+    resolve_against,
+)
 from martwright.quality.raw_files import folder_inventory, with_folder
-from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS, ORDERS, Table
+from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS, FEEDS, ORDERS, Table
 from martwright.scratch import cached, materialize
+from martwright.sinks import catalog
 from martwright.sinks.changes import append, replace
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.lines import QUARANTINED_LINES, data_lines, lines_of, malformed, scan_orders
+from martwright.sources.lines import (
+    QUARANTINED_LINES,
+    data_lines,
+    delivered_rows,
+    lines_of,
+    malformed,
+    parsed_once,
+    scan_orders,
+)
 
 _FOLDER = {"base": "string", "drop_date": "date"}
 
@@ -44,7 +61,7 @@ def load_shops(warehouse: Warehouse, lines: DataFrame) -> None:
     if pending.isEmpty():
         return
     files = pending.selectExpr(f"concat_ws('/', base, string(drop_date), '{ORDERS.file_name}') AS path")
-    data = data_lines(lookup(lines_of(lines, ORDERS), files, "path", "left_semi"))
+    data = parsed_once(data_lines(lookup(lines_of(lines, ORDERS), files, "path", "left_semi")))
     orders = with_folder(scan_orders(data)).withColumnRenamed("order_id", "id")
     resolved = resolve_against(warehouse, orders.withColumn("order_day", utc_day("created_at")))
     reached = pending.groupBy("base").agg(F.expr("max(drop_date) AS loaded_until"))
@@ -55,3 +72,31 @@ def load_shops(warehouse: Warehouse, lines: DataFrame) -> None:
             append(QUARANTINED_LINES, malformed(data)),
         )
         warehouse.publish(replace(SHOP_MARKS, merge_latest(marks, reached, "base")))
+
+
+def consolidate_shops(warehouse: Warehouse, lines: DataFrame, name: str = DEFAULT_LOAD) -> None:
+    """Load all shops' users, products and orders files after the mark into the one star schema.
+
+    All files of a date form one drop, in complete folders or not, and ids mean the same in every shop. Each fact
+    has its shop's folder as its ``source``. Tables and mark become visible together, so a second run adds nothing.
+    """
+    mark = F.lit(read_mark(warehouse, name)).cast("date")
+    files = with_folder(lines.select("path").distinct())
+    files = materialize(files.where(F.coalesce(F.col("drop_date") > mark, F.isnotnull("drop_date"))), "pending-files")
+    (last,) = files.agg(F.max("drop_date")).first()
+    if last is None:
+        return
+    data = materialize(data_lines(lookup(lines, files, "path", "inner")), "parsed-lines")
+    sound = data.where("reason IS NULL").withColumnRenamed("base", "source")
+    users, products, orders = (delivered_rows(lines_of(sound, feed), feed, "drop_date", "source") for feed in FEEDS)
+    with cached(users), cached(products), warehouse.transaction():
+        with cached(resolve_orders_by_drop(orders, *key_timelines(warehouse, users, products))) as resolved:
+            warehouse.publish(
+                *changes_for_orders(resolved),
+                *changes_for_users(warehouse, users),
+                *changes_for_products(warehouse, products),
+                append(QUARANTINED_LINES, malformed(data)),
+            )
+        load_calendar(warehouse)
+        commit_mark(warehouse, last, name)
+    catalog.refresh(warehouse)

@@ -14,16 +14,17 @@ from martwright.operators.sql import (
     TYPED_PRODUCTS,
     TYPED_USERS,
     USER_COLUMNS,
+    USER_PRECEDENCE,
 )
-from martwright.quality.sql import FOLDER_INVENTORY, SCANNED_ORDERS
+from martwright.quality.sql import FOLDER_INVENTORY, SCANNED_ORDERS, SHOP_DROPS
 
 _DROPS = """
 drops AS (SELECT drop_date FROM user_drops UNION SELECT drop_date FROM product_drops
           UNION SELECT drop_date FROM order_drops)"""
-_PENDING = f"FROM drops WHERE coalesce(drop_date > {MARK}, true)"
+PENDING = f"FROM drops WHERE coalesce(drop_date > {MARK}, true)"
 
 
-def _loading(days: str, stored: str = "true") -> str:
+def loading(days: str, stored: str = "true") -> str:
     """The rows that loading ``days`` in order brings; the stored dimensions count where ``stored`` holds."""
     return f"""{_DROPS}, {STORED}, {TYPED_USERS}, {TYPED_PRODUCTS}, {TYPED_ORDERS},
 days AS ({days}),
@@ -117,15 +118,15 @@ WITH committed AS (
 FROM committed UNION ALL FROM etl_metadata ANTI JOIN committed USING (etl_name)"""
 
 NEXT_DROP_FACTS = f"""
-WITH {_loading(f"{_PENDING} ORDER BY drop_date LIMIT 1")}
+WITH {loading(f"{PENDING} ORDER BY drop_date LIMIT 1")}
 SELECT {FACT_COLUMNS}, drop_date AS loaded_until FROM loaded_facts"""
 
 CAUGHT_UP_FACTS = f"""
-WITH {_loading(_PENDING)}
+WITH {loading(PENDING)}
 SELECT {FACT_COLUMNS} FROM stored_orders UNION ALL SELECT {FACT_COLUMNS} FROM loaded_facts"""
 
 BOOTSTRAPPED_STAR = f"""
-WITH {_loading("FROM drops", stored="false")},
+WITH {loading("FROM drops", stored="false")},
 dimension AS (
     SELECT product_sk, price, category,
            (product_sk = arg_max(product_sk, drop_date) OVER (PARTITION BY product_id))::INT AS is_current
@@ -153,7 +154,7 @@ SELECT {FACT_COLUMNS}, drop_date, loaded_on FROM released
 WHERE loaded_on > drop_date AND user_sk IS NOT NULL AND product_sk IS NOT NULL"""
 
 RESTART_REPORT = f"""
-WITH {_loading(_PENDING)}, {_TABLE_SIZES}
+WITH {loading(PENDING)}, {_TABLE_SIZES}
 SELECT drop_date,
        ['users', 'products', 'orders', 'calendar'][(row_number() OVER in_order - 1) % 4 + 1] AS stopped_after,
        coalesce(lag(drop_date) OVER in_order, {MARK}) AS mark_after_stop, drop_date AS mark_after_restart,
@@ -161,7 +162,7 @@ SELECT drop_date,
 FROM sizes WINDOW in_order AS (ORDER BY drop_date)"""
 
 OVERLAP_REPORT = f"""
-WITH {_loading(f"{_PENDING} ORDER BY drop_date LIMIT 1")}, {_TABLE_SIZES}
+WITH {loading(f"{PENDING} ORDER BY drop_date LIMIT 1")}, {_TABLE_SIZES}
 SELECT drop_date, 1 AS commits_accepted, 1 AS commits_refused, drop_date AS loaded_until,
        user_rows, product_rows, fact_rows
 FROM sizes"""
@@ -182,3 +183,51 @@ FROM ({APPENDED_FACTS})
 LEFT JOIN (SELECT product_sk, max(price) AS price, max(category) AS category FROM stored_products GROUP BY ALL)
     USING (product_sk)
 GROUP BY date_sk, category"""
+
+NAMED_DROP_FACTS = f"""
+WITH {loading("FROM drops ORDER BY drop_date DESC LIMIT 1")}
+SELECT f.*, d.drop_date AS loaded_until,
+       (SELECT count(*) FROM ({PENDING}) p WHERE p.drop_date < d.drop_date)::INT AS skipped_drops
+FROM (SELECT {FACT_COLUMNS} FROM stored_orders UNION ALL SELECT {FACT_COLUMNS} FROM loaded_facts) f, days d"""
+
+SALES_AFTER_EACH_DROP = f"""
+WITH {loading(PENDING)},
+facts_then AS (
+    SELECT d.drop_date AS loaded_until, {FACT_COLUMNS} FROM days d, stored_orders
+    UNION ALL SELECT d.drop_date, {FACT_COLUMNS} FROM days d JOIN loaded_facts f ON f.drop_date <= d.drop_date),
+delivered_then AS (
+    SELECT d.drop_date AS loaded_until, user_id, user_sk, state
+    FROM days d JOIN loaded_users u ON u.drop_date <= d.drop_date
+    QUALIFY row_number() OVER (PARTITION BY d.drop_date, user_id ORDER BY u.drop_date DESC, {USER_PRECEDENCE}) = 1),
+users_then AS (
+    SELECT loaded_until, user_sk, max(state) AS state
+    FROM (FROM delivered_then UNION ALL
+          FROM (SELECT drop_date AS loaded_until, user_id, user_sk, state FROM days, stored_users)
+          ANTI JOIN delivered_then USING (loaded_until, user_id))
+    GROUP BY ALL),
+versions_then AS (
+    SELECT d.drop_date AS loaded_until, product_id, product_sk, category, v.drop_date
+    FROM days d JOIN loaded_versions v ON v.drop_date <= d.drop_date),
+products_then AS (
+    SELECT loaded_until, product_sk, max(category) AS category,
+           max(if(latest IS NULL, is_current, (product_sk = latest)::INT)) AS is_current
+    FROM (SELECT drop_date AS loaded_until, product_id, product_sk, category, is_current FROM days, stored_products
+          UNION ALL
+          SELECT loaded_until, product_id, product_sk, category, 0
+          FROM versions_then ANTI JOIN stored_products USING (product_id, product_sk))
+    LEFT JOIN (SELECT loaded_until, product_id, arg_max(product_sk, drop_date) AS latest
+               FROM versions_then GROUP BY ALL) USING (loaded_until, product_id)
+    GROUP BY ALL)
+SELECT loaded_until, year({key_date("date_sk")})::INT AS "year", state, category, count(*) AS order_count,
+       count(*) FILTER (is_current = 1) AS current_count, {total("quantity")} AS units
+FROM facts_then
+LEFT JOIN users_then USING (loaded_until, user_sk) LEFT JOIN products_then USING (loaded_until, product_sk)
+GROUP BY 1, 2, 3, 4"""
+
+CONSOLIDATED_FACTS = f"""
+WITH {SHOP_DROPS}, {loading("FROM drops")}
+SELECT base, drop_date, {FACT_COLUMNS}, email, zip, price, vendor, is_current
+FROM loaded_facts
+LEFT JOIN (SELECT user_sk, max(email) AS email, max(zip) AS zip FROM ({MERGED_USERS}) GROUP BY ALL) USING (user_sk)
+LEFT JOIN (SELECT product_sk, max(price) AS price, max(vendor) AS vendor, max(is_current) AS is_current
+           FROM ({MERGED_PRODUCTS}) GROUP BY ALL) USING (product_sk)"""

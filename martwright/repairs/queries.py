@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_total, total
+from martwright.operators.joins import lookup
 from martwright.plans.loads import publish_orders, publish_products
 from martwright.repairs.compaction import compact, file_layout
 from martwright.repairs.dimensions import (
@@ -13,6 +14,8 @@ from martwright.repairs.dimensions import (
     add_placeholders,
     anonymize_departed,
     repair_flags,
+    restore_versions,
+    widen_prices,
     with_departure,
 )
 from martwright.repairs.facts import backfill, remove_copies, upsert_corrections
@@ -98,3 +101,19 @@ def anonymize_departed_users(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, delivered = archive.working_copy(DIM_USERS), archive.drops(USERS)
     anonymize_departed(warehouse, delivered)
     return with_departure(warehouse.read(DIM_USERS), delivered)
+
+
+def migrate_price_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged product dimension after its prices have got back the three decimals that the exports still have."""
+    archive = Archive(spark, folder)
+    warehouse = archive.working_copy(DIM_PRODUCTS)
+    publish_products(warehouse, archive.drops(PRODUCTS))
+    return widen_prices(warehouse, archive.drops(PRODUCTS))
+
+
+def restore_lost_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension once every version that a fact names is back, with where each was found."""
+    archive = Archive(spark, folder)
+    warehouse = archive.working_copy(DIM_PRODUCTS, FACT_ORDERS)
+    restored = restore_versions(warehouse, archive.drops(PRODUCTS)).select("product_sk", "found_in", "orphan_facts")
+    return lookup(warehouse.read(DIM_PRODUCTS), restored, "product_sk").fillna({"orphan_facts": 0})

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from martwright.functions.sql import money_total, total
-from martwright.operators.sql import FACT_COLUMNS, MARK, NEW_FACTS, STORED, descending
+from martwright.functions.sql import money_total, product_key, rounded, total
+from martwright.operators.sql import FACT_COLUMNS, MARK, NEW_FACTS, PRODUCT_COLUMNS, STORED, TYPED_PRODUCTS, descending
 from martwright.plans.sql import MERGED_PRODUCTS
 
 CORRECTED_FACTS = f"""
@@ -66,3 +66,26 @@ marked AS (
 FROM marked WHERE NOT departed
 UNION ALL BY NAME
 SELECT user_sk, user_id, state, created_at, departed FROM marked WHERE departed"""
+
+WIDENED_PRICES = f"""
+WITH {TYPED_PRODUCTS},
+exact AS (
+    SELECT DISTINCT {product_key("product_id")} AS product_sk, {rounded("price", "DECIMAL(13, 3)")} AS exact_price
+    FROM typed_products)
+SELECT * EXCLUDE (exact_price) REPLACE (coalesce(exact_price, price::DECIMAL(13, 3)) AS price),
+       price AS old_price, exact_price IS NOT NULL AS recovered
+FROM ({MERGED_PRODUCTS}) LEFT JOIN exact USING (product_sk)"""
+
+RESTORED_VERSIONS = f"""
+WITH {STORED}, {TYPED_PRODUCTS},
+lost AS (
+    SELECT product_sk, count(*) AS orphan_facts FROM stored_orders ANTI JOIN stored_products USING (product_sk)
+    WHERE product_sk IS NOT NULL GROUP BY ALL),
+exported AS (
+    FROM (SELECT {product_key("product_id")} AS product_sk, * REPLACE ({rounded("price", "DECIMAL(10, 0)")} AS price)
+          FROM typed_products)
+    QUALIFY row_number() OVER (
+        PARTITION BY product_sk ORDER BY drop_date, {descending("created_at", "title", "category", "vendor")}) = 1)
+SELECT {PRODUCT_COLUMNS}, is_current, NULL::DATE AS found_in, 0::BIGINT AS orphan_facts FROM old_products
+UNION ALL
+SELECT {PRODUCT_COLUMNS}, 0, drop_date, orphan_facts FROM lost LEFT JOIN exported USING (product_sk)"""

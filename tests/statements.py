@@ -34,6 +34,9 @@ STATEMENTS = {
     plans.guard_overlapping_runs: plans_sql.OVERLAP_REPORT,
     plans.load_shop_orders: plans_sql.SHOP_FACTS,
     plans.refresh_category_totals: plans_sql.CATEGORY_TOTALS,
+    plans.run_named_drop: plans_sql.NAMED_DROP_FACTS,
+    plans.run_in_catalog: plans_sql.SALES_AFTER_EACH_DROP,
+    plans.consolidate_shop_files: plans_sql.CONSOLIDATED_FACTS,
     quality.scan_orders_csv: quality_sql.SCANNED_ORDERS,
     quality.scan_users_csv: quality_sql.SCANNED_USERS,
     quality.scan_products_csv: quality_sql.SCANNED_PRODUCTS,
@@ -63,6 +66,8 @@ STATEMENTS = {
     repairs.repair_current_flags: repairs_sql.REPAIRED_FLAGS,
     repairs.infer_missing_members: repairs_sql.MISSING_MEMBERS,
     repairs.anonymize_departed_users: repairs_sql.ANONYMIZED_USERS,
+    repairs.migrate_price_precision: repairs_sql.WIDENED_PRICES,
+    repairs.restore_lost_versions: repairs_sql.RESTORED_VERSIONS,
     reports.publish_sales_mart: reports_sql.SALES_MART,
     reports.revenue_calendar_rollup: reports_sql.CALENDAR_ROLLUP,
     reports.daily_sales_trend: reports_sql.DAILY_TREND,

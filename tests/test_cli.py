@@ -57,6 +57,22 @@ def test_the_jobs_can_be_run_one_by_one(command, warehouse, landing):
     assert json.loads(command("next-drop", "--landing", landing.base)) == {"nodata": True}
 
 
+def test_registered_names_follow_every_run_and_a_drop_can_be_named(spark, command, landing):
+    def by_name():
+        marks, facts = spark.table("followed.etl_metadata"), spark.table("followed.fact_orders")
+        return column(marks, "loaded_until"), column(facts, "order_id")
+
+    command("register", "followed")
+    command("run", "--landing", landing.base)
+    assert by_name() == ([JAN], [101, 102])
+    assert command("run", "--landing", landing.base, "--date", MAR).startswith(f"loaded {MAR}: fact_orders +1")
+    assert by_name() == ([MAR], [101, 102, 107])
+    assert "fact_orders +0" in command("run", "--landing", landing.base, "--date", MAR)
+    assert "lacks" in command("run", "--landing", landing.base, "--date", APR, exit_code=EXIT_FAILED)
+    command("rollback", 6)
+    assert by_name() == ([JAN], [101, 102])
+
+
 def test_problems_end_with_a_message_and_a_failure(command, tmp_path):
     assert "does not exist" in command("orders", tmp_path / "absent.csv", exit_code=EXIT_FAILED)
     assert "no version 9" in command("rollback", 9, exit_code=EXIT_FAILED)
@@ -69,12 +85,17 @@ def test_a_drop_with_a_blank_column_fails_its_vetting(command, landing):
     assert command("vet", "--landing", landing.base) == ""
     write_drop(landing.base, APR, users=[{"id": 3}])
     assert command("vet", "--landing", landing.base, exit_code=EXIT_FAILED) == "users: name fell from 1 to 0"
+    write_drop(landing.base, APR, users=[], products=[], orders=[])
+    assert command("vet", "--landing", landing.base, exit_code=EXIT_FAILED).count("rows fell from 1 to 0") == 3
 
 
 def test_a_loaded_warehouse_can_be_repaired_and_published(spark, command, warehouse, landing, tmp_path):
     command("catch-up", "--landing", landing.base)
     write_drop(tmp_path / "resent", JAN, orders=SHOP_DROPS[JAN]["orders"][:1])
-    command("orders", tmp_path / "resent" / str(JAN) / ORDERS.file_name)
+    resent = tmp_path / "resent" / str(JAN) / ORDERS.file_name
+    assert "loaded with other rows" in command("orders", resent, exit_code=EXIT_FAILED)
+    assert "loaded before" in command("orders", landing.path(ORDERS, JAN))
+    command("orders", resent, "--name", "outlet")
     assert "fact_repeated_key: 1" in command("audit", exit_code=EXIT_FAILED)
     assert command("dedupe") == "rewrote 1 days"
     command("placeholders", "--landing", landing.base)

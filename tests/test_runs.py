@@ -1,17 +1,20 @@
 """Scheduled runs, catch-ups, shops and totals on real files: reruns, failures and incomplete drops."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from martwright.operators.star import Star
-from martwright.plans import loads
+from martwright.plans import loads, queries
 from martwright.plans.catch_up import PARKED_ORDERS, RELEASED_ORDERS, catch_up
 from martwright.plans.control import commit_mark, read_mark
+from martwright.plans.receipts import ChangedDelivery
 from martwright.plans.runs import plan_run, run_next
-from martwright.plans.shops import REJECTED_SHOP_ORDERS, SHOP_FACTS, SHOP_MARKS, load_shops
+from martwright.plans.shops import REJECTED_SHOP_ORDERS, SHOP_FACTS, SHOP_MARKS, consolidate_shops, load_shops
 from martwright.plans.totals import CATEGORY_TOTALS, category_totals, refresh_totals
+from martwright.repairs.reloads import reload_changed
 from martwright.schema import (
     CALENDAR,
     DIM_USERS,
@@ -26,8 +29,9 @@ from martwright.schema import (
 )
 from martwright.sinks.changes import append, replace_partitions
 from martwright.sinks.warehouse import PublishConflict, Warehouse
-from martwright.sources.landing import Landing, UnusableDelivery
+from martwright.sources.landing import Delivery, Landing, UnusableDelivery
 from martwright.sources.lines import QUARANTINED_LINES, read_lines
+from martwright.sources.replay import Replay
 from tests.archives import md5
 from tests.comparing import bag, column
 from tests.shop import APR, FEB, JAN, MAR, SHOP_DROPS, contents, fact, order, write_drop
@@ -99,6 +103,79 @@ def test_loading_a_drop_again_changes_nothing(after, warehouse, landing):
     assert contents(warehouse) == contents(after[JAN])
 
 
+def test_a_copied_drop_adds_nothing_and_a_changed_one_is_refused(spark, warehouse, landing, tmp_path):
+    run_next(warehouse, landing)
+    copy = Landing(spark, shutil.copytree(landing.base, f"{tmp_path}/copy"))
+    write_drop(copy.base, JAN, orders=SHOP_DROPS[JAN]["orders"][::-1])
+    undated = shutil.copy(copy.path(ORDERS, JAN), f"{tmp_path}/orders.csv")
+    assert len(loads.load_orders(warehouse, Delivery.of(spark, ORDERS, [copy.path(ORDERS, JAN), undated]))) == 2
+    write_drop(landing.base, JAN, orders=[*SHOP_DROPS[JAN]["orders"], order(108, 1, 1)])
+    with pytest.raises(ChangedDelivery):
+        loads.load_orders(warehouse, landing.delivery(ORDERS, [JAN, FEB]))
+    assert column(warehouse.reopen().read(FACT_ORDERS), "order_id") == [101, 102]
+
+
+def test_undated_files_are_known_by_their_content_and_merged_in_the_order_given(spark, warehouse, landing, tmp_path):
+    loads.load_products(warehouse, landing.delivery(PRODUCTS, [JAN]))
+    for file, name in [("old", "Zora"), ("new", "Ansa")]:
+        (tmp_path / f"{file}.csv").write_text(f"id,name\n1,{name}\n")
+    loads.load_users(warehouse, Delivery.of(spark, USERS, [f"{tmp_path}/old.csv", f"{tmp_path}/new.csv"]))
+    for number in (1, 2, 1):
+        (tmp_path / "orders.csv").write_text(f"id,user_id,product_id\n{number},1,1\n")
+        loads.load_orders(warehouse, Delivery.of(spark, ORDERS, [f"{tmp_path}/orders.csv"]))
+    assert column(warehouse.read(DIM_USERS), "name") == ["Ansa"]
+    assert column(warehouse.read(FACT_ORDERS), "order_id") == [1, 2]
+
+
+@pytest.mark.parametrize("load", [run_next, catch_up])
+def test_without_broadcasts_the_orders_files_are_still_read_once(unfriendly_spark, landing, tmp_path, load):
+    """A long extra column makes the file far larger than all else that a load reads."""
+    path = Path(landing.path(ORDERS, JAN))
+    path.write_text("id,user_id,product_id,extra\n" + "".join(f"{n},1,1,{'x' * 20_000}\n" for n in range(1000)))
+
+    def bytes_read():
+        systems = unfriendly_spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    before = bytes_read()
+    load(Warehouse(unfriendly_spark, str(tmp_path / "warehouse")), Landing(unfriendly_spark, landing.base))
+    assert 1 <= (bytes_read() - before) / path.stat().st_size < 1.5
+
+
+def test_a_replayed_run_exports_only_its_own_drop(spark, data_folder, monkeypatch):
+    exported = set()
+    monkeypatch.setattr(Replay, "deliver", lambda replay, feed, days: exported.update(replay.days))
+    queries.run_next_drop(spark, str(data_folder / "sf0.001"))
+    assert exported == {JAN}
+
+
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_a_changed_drop_is_reloaded_against_the_dimensions_of_its_time(warehouse, landing, in_one_pass):
+    while not in_one_pass and run_next(warehouse, landing):
+        continue
+    catch_up(warehouse, landing)
+    before = warehouse.version
+    write_drop(landing.base, FEB, orders=[order(105, 2, 1), order(108, 3, 1, "2023-12-31"), order(109, 9, 1)])
+    assert reload_changed(warehouse, landing) == {JAN: False, FEB: True, MAR: False}
+    versions = bag(warehouse.read(FACT_ORDERS).where("order_id != 102").select("order_id", "product_sk"))
+    assert versions == Counter([(101, LAMP_AT_10), (105, LAMP_AT_12), (107, LAMP_AT_10), (108, LAMP_AT_12)])
+    assert column(warehouse.read(REJECTED_ORDERS), "id") == [None, 103, 109]
+    assert warehouse.changed_tables(before) == [CALENDAR.name, FACT_ORDERS.name, REJECTED_ORDERS.name]
+    assert not any(reload_changed(warehouse, landing).values()) and warehouse.version == before + 1
+
+
+def test_consolidated_shops_share_their_dimensions_and_load_once(after, spark, warehouse, tmp_path):
+    for day, feeds in SHOP_DROPS.items():
+        write_drop(tmp_path / "shops" / "north", day, users=feeds["users"], orders=feeds["orders"][:1])
+        write_drop(tmp_path / "shops" / "south", day, products=feeds["products"], orders=feeds["orders"][1:])
+    with open(tmp_path / "shops" / "south" / str(JAN) / "products.csv", "a") as file:
+        file.write('1,,,99.0,Lamp,"cut off for the test\n')
+    for _ in range(2):
+        consolidate_shops(warehouse, read_lines(spark, str(tmp_path / "shops")))
+    assert contents(warehouse) == contents(after[MAR]) and warehouse.version == 1
+    assert column(warehouse.read(QUARANTINED_LINES), "reason") == ["bad_quoting"]
+
+
 def test_a_run_that_fails_on_a_bad_file_is_finished_once_the_file_is_mended(after, warehouse, landing):
     # The header is corrupted on purpose.
     Path(landing.path(ORDERS, JAN)).write_text("garbled\n")

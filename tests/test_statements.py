@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches, plan_of
 from tests.statements import STATEMENTS
@@ -14,7 +15,10 @@ FIXTURES = {
     "awkward": ("unfriendly_spark", "awkward_archive"),
     "empty": ("spark", "empty_archive"),
 }
-UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+# A version seldom sells twice on one day, so grouping by both would shuffle nearly every fact.
+UNSCALABLE_STEPS = (
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|hashpartitioning\(product_sk#\d+, (?:order_date|date_)"
+)
 
 
 def compare(query, spark, archive):
@@ -24,7 +28,21 @@ def compare(query, spark, archive):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request):
+def checked_writes():
+    """Hold the plan of everything that a query writes to the same standard as the plan that it returns."""
+    prepare = DataFrameWriter.__init__
+
+    def check_and_prepare(writer, rows):
+        assert not re.findall(UNSCALABLE_STEPS, plan_of(rows))
+        prepare(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_prepare)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, checked_writes):
     """The selected comparisons, run a few at a time because each mostly waits for small Spark jobs."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     inputs = {tables: [request.getfixturevalue(name) for name in names] for tables, names in FIXTURES.items()}
