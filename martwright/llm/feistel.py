@@ -43,6 +43,6 @@ class Feistel:
             shifted = digit - shift if self.backwards else digit + shift
             return F.when(rests(place), digit).otherwise(F.pmod(shifted, bases[place]))
 
-        resting = F.filter(digits, lambda _, place: rests(place))
-        seed = F.concat_ws(":", F.lit(self.key), F.lit(self.tweak), number, bases.cast("string"), resting.cast("string"))
+        resting = F.filter(digits, lambda _, place: rests(place)).cast("string")
+        seed = F.concat_ws(":", F.lit(self.key), F.lit(self.tweak), number, bases.cast("string"), resting)
         return let(seed, lambda seed: F.transform(digits, lambda digit, place: moved(seed, digit, place)))

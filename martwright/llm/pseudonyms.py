@@ -85,8 +85,8 @@ def _characters(characters: Column, permute: Feistel) -> Column:
         return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
 
     choices = F.transform(characters, lambda one: F.when(one <= "9", 10).otherwise(len(string.ascii_uppercase)))
-    codes = _within(F.transform(characters, lambda one: F.ascii(one)), F.transform(characters, lowest), choices, permute)
-    return F.transform(codes, lambda code: F.char(code))
+    codes = F.transform(characters, lambda one: F.ascii(one))
+    return F.transform(_within(codes, F.transform(characters, lowest), choices, permute), lambda code: F.char(code))
 
 
 def _email(value: Column, permute: Feistel) -> Column:
@@ -145,7 +145,11 @@ def _north_american_phone(value: Column, permute: Feistel) -> Column:
 
 def _international_phone(value: Column, permute: Feistel) -> Column:
     """The first two digits, which are most countries' code, stay."""
-    return _with_digits(value, lambda digits: F.concat(F.slice(digits, 1, 2), _decimal(F.slice(digits, 3, 13), permute)))
+
+    def change(digits: Column) -> Column:
+        return F.concat(F.slice(digits, 1, 2), _decimal(F.slice(digits, 3, 13), permute))
+
+    return _with_digits(value, change)
 
 
 def _social_security(value: Column, permute: Feistel) -> Column:
@@ -155,8 +159,9 @@ def _social_security(value: Column, permute: Feistel) -> Column:
         return F.array(F.when(parts[0] >= 666, parts[0] + step).otherwise(parts[0]), parts[1], parts[2])
 
     gapless = skipping_666(F.split(value, "-").cast("array<bigint>"), -1)
-    permuted = let(_within(gapless, F.lit([1, 1, 1]), F.lit([898, 99, 9999]), permute), lambda new: skipping_666(new, 1))
-    return let(permuted, lambda parts: F.format_string("%03d-%02d-%04d", parts[0], parts[1], parts[2]))
+    permuted = _within(gapless, F.lit([1, 1, 1]), F.lit([898, 99, 9999]), permute)
+    valid = let(permuted, lambda parts: skipping_666(parts, 1))
+    return let(valid, lambda parts: F.format_string("%03d-%02d-%04d", parts[0], parts[1], parts[2]))
 
 
 def _ip_address(value: Column, permute: Feistel) -> Column:
@@ -206,7 +211,7 @@ FORMATS = {
         rf"(?!{_LETTER_OR_DIGIT})",
         _iban,
     ),
-    "card": Format(rf"{_BEFORE}[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_AFTER}", _card),
+    "card": Format(_BEFORE + r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _AFTER, _card),
     "north_american_phone": Format(
         rf"{_BEFORE}(?:(?:\+1[ .-]?)?\(\d{{3}}\) ?\d{{3}}[ .-]|\+1(?:[ .-]?\d{{3}}){{2}}[ .-]?"
         rf"|(?:1[.-])?(?:[2-9]\d\d[ .-]){{2}})\d{{4}}{_AFTER}",

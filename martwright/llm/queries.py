@@ -120,7 +120,7 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with email and IP addresses, dates, and card, account, phone and social security numbers replaced."""
+    """All documents, with pseudonyms for addresses, dates and card, account, phone and social security numbers."""
     return without_personal_data(read_table(spark, folder, "documents"))
 
 
