@@ -9,7 +9,7 @@ each fingerprint has to visit, and the levels below are built and searched in th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,7 +24,10 @@ from martwright.session import shuffle_partitions
 SHARD_ROWS = 2_000_000
 
 _FAN_OUT = 4
+
+# These bound the nodes that a search holds open, within a shard and above the shards.
 _PROBES_AT_ONCE = 512
+_ROUTED_AT_ONCE = 2048
 
 
 class GrayIndex:
@@ -107,7 +110,7 @@ def _visits(sharded: DataFrame, radius: int) -> DataFrame:
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard_of_leaf, index = upper_levels.value
-        for batch in batches:
+        for batch in chain.from_iterable(pa.table(whole).to_batches(_ROUTED_AT_ONCE) for whole in batches):
             values, homes, ranks = (batch[name].to_numpy() for name in ("fingerprint", "shard", "rank"))
             row, leaf = index.search(values, radius)
             target = shard_of_leaf[leaf]
@@ -124,7 +127,7 @@ def _visits(sharded: DataFrame, radius: int) -> DataFrame:
 
 
 def _in_handfuls(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The values of all arrays, ``_PROBES_AT_ONCE`` at a time, which bounds the nodes that a search holds open."""
+    """The values of all arrays, ``_PROBES_AT_ONCE`` at a time."""
     waiting = np.empty(0, np.int64)
     for values in arrays:
         waiting = np.concatenate((waiting, values))
