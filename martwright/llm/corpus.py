@@ -13,6 +13,9 @@ from martwright.session import default_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The most rows that ``join_few`` broadcasts: 64 bits each.
+_BITMAP_WORDS = 1 << 20
+
 ROW_KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 
 
@@ -50,6 +53,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(computed_once(summary, key, F.col(key)), key, how)
 
 
+def join_few(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join a corpus on ``row_key`` with what is wanted of a small share of its rows, without shuffling all its text.
+
+    A bitmap of the wanted keys' hashes stops most other rows where they are read. Its size is fixed, so beyond some
+    ten million wanted rows it lets ever more through, until this is the plain join.
+    """
+    wanted, slot = stored(wanted, "wanted-rows"), F.xxhash64("row_key")
+    word, bit = F.pmod(F.shiftright(slot, 6), _BITMAP_WORDS), F.call_function("shiftleft", F.expr("1L"), slot % 64)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return texts.join(F.broadcast(bitmap), marked, "left_semi").join(wanted, "row_key")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

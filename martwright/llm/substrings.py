@@ -9,7 +9,8 @@ matching statistics, and those that reach the window's length are the spans to r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from martwright.llm.batches import map_texts, members_of, offsets_of, utf8_of
-from martwright.llm.corpus import ROW_KEY_TYPE, join_summary, row_key, stored, whole_text
+from martwright.llm.corpus import ROW_KEY_TYPE, join_few, join_summary, row_key, stored, whole_text
 from martwright.llm.fm_index import FmIndex
 from martwright.session import shuffle_partitions
 
@@ -82,7 +83,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
 
     columns = f"row_key {ROW_KEY_TYPE}, start int, size int, anchor bigint, digest bigint"
     passages = stored(map_texts(texts, passages_of, columns), "passages")
-    holders = passages.groupBy("anchor").agg(F.min("row_key.doc_id").alias("low"), F.max("row_key.doc_id").alias("high"))
+    holder = F.col("row_key.doc_id")
+    holders = passages.groupBy("anchor").agg(F.min(holder).alias("low"), F.max(holder).alias("high"))
     return stored(join_summary(passages, holders.where("low < high"), "anchor"), "shared-passages")
 
 
@@ -112,11 +114,13 @@ def _without_crowds(passages: DataFrame, texts: DataFrame, window: int, anchor_p
     crowded = stored(variety.where(F.col("passages") > anchor_passages).select("anchor"), "crowded-anchors")
     if crowded.isEmpty():
         return passages
-    in_crowds = _with_words(passages.join(crowded, "anchor", "left_semi"), texts, carried=[])
+    in_crowds = _with_words(passages.join(crowded, "anchor", "left_semi"), texts, [], join_few)
     return passages.join(crowded, "anchor", "left_anti").unionByName(_shared_passages(in_crowds, window, window))
 
 
-def _with_words(passages: DataFrame, texts: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _with_words(
+    passages: DataFrame, texts: DataFrame, carried: Sequence[str], join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     """``row_key``, ``start``, ``size`` and the carried columns of passages, with their words as ``text``."""
     passages = passages.select("row_key", "start", "size", *carried)
     fields = passages.columns[1:]
@@ -130,7 +134,7 @@ def _with_words(passages: DataFrame, texts: DataFrame, carried: Sequence[str]) -
 
     wanted = passages.groupBy("row_key").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
     columns = ", ".join(f"{name} {kind}" for name, kind in [*passages.dtypes, ("text", "string")])
-    return map_texts(join_summary(texts, wanted, "row_key"), words_of, columns)
+    return map_texts(join(texts, wanted), words_of, columns)
 
 
 def _matches(passages: DataFrame, texts: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -139,17 +143,18 @@ def _matches(passages: DataFrame, texts: DataFrame, window: int, shard_words: in
     However many copies a passage has, two travel. The first is indexed, and the last is streamed for the rest.
     """
     copy = F.struct("row_key", "start", "size")
-    distinct = passages.groupBy("anchor", "digest", "low", "high").agg(F.min(copy).alias("a"), F.max(copy).alias("z"))
-    distinct = stored(distinct, "distinct-passages")
+    copies = passages.groupBy("anchor", "digest", "low", "high")
+    distinct = stored(copies.agg(F.min(copy).alias("first"), F.max(copy).alias("last")), "distinct-passages")
     # A passage has one and a half windows' words on average, and two copies of it may travel.
     tasks = shuffle_partitions(texts.sparkSession)
     shards = tasks * (1 + distinct.count() * 3 * window // (tasks * shard_words))
-    travellers = distinct.selectExpr(
-        "*", "a.row_key.doc_id AS first_holder", "inline(if(z.row_key.doc_id > a.row_key.doc_id, array(a, z), array(a)))"
-    ).selectExpr(
+    ends = "inline(if(last.row_key.doc_id > first.row_key.doc_id, array(first, last), array(first)))"
+    travellers = distinct.selectExpr("*", "first.row_key.doc_id AS first_holder", ends).selectExpr(
         "*", "row_key.doc_id = first_holder AND first_holder < high AS indexed", "row_key.doc_id > low AS streamed"
     )
-    routed = _with_words(travellers, texts, ["anchor", "digest", "first_holder", "indexed", "streamed"]).selectExpr(
+    # Spark reads this shuffle of the texts a second time when the spans are cut out.
+    carried, join = ["anchor", "digest", "first_holder", "indexed", "streamed"], partial(join_summary, key="row_key")
+    routed = _with_words(travellers, texts, carried, join).selectExpr(
         "* EXCEPT (row_key, start)", "row_key.doc_id", f"int(pmod(xxhash64(anchor), {shards})) AS shard"
     )
 
@@ -166,9 +171,9 @@ def _matches(passages: DataFrame, texts: DataFrame, window: int, shard_words: in
         starts = np.flatnonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
         row = np.searchsorted(offsets, starts, "right") - 1
         found, start = shard.drop_columns("text").take(row), starts - offsets[row]
-        kept = {name: found[name] for name in ("anchor", "digest", "first_holder")}
-        is_first = pc.equal(found["doc_id"], found["first_holder"])
-        return pa.table(kept | {"for_first_holder": is_first, "match_start": start, "match_end": start + lengths[starts]})
+        passage = {name: found[name] for name in ("anchor", "digest", "first_holder")}
+        span = {"match_start": start, "match_end": start + lengths[starts]}
+        return pa.table({**passage, "for_first_holder": pc.equal(found["doc_id"], found["first_holder"]), **span})
 
     columns = "anchor long, digest long, first_holder long, for_first_holder boolean, match_start long, match_end long"
     return routed.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(search_shard, columns)
