@@ -53,17 +53,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(computed_once(summary, key, F.col(key)), key, how)
 
 
-def join_few(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join a corpus on ``row_key`` with what is wanted of a small share of its rows, without shuffling all its text.
+def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join that only a small share of ``rows`` survives, without shuffling all of them.
 
     A bitmap of the wanted keys' hashes stops most other rows where they are read. Its size is fixed, so beyond some
-    ten million wanted rows it lets ever more through, until this is the plain join.
+    ten million wanted keys it lets ever more through, until this is the plain join.
     """
-    wanted, slot = stored(wanted, "wanted-rows"), F.xxhash64("row_key")
+    wanted, slot = stored(wanted, "wanted-keys"), F.xxhash64(key)
     word, bit = F.pmod(F.shiftright(slot, 6), _BITMAP_WORDS), F.call_function("shiftleft", F.expr("1L"), slot % 64)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return texts.join(F.broadcast(bitmap), marked, "left_semi").join(wanted, "row_key")
+    return rows.join(F.broadcast(bitmap), marked, "left_semi").join(wanted, key)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

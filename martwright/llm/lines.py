@@ -14,16 +14,17 @@ Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import boxed, join_summary, let, row_key, stored
+from martwright.llm.corpus import boxed, join_few, join_summary, let, row_key, stored
 
 MAX_EDITS = 1
 
-# Into how many parts a deleted stretch is cut at each step.
+# Into about how many finer deletions each is divided at a step.
 _NARROWING = 32
 
 
@@ -104,21 +105,23 @@ def _stretch(start: Column, length: Column) -> Column:
     return F.when(length > 0, F.substring("line", start + 1, length))
 
 
-def _shared(variants: DataFrame) -> DataFrame:
-    """The variants whose ``key`` another line has too."""
+def _shared_keys(variants: DataFrame) -> DataFrame:
+    """Each ``key`` that the variants of several lines have."""
     holders = variants.groupBy("key").agg((F.min("digest.low") < F.max("digest.low")).alias("shared"))
-    return join_summary(variants, holders.where("shared").select("key"), "key")
+    return holders.where("shared").select("key")
 
 
 def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """``digest``, ``first`` place and text of the few lines that share a coarsest variant with another."""
-    sharing = _shared(distinct.select("digest", "first", F.explode("keys").alias("key")))
-    wanted = sharing.groupBy("first.row_key").agg(F.collect_set(F.struct("digest", "first")).alias("wanted"))
+    """The few lines that share coarsest variants with another: ``digest``, ``first`` place, those ``keys`` and text."""
+    variants = distinct.select("digest", "first", F.explode("keys").alias("key"))
+    shared = join_few(variants, _shared_keys(variants), "key")
+    sharing = shared.groupBy("digest", "first").agg(F.collect_set("key").alias("keys"))
+    wanted = sharing.groupBy("first.row_key").agg(F.collect_list(F.struct("digest", "first", "keys")).alias("wanted"))
 
     def with_lines(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["first"]["line_no"]]))
 
-    fetched = join_summary(texts, wanted, "row_key").select(F.inline(let(F.split("text", "\n"), with_lines)))
+    fetched = join_few(texts, wanted, "row_key").select(F.inline(let(F.split("text", "\n"), with_lines)))
     return stored(fetched.distinct(), "suspect-lines")
 
 
@@ -149,10 +152,11 @@ def _shared_variants(suspects: DataFrame, max_edits: int) -> DataFrame:
         F.struct(frame.alias("frame"), *(part.alias(name) for pair in zip(parts, names) for part, name in zip(*pair)))
         for frame, parts in _coarsest_deletions(max_edits)
     ]
-    deletions = suspects.select("*", F.inline(F.array(*coarsest)))
+    key = _variant_key(F.col("frame"), gaps)
+    deletions = suspects.select("*", F.inline(F.array(*coarsest))).where(F.array_contains("keys", key))
     while True:
-        keyed = _narrowed(deletions, names).withColumn("key", _variant_key(F.col("frame"), gaps))
-        variants = stored(_shared(keyed.drop("line")), "line-variants")
+        keyed = _narrowed(deletions, names).withColumn("key", key).drop("line", "keys")
+        variants = stored(join_summary(keyed, _shared_keys(keyed), "key"), "line-variants")
         if variants.where(" OR ".join(f"{end} - {start} > 1" for start, end, _ in names)).isEmpty():
             return variants
         deletions = variants.join(suspects.drop("first"), "digest")
@@ -160,11 +164,11 @@ def _shared_variants(suspects: DataFrame, max_edits: int) -> DataFrame:
 
 def _narrowed(deletions: DataFrame, names: list[tuple[str, str, str]]) -> DataFrame:
     """Replace each gap by each of its parts. Edits stay in order, and one column holds one blank at most."""
-    previous = "-1"
+    previous, parts = "-1", math.ceil(_NARROWING ** (1 / len(names)))
     for start, end, blank in names:
         deletions = (
             deletions.where(f"{start} < {end}")
-            .withColumn("step", F.expr(f"int(ceil(({end} - {start}) / {_NARROWING}))"))
+            .withColumn("step", F.expr(f"int(ceil(({end} - {start}) / {parts}))"))
             .withColumn(start, F.expr(f"explode(sequence({start}, {end} - 1, step))"))
             .withColumn(end, F.expr(f"least({end}, {start} + step)"))
             .where(f"{start} > {previous} OR {start} = {previous} AND {end} - {start} > {blank}")

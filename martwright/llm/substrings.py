@@ -10,7 +10,6 @@ matching statistics, and those that reach the window's length are the spans to r
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +118,7 @@ def _without_crowds(passages: DataFrame, texts: DataFrame, window: int, anchor_p
 
 
 def _with_words(
-    passages: DataFrame, texts: DataFrame, carried: Sequence[str], join: Callable[[DataFrame, DataFrame], DataFrame]
+    passages: DataFrame, texts: DataFrame, carried: Sequence[str], join: Callable[..., DataFrame]
 ) -> DataFrame:
     """``row_key``, ``start``, ``size`` and the carried columns of passages, with their words as ``text``."""
     passages = passages.select("row_key", "start", "size", *carried)
@@ -134,7 +133,7 @@ def _with_words(
 
     wanted = passages.groupBy("row_key").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
     columns = ", ".join(f"{name} {kind}" for name, kind in [*passages.dtypes, ("text", "string")])
-    return map_texts(join(texts, wanted), words_of, columns)
+    return map_texts(join(texts, wanted, "row_key"), words_of, columns)
 
 
 def _matches(passages: DataFrame, texts: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -152,9 +151,9 @@ def _matches(passages: DataFrame, texts: DataFrame, window: int, shard_words: in
     travellers = distinct.selectExpr("*", "first.row_key.doc_id AS first_holder", ends).selectExpr(
         "*", "row_key.doc_id = first_holder AND first_holder < high AS indexed", "row_key.doc_id > low AS streamed"
     )
+    carried = ["anchor", "digest", "first_holder", "indexed", "streamed"]
     # Spark reads this shuffle of the texts a second time when the spans are cut out.
-    carried, join = ["anchor", "digest", "first_holder", "indexed", "streamed"], partial(join_summary, key="row_key")
-    routed = _with_words(travellers, texts, carried, join).selectExpr(
+    routed = _with_words(travellers, texts, carried, join_summary).selectExpr(
         "* EXCEPT (row_key, start)", "row_key.doc_id", f"int(pmod(xxhash64(anchor), {shards})) AS shard"
     )
 
