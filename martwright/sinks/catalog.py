@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import functions as F
 
 from martwright.schema import CORE_TABLES, SIDE_OUTPUTS, Table, ddl
+from martwright.sinks.database import Database
 from martwright.sinks.warehouse import SETTING, Warehouse, WarehouseError
 
 LOADED_TABLES = (*CORE_TABLES, *SIDE_OUTPUTS)
@@ -57,18 +58,19 @@ def register(warehouse: Warehouse, table: Table, database: str) -> str:
 def export(warehouse: Warehouse, table: Table, namespace: str, provider: str) -> str:
     """Copy a table, in its layout, into a catalog of another table format, and return its name there.
 
-    An existing copy is replaced, which needs a catalog that can replace tables, such as Iceberg's.
+    An existing copy gets the new rows and keeps its definition. To load such tables drop by drop instead of
+    copying them whole, see ``martwright.plans.in_catalog``.
     """
     name = f"{namespace}.{table.name}"
+    if warehouse.spark.catalog.tableExists(name):
+        Database(warehouse.spark, namespace).overwrite(table, warehouse.read(table))
+        return name
     writer = warehouse.read(table).writeTo(name).using(provider)
     if table.bucket_by:
         writer = writer.partitionedBy(F.partitioning.bucket(table.buckets, table.bucket_by))
     elif table.partition_by:
         writer = writer.partitionedBy(F.col(table.partition_by))
-    if warehouse.spark.catalog.tableExists(name):
-        writer.replace()
-    else:
-        writer.create()
+    writer.create()
     return name
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.schema import Table
 from martwright.sinks.changes import conformed
-from martwright.sinks.folders import in_partitions, partitions_of
+from martwright.sinks.warehouse import WarehouseError
 from martwright.sources.literals import no_rows, one_row
 
 _COMPLETE = "complete"
@@ -55,21 +55,22 @@ class Database:
             self.spark.sql(f"DROP TABLE {staged}")
 
     def append_once(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Add the rows of a named ``load`` to a partitioned table, or on a repeat only those that didn't arrive.
+        """Add the rows of a named ``load``, or on a repeat only those that didn't arrive.
 
-        The table may rightly hold equal rows already. Those few are logged first, so that a repeat can tell
-        them from its own. ``rows`` is read several times.
+        The size that the table is to reach is logged first. Counting reads no column, and stored rows
+        are compared only after a stop in the midst of moving files. ``rows`` is read several times.
         """
-        log = Table(f"{table.name}_loads", table.columns | {"load": "string", "is_row": "boolean"})
-        row = F.struct(*table.columns).alias("row")
-        stored = conformed(self.read(table).where(in_partitions(table, partitions_of(table, rows))), table.columns)
-        equal = stored.select(row).join(rows.select(row), "row", "left_semi").select("row.*")
-        logged = self.read(log).where(F.col("load") == load)
-        if logged.isEmpty():
-            begun = one_row(self.spark, log.columns, load=load, is_row=False)
-            self.append(log, begun.union(equal.select("*", F.lit(load), F.lit(True))).hint("rebalance"))
-        else:
-            rows = rows.unionByName(logged.where("is_row").select(*table.columns)).exceptAll(equal)
+        log = Table(f"{table.name}_loads", {"load": "string", "rows_after": "bigint"})
+        stored, added = self.read(table).count(), rows.count()
+        logged = self.read(log).where(F.col("load") == load).first()
+        if logged is None:
+            self.append(log, one_row(self.spark, log.columns, load=load, rows_after=stored + added))
+        elif (lacking := logged.rows_after - stored) <= 0:
+            return
+        elif lacking != added:
+            rows = rows.exceptAll(conformed(self.read(table), dict(rows.dtypes)))
+            if rows.count() != lacking:
+                raise WarehouseError(f"can't tell which {lacking} rows of load {load} are missing from {table.name}")
         self.append(table, rows)
 
     def _name(self, table: Table, prefix: str = "") -> str:

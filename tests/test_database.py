@@ -6,6 +6,7 @@ from martwright.plans.control import read_mark
 from martwright.plans.in_catalog import catch_up_in_catalog
 from martwright.schema import CALENDAR, DIM_USERS, FACT_ORDERS, LOAD_MARKS, QUARANTINED_USERS, REJECTED_ORDERS
 from martwright.sinks.database import Database
+from martwright.sinks.warehouse import WarehouseError
 from martwright.sources.landing import Landing
 from tests.comparing import column
 from tests.shop import FEB, JAN, SHOP_DROPS, fact, write_drop
@@ -44,14 +45,25 @@ def test_a_run_that_stops_before_its_commit_is_finished_without_doubles(spark, d
     assert database.read(QUARANTINED_USERS).count() == 1 and database.read(CALENDAR).count() == 29
 
 
-def test_half_an_append_is_completed_even_where_equal_facts_were_stored(database, rows_of):
+def test_half_an_append_is_completed_or_refused_but_never_doubled(database, rows_of, monkeypatch):
     def facts(*ids):
         return rows_of(FACT_ORDERS, *(fact(number, 20240101) for number in ids))
 
-    facts(1, 9).write.saveAsTable(f"{database.name}.fact_orders")
-    stored_files = set(database.read(FACT_ORDERS).inputFiles())
-    database.append_once(FACT_ORDERS, facts(1, 2).limit(1), "first")
+    def append_only_even_ids(self, table, rows):
+        append(self, table, rows.where("order_id % 2 = 0") if table is FACT_ORDERS else rows)
+
+    def stop_halfway(load, *ids):
+        with monkeypatch.context() as patch:
+            patch.setattr(Database, "append", append_only_even_ids)
+            database.append_once(FACT_ORDERS, facts(*ids), load)
+
+    facts(2, 9).write.saveAsTable(f"{database.name}.fact_orders")
+    append, stored_files = Database.append, set(database.read(FACT_ORDERS).inputFiles())
+    stop_halfway("first", 1, 1, 2)
     for _ in range(2):
         database.append_once(FACT_ORDERS, facts(1, 1, 2), "first")
-    assert column(database.read(FACT_ORDERS), "order_id") == [1, 1, 1, 2, 9]
+    assert column(database.read(FACT_ORDERS), "order_id") == [1, 1, 2, 2, 9]
     assert stored_files < set(database.read(FACT_ORDERS).inputFiles())
+    stop_halfway("second", 4, 9)
+    with pytest.raises(WarehouseError, match="which 1 rows"):
+        database.append_once(FACT_ORDERS, facts(4, 9), "second")

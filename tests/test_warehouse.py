@@ -192,3 +192,5 @@ def test_an_exported_table_keeps_its_rows_and_layout(spark, warehouse, users):
     name = catalog.export(warehouse, DIM_USERS, "exported", "parquet")
     assert bag(spark.table(name)) == bag(users)
     assert [found.name for found in spark.catalog.listColumns(name) if found.isBucket] == ["user_sk"]
+    warehouse.publish(replace(DIM_USERS, users.where("user_id = 7")))
+    assert column(spark.table(catalog.export(warehouse, DIM_USERS, "exported", "parquet")), "user_id") == [7]
