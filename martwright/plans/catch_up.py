@@ -84,7 +84,8 @@ def _load_drops(warehouse: Warehouse, landing: Landing, name: str, days: Sequenc
         if park_orders:
             parked = warehouse.read(PARKED_ORDERS).withColumns({"source": F.lit(name), "was_parked": F.lit(True)})
             orders = orders.unionByName(parked)
-        with cached(resolve_orders_by_drop(orders, *timelines, wait_from=days[0] if park_orders else None)) as resolved:
+        resolved = resolve_orders_by_drop(orders, *timelines, wait_from=days[0] if park_orders else None)
+        with cached(resolved, fill=False):
             admitted = admit(warehouse, name, order_files, resolved.where("NOT was_parked"), merged_from=days[0])
             due = resolved.where(F.col("was_parked") | of_drops(admitted.days))
             with warehouse.transaction(admitted.receipts):

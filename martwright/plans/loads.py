@@ -126,7 +126,7 @@ def load_orders(warehouse: Warehouse, delivery: Delivery, name: str = DEFAULT_LO
     with warehouse.transaction():
         for files in delivery.in_order():
             orders = parsed_once(files, name, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS))
-            with cached(resolve_against(warehouse, orders)) as resolved:
+            with cached(resolve_against(warehouse, orders), fill=False) as resolved:
                 admitted = admit(warehouse, name, files, resolved)
                 with warehouse.transaction(admitted.receipts):
                     warehouse.publish(*changes_for_orders(resolved.where(of_drops(admitted.days))))

@@ -68,8 +68,9 @@ def contents_of(orders: DataFrame, days: Iterable[date | None]) -> dict[date | N
 
 
 def of_drops(days: Sequence[date | None]) -> Column:
-    """Whether a row's ``drop_date`` is one of these; never null."""
-    return F.when(F.isnull("drop_date"), None in days).otherwise(F.col("drop_date").isin(list(filter(None, days))))
+    """Whether a row's ``drop_date`` is one of these: never null, and in a form that Parquet can skip row groups by."""
+    dated = F.isnotnull("drop_date") & F.col("drop_date").isin(list(filter(None, days)))
+    return dated | F.isnull("drop_date") if None in days else dated
 
 
 def admit(
@@ -78,10 +79,10 @@ def admit(
     """Decide from a delivery's ``orders`` which of its drops are new, and report those that are skipped."""
     receipts, admitted = receipts_of(warehouse, name), Admission([], {}, [])
     for day, content in contents_of(orders, delivery.days).items():
-        loaded = {receipt.content for key, receipt in receipts.items() if day in (key, None)}
-        if content in loaded:
+        # Two drops may well hold equal rows, but a file outside any drop is a copy of whatever equals it.
+        if any(receipt.content == content for key, receipt in receipts.items() if not day or key in (day, content)):
             admitted.skipped.extend(path for path in delivery.paths if drop_of(path) == day)
-        elif day and loaded - {NO_ROWS}:
+        elif day in receipts and receipts[day].content != NO_ROWS:
             raise ChangedDelivery(f"the orders of {day} were loaded with other rows; reload, backfill or correct them")
         else:
             admitted.days.append(day)

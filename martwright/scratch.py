@@ -77,18 +77,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Keep rows in executor memory or on disk while several actions read them; lost blocks are recomputed.
 
-    The cache is filled at once. Readers that start together would otherwise each compute the rows,
-    and would plan their joins without knowing how many there are. Someone else's cache is left alone.
+    The cache is filled at once. Readers that start together would otherwise each compute the rows, and would plan
+    their joins without knowing how many there are. A caller whose first action reads all rows can do without that.
+    Someone else's cache is left alone.
     """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:
         with default_settings(rows.sparkSession, _CACHE_SETTINGS):
-            rows.persist().select().write.format("noop").mode("append").save()
+            rows.persist()
+            if fill:
+                rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -123,6 +123,8 @@ def test_undated_files_are_known_by_their_content_and_merged_in_the_order_given(
     for number in (1, 2, 1):
         (tmp_path / "orders.csv").write_text(f"id,user_id,product_id\n{number},1,1\n")
         loads.load_orders(warehouse, Delivery.of(spark, ORDERS, [f"{tmp_path}/orders.csv"]))
+    write_drop(landing.base, APR, orders=[{"id": 2, "user_id": 1, "product_id": 1}])
+    assert loads.load_orders(warehouse, landing.delivery(ORDERS, [APR]))
     assert column(warehouse.read(DIM_USERS), "name") == ["Ansa"]
     assert column(warehouse.read(FACT_ORDERS), "order_id") == [1, 2]
 
