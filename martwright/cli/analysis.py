@@ -26,7 +26,7 @@ from martwright.operators.star import Star
 from martwright.plans.totals import refresh_totals
 from martwright.quality import raw_files
 from martwright.quality.drops import cast_losses, column_profile, for_each_feed, lateness, repeated_ids
-from martwright.quality.health import drop_health
+from martwright.quality.health import health_of
 from martwright.quality.integrity import integrity_violations
 from martwright.reports import customers, orders, products, revenue, snapshots
 from martwright.schema import FEEDS, ORDERS, PRODUCTS, USERS, Feed
@@ -64,7 +64,7 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 DROP_REPORTS: dict[str, Callable[[Mapping[Feed, DataFrame]], DataFrame]] = {
     "profile": partial(for_each_feed, column_profile),
-    "health": partial(for_each_feed, drop_health),
+    "health": health_of,
     "repeated-ids": partial(for_each_feed, repeated_ids),
     "cast-losses": partial(for_each_feed, cast_losses),
     "lateness": lambda drops: lateness(drops[ORDERS]),

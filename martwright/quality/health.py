@@ -5,17 +5,25 @@ This matters most for users: a column that arrives blank would overwrite every s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.quality.drops import for_each_feed
 from martwright.schema import Feed
 
 LEAST_PERCENT_KEPT = 70
 
 
+def health_of(drops: Mapping[Feed, DataFrame]) -> DataFrame:
+    """``drop_health`` per ``feed``, for every drop in which any feed has a row."""
+    dates = reduce(DataFrame.unionByName, (rows.select("drop_date") for rows in drops.values()))
+    return for_each_feed(partial(drop_health, days=[day for (day,) in dates.distinct().collect()]), drops)
+
+
 def drop_health(
     feed: Feed, rows: DataFrame, days: Sequence[date], least_percent: int = LEAST_PERCENT_KEPT
 ) -> DataFrame:

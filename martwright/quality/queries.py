@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.facts import rejects_of
 from martwright.quality import drops, raw_files
-from martwright.quality.health import drop_health
+from martwright.quality.health import health_of
 from martwright.quality.integrity import integrity_violations
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FEEDS, ORDERS, PRODUCTS, REJECTED_ORDERS, USERS, Feed
 from martwright.sources import lines
@@ -85,9 +83,7 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_health_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether any drop is much smaller, or any of its columns much emptier, than in the drop before."""
-    archive = Archive(spark, folder)
-    days = [day for (day,) in archive.drop_dates().distinct().collect()]
-    return drops.for_each_feed(partial(drop_health, days=days), _all_drops(archive))
+    return health_of(_all_drops(Archive(spark, folder)))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
