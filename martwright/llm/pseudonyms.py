@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.corpus import let
 from martwright.llm.feistel import Feistel
+from martwright.operators.calendar import MONTH_NAMES
 
 # The countries whose international bank account numbers have each length.
 IBAN_LENGTHS = {
@@ -37,14 +38,14 @@ IBAN_LENGTHS = {
 FIRST_DAY = date(1900, 1, 1)
 DAY_BASES = (4297, 17)
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# How dates are found, and the Spark pattern that reads and writes each spelling.
+_MONTH = "|".join(MONTH_NAMES)
+# How dates are found, with a group for each of their three parts, and the Spark pattern that writes each spelling.
 DATE_SPELLINGS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
-    rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+    r"(\d{4})-(\d\d)-(\d\d)": "yyyy-MM-dd",
+    r"(\d\d)/(\d\d)/(\d{4})": "MM/dd/yyyy",
+    r"(\d\d)\.(\d\d)\.(\d{4})": "dd.MM.yyyy",
+    rf"({_MONTH}) ([1-9]\d?), (\d{{4}})": "MMMM d, yyyy",
+    rf"([1-9]\d?) ({_MONTH}) (\d{{4}})": "d MMMM yyyy",
 }
 
 _DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Za-z]"
@@ -178,7 +179,7 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
 def _date(value: Column, permute: Feistel) -> Column:
     """The day is read and written without a time zone, so that the session's doesn't matter."""
     spellings = [(value.rlike(f"^{pattern}$"), spelling) for pattern, spelling in DATE_SPELLINGS.items()]
-    read = F.coalesce(*(F.when(fits, F.try_to_date(value, spelling)) for fits, spelling in spellings))
+    read = F.coalesce(*(_day_in(value, pattern, spelling) for pattern, spelling in DATE_SPELLINGS.items()))
     many, few = DAY_BASES
 
     def written(day: Column) -> Column:
@@ -192,6 +193,14 @@ def _date(value: Column, permute: Feistel) -> Column:
     return let(F.datediff(read, F.lit(FIRST_DAY)), change)
 
 
+def _day_in(value: Column, pattern: str, spelling: str) -> Column:
+    """The day that a value of this spelling names; null for another spelling and for a day that doesn't exist."""
+    groups = sorted("yMd", key=spelling.index)
+    year, month, day = (F.regexp_extract(value, f"^{pattern}$", groups.index(part) + 1) for part in "yMd")
+    number = F.array_position(F.lit(MONTH_NAMES), month) if "MMMM" in spelling else month
+    return F.concat_ws("-", year, number, day).try_cast("date")
+
+
 def _spelt(day: Column, spelling: str) -> Column:
     """``date_format`` goes through an instant, and some zones have skipped a day; the CSV writer doesn't."""
     return F.to_csv(F.struct(day.alias("day")), {"dateFormat": spelling, "sep": "\t"})
