@@ -9,11 +9,10 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import byte_lengths, cut_bytes, flat_bytes, map_texts, offsets_of, utf8_of
+from martwright.llm.batches import byte_lengths, cut_bytes, flat_bytes, map_texts, offsets_of
 from martwright.llm.corpus import whole_text
 from martwright.llm.pre_tokens import slice_offsets
 from martwright.llm.vocabularies import ID_TYPE, IdCache
@@ -72,14 +71,12 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The packed ``ids`` and the token ``offsets`` of each text. Equal slices are merged once."""
         data, text_offsets = flat_bytes(texts)
-        cuts = slice_offsets(data, text_offsets)
-        slices = pc.dictionary_encode(cut_bytes(data, cuts))
-        merged = pa.array(self._cache.ids_of(utf8_of(slices.dictionary)), pa.large_binary())
-        packed, packed_offsets = flat_bytes(merged.take(slices.indices))
-        ids, firsts = packed.view(ID_TYPE), packed_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+        encoded = self._cache.ids_of_texts(data, text_offsets, slice_offsets(data, text_offsets))
+        packed, packed_offsets = flat_bytes(encoded)
+        ids, firsts = packed.view(ID_TYPE), packed_offsets // ID_TYPE.itemsize
         starts = offsets_of(self._token_sizes.take(ids))[:-1] - np.repeat(text_offsets[:-1], np.diff(firsts))
         offsets = pa.ListArray.from_arrays(firsts.astype(np.int32), starts.astype(np.int32))
-        return {"ids": cut_bytes(ids, firsts), "offsets": offsets}
+        return {"ids": encoded, "offsets": offsets}
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each value of packed ids."""
@@ -97,7 +94,7 @@ class BytePairCodec:
             return pack("<I", whole)
         # Tokens are linked through their edges; a token that has been swallowed ends at 0.
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        pairs = [(rank, n, n + 1, n + 2) for n in range(size - 1) if (rank := rank_of(piece[n : n + 2])) is not None]
         heapify(pairs)
         while pairs:
             _, start, middle, end = heappop(pairs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.llm.batches import cut_bytes, map_texts, members_of, offsets_of, reach_workers, utf8_of
+from martwright.llm.batches import cut_bytes, flat_bytes, map_texts, members_of, offsets_of, reach_workers
 from martwright.llm.bin_completion import complete_bins
 from martwright.llm.corpus import stored, whole_text
 from martwright.llm.vocabularies import ID_TYPE, text_encoder
@@ -35,15 +35,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for a token at least")
-    end = np.array(end_id, ID_TYPE).tobytes()
 
     def pieces_of(batch: pa.RecordBatch) -> dict[str, object]:
-        encoded = text_encoder(tokenizer_path).ids_of(utf8_of(batch["text"]))
-        sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize + 1
+        packed, offsets = flat_bytes(text_encoder(tokenizer_path).ids_of(batch["text"]))
+        ended = np.insert(packed.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize, end_id)
+        sizes = np.diff(offsets) // ID_TYPE.itemsize + 1
         row, piece = members_of(-(-sizes // capacity))
         length = np.minimum(sizes[row] - piece * capacity, capacity)
-        ids = cut_bytes(np.frombuffer(end.join(encoded) + end, ID_TYPE), offsets_of(length))
-        doc_id = batch["doc_id"].take(row)
+        doc_id, ids = batch["doc_id"].take(row), cut_bytes(ended, offsets_of(length))
         return {"doc_id": doc_id, "piece": piece, "start": piece * capacity, "length": length, "ids": ids}
 
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

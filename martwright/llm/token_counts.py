@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import map_texts, per_text, utf8_of
+from martwright.llm.batches import byte_lengths, map_texts, per_text
 from martwright.llm.corpus import stored, whole_text
 from martwright.llm.vocabularies import ID_TYPE, TextEncoder, text_encoder
 from martwright.session import shuffle_partitions
@@ -39,7 +39,7 @@ def count_tokens(
         raise ValueError("the overlap must be positive and no longer than a chunk")
 
     def count_whole(texts: pa.Array) -> np.ndarray:
-        return np.fromiter(map(len, text_encoder(tokenizer_path).ids_of(utf8_of(texts))), np.int64) // ID_TYPE.itemsize
+        return byte_lengths(text_encoder(tokenizer_path).ids_of(texts)) // ID_TYPE.itemsize
 
     # A text of one chunk has no seam and is counted where it is read. Only longer ones are kept and dealt out.
     text = F.col("text")

@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable
+from enum import Enum, auto
 from functools import lru_cache
-from itertools import compress, count, islice, pairwise
+from itertools import accumulate, compress, count, islice, pairwise
 from operator import itemgetter, not_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
-from martwright.llm.batches import offsets_of
+from martwright.llm.batches import cut_bytes, flat_bytes, utf8_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -22,12 +26,21 @@ ID_TYPE = np.dtype("<u4")
 
 # About 150 MB per worker when full.
 CACHED_WORDS = 1 << 20
+_LONGEST_CACHED_WORD = 64
 
 # The pattern by which tokenizers with word-end marks find words and drop all white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# A space before a character that is no white space. The listed bytes begin all wider white space in UTF-8.
-_SPACE_BEFORE_WORD = re.compile(rb" (?=[^\s\xc2\xe1-\xe3])")
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_WHITE = _byte_set(string.whitespace.encode())
+_LETTERS = _byte_set(string.ascii_letters.encode())
+_STOPS = _byte_set(b".,")
+# The bytes with which white space begins in UTF-8.
+_MAYBE_WHITE = _WHITE | _byte_set(b"\xc2\xe1\xe2\xe3")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -45,6 +58,13 @@ class IdCache:
         self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
+    def ids_of_texts(self, data: np.ndarray, text_offsets: np.ndarray, word_offsets: np.ndarray) -> pa.Array:
+        """The packed ids of texts that lie end to end, cut into words. Equal words are looked up once."""
+        words = pc.dictionary_encode(cut_bytes(data, word_offsets))
+        distinct = pa.array(self.ids_of(utf8_of(words.dictionary)), pa.large_binary())
+        ids, offsets = flat_bytes(distinct.take(words.indices))
+        return cut_bytes(ids, offsets[np.searchsorted(word_offsets, text_offsets)])
+
     def ids_of(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word. All unknown ones are encoded in one call."""
         found = list(map(self._known.get, words))
@@ -56,15 +76,15 @@ class IdCache:
                 found[place] = learnt[words[place]]
             if len(self._known) + len(learnt) > self._capacity:
                 self._known = dict(islice(self._known.items(), self._capacity // 2))
-            self._known.update(item for item in learnt.items() if len(item[0]) <= 64)
+            self._known.update(item for item in learnt.items() if len(item[0]) <= _LONGEST_CACHED_WORD)
         return found
 
 
 class TextEncoder:
     """A ``tokenizers`` file without added special tokens, truncation, padding or dropout.
 
-    The library encodes each pre-token on its own. Where the file's rules prove that a space always begins one,
-    a text is cut there and each word goes through the library only once. Other files get whole texts.
+    The library encodes each pre-token on its own. Where the file's rules prove that one begins, a text is cut
+    into words, and each word goes through the library only once. With unknown rules it gets whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -72,7 +92,7 @@ class TextEncoder:
             rules = json.load(file) | {"truncation": None, "padding": None, "post_processor": None}
         rules["model"].pop("dropout", None)
         self._library = Tokenizer.from_str(json.dumps(rules))
-        self._split = _word_splitter(rules)
+        self._spacing = _spacing_of(rules)
         self._cache = IdCache(self._encode_words)
         self.longest_special = max((len(token["content"]) for token in rules["added_tokens"]), default=0)
 
@@ -80,43 +100,55 @@ class TextEncoder:
         """The library's own result for a text, with each token's offsets and pre-token."""
         return self._library.encode(text, add_special_tokens=False)
 
-    def ids_of(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        heads, words, offsets = [], [], [0]
-        for text in texts:
-            head, *after_spaces = self._split(text)
-            heads.append(np.array(self.with_offsets(head.decode()).ids, ID_TYPE).tobytes() if head else b"")
-            words += after_spaces
-            offsets.append(len(words))
-        ids = self._cache.ids_of(words)
-        return [head + b"".join(ids[start:end]) for head, (start, end) in zip(heads, pairwise(offsets))]
+    def ids_of(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        data, offsets = flat_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[offsets] = True
+        if self._spacing is _Spacing.LEADS_WORDS:
+            cuts[:-2] |= (data[:-1] == ord(" ")) & ~_MAYBE_WHITE.take(data[1:]) & ~cuts[1:-1]
+        elif self._spacing is _Spacing.DROPPED:
+            white = _WHITE.take(data)
+            cuts[1:-1] |= white[1:] | _LETTERS.take(data[:-1]) & _STOPS.take(data[1:])
+            data = np.where(white, np.uint8(ord(" ")), data)
+        return self._cache.ids_of_texts(data, offsets, np.flatnonzero(cuts))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of words that follow a space. The library is fastest on a few hundred of them as one text."""
+        """The library is fastest on a few hundred words as one text; a word that can't follow another starts one."""
+        runs: list[list[str]] = []
+        for word in words:
+            if not runs or len(runs[-1]) == 256 or len(word) < 2 or word[0] != ord(" ") or _MAYBE_WHITE[word[1]]:
+                runs.append([])
+            runs[-1].append(word.decode())
         encoded = []
-        for first in range(0, len(words), 256):
-            spaced = [f" {word.decode()}" for word in words[first : first + 256]]
-            encoding = self.with_offsets("".join(spaced))
+        for run in runs:
+            encoding = self.with_offsets("".join(run))
             token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
-            cuts = np.searchsorted(token_ends, offsets_of(list(map(len, spaced))), "right") * ID_TYPE.itemsize
+            cuts = np.searchsorted(token_ends, list(accumulate(map(len, run), initial=0)), "right") * ID_TYPE.itemsize
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
             encoded += [ids[start:end] for start, end in pairwise(cuts.tolist())]
         return encoded
 
 
-def _word_splitter(rules: dict) -> Callable[[bytes], list[bytes]]:
-    """Cuts a text into its head and the words that can each be encoded alone, after a space."""
+class _Spacing(Enum):
+    """What a tokenizer is known to do with a space."""
+
+    LEADS_WORDS = auto()
+    DROPPED = auto()
+
+
+def _spacing_of(rules: dict) -> _Spacing | None:
     normalizer, splitter = rules["normalizer"] or {"normalizers": []}, rules["pre_tokenizer"] or {}
     normalizers, first = normalizer.get("normalizers", [normalizer]), splitter.get("pretokenizers", [splitter])[0]
     collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     words_only = {"type": "Split", "pattern": {"Regex": _WORDS_ONLY}, "behavior": "Removed", "invert": True}
-    if any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in rules["added_tokens"]):
-        return lambda text: [text]
+    if any(one["lstrip"] or one["rstrip"] or re.search(r"[\s.,]", one["content"]) for one in rules["added_tokens"]):
+        return None
     if first.get("type") == "ByteLevel" and first.get("use_regex", True) and not normalizers:
-        return _SPACE_BEFORE_WORD.split
+        return _Spacing.LEADS_WORDS
     if first == words_only and all(step in ({"type": "NFC"}, {"type": "Lowercase"}, collapse) for step in normalizers):
-        return lambda text: [b"", *text.split()]
-    return lambda text: [text]
+        return _Spacing.DROPPED
+    return None
 
 
 @lru_cache(maxsize=1)
