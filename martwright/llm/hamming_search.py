@@ -126,6 +126,8 @@ class MultiIndex:
                 rows = rows[seen_by[rows] != query]
                 seen_by[rows] = query
                 verified = np.bitwise_count(self._words[rows] ^ words[query]).sum(axis=1, dtype=np.int64)
+                if len(ids) == k:
+                    rows, verified = rows[verified <= distances[-1]], verified[verified <= distances[-1]]
                 ids, distances = np.append(ids, self._ids[rows]), np.append(distances, verified)
                 best = np.lexsort((ids, distances))[:k]
                 ids, distances = ids[best], distances[best]
