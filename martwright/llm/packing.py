@@ -57,27 +57,37 @@ def pack_pieces(
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Other
     columns are carried along, except those two names. Repeated rows each get a place, and no rows give no rows.
 
-    A hash deals the pieces into lots of about ``lot_pieces``, so each lot has the whole corpus's mix of lengths and
-    leaves about one sequence unfilled. A lot is searched for ``effort`` steps per piece, not for a time, and ties go
-    by id, so a rerun or a retried task gives the same sequences.
+    A hash deals the pieces into lots of about ``lot_pieces``, so each lot has the whole corpus's mix of lengths.
+    The emptiest sequences of all lots are then packed again together. A lot is searched for ``effort`` steps per
+    piece, not for a time, and ties go by id, so a rerun or a retried task gives the same sequences.
     """
     reach_workers(pieces.sparkSession)
     boxes = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("box")), "pieces")
-    lots = boxes.count() // lot_pieces + 1
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 32
-        # Only a row that is repeated in masses can overfill a lot. Its copies are then packed in instalments.
-        for lot in _instalments(batches, 2 * lot_pieces):
-            sequences, offsets = _places(pc.struct_field(lot["box"], "length").to_pylist(), capacity, effort)
-            placed = lot.append_column("sequence_id", [sequences + next_sequence]).append_column("offset", [offsets])
-            next_sequence += int(sequences.max()) + 1
-            yield from placed.to_batches()
-
     key = [F.col("box")[name] for name in ("doc_id", "piece", "length")]
-    dealt = boxes.repartitionById(lots, F.hash(*key)).sortWithinPartitions(*key, F.col("box").cast("string"))
-    columns = StructType([*boxes.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.mapInArrow(place, columns).select("box.*", "sequence_id", "offset")
+    columns = StructType([*boxes.schema, *StructType.fromDDL("sequence_id bigint, offset bigint, emptiest boolean")])
+
+    def in_lots(rows: DataFrame, lots: int, first_lot: int) -> DataFrame:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            next_sequence = (first_lot + TaskContext.get().partitionId()) << 32
+            # Only a row that is repeated in masses can overfill a lot. Its copies are then packed in instalments.
+            for lot in _instalments(batches, 2 * lot_pieces):
+                lengths = pc.struct_field(lot["box"], "length").to_pylist()
+                sequences, offsets = _places(lengths, capacity, effort)
+                emptiest = sequences == np.bincount(sequences, lengths).argmin()
+                placed = pa.table([lot["box"], sequences + next_sequence, offsets, emptiest], names=columns.names)
+                next_sequence += int(sequences.max()) + 1
+                yield from placed.to_batches()
+
+        dealt = rows.select("box").repartitionById(lots, F.hash(*key))
+        return dealt.sortWithinPartitions(*key, F.col("box").cast("string")).mapInArrow(place, columns)
+
+    first_lots = boxes.count() // lot_pieces + 1
+    packed = in_lots(boxes, first_lots, 0)
+    if first_lots > 1:
+        packed = stored(packed, "packed-lots")
+        rest = packed.where("emptiest")
+        packed = packed.where("NOT emptiest").union(in_lots(rest, rest.count() // lot_pieces + 1, first_lots))
+    return packed.select("box.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -88,6 +88,11 @@ def test_the_plan_does_not_depend_on_how_the_input_is_split_even_with_a_mass_of_
     assert filled_sequences(one.collect(), 64)
 
 
+def test_the_unfilled_sequences_of_many_lots_are_packed_together(spark):
+    pieces = spark.range(6400).selectExpr("id AS doc_id", "0 AS piece", "8L AS length")
+    assert filled_sequences(pack_pieces(pieces, 64, lot_pieces=300).collect(), 64) == 800
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(PythonException, match="1 to 8 tokens"):
         pack_pieces(spark.sql("SELECT 1L AS doc_id, 0 AS piece, 9L AS length"), 8).collect()
