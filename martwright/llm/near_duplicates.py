@@ -35,8 +35,10 @@ def drop_near_duplicates(
 
     Null ids come last, and equal ids are ordered by a hash of their text.
     """
-    leaders = _with_group_leader(docs, shingle_words, max_distance).where("row_key = leader").select("row_key")
-    return boxed(docs).dropDuplicates(["row_key"]).join(leaders.distinct(), "row_key").select("document.*")
+    leaders = _with_group_leader(docs, shingle_words, max_distance).where("row_key = leader")
+    kept = boxed(docs).join(stored(leaders.groupBy("row_key").count(), "leaders"), "row_key")
+    # Only a leader whose very row is repeated needs a second shuffle.
+    return kept.where("count = 1").unionByName(kept.where("count > 1").dropDuplicates(["row_key"])).select("document.*")
 
 
 def _with_group_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
