@@ -17,16 +17,25 @@ from pyspark.sql.types import StructType
 # Working arrays are many times as large as their text. At this size they stay in the processor's caches.
 PORTION_BYTES = 1 << 20
 
+# A batch is held several times over, in the JVM and in Python, and all of it outside the executor's heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PORTION_BYTES
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from a checkout. A cluster has it installed."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches that Python workers get small, unless the session has chosen a size for them.
+
+    Workers on this machine are also told where the library lies. A cluster has it installed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext.master.startswith("local"):
         spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, object]], columns: str) -> DataFrame:
     """Replace each portion of rows by the ``columns`` that ``compute`` makes of it; ``text`` must not be null."""
-    reach_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(columns)
     schema = to_arrow_schema(result)
 
@@ -40,7 +49,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str,
 
 def per_text(text: Column, compute: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
     """A column of the one number that ``compute`` gives for each text; null is read as the empty text."""
-    reach_workers(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_portion(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([compute(texts[portion]) for portion in portions(texts)]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import offsets_of, reach_workers
+from martwright.llm.batches import offsets_of, prepare_workers
 from martwright.llm.corpus import stored
 from martwright.session import shuffle_partitions
 
@@ -75,7 +75,7 @@ def connecting_links(fingerprints: DataFrame, radius: int, shard_rows: int = SHA
     boils the pairs that it finds down to stars. ``fingerprints`` is read several times.
     """
     spark = fingerprints.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     shards = max(shuffle_partitions(spark), -(-fingerprints.count() // shard_rows))
     rank = gray_rank(F.col("fingerprint"))
     in_order = fingerprints.select("fingerprint").repartitionByRange(shards, rank).sortWithinPartitions(rank)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import flat_bytes, members_of, offsets_of, reach_workers
+from martwright.llm.batches import flat_bytes, members_of, offsets_of, prepare_workers
 from martwright.llm.corpus import join_summary, stored
 
 SHARD_ROWS = 1 << 20
@@ -52,7 +52,7 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be positive")
     spark = rows.sparkSession
-    reach_workers(spark)
+    prepare_workers(spark)
     # Of the copies of one code, only the k smallest ids can be in any answer.
     copies = _usable(rows).withColumn("copy", F.row_number().over(Window.partitionBy("code").orderBy("id")))
     rows = stored(copies.where(F.col("copy") <= k).drop("copy"), "codes")

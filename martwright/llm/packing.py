@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.llm.batches import cut_bytes, flat_bytes, map_texts, members_of, offsets_of, reach_workers
+from martwright.llm.batches import cut_bytes, flat_bytes, map_texts, members_of, offsets_of, prepare_workers
 from martwright.llm.bin_completion import complete_bins
 from martwright.llm.corpus import stored, whole_text
 from martwright.llm.vocabularies import ID_TYPE, text_encoder
@@ -61,7 +61,7 @@ def pack_pieces(
     The emptiest sequences of all lots are then packed again together. A lot is searched for ``effort`` steps per
     piece, not for a time, and ties go by id, so a rerun or a retried task gives the same sequences.
     """
-    reach_workers(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     boxes = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("box")), "pieces")
     key = [F.col("box")[name] for name in ("doc_id", "piece", "length")]
     columns = StructType([*boxes.schema, *StructType.fromDDL("sequence_id bigint, offset bigint, emptiest boolean")])
