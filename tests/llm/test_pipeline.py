@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martwright.llm import queries
 from martwright.llm.corpus import stored
 from martwright.llm.queries import read_table
 from tests.comparing import bag
@@ -50,6 +51,15 @@ def test_a_whole_run_fills_its_sequences(spark, data_folder):
     assert filled_sequences(rows, 4096) == -(-sum(row.length for row in rows) // 4096)
 
 
+def test_results_are_recomputed_alike_once_all_shuffle_output_is_lost(spark, data_folder):
+    folder, environment = str(data_folder / "sf0.001"), spark.sparkContext._jsc.sc().env()
+    for query in (queries.substring_dedup, queries.packed_sequences, queries.simhash_groups):
+        rows = query(spark, folder)
+        before = bag(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(rows) == before
+
+
 @pytest.mark.parametrize("documents", [[], odd_documents()], ids=["empty", "odd"])
 def test_odd_rows_and_clashing_columns_pass_every_stage(spark, small_archive, documents):
     docs = with_clashes(corpus(spark, documents))
