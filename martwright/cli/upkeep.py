@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from martwright.cli.arguments import LANDING, MULTILINE, NAME, OUTPUT, PATHS, TABLE, Argument, Commands
 from martwright.history.changelog import changelog
 from martwright.repairs import dimensions, facts
@@ -9,6 +11,7 @@ from martwright.repairs.compaction import TARGET_FILE_BYTES, compact, compact_wh
 from martwright.repairs.reloads import reload_changed
 from martwright.repairs.retention import unused_folders
 from martwright.schema import DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS, PRODUCTS, USERS
+from martwright.scratch import materialize
 from martwright.sinks import catalog
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery, Landing
@@ -17,16 +20,21 @@ from martwright.tables import TABLES
 commands = Commands()
 
 
+def _parsed_orders(warehouse: Warehouse, paths: list[str], multiline: bool) -> DataFrame:
+    """Repairs read their orders several times, so the files are parsed into Parquet first."""
+    return materialize(Delivery.of(warehouse.spark, ORDERS, paths, multiline).read(), "parsed-orders")
+
+
 @commands.add("corrections", PATHS, MULTILINE)
 def _corrections(warehouse: Warehouse, paths: list[str], multiline: bool) -> None:
     """Merge orders files into the fact table by order id."""
-    facts.upsert_corrections(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read())
+    facts.upsert_corrections(warehouse, _parsed_orders(warehouse, paths, multiline))
 
 
 @commands.add("backfill", PATHS, NAME, MULTILINE)
 def _backfill(warehouse: Warehouse, paths: list[str], name: str, multiline: bool) -> None:
     """Load the orders that were added to files of committed drops."""
-    facts.backfill(warehouse, Delivery.of(warehouse.spark, ORDERS, paths, multiline).read(), name)
+    facts.backfill(warehouse, _parsed_orders(warehouse, paths, multiline), name)
 
 
 @commands.add("reload", LANDING, NAME, MULTILINE)

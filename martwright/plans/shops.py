@@ -30,8 +30,8 @@ from martwright.sources.lines import (
     delivered_rows,
     lines_of,
     malformed,
-    parsed_once,
     scan_orders,
+    stored_lines,
 )
 
 _FOLDER = {"base": "string", "drop_date": "date"}
@@ -61,7 +61,7 @@ def load_shops(warehouse: Warehouse, lines: DataFrame) -> None:
     if pending.isEmpty():
         return
     files = pending.selectExpr(f"concat_ws('/', base, string(drop_date), '{ORDERS.file_name}') AS path")
-    data = parsed_once(data_lines(lookup(lines_of(lines, ORDERS), files, "path", "left_semi")))
+    data = stored_lines(data_lines(lookup(lines_of(lines, ORDERS), files, "path", "left_semi")))
     orders = with_folder(scan_orders(data)).withColumnRenamed("order_id", "id")
     resolved = resolve_against(warehouse, orders.withColumn("order_day", utc_day("created_at")))
     reached = pending.groupBy("base").agg(F.expr("max(drop_date) AS loaded_until"))

@@ -14,7 +14,7 @@ from martwright.sources.archive import Archive
 
 
 def _screened_lines(archive: Archive, feed: Feed) -> DataFrame:
-    data = lines.parsed_once(lines.data_lines(lines.lines_of(archive.lines(), feed)))
+    data = lines.stored_lines(lines.data_lines(lines.lines_of(archive.lines(), feed)))
     archive.keep(lines.QUARANTINED_LINES, lines.malformed(data))
     return data
 

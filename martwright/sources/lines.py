@@ -82,7 +82,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     return computed_once(data, "fields", csv_fields("line")).selectExpr("*", _FLAW)
 
 
-def parsed_once(data: DataFrame) -> DataFrame:
+def stored_lines(data: DataFrame) -> DataFrame:
     """``data_lines`` written out for several readers. A sound line keeps only its fields, a malformed one its text."""
     slimmed = {"line": F.expr("if(reason IS NULL, NULL, line)"), "fields": F.expr("if(reason IS NULL, fields, NULL)")}
     return materialize(data.withColumns(slimmed), "parsed-lines")
