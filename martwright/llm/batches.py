@@ -59,9 +59,13 @@ def per_text(text: Column, compute: Callable[[pa.Array], np.ndarray], kind: str)
 
 def portions(texts: pa.Array) -> list[slice]:
     """Runs of consecutive texts that exceed ``PORTION_BYTES`` by their last text at most."""
-    numbers = offsets_of(byte_lengths(texts))[:-1] // PORTION_BYTES
-    firsts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
-    return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
+    return runs_of(byte_lengths(texts), PORTION_BYTES)
+
+
+def runs_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Runs of consecutive sizes that exceed ``total`` by their last size at most."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // total, prepend=-1)).tolist()
+    return [slice(first, end) for first, end in pairwise([*firsts, len(sizes)])]
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -3,25 +3,33 @@
 A code is cut into m segments, each with a hash table. After the tables have been probed in turn, s times in all,
 at radii 0, 0, ... 1, 1, ..., a code that hasn't turned up differs from the query in at least s bits. So the search
 stops as soon as its k-th best verified distance is less than s.
+
+A shard holds few of a query's neighbours, so on its own it would search much too far, at a cost that grows
+exponentially. All shards therefore first probe a short way and pool what they have verified. That settles the queries
+with close neighbours, and gives each other query a bound beyond which no shard needs to look.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import flat_bytes, members_of, offsets_of, prepare_workers
+from martwright.llm.batches import flat_bytes, members_of, offsets_of, prepare_workers, runs_of
 from martwright.llm.corpus import join_summary, stored
 
 SHARD_ROWS = 1 << 20
 BLOCK_QUERIES = 1 << 15
 
+# These bound the working arrays of a search.
+_QUERIES_AT_ONCE = 256
+_CANDIDATES_AT_ONCE = 1 << 15
+
 
 def sign_code(vector: Column) -> Column:
     """One bit per component, set if it is positive; null, NaN and the padding to whole bytes are zero bits.
@@ -51,33 +59,49 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark = rows.sparkSession
-    prepare_workers(spark)
+    prepare_workers(rows.sparkSession)
     # Of the copies of one code, only the k smallest ids can be in any answer.
     copies = _usable(rows).withColumn("copy", F.row_number().over(Window.partitionBy("code").orderBy("id")))
     rows = stored(copies.where(F.col("copy") <= k).drop("copy"), "codes")
     queries = stored(_usable(queries), "query-codes")
-    at_least = math.isqrt(spark.sparkContext.defaultParallelism) + 1
-    shards = max(at_least, -(-rows.count() // shard_rows))
-    blocks = max(at_least, -(-queries.count() // block_queries))
-
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        ids, codes = shard["id"].to_numpy(), block["code"].combine_chunks()
-        found = np.empty((3, 0), np.int64)
-        if len(shard) and len(block):
-            found = MultiIndex(ids, _byte_rows(shard["code"].combine_chunks())).nearest(_byte_rows(codes), k)
-        query, neighbour, distance = found
-        return pa.table({"code": codes.take(query), "neighbour_id": neighbour, "distance": distance.astype(np.int32)})
-
-    sharded = _on_grid(rows, "shard", shards, "block", blocks)
-    blocked = _on_grid(queries.select("code").distinct(), "block", blocks, "shard", shards)
-    cells = sharded.groupBy("shard", "block", "width").cogroup(blocked.groupBy("shard", "block", "width"))
-    found = cells.applyInArrow(answer, "code binary, neighbour_id bigint, distance int")
-    rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "neighbour_id"))
-    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    shards = _parts(rows, shard_rows)
+
+    def search(asked: DataFrame, blocks: int, first_look: bool) -> DataFrame:
+        def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _answer(shard, block, k, first_look)
+
+        sharded = _on_grid(rows, "shard", shards, "block", blocks).groupBy("shard", "block", "width")
+        blocked = _on_grid(asked, "block", blocks, "shard", shards).groupBy("shard", "block", "width")
+        found = sharded.cogroup(blocked).applyInArrow(answer, "code binary, neighbour_id bigint, distance int")
+        rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "neighbour_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    asked = queries.selectExpr("code", "bit_length(code) AS bound").distinct()
+    glimpsed = stored(search(asked, _parts(queries, block_queries), first_look=True), "close-neighbours")
+    kth = glimpsed.where(F.col("rank") == k).select("code", "distance")
+    bounds = asked.union(kth).groupBy("code").agg(F.min("bound").alias("bound"))
+    unsettled = stored(bounds.where("bound >= length(code)"), "unsettled-queries")
+    best = glimpsed.join(unsettled, "code", "left_anti")
+    if not unsettled.isEmpty():
+        best = best.unionByName(search(unsettled, _parts(unsettled, block_queries), first_look=False))
     return join_summary(queries, best, "code").selectExpr("id AS query_id", "rank", "neighbour_id", "distance")
 
 
+def _answer(shard: pa.Table, block: pa.Table, k: int, first_look: bool) -> pa.Table:
+    """A shard's best rows for each query of a block. A first look takes one step for each byte of a code."""
+    asked, found = block["code"].combine_chunks(), np.empty((3, 0), np.int64)
+    if len(shard) and len(block):
+        index, codes = MultiIndex(shard["id"].to_numpy(), _byte_rows(shard["code"].combine_chunks())), _byte_rows(asked)
+        found = index.nearest(codes, k, block["bound"].to_numpy(), steps=codes.shape[1] if first_look else None)
+    query, neighbour, distance = found
+    return pa.table({"code": asked.take(query), "neighbour_id": neighbour, "distance": distance.astype(np.int32)})
+
+
+def _parts(rows: DataFrame, part_rows: int) -> int:
+    """The length of one side of the grid: parts stay within their size, and there is a cell for every core."""
+    return max(math.isqrt(rows.sparkSession.sparkContext.defaultParallelism) + 1, -(-rows.count() // part_rows))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(id) AS id", "code").where("id IS NOT NULL AND length(code) > 0").distinct()
 
@@ -105,43 +129,64 @@ class MultiIndex:
     """The segment tables of one shard. Segments have about log2(rows) bits, so a bucket has about one row."""
 
     def __init__(self, ids: np.ndarray, codes: np.ndarray) -> None:
-        bits = 8 * codes.shape[1]
-        self._segments = np.array_split(np.arange(bits), -(-bits // (len(codes).bit_length() + 1)))
-        self._ids, self._words = ids, self._words_of(codes)
+        by_id = np.argsort(ids, kind="stable")
+        self._ids, codes = ids[by_id], codes[by_id]
+        self._bits, self._words = 8 * codes.shape[1], self._words_of(codes)
+        self._segments = np.array_split(np.arange(self._bits), -(-self._bits // (len(codes).bit_length() + 1)))
         self._tables = [
             (np.argsort(keys, kind="stable"), offsets_of(np.bincount(keys, minlength=1 << len(segment))))
             for keys, segment in zip(self._keys_of(codes), self._segments)
         ]
 
-    def nearest(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Three rows with an entry per neighbour: the query's position, the neighbour's id and their distance."""
-        keys, words = np.transpose(self._keys_of(queries)), self._words_of(queries)
-        seen_by = np.full(len(self._ids), -1)
+    def nearest(
+        self, queries: np.ndarray, k: int, bounds: np.ndarray | None = None, steps: int | None = None
+    ) -> np.ndarray:
+        """Three rows with an entry per neighbour: the query's position, the neighbour's id and their distance.
+
+        Nothing beyond a query's entry in ``bounds`` is sought. With ``steps``, the tables are probed that often
+        at most, so neighbours at that distance or more may be missed.
+        """
+        bounds = np.full(len(queries), self._bits) if bounds is None else bounds
         answers = []
-        for query in range(len(queries)):
-            ids = distances = np.empty(0, np.int64)
-            steps = product(range(len(self._segments[0]) + 1), range(len(self._segments)))
-            for covered, (radius, segment) in enumerate(steps):
-                rows = self._probe(segment, keys[query, segment], radius)
-                rows = rows[seen_by[rows] != query]
-                seen_by[rows] = query
-                verified = np.bitwise_count(self._words[rows] ^ words[query]).sum(axis=1, dtype=np.int64)
-                if len(ids) == k:
-                    rows, verified = rows[verified <= distances[-1]], verified[verified <= distances[-1]]
-                ids, distances = np.append(ids, self._ids[rows]), np.append(distances, verified)
-                best = np.lexsort((ids, distances))[:k]
-                ids, distances = ids[best], distances[best]
-                if len(ids) == k and distances[-1] <= covered:
-                    break
-            answers.append(np.stack((np.full_like(ids, query), ids, distances)))
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            query, distance, row = self._search(queries[some], k, bounds[some].copy(), steps or self._bits + 1)
+            answers.append(np.stack((first + query, self._ids[row], distance)))
         return np.hstack(answers)
 
-    def _probe(self, segment: int, key: int, radius: int) -> np.ndarray:
-        """The rows whose segment differs from ``key`` in exactly ``radius`` bits."""
+    def _search(self, queries: np.ndarray, k: int, bounds: np.ndarray, steps: int) -> tuple[np.ndarray, ...]:
+        """Query, distance and row are packed into one number, so a sort ranks candidates and shows their repeats."""
+        keys, words = self._keys_of(queries), self._words_of(queries)
+        best, shape = np.empty(0, np.int64), (len(queries), self._bits + 1, len(self._ids))
+        for covered in range(steps):
+            uncovered = np.flatnonzero(bounds >= covered)
+            if not len(uncovered):
+                break
+            radius, segment = divmod(covered, len(self._segments))
+            for prober, row in self._probe(segment, keys[segment][uncovered], radius):
+                query = uncovered[prober]
+                distance = np.bitwise_count(self._words[row] ^ words[query]).sum(axis=1, dtype=np.int64)
+                near = distance <= bounds[query]
+                if near.any():
+                    candidates = np.ravel_multi_index((query[near], distance[near], row[near]), shape)
+                    best = np.sort(np.append(best, candidates))
+                    best = best[np.diff(best, prepend=-1) > 0]
+                    query, distance, _ = np.unravel_index(best, shape)
+                    rank = members_of(np.bincount(query))[1] + 1
+                    best, bounds[query[rank == k]] = best[rank <= k], distance[rank == k]
+        return np.unravel_index(best, shape)
+
+    def _probe(self, segment: int, keys: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the positions of every key and row whose segments differ in exactly ``radius`` bits."""
         rows, starts = self._tables[segment]
-        buckets = key ^ _flips(len(self._segments[segment]), radius)
-        bucket, place = members_of(starts[buckets + 1] - starts[buckets])
-        return rows[starts[buckets[bucket]] + place]
+        flips = _flips(len(self._segments[segment]), radius)
+        for some in runs_of(np.full(len(keys), len(flips)), _CANDIDATES_AT_ONCE):
+            buckets = (keys[some, None] ^ flips).ravel()
+            firsts = starts[buckets]
+            sizes = starts[buckets + 1] - firsts
+            for portion in runs_of(sizes, _CANDIDATES_AT_ONCE):
+                bucket, place = members_of(sizes[portion])
+                yield some.start + (portion.start + bucket) // len(flips), rows[firsts[portion][bucket] + place]
 
     def _keys_of(self, codes: np.ndarray) -> list[np.ndarray]:
         return [

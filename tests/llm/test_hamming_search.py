@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import queries
 from martwright.llm.hamming_search import MultiIndex, nearest_codes, sign_code
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 from tests.llm.corpora import with_clashes
 
 
@@ -57,6 +57,35 @@ def test_the_search_stops_once_its_answer_is_covered(monkeypatch):
     assert len(probes) == 2
 
 
+def test_a_bound_from_other_shards_shortens_the_search(monkeypatch):
+    codes = np.random.default_rng(0).integers(0, 256, (5000, 8), np.uint8)
+    index, probes = MultiIndex(np.arange(5000), codes), []
+    probe = index._probe
+    monkeypatch.setattr(index, "_probe", lambda *arguments: probes.append(arguments) or probe(*arguments))
+    assert index.nearest(codes[[17]], 10, bounds=np.array([3])).tolist() == [[0], [17], [0]]
+    assert len(probes) == 4
+
+
+def test_close_neighbours_in_different_shards_need_no_second_search(spark):
+    draw = random.Random(0)
+    centres = [draw.getrandbits(64) for _ in range(60)]
+    near = [centre ^ 1 << draw.randrange(64) ^ 1 << draw.randrange(64) for centre in centres for _ in range(12)]
+    rows = [(number, code.to_bytes(8)) for number, code in enumerate(near)]
+    found = nearest_codes(coded(spark, rows), coded(spark, rows[::9]), 10, shard_rows=60)
+    assert "InArrow" not in plan_of(found)
+    assert bag(found) == plain_nearest(rows, rows[::9], 10)
+
+
+def test_many_queries_are_answered_from_a_bucket_that_holds_a_third_of_the_rows():
+    draw = np.random.default_rng(1)
+    ids, codes = draw.permutation(9000), draw.integers(0, 256, (9000, 8), np.uint8)
+    codes[::3, :4] = 0
+    distances = np.bitwise_count(codes[:600].view(np.uint64) ^ codes.view(np.uint64).T)
+    best = np.lexsort((np.broadcast_to(ids, distances.shape), distances))[:, :5]
+    expected = np.arange(600).repeat(5), ids[best].ravel(), np.take_along_axis(distances, best, 1).ravel()
+    assert np.array_equal(MultiIndex(ids, codes).nearest(codes[:600], 5), expected)
+
+
 def test_signs_become_bits(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), 2.0, -3.0, 4.0, 5.0], [], None]
     rows = spark.createDataFrame(pa.table({"vector": pa.array(vectors, pa.list_(pa.float32()))}))
