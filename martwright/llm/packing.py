@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +14,7 @@ from martwright.llm.batches import cut_bytes, flat_bytes, map_texts, members_of,
 from martwright.llm.bin_completion import complete_bins
 from martwright.llm.corpus import stored, whole_text
 from martwright.llm.vocabularies import ID_TYPE, text_encoder
+from martwright.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 LOT_PIECES = 16_384
@@ -25,6 +23,8 @@ STEPS_PER_PIECE = 100
 # Lets the search of a small lot run to its end.
 _STEPS_PER_LOT = 200_000
 
+_PIECE_KEY = ("box.doc_id", "box.piece", "box.length")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only what is longer than ``capacity`` into full pieces and a rest.
@@ -63,23 +63,20 @@ def pack_pieces(
     """
     prepare_workers(pieces.sparkSession)
     boxes = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("box")), "pieces")
-    key = [F.col("box")[name] for name in ("doc_id", "piece", "length")]
     columns = StructType([*boxes.schema, *StructType.fromDDL("sequence_id bigint, offset bigint, emptiest boolean")])
 
     def in_lots(rows: DataFrame, lots: int, first_lot: int) -> DataFrame:
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            next_sequence = (first_lot + TaskContext.get().partitionId()) << 32
-            # Only a row that is repeated in masses can overfill a lot. Its copies are then packed in instalments.
-            for lot in _instalments(batches, 2 * lot_pieces):
-                lengths = pc.struct_field(lot["box"], "length").to_pylist()
-                sequences, offsets = _places(lengths, capacity, effort)
-                emptiest = sequences == np.bincount(sequences, lengths).argmin()
-                placed = pa.table([lot["box"], sequences + next_sequence, offsets, emptiest], names=columns.names)
-                next_sequence += int(sequences.max()) + 1
-                yield from placed.to_batches()
-
-        dealt = rows.select("box").repartitionById(lots, F.hash(*key))
-        return dealt.sortWithinPartitions(*key, F.col("box").cast("string")).mapInArrow(place, columns)
+        def place(lot: pa.Table) -> pa.Table:
+            lot = lot.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "tie")])
+            lengths, first_sequence = lot["length"].to_pylist(), (first_lot + lot["lot"][0].as_py()) << 32
+            sequences, offsets = _places(lengths, capacity, effort)
+            emptiest = sequences == np.bincount(sequences, lengths).argmin()
+            return pa.table([lot["box"], sequences + first_sequence, offsets, emptiest], names=columns.names)
+
+        dealt = _dealt(rows.select("box"), lots, lot_pieces)
+        keyed = dealt.selectExpr("*", *_PIECE_KEY, "xxhash64(string(box)) AS tie")
+        tasks = min(lots, shuffle_partitions(rows.sparkSession))
+        return keyed.repartitionById(tasks, "lot").groupBy("lot").applyInArrow(place, columns)
 
     first_lots = boxes.count() // lot_pieces + 1
     packed = in_lots(boxes, first_lots, 0)
@@ -104,16 +101,23 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _instalments(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        while len(rows) > most_rows:
-            yield rows[:most_rows]
-            rows = rows[most_rows:]
-        waiting = rows.to_batches()
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+def _dealt(boxes: DataFrame, lots: int, lot_pieces: int) -> DataFrame:
+    """Each ``box`` with its ``lot``. A lot that a mass of equal keys overfills is scattered over all lots.
+
+    Nothing tells the copies of a row apart, so they are counted, and issued again with numbers by many tasks.
+    """
+    dealt = boxes.withColumn("lot", F.pmod(F.hash(*_PIECE_KEY), lots))
+    if lots == 1:
+        return dealt
+    overfull = stored(dealt.groupBy("lot").count().where(F.col("count") > 2 * lot_pieces), "overfull-lots")
+    if overfull.isEmpty():
+        return dealt
+    counted = dealt.join(overfull, "lot", "left_semi").groupBy("box").count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {lot_pieces}L)) AS first")
+    shared_out = runs.repartition(shuffle_partitions(boxes.sparkSession), F.expr("hash(string(box), first)"))
+    copies = shared_out.selectExpr("box", f"explode(sequence(first, least(first + {lot_pieces}, count) - 1)) AS copy")
+    scattered = copies.selectExpr("box", f"pmod(hash(string(box), copy), {lots}) AS lot")
+    return dealt.join(overfull, "lot", "left_anti").unionByName(scattered)
 
 
 def _places(lengths: list[int], capacity: int, effort: int) -> tuple[np.ndarray, np.ndarray]:

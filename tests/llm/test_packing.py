@@ -88,6 +88,16 @@ def test_the_plan_does_not_depend_on_how_the_input_is_split_even_with_a_mass_of_
     assert filled_sequences(one.collect(), 64)
 
 
+def test_a_third_of_all_pieces_in_one_row_s_copies_fill_the_gaps_of_every_lot(unfriendly_spark):
+    columns = "if(id < 2000, id, NULL) AS doc_id", "0 AS piece", "if(id < 2000, 28L, 8L) AS length"
+    rows = pack_pieces(unfriendly_spark.range(3000).selectExpr(*columns), 64, lot_pieces=160).collect()
+    per_lot = Counter(row.sequence_id >> 32 for row in rows)
+    assert sum(row.doc_id is None for row in rows) == 1000 and len(rows) == 3000
+    assert max(per_lot.values()) <= 2 * 160
+    # Packed on their own, the copies would need 125 sequences beside the 1,000 of the other pieces.
+    assert filled_sequences(rows, 64) < 1025
+
+
 def test_the_unfilled_sequences_of_many_lots_are_packed_together(spark):
     pieces = spark.range(6400).selectExpr("id AS doc_id", "0 AS piece", "8L AS length")
     assert filled_sequences(pack_pieces(pieces, 64, lot_pieces=300).collect(), 64) == 800
