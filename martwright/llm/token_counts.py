@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.batches import byte_lengths, map_texts, per_text
 from martwright.llm.corpus import stored, whole_text
-from martwright.llm.vocabularies import ID_TYPE, TextEncoder, text_encoder
+from martwright.llm.vocabularies import ID_TYPE, Encoder, text_encoder
 from martwright.session import shuffle_partitions
 
 CHUNK_CHARS = 16_384
@@ -29,8 +29,9 @@ _UNSAFE_PRE_TOKENS = 2
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, just as a ``tokenizers`` file encodes the whole text.
+    """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, just as the tokenizer encodes the whole text.
 
+    ``tokenizer_path`` names a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
     No special tokens are added; their strings in a text count as the library counts them. Null and empty texts have
     no bytes or tokens. Null ids and repeated rows pass through, other columns are ignored, and no rows give no rows.
     A chunk starts every ``chunk_chars`` and reaches ``overlap_chars`` into the next; neither changes the result.
@@ -87,21 +88,15 @@ def _spliced(texts: DataFrame, tokenizer_path: str, stride: int, overlap: int) -
     return seams.groupBy("row").agg(F.sum(own).alias("n_tokens"), F.every(own.isNotNull()).alias("aligned"))
 
 
-def _encode_chunk(encoder: TextEncoder, text: str, stride: int, overlap: int) -> tuple[int, list, list]:
+def _encode_chunk(encoder: Encoder, text: str, stride: int, overlap: int) -> tuple[int, list, list]:
     """A chunk's token count and the safe boundaries of its two overlaps, by their offset in the overlap.
 
     In the head each comes with the number of tokens before it, and in the tail with the number from it on.
     """
-    encoding = encoder.with_offsets(text)
-    firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
-    if len(firsts) > 2 * (reach := overlap + 2 * _UNSAFE_PRE_TOKENS):
-        del firsts[reach:-reach]
-    # Normalising can turn one character into several pre-tokens, and an offset can't name a boundary between those.
-    span_of = encoding.token_to_chars
-    token_at = {span_of(token)[0]: token for token in firsts if not token or span_of(token - 1)[1] <= span_of(token)[0]}
+    tokens, token_at = encoder.boundaries(text, reach=overlap + 2 * _UNSAFE_PRE_TOKENS)
     # The cut may also have gone through the string of a special token.
     uncut = sorted(offset for offset in token_at if offset <= len(text) - encoder.longest_special)
     safe = uncut[_UNSAFE_PRE_TOKENS:-_UNSAFE_PRE_TOKENS]
     head = [(offset, token_at[offset]) for offset in safe if offset < overlap]
-    tail = [(offset - stride, len(encoding) - token_at[offset]) for offset in safe if offset >= stride]
-    return len(encoding), head, tail
+    tail = [(offset - stride, tokens - token_at[offset]) for offset in safe if offset >= stride]
+    return tokens, head, tail

@@ -15,6 +15,7 @@ from operator import itemgetter, not_
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Encoding, Tokenizer
 
 from martwright.llm.batches import cut_bytes, flat_bytes, utf8_of
@@ -31,6 +32,9 @@ _LONGEST_CACHED_WORD = 64
 # The pattern by which tokenizers with word-end marks find words and drop all white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# What stands for a space in the pieces of a SentencePiece model.
+_SPACE_MARK = "▁"
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -96,9 +100,15 @@ class TextEncoder:
         self._cache = IdCache(self._encode_words)
         self.longest_special = max((len(token["content"]) for token in rules["added_tokens"]), default=0)
 
-    def with_offsets(self, text: str) -> Encoding:
-        """The library's own result for a text, with each token's offsets and pre-token."""
-        return self._library.encode(text, add_special_tokens=False)
+    def boundaries(self, text: str, reach: int) -> tuple[int, dict[int, int]]:
+        """A text's token count, and by offset the tokens before each of its first and last ``reach`` pre-tokens."""
+        encoding = self._with_offsets(text)
+        firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
+        del firsts[reach:-reach]
+        # Normalising can turn one character into several pre-tokens, and an offset can't name a boundary between those.
+        span_of = encoding.token_to_chars
+        apart = (token for token in firsts if not token or span_of(token - 1)[1] <= span_of(token)[0])
+        return len(encoding), {span_of(token)[0]: token for token in apart}
 
     def ids_of(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -113,6 +123,9 @@ class TextEncoder:
             data = np.where(white, np.uint8(ord(" ")), data)
         return self._cache.ids_of_texts(data, offsets, np.flatnonzero(cuts))
 
+    def _with_offsets(self, text: str) -> Encoding:
+        return self._library.encode(text, add_special_tokens=False)
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """The library is fastest on a few hundred words as one text; a word that can't follow another starts one."""
         runs: list[list[str]] = []
@@ -122,7 +135,7 @@ class TextEncoder:
             runs[-1].append(word.decode())
         encoded = []
         for run in runs:
-            encoding = self.with_offsets("".join(run))
+            encoding = self._with_offsets("".join(run))
             token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
             cuts = np.searchsorted(token_ends, list(accumulate(map(len, run), initial=0)), "right") * ID_TYPE.itemsize
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
@@ -151,7 +164,42 @@ def _spacing_of(rules: dict) -> _Spacing | None:
     return None
 
 
+class PieceEncoder:
+    """A SentencePiece model, without begin and end tokens.
+
+    It has no pre-tokens. But if no piece has a space after another character, then no merge can cross the end of
+    a word. Only BPE models, whose scores are whole ranks, are trusted with that: a unigram model's rounded sums
+    depend on all that came before, so it names no boundaries.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._library = SentencePieceProcessor(model_file=path)
+        ids = list(range(len(self._library)))
+        pieces, scores = self._library.id_to_piece(ids), self._library.get_score(ids)
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        self._keeps_words_apart = not spans_words and all(score.is_integer() for score in scores)
+        self.longest_special = max(map(len, pieces))
+
+    def boundaries(self, text: str, reach: int) -> tuple[int, dict[int, int]]:
+        """A text's token count, and by offset the tokens before each of its first and last ``reach`` word ends."""
+        encoding = self._library.encode(text, out_type="offset_mapping")
+        neighbours = enumerate(pairwise(encoding["pieces"] if self._keeps_words_apart else []), 1)
+        firsts = [token for token, (before, piece) in neighbours if piece[0] == _SPACE_MARK != before[-1]]
+        del firsts[reach:-reach]
+        spans = encoding["offsets"]
+        apart = (token for token in firsts if text.startswith(" ", spans[token][0]))
+        return len(spans), {spans[token][0]: token for token in apart}
+
+    def ids_of(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        encoded = self._library.encode(texts.to_pylist(), num_threads=1)
+        return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.large_binary())
+
+
+Encoder = TextEncoder | PieceEncoder
+
+
 @lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """This worker's encoder for a file, whose cache lives on from task to task."""
-    return TextEncoder(path)
+def text_encoder(path: str) -> Encoder:
+    """This worker's encoder for a ``.json`` or ``.model`` file, which lives on from task to task with its cache."""
+    return PieceEncoder(path) if path.endswith(".model") else TextEncoder(path)

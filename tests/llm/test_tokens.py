@@ -12,18 +12,20 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from martwright.llm import byte_pairs, queries
 from martwright.llm.batches import flat_bytes
 from martwright.llm.pre_tokens import slice_offsets
 from martwright.llm.token_counts import count_tokens
-from martwright.llm.vocabularies import IdCache, TextEncoder, vocabulary_path
+from martwright.llm.vocabularies import IdCache, PieceEncoder, text_encoder, vocabulary_path
 from tests.comparing import bag
 from tests.llm.corpora import corpus, odd_documents, with_clashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOKENIZERS = [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER]
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKENIZERS = [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER, PIECE_MODEL]
 
 # Whatever makes a token depend on its neighbours.
 TRICKY = [
@@ -38,6 +40,8 @@ def tricky_texts(seed, count, longest):
 
 
 def library_ids(name, texts):
+    if name == PIECE_MODEL:
+        return SentencePieceProcessor(model_file=vocabulary_path(name)).encode([text or "" for text in texts])
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
@@ -64,7 +68,7 @@ def library_codec(ranks_path):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_word_by_word_encoding_equals_the_library(name):
-    texts, encoder = tricky_texts(1, 6000, 30), TextEncoder(vocabulary_path(name))
+    texts, encoder = tricky_texts(1, 6000, 30), text_encoder(vocabulary_path(name))
     assert encoder.ids_of(pa.array(texts)).to_pylist() == list(map(packed, library_ids(name, texts)))
 
 
@@ -89,6 +93,14 @@ def test_chunks_are_spliced_exactly_and_overlaps_widen_where_they_must(spark, na
     assert bag(counts) == Counter(plain_counts(name, documents))
 
 
+def test_a_piece_model_s_boundaries_are_the_ends_of_words():
+    text = "one  two 漢🙂 three\n four ▁five"
+    tokens, before = PieceEncoder(vocabulary_path(PIECE_MODEL)).boundaries(text, reach=9)
+    assert [text[:offset].split()[-1] for offset in before] == ["one", "two", "漢🙂", "three", "four"]
+    beginnings = [text[:offset] for offset in (*before, len(text))]
+    assert [*before.values(), tokens] == list(map(len, library_ids(PIECE_MODEL, beginnings)))
+
+
 def test_odd_rows_are_counted(unfriendly_spark):
     documents, name = odd_documents(), queries.COUNTING_TOKENIZER
     documents += [documents[-1], (None, documents[-1][1][:50_000])]
