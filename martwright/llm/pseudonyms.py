@@ -48,7 +48,8 @@ DATE_SPELLINGS = {
     rf"([1-9]\d?) ({_MONTH}) (\d{{4}})": "d MMMM yyyy",
 }
 
-_DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Za-z]"
+_DIGIT, _HEX, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Fa-f]", "[0-9A-Za-z]"
+_HEX_GROUP = f"(?::{_HEX}{{1,4}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # A number is no part of a longer one, such as the decimals of a measurement or a version.
 _BEFORE, _AFTER = r"(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
@@ -111,18 +112,45 @@ def _iban(value: Column, permute: Feistel) -> Column:
     return _woven(value, _LETTER_OR_DIGIT, let(_matches(value, _LETTER_OR_DIGIT), change))
 
 
-def _card(value: Column, permute: Feistel) -> Column:
-    """The first digit, which tells the kind of card, stays."""
+def _card_or_null(digits: Column, permute: Feistel) -> Column:
+    """The first two digits, which tell the kind of card, stay. None begins with 20, as a row of years does."""
 
     def with_check_digit(digits: Column) -> Column:
         doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
         terms = F.transform(F.reverse(digits), lambda d, n: F.when(n % 2 == 0, doubled[d]).otherwise(d))
         return F.array_append(digits, F.pmod(F.aggregate(terms, F.lit(0).cast("bigint"), lambda a, b: a - b), 10))
 
+    kind, account = F.slice(digits, 1, 2), F.slice(digits, 3, F.size(digits) - 3)
+    is_card = (10 * digits[0] + digits[1]).between(21, 69) & (digits == with_check_digit(F.concat(kind, account)))
+    return F.when(is_card, let(F.concat(kind, _decimal(account, permute)), with_check_digit))
+
+
+def _cards(value: Column, permute: Feistel) -> Column:
+    """One card, or a longer row of four-digit groups, at any of which a card may begin.
+
+    A row is read as cards of four groups from its start; other stretches count only where they overlap none of those.
+    """
+
+    def by_first_group(digits: Column) -> Column:
+        size = F.when(F.size(digits) < 20, F.size(digits)).otherwise(16)
+        starts = F.sequence(F.lit(0), F.size(digits) - size, F.lit(4))
+        stretches = F.transform(starts, lambda at: F.transform(F.sequence(at, at + size - 1), lambda n: digits[n]))
+        return F.transform(stretches, lambda stretch: _card_or_null(stretch, permute))
+
+    def unrivalled(cards: Column) -> Column:
+        def counts(group: Column) -> Column:
+            aligned = group - group % 4
+            return (group == aligned) | F.coalesce(cards[aligned], F.get(cards, aligned + 4)).isNull()
+
+        return F.transform(cards, lambda card, group: F.when(counts(group), card))
+
+    def replacement(cards: Column, place: Column) -> Column:
+        groups = (F.shiftright(place, 2) - back for back in range(5))
+        return F.coalesce(*(F.get(F.get(cards, group), place - 4 * group) for group in groups))
+
     def change(digits: Column) -> Column:
-        kind, account = F.slice(digits, 1, 1), F.slice(digits, 2, F.size(digits) - 2)
-        changed = let(F.concat(kind, _decimal(account, permute)), with_check_digit)
-        return F.when(digits == with_check_digit(F.concat(kind, account)), changed).otherwise(digits)
+        cards = let(by_first_group(digits), unrivalled)
+        return let(cards, lambda cards: F.transform(digits, lambda old, n: F.coalesce(replacement(cards, n), old)))
 
     return _with_digits(value, change)
 
@@ -176,6 +204,17 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return F.array_join(permuted.cast("array<string>"), ".")
 
 
+def _ipv6_address(value: Column, permute: Feistel) -> Column:
+    """The first group stays, and so do leading zeros, which makes short and full spellings agree."""
+    significant = f"(?<=:0{{0,3}})[1-9A-Fa-f]{_HEX}*"
+    parts = _matches(value, significant)
+    lowest = F.transform(parts, lambda part: F.pow(F.lit(16), F.length(part) - 1).cast("bigint"))
+    numbers = F.transform(parts, lambda part: F.conv(part, 16, 10).cast("bigint"))
+    permuted = _within(numbers, lowest, F.transform(lowest, lambda low: 15 * low), permute)
+    written = _woven(value, significant, F.transform(permuted, lambda number: F.hex(number)))
+    return let(written, lambda text: F.when(value.rlike("[A-F]"), text).otherwise(F.lower(text)))
+
+
 def _date(value: Column, permute: Feistel) -> Column:
     """The day is read and written without a time zone, so that the session's doesn't matter."""
     spellings = [(value.rlike(f"^{pattern}$"), spelling) for pattern, spelling in DATE_SPELLINGS.items()]
@@ -220,7 +259,10 @@ FORMATS = {
         rf"(?!{_LETTER_OR_DIGIT})",
         _iban,
     ),
-    "card": Format(_BEFORE + r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _AFTER, _card),
+    "card": Format(
+        _BEFORE + r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}(?: \d{4}(?! \d{6} \d{4}))*|[ -]\d{6}[ -]\d{4,5})" + _AFTER,
+        _cards,
+    ),
     "north_american_phone": Format(
         rf"{_BEFORE}(?:(?:\+1[ .-]?)?\(\d{{3}}\) ?\d{{3}}[ .-]|\+1(?:[ .-]?\d{{3}}){{2}}[ .-]?"
         rf"|(?:1[.-])?(?:[2-9]\d\d[ .-]){{2}})\d{{4}}{_AFTER}",
@@ -229,6 +271,11 @@ FORMATS = {
     "international_phone": Format(rf"\+[2-9](?:[ .-]?\d){{7,14}}{_AFTER}", _international_phone),
     "social_security": Format(rf"{_BEFORE}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{_AFTER}", _social_security),
     "ip_address": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.\d)", _ip_address),
+    "ipv6_address": Format(
+        rf"[23]{_HEX}{{3}}(?=:)(?:{_HEX_GROUP}{{7}}|(?!(?::?{_HEX_GROUP}){{7}}){_HEX_GROUP}*:(?:{_HEX_GROUP}+|:))"
+        rf"(?!:?{_LETTER_OR_DIGIT}|\.\d)",
+        _ipv6_address,
+    ),
     "date": Format(rf"{_BEFORE}(?:{'|'.join(DATE_SPELLINGS)})(?:(?=T\d)|{_AFTER})", _date),
 }
 
@@ -266,5 +313,9 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORM
 
 
 def restore(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo ``pseudonymise``, for whoever holds its secret."""
+    """Undo ``pseudonymise``, for whoever holds its secret.
+
+    Two things can't be told afterwards: which of two overlapping valid cards in a long row of four-digit groups was
+    meant, and the case of an IPv6 address whose pseudonym has no letter.
+    """
     return docs.withColumn("text", pseudonymised(F.col("text"), secret, kinds, backwards=True))

@@ -92,6 +92,25 @@ def test_values_are_found_side_by_side_in_running_text_and_restored(unfriendly_s
     assert bag(restored) == Counter(enumerate(found))
 
 
+def test_a_card_is_found_anywhere_in_a_row_of_groups(spark, new):
+    card, amex = CARDS[1], CARDS[3]
+    rows = ["2024 {0}", "5521 0007 {0} 1225", "{0} {0} {0}", "{0} {1}", "2024 {1}", "2000 " * 50_001 + "{0}"]
+    years = " ".join(map(str, range(2000, 2100)))
+    expected = {row.format(card, amex): row.format(new[card], new[amex]) for row in [*rows, years]}
+    assert rewritten(spark, expected) == expected
+    assert bag(restore(corpus(spark, enumerate(expected.values())), SECRET)) == Counter(enumerate(expected))
+
+
+def test_global_ipv6_addresses_stay_valid_and_linked_across_spellings(spark):
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "2001:DB8::8A2E:370:7334"]
+    others = ["std::vector", "2024:12:30", "::1", "2001::", "2001:1:2:3:4:5:6::7", "2001:db8::12345"]
+    found = rewritten(spark, [*spellings, "2001:db8::", *others, f"[{spellings[0]}]:80"])
+    assert [text for text in found if found[text] == text] == others
+    assert len({ipaddress.ip_address(found[text]) for text in spellings}) == 1
+    assert all(len(text) == len(pseudonym) for text, pseudonym in found.items())
+    assert bag(restore(corpus(spark, enumerate(found.values())), SECRET)) == Counter(enumerate(found))
+
+
 def test_another_secret_gives_other_pseudonyms(spark, new):
     assert all(pseudonym != new[text] for text, pseudonym in rewritten(spark, VALID, "another made-up secret").items())
 
