@@ -1,15 +1,17 @@
-"""From raw documents to a plan of training sequences: filter, deduplicate, pseudonymise and pack.
+"""From raw documents to training sequences: filter, deduplicate, pseudonymise and pack.
 
     spark-submit --conf spark.checkpoint.dir=... --conf spark.martwright.pseudonyms.secret=... \\
         corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` is a folder with ``documents.parquet`` and ``labels.parquet``. Each stage is written to the shared
 folder and read again by the next, so a lost executor never costs more than a part of one stage.
+``OUTPUT`` is a new folder for the cleaned documents, their token sequences and a report on the stages.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +19,11 @@ from martwright.llm import queries
 from martwright.llm.corpus import stored
 from martwright.llm.lines import drop_repeated_lines
 from martwright.llm.near_duplicates import drop_near_duplicates
+from martwright.llm.packing import assemble_sequences, pack_pieces
 from martwright.llm.quality import keep_good
 from martwright.scratch import release
 from martwright.session import build_session
+from martwright.sources.files import FileSystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,16 +68,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the stages and keep what a trainer needs as three Parquet tables in the new folder ``output``.
+
+    ``documents`` has the cleaned rows and ``sequences`` their token ids, placed as ``run`` plans them. ``report``
+    tells how many documents and bytes each stage left; it is written last, so it marks a finished export.
+    """
+    if FileSystem(spark, output).exists(output):
+        raise FileExistsError(f"{output} exists already")
+    docs = queries.read_table(spark, sf_dir, "documents")
+    sizes = [_size_of(docs, 0, "input")]
+    for number, (name, stage) in enumerate(STAGES[:-1], 1):
+        docs = stored(stage(spark, docs, sf_dir), name)
+        sizes.append(_size_of(docs, number, name))
+    docs.write.parquet(f"{output}/documents.parquet")
+    assemble_sequences(pack_pieces(queries.training_pieces(docs))).write.parquet(f"{output}/sequences.parquet")
+    reduce(DataFrame.union, sizes).write.parquet(f"{output}/report.parquet")
+
+
+def _size_of(docs: DataFrame, step: int, stage: str) -> DataFrame:
+    totals = "count(*) AS n_documents", "coalesce(sum(octet_length(text)), 0) AS n_bytes"
+    return docs.selectExpr(f"{step} AS step", f"'{stage}' AS stage", *totals)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the documents, the sequences and the report")
     arguments = parser.parse_args()
     spark = build_session("corpus-pipeline")
     if not spark.conf.get(queries.SECRET_SETTING, None):
         parser.error(f"set {queries.SECRET_SETTING}, or anyone could undo the pseudonyms")
     try:
-        run(spark, arguments.tables).write.parquet(arguments.output)
+        export(spark, arguments.tables, arguments.output)
     finally:
         release(spark)
 

@@ -60,10 +60,14 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     return with_lengths(pseudonymise(docs, docs.sparkSession.conf.get(SECRET_SETTING, TRIAL_SECRET)))
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of each document, in pieces that fit a sequence of 4,096 tokens."""
+    return cut_pieces(docs, vocabulary_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Each piece of each document with the CRC-32 of its ids and its place in a sequence of 4,096 tokens."""
-    pieces = cut_pieces(docs, vocabulary_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

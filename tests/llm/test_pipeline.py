@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage. The planted documents are made up for the test."""
 
+import zlib
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,23 @@ def test_a_whole_run_fills_its_sequences(spark, data_folder):
     assert filled_sequences(rows, 4096) == -(-sum(row.length for row in rows) // 4096)
 
 
+def test_an_export_holds_the_cleaned_texts_and_the_ids_of_their_plan(spark, data_folder, tmp_path):
+    folder, output = str(data_folder / "sf0.001"), str(tmp_path / "export")
+    corpus_pipeline.export(spark, folder, output)
+    docs, sequences, report = (read_table(spark, output, name) for name in ("documents", "sequences", "report"))
+    written = Counter(
+        (piece.doc_id, row.sequence_id, piece.offset, zlib.crc32(row.ids[4 * piece.offset :][: 4 * piece.length]))
+        for row in sequences.collect()
+        for piece in row.pieces
+    )
+    assert written == bag(queries.packing_plan(docs).select("doc_id", "sequence_id", "offset", "ids_crc32"))
+    left = {row.stage: row.n_documents for row in report.collect()}
+    assert read_table(spark, folder, "documents").count() == left["input"] > left["quality"] > left["near_dedup"]
+    assert left["pseudonyms"] == docs.count()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.export(spark, folder, output)
+
+
 def test_results_are_recomputed_alike_once_all_shuffle_output_is_lost(spark, data_folder):
     folder, environment = str(data_folder / "sf0.001"), spark.sparkContext._jsc.sc().env()
     for query in (queries.substring_dedup, queries.packed_sequences, queries.simhash_groups):
