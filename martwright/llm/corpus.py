@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.columns import computed_once
+from martwright.operators.sizes import fits_broadcast
 from martwright.scratch import materialize
 from martwright.session import default_settings
 
@@ -45,12 +46,22 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def _join_by_true_size(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that broadcasts a side only once adaptive execution has measured it.
+
+    Spark's estimate starts from compressed files and ignores that ``explode`` multiplies rows, so a side
+    that looks small can be too large for the memory in which a broadcast is built.
+    """
+    looks_small = fits_broadcast(rows) or fits_broadcast(others)
+    return rows.join(others.hint("merge") if looks_small else others, key, how)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate per key, in a form whose hot keys adaptive execution can split.
 
     Spark doesn't split a join that reuses the partitions of an aggregate, so the key is issued afresh.
     """
-    return rows.join(computed_once(summary, key, F.col(key)), key, how)
+    return _join_by_true_size(rows, computed_once(summary, key, F.col(key)), key, how)
 
 
 def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -63,7 +74,7 @@ def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word, bit = F.pmod(F.shiftright(slot, 6), _BITMAP_WORDS), F.call_function("shiftleft", F.expr("1L"), slot % 64)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi").join(wanted, key)
+    return _join_by_true_size(rows.join(F.broadcast(bitmap), marked, "left_semi"), wanted, key)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -122,7 +122,8 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["first"]["line_no"]]))
 
     fetched = join_few(texts, wanted, "row_key").select(F.inline(let(F.split("text", "\n"), with_lines)))
-    return stored(fetched.distinct(), "suspect-lines")
+    # Lines that are nearly equal compress so well that their files say nothing about the size of a broadcast.
+    return stored(fetched.distinct(), "suspect-lines").hint("merge")
 
 
 def _near_an_earlier_line(suspects: DataFrame, max_edits: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Line dedup against measuring every line's edit distance to every earlier one."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from martwright.llm import corpus as steps
 from martwright.llm import queries
 from martwright.llm.lines import drop_repeated_lines, repeated_lines
 from tests.comparing import bag, plan_of
@@ -87,3 +89,11 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_no_python_runs_and_no_rows_give_no_rows(spark, small_archive):
     assert not any(step in plan_of(queries.line_dedup(spark, small_archive)) for step in ("Python", "Arrow", "Pandas"))
     assert drop_repeated_lines(corpus(spark, [])).count() == 0
+
+
+def test_neither_lines_nor_variants_are_broadcast_on_an_estimate(spark, monkeypatch):
+    plans, write = [], steps.materialize
+    monkeypatch.setattr(steps, "materialize", lambda rows, label: plans.append(plan_of(rows)) or write(rows, label))
+    documents = [(number, f"{'made up for the test ' * 9}{number}") for number in range(10)]
+    assert bag(repeated_lines(corpus(spark, documents))) == Counter((number, 0) for number in range(1, 10))
+    assert set(re.findall(r"BroadcastHashJoin (\w+)", "\n".join(plans))) == {"LeftSemi"}
