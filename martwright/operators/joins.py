@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.short_keys import keys_in, restored, shortened
 from martwright.operators.sizes import fits_broadcast
 from martwright.session import shuffle_partitions
 
@@ -38,9 +39,12 @@ def lookup(
 
 
 def lookup_each(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame]) -> DataFrame:
-    """Left-join one dimension per key, with a single sample of ``rows`` for all of them."""
+    """Left-join one dimension per key, with a single sample of ``rows`` for all of them.
+
+    If the rows have to be shuffled, their surrogate keys travel in short form.
+    """
     keyed = {(on,) if isinstance(on, str) else on: dimension for on, dimension in dimensions.items()}
-    return _join_all(rows, keyed, "left", rows)
+    return _join_all(rows, keyed, "left", rows, shorten=True)
 
 
 def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -53,10 +57,21 @@ def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return dimension
 
 
-def _join_all(rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame) -> DataFrame:
+def _join_all(
+    rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame, shorten: bool = False
+) -> DataFrame:
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     per_task = [(*key, "spark_partition_id()") for key in shuffled]
-    hot = _hot_hashes(sampled, shuffled + per_task) if shuffled and not fits_broadcast(sampled) else {}
+    is_large, short = bool(shuffled) and not fits_broadcast(sampled), {}
+    if is_large and shorten:
+        short = keys_in(rows, *dimensions.values(), joined_on={name for key in dimensions for name in key})
+        rows, sampled = shortened(rows, short), shortened(sampled, short)
+        # Spark takes bytes to be longer than text, and might no longer broadcast a dimension that has shrunk.
+        dimensions = {
+            key: shortened(dimension if key in shuffled else F.broadcast(dimension), short)
+            for key, dimension in dimensions.items()
+        }
+    hot = _hot_hashes(sampled, shuffled + per_task) if is_large else {}
     if any(key in hot for key in per_task):
         # A hot key that comes in few splits, as from a compressed file, has few salts until it is dealt out.
         rows = rows.repartition(shuffle_partitions(rows.sparkSession))
@@ -65,7 +80,7 @@ def _join_all(rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sa
             rows = _salted_join(rows, dimension, key, how, hot[key])
         else:
             rows = rows.join(dimension, list(key), how)
-    return rows
+    return restored(rows, short) if short else rows
 
 
 def _hash(key: Key) -> str:
