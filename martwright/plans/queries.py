@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import total
 from martwright.operators.joins import lookup_each
+from martwright.operators.sizes import measured
 from martwright.operators.star import Star
 from martwright.plans.catch_up import RELEASED_ORDERS, catch_up
 from martwright.plans.control import DEFAULT_LOAD, commit_mark, next_drops
@@ -26,7 +27,7 @@ from martwright.plans.totals import CATEGORY_TOTALS, refresh_totals
 from martwright.quality.raw_files import with_folder
 from martwright.schema import CALENDAR, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, LOAD_MARKS, ORDERS, PRODUCTS, USERS
 from martwright.scratch import materialize, new_folder
-from martwright.session import run_together
+from martwright.session import TABLE_COMPRESSION, default_settings, run_together
 from martwright.sinks import catalog
 from martwright.sinks.changes import append
 from martwright.sinks.database import Database
@@ -132,7 +133,8 @@ def run_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
     archive, database = Archive(spark, folder), Database(spark, f"sales_{uuid.uuid4().hex[:12]}")
     spark.sql(f"CREATE DATABASE {database.name} LOCATION {catalog.quoted(new_folder(spark, 'database'))}")
     copies = {f"{database.name}.{table.name}": archive.stored(table) for table in STORED_TABLES}
-    run_together(spark, lambda name: copies[name].write.saveAsTable(name), copies)
+    with default_settings(spark, TABLE_COMPRESSION):
+        run_together(spark, lambda name: copies[name].write.saveAsTable(name), copies)
     reports = []
 
     def report() -> None:
@@ -145,7 +147,8 @@ def run_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def _sales_by_name(database: Database) -> DataFrame:
     star = Star(database.read)
     dimensions = {
-        "date_sk": database.read(CALENDAR).select("date_sk", "year"),
+        # Spark takes a partitioned table without statistics to be huge, and would shuffle all facts by day.
+        "date_sk": measured(database.read(CALENDAR).select("date_sk", "year"), "calendar-years"),
         "user_sk": star.profiles("state"),
         "product_sk": star.versions("category", "is_current"),
     }

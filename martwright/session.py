@@ -30,6 +30,9 @@ SESSION_SETTINGS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Most bytes of a warehouse table are hex keys, which Zstandard halves and Snappy leaves as they are.
+TABLE_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
+
 _defaults_lock = threading.Lock()
 _defaults_in_use: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.short_keys import moved_short
 from martwright.schema import Table
+from martwright.session import TABLE_COMPRESSION, default_settings
 from martwright.sinks.changes import conformed
 from martwright.sinks.warehouse import WarehouseError
 from martwright.sources.literals import no_rows, one_row
@@ -43,7 +45,8 @@ class Database:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows by others that were computed from them. After a stop, ``recover`` finishes this."""
         staged = self._name(table, "staged_")
-        rows.write.mode("overwrite").saveAsTable(staged)
+        with default_settings(self.spark, TABLE_COMPRESSION):
+            rows.write.mode("overwrite").saveAsTable(staged)
         self.spark.sql(f"COMMENT ON TABLE {staged} IS '{_COMPLETE}'")
         self.recover(table)
 
@@ -77,11 +80,13 @@ class Database:
         return f"{self.name}.{prefix}{table.name}"
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        rows = rows.hint("rebalance", table.partition_by) if table.partition_by else rows
-        if self.exists(table):
-            conformed(rows, dict(self.read(table).dtypes)).write.insertInto(self._name(table), overwrite)
-            return
-        writer = conformed(rows, table.columns).write
-        if table.bucket_by:
-            writer = writer.bucketBy(table.buckets, table.bucket_by).sortBy(table.bucket_by)
-        writer.saveAsTable(self._name(table), partitionBy=table.partition_by)
+        if table.partition_by:
+            rows = moved_short(rows, lambda short: short.hint("rebalance", table.partition_by))
+        with default_settings(self.spark, TABLE_COMPRESSION):
+            if self.exists(table):
+                conformed(rows, dict(self.read(table).dtypes)).write.insertInto(self._name(table), overwrite)
+                return
+            writer = conformed(rows, table.columns).write
+            if table.bucket_by:
+                writer = writer.bucketBy(table.buckets, table.bucket_by).sortBy(table.bucket_by)
+            writer.saveAsTable(self._name(table), partitionBy=table.partition_by)

@@ -75,6 +75,15 @@ def watch(monkeypatch, module, writer):
     return seen
 
 
+def test_a_partitioned_calendar_costs_the_facts_no_shuffle(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE volumes LOCATION '{tmp_path}'")
+    database = Database(spark, "volumes")
+    made_up(spark, FACT_ORDERS).write.saveAsTable(f"volumes.{FACT_ORDERS.name}")
+    database.overwrite(CALENDAR, calendar_of(database.read(FACT_ORDERS)))
+    assert "hashpartitioning(date_sk" not in plan_of(queries._sales_by_name(database))
+    assert all(".zstd." in path for path in database.read(CALENDAR).inputFiles())
+
+
 def test_lookups_shuffle_short_keys(unfriendly_spark):
     facts, users = (made_up(unfriendly_spark, table) for table in (FACT_ORDERS, DIM_USERS))
     found, plain = lookup_each(facts, {"user_sk": users}), facts.join(users, "user_sk", "left")
