@@ -23,6 +23,11 @@ class FileSystem:
         """The one spelling of a path: absolute, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def mounted(self, path: str) -> str | None:
+        """The path as the operating system knows it; None if only Hadoop can reach it."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -20,6 +20,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.sizes import measured, spread
 from martwright.schema import DISCOUNT_TYPE, ORDERS, PRODUCTS, USERS, Feed, Table
 from martwright.scratch import materialize
+from martwright.session import default_settings
 
 LINE_COLUMNS = {"path": "string", "line_no": "bigint", "line": "string"}
 QUARANTINED_LINES = Table(
@@ -39,14 +40,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in splits by many tasks. Each numbers its own lines, and the splits'
     line counts then give each split's first number, so no file is sorted or gathered.
     """
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
-    located = text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-    )
-    located = materialize(located, "raw-lines")
+    # Spark would otherwise start a task for every folder that it lists, and one for every 32 small files.
+    few_tasks = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with default_settings(spark, few_tasks):
+        text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
+        located = text.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+        located = materialize(located, "raw-lines")
     splits = located.groupBy("path", "split").agg(F.expr("min(serial) AS first"), F.expr("count(*) AS size"))
     lines_before = "sum(size) OVER (PARTITION BY path ORDER BY split) - size"
     offsets = splits.selectExpr("path", "split", f"{lines_before} - first + 1 AS offset")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +76,38 @@ def lay_out(lines: DataFrame) -> str:
     plain = r"^[A-Za-z0-9][\w-]*(/[A-Za-z0-9][\w-]*)*\z"
     folder = F.when(F.col("base").rlike(plain), F.col("base")).otherwise(F.concat(F.lit("~"), F.hex("base")))
     path = F.concat(folder, F.expr("concat('/', drop_date, '/', feed, '.csv')"))
-    placed = lines.select(F.md5(path).alias("file"), path.alias("path"), "line_no", "line")
-    files = placed.groupBy("file", "path").agg(F.min("line_no").alias("line_no"))
+    placed = lines.select(path.alias("path"), "line_no", "line")
+    files = placed.groupBy("path").agg(F.min("line_no").alias("line_no"))
     without_header = files.where("line_no > 1").withColumns({"line_no": F.lit(1), "line": F.lit("")})
-    in_order = placed.unionByName(without_header).repartition("file").sortWithinPartitions("file", "line_no")
+    complete = placed.unionByName(without_header)
+    if mounted := FileSystem(spark, root).mounted(root):
+        _write_in_place(complete, mounted)
+    else:
+        _write_and_move(complete, root)
+    return root
+
+
+def _write_in_place(lines: DataFrame, root: str) -> None:
+    """Let each task put its own files under their names. A file appears whole, even if its task runs twice."""
+
+    def write(rows: Iterable[tuple[str, bytes]]) -> None:
+        for path, its_rows in groupby(rows, itemgetter(0)):
+            target = Path(root, path)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            draft = target.with_name(f"_{uuid.uuid4().hex}")
+            with draft.open("wb") as file:
+                file.writelines(line for _, line in its_rows)
+            draft.replace(target)
+
+    Path(root).mkdir(parents=True)
+    in_order = lines.repartition("path").sortWithinPartitions("path", "line_no")
+    in_order.selectExpr("path", r"binary(concat(coalesce(line, ''), '\n'))").foreachPartition(write)
+
+
+def _write_and_move(lines: DataFrame, root: str) -> None:
+    """Write the files through Spark, which can't name them, and then rename each."""
+    spark, lines = lines.sparkSession, lines.withColumn("file", F.md5("path"))
+    in_order = lines.repartition("file").sortWithinPartitions("file", "line_no")
     in_order.select("file", "line").write.partitionBy("file").option("maxRecordsPerFile", 0).text(f"{root}/_parts")
     system = FileSystem(spark, root)
 
@@ -85,8 +117,7 @@ def lay_out(lines: DataFrame) -> str:
         if not system.move(f"{parts}/{part}", target):
             raise OSError(f"could not deliver {target}")
 
-    run_together(spark, deliver, files.select("file", "path").collect())
-    return root
+    run_together(spark, deliver, lines.select("file", "path").distinct().collect())
 
 
 def shop_of(folder: str, root: str) -> Column:

@@ -99,3 +99,17 @@ def test_keys_of_any_spelling_match_only_themselves_and_come_back_unchanged(unfr
     users = unfriendly_spark.createDataFrame(list(enumerate(keys, -1)), "user_id bigint, user_sk string")
     assert bag(lookup_each(facts, {"user_sk": users})) == bag(facts.join(users, "user_sk", "left"))
     assert bag(lookup_each(users.select("user_id"), {"user_id": users})) == bag(users)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_tasks_put_files_in_place_themselves_on_a_mounted_disk(spark, monkeypatch, is_mounted):
+    moves, move = [], FileSystem.move
+    monkeypatch.setattr(FileSystem, "move", lambda *given: moves.append(given) or move(*given))
+    if not is_mounted:
+        monkeypatch.setattr(FileSystem, "mounted", lambda *_: None)
+    lines = [("a", 2, "é,1"), ("a", 1, "name,id"), ("a", 3, ""), ("..", 2, "7")]
+    lines = spark.createDataFrame(lines, "base string, line_no bigint, line string")
+    root = Path(replay.lay_out(lines.selectExpr("*", "DATE'2024-01-01' AS drop_date", "'users' AS feed")))
+    found = {str(path.relative_to(root)): path.read_text("utf-8") for path in root.rglob("*.csv")}
+    assert found == {"a/2024-01-01/users.csv": "name,id\né,1\n\n", "~2E2E/2024-01-01/users.csv": "\n7\n"}
+    assert len(moves) == (0 if is_mounted else 2)
