@@ -26,6 +26,9 @@ _WRITE_OPTIONS = CSV_DIALECT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": ROWS_PER_PART,
+    # A part is never split between tasks anyway, so gzip costs no parallelism.
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
 }
 
 

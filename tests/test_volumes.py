@@ -113,3 +113,12 @@ def test_tasks_put_files_in_place_themselves_on_a_mounted_disk(spark, monkeypatc
     found = {str(path.relative_to(root)): path.read_text("utf-8") for path in root.rglob("*.csv")}
     assert found == {"a/2024-01-01/users.csv": "name,id\né,1\n\n", "~2E2E/2024-01-01/users.csv": "\n7\n"}
     assert len(moves) == (0 if is_mounted else 2)
+
+
+def test_replayed_drops_are_compressed_and_read_back_whole(spark):
+    orders = made_up(spark, ORDERS)
+    source = replay.Replay(spark, {ORDERS: orders})
+    source.deliver(ORDERS, source.days)
+    assert bag(source.landing.delivery(ORDERS).read().drop("unparsed_line")) == bag(orders.drop("unparsed_line"))
+    parts = Path(source.landing.path(ORDERS, date(2024, 1, 2))).glob("part-*")
+    assert 0 < sum(part.stat().st_size for part in parts) < 12 * ROWS
