@@ -14,12 +14,14 @@ def undelivered(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     return lookup(stored, delivered.select(key), key, "left_anti").select(*stored.columns)
 
 
-def merge_latest(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+def merge_latest(stored: DataFrame, delivered: DataFrame, key: str, overlap: DataFrame | None = None) -> DataFrame:
     """Type 1: each delivered row replaces all stored rows with its key, and nothing is deleted.
 
-    ``delivered`` must have one row per key.
+    ``delivered`` must have one row per key. A caller who knows which of its keys are stored can give those
+    as ``overlap``; if they are few, the stored rows aren't shuffled.
     """
-    return delivered.select(*stored.columns).unionByName(undelivered(stored, delivered, key))
+    kept = undelivered(stored, delivered if overlap is None else overlap, key)
+    return delivered.select(*stored.columns).unionByName(kept)
 
 
 def new_versions(stored: DataFrame, delivered: DataFrame, key: str, version_key: str) -> DataFrame:

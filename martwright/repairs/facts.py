@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import id_key
 from martwright.operators.facts import facts_of, rejects_of
 from martwright.operators.joins import lookup
 from martwright.operators.scd import merge_latest
@@ -31,14 +32,18 @@ def upsert_corrections(warehouse: Warehouse, orders: DataFrame) -> None:
     and one that was resent unchanged costs no write at all.
     """
     with cached(resolve_against(warehouse, spread(orders))) as resolved:
-        latest = greatest_per(facts_of(resolved, "drop_date"), ["order_id"], _CORRECTION_ORDER)
-        latest = materialize(latest, "latest-orders")
-        earlier = lookup(warehouse.read(FACT_ORDERS), latest.select("order_id"), "order_id", "left_semi")
-        earlier = materialize(earlier, "earlier-facts")
+        latest = greatest_per(facts_of(resolved, "drop_date").drop("order_sk"), ["order_id"], _CORRECTION_ORDER)
+        latest = materialize(latest, "latest-orders").withColumn("order_sk", id_key("order_id"))
+        # Matching the bare ids first spares whole facts a shuffle whenever few of the orders are stored already.
+        stored = warehouse.read(FACT_ORDERS)
+        known = lookup(stored.select("order_id"), latest.select("order_id"), "order_id", "left_semi")
+        known = materialize(known.distinct(), "known-orders")
+        earlier = materialize(lookup(stored, known, "order_id", "left_semi"), "earlier-facts")
         unchanged = materialize(_resent_unchanged(earlier, latest), "resent-orders")
         days = partitions_of(FACT_ORDERS, lookup(earlier, unchanged, "order_id", "left_anti"))
+        corrected = known.join(unchanged, "order_id", "left_anti")
         winners = latest.join(unchanged, "order_id", "left_anti").withColumn("source", F.lit(CORRECTIONS))
-        merged = merge_latest(warehouse.read(FACT_ORDERS.with_origin, days), winners, "order_id")
+        merged = merge_latest(warehouse.read(FACT_ORDERS.with_origin, days), winners, "order_id", overlap=corrected)
         warehouse.publish(replace_partitions(FACT_ORDERS, merged, days), _new_rejects(warehouse, resolved))
 
 

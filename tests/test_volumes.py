@@ -122,3 +122,15 @@ def test_replayed_drops_are_compressed_and_read_back_whole(spark):
     assert bag(source.landing.delivery(ORDERS).read().drop("unparsed_line")) == bag(orders.drop("unparsed_line"))
     parts = Path(source.landing.path(ORDERS, date(2024, 1, 2))).glob("part-*")
     assert 0 < sum(part.stat().st_size for part in parts) < 12 * ROWS
+
+
+def test_corrections_shuffle_only_the_ids_of_the_stored_facts(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    warehouse = Warehouse(session, str(tmp_path))
+    tables = (DIM_USERS, DIM_PRODUCTS, FACT_ORDERS)
+    warehouse.publish(*(changes.append(table, made_up(session, table)) for table in tables))
+    stages = watch(monkeypatch, fact_repairs, "materialize")
+    fact_repairs.upsert_corrections(warehouse, made_up(session, ORDERS).withColumn("id", F.col("id") + ROWS - 10))
+    assert bag(warehouse.read(FACT_ORDERS).select("order_id")) == Counter((n,) for n in range(2 * ROWS - 10))
+    assert stages[1] < 40
