@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.schema import Table
-from martwright.session import run_together
+from martwright.session import TABLE_COMPRESSION, default_settings, run_together
 from martwright.sinks.changes import Change
 from martwright.sinks.folders import (
     Partition,
@@ -198,7 +198,8 @@ class Warehouse:
         table = change.table
         new = Write(uuid.uuid4().hex[:16], types={**self._types(table), **change.retyped})
         folder = new.folder(self.location(table))
-        change.write(folder, new.types)
+        with default_settings(change.rows.sparkSession, TABLE_COMPRESSION):
+            change.write(folder, new.types)
         kept = [] if change.replaces_table else self.writes(table)
         if table.partition_by:
             new = new._replace(partitions=[partition_value(name) for name in self._system.names(folder)])

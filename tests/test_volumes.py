@@ -134,3 +134,12 @@ def test_corrections_shuffle_only_the_ids_of_the_stored_facts(spark, tmp_path, m
     fact_repairs.upsert_corrections(warehouse, made_up(session, ORDERS).withColumn("id", F.col("id") + ROWS - 10))
     assert bag(warehouse.read(FACT_ORDERS).select("order_id")) == Counter((n,) for n in range(2 * ROWS - 10))
     assert stages[1] < 40
+
+
+def test_tables_are_compressed_with_zstandard_unless_the_user_chooses(spark, tmp_path):
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    for session, codec in [(spark, "zstd"), (chosen, "snappy")]:
+        warehouse = Warehouse(session, str(tmp_path / codec))
+        warehouse.publish(changes.replace(DIM_USERS, made_up(session, DIM_USERS)))
+        assert {path.split(".")[-2] for path in warehouse.read(DIM_USERS).inputFiles()} == {codec}
