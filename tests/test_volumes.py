@@ -143,3 +143,7 @@ def test_tables_are_compressed_with_zstandard_unless_the_user_chooses(spark, tmp
         warehouse = Warehouse(session, str(tmp_path / codec))
         warehouse.publish(changes.replace(DIM_USERS, made_up(session, DIM_USERS)))
         assert {path.split(".")[-2] for path in warehouse.read(DIM_USERS).inputFiles()} == {codec}
+
+
+def test_the_mart_shuffles_short_keys(unfriendly_spark):
+    assert shuffled_per_row(sales_mart(Star(lambda table: made_up(unfriendly_spark, table)))) < 185
