@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.short_keys import moved_short
 from martwright.schema import Table
 from martwright.session import default_settings
 from martwright.sinks.folders import Partition
@@ -39,7 +40,7 @@ class Change:
             _write_buckets(rows, table, folder)
         elif table.partition_by:
             in_place = self.arranged or table.few_partitions
-            _write_partitions(rows if in_place else rows.hint("rebalance", table.partition_by), table, folder)
+            _write_partitions(rows if in_place else _by_partition(rows, table.partition_by), table, folder)
         else:
             rows.write.parquet(folder)
 
@@ -70,6 +71,11 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[Partition
     return Change(table, rows, replaces_partitions=tuple(values), arranged=arranged)
 
 
+def _by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """The writer needs the rows sorted. Doing that while the keys are short also leaves less to spill."""
+    return moved_short(rows, lambda short: short.hint("rebalance", column).sortWithinPartitions(column))
+
+
 def _write_partitions(rows: DataFrame, table: Table, folder: str) -> None:
     with default_settings(rows.sparkSession, _SMALL_WRITE_TASKS):
         rows.write.options(**_NO_SIDE_FILES).partitionBy(table.partition_by).parquet(folder)

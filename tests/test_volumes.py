@@ -147,3 +147,10 @@ def test_tables_are_compressed_with_zstandard_unless_the_user_chooses(spark, tmp
 
 def test_the_mart_shuffles_short_keys(unfriendly_spark):
     assert shuffled_per_row(sales_mart(Star(lambda table: made_up(unfriendly_spark, table)))) < 185
+
+
+def test_facts_reach_their_days_with_short_keys(spark, warehouse, monkeypatch):
+    writes, facts = watch(monkeypatch, changes, "_write_partitions"), made_up(spark, FACT_ORDERS)
+    warehouse.publish(changes.append(FACT_ORDERS, facts))
+    assert bag(warehouse.read(FACT_ORDERS)) == bag(facts)
+    assert writes[0] < 100
