@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import id_key
@@ -12,6 +13,8 @@ from martwright.functions.numbers import rounded
 from martwright.functions.times import date_key, iso_day, iso_instant
 from martwright.operators.columns import computed_once
 from martwright.operators.joins import lookup_each, narrowed
+from martwright.operators.short_keys import full_key, short_key
+from martwright.operators.sizes import fits_broadcast
 from martwright.operators.timelines import ALWAYS, first_day, timelines, value_on
 from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS
 
@@ -91,11 +94,25 @@ def resolve_orders_by_drop(
     day = F.col("drop_date")
     if wait_from:
         day = F.greatest(day, F.expr(f"DATE'{wait_from}'"), first_day("user_timeline"), first_day("product_timeline"))
-    dated = lookup_each(orders, {"user_id": users, "product_id": products}).withColumn("loaded_on", day)
+    dated = _with_timelines(orders, users, products).withColumn("loaded_on", day)
     keys = {"user_sk": value_on("user_timeline", "loaded_on"), "product_sk": value_on("product_timeline", "loaded_on")}
     return with_reason(dated.withColumns(keys).drop("user_timeline", "product_timeline"))
 
 
+def _with_timelines(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """If the orders have to be shuffled to their products, they take their users' keys along in short form."""
+    if fits_broadcast(products):
+        return lookup_each(orders, {"user_id": users, "product_id": products})
+    short = _respelt(users, short_key)
+    dimensions = {"user_id": F.broadcast(short) if fits_broadcast(users) else short, "product_id": products}
+    return _respelt(lookup_each(orders, dimensions), full_key)
+
+
+def _respelt(rows: DataFrame, spell: Callable[[Column, str], Column]) -> DataFrame:
+    entries = F.transform("user_timeline", lambda entry: entry.withField("value", spell(entry["value"], "user_id")))
+    return rows.withColumn("user_timeline", entries)
+
+
 def facts_of(resolved: DataFrame, *carried: str) -> DataFrame:
     """The accepted orders in the fact table's columns, followed by the ``carried`` ones.
 

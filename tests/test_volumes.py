@@ -154,3 +154,13 @@ def test_facts_reach_their_days_with_short_keys(spark, warehouse, monkeypatch):
     warehouse.publish(changes.append(FACT_ORDERS, facts))
     assert bag(warehouse.read(FACT_ORDERS)) == bag(facts)
     assert writes[0] < 100
+
+
+def test_waiting_orders_carry_short_timelines(unfriendly_spark):
+    orders, users, products = (made_up(unfriendly_spark, shape) for shape in (ORDERS, DIM_USERS, DIM_PRODUCTS))
+    versions = products.selectExpr("*", "DATE'2024-01-02' AS drop_date")
+    timelines = user_key_timelines(users, orders.limit(0)), product_key_timelines(products, versions)
+    resolved = resolve_orders_by_drop(orders, *timelines, wait_from=date(2024, 1, 2))
+    keys = resolved.select("id", "user_sk", "product_sk")
+    assert shuffled_per_row(keys) < 140
+    assert bag(keys) == bag(made_up(unfriendly_spark, FACT_ORDERS).select("order_id", "user_sk", "product_sk"))
