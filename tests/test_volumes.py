@@ -164,3 +164,8 @@ def test_waiting_orders_carry_short_timelines(unfriendly_spark):
     keys = resolved.select("id", "user_sk", "product_sk")
     assert shuffled_per_row(keys) < 140
     assert bag(keys) == bag(made_up(unfriendly_spark, FACT_ORDERS).select("order_id", "user_sk", "product_sk"))
+
+
+def test_orders_carry_no_user_key_that_their_id_gives(unfriendly_spark):
+    resolved = resolve_orders(*(made_up(unfriendly_spark, shape) for shape in (ORDERS, DIM_USERS, DIM_PRODUCTS)))
+    assert shuffled_per_row(resolved.select("id", "user_id", "user_sk", "product_sk")) < 90
