@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.short_keys import moved_short
 from martwright.schema import Table
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
@@ -53,4 +54,5 @@ def _dealt_out(rows: DataFrame, column: str, layout: DataFrame, target_bytes: in
     # One row per partition folder, and so small enough to broadcast.
     plan = F.broadcast(layout.selectExpr(f"{column} AS planned", "pieces"))
     task = f"int((pmod(hash({column}), {tasks}) + pmod(xxhash64(file_path, row_index), pieces)) % {tasks})"
-    return rows.join(plan, F.expr(f"{column} <=> planned")).repartitionById(tasks, F.expr(task))
+    placed = rows.join(plan, F.expr(f"{column} <=> planned")).withColumn("_task", F.expr(task))
+    return moved_short(placed, lambda short: short.repartitionById(tasks, F.col("_task")).sortWithinPartitions(column))

@@ -169,3 +169,13 @@ def test_waiting_orders_carry_short_timelines(unfriendly_spark):
 def test_orders_carry_no_user_key_that_their_id_gives(unfriendly_spark):
     resolved = resolve_orders(*(made_up(unfriendly_spark, shape) for shape in (ORDERS, DIM_USERS, DIM_PRODUCTS)))
     assert shuffled_per_row(resolved.select("id", "user_id", "user_sk", "product_sk")) < 90
+
+
+def test_compaction_shuffles_neither_file_names_nor_full_keys(spark, warehouse, monkeypatch):
+    facts = made_up(spark, FACT_ORDERS)
+    for half in (0, 1):
+        warehouse.publish(changes.append(FACT_ORDERS, facts.where(f"order_id % 2 = {half}")))
+    writes = watch(monkeypatch, changes, "_write_partitions")
+    compact(warehouse, FACT_ORDERS)
+    assert bag(warehouse.read(FACT_ORDERS)) == bag(facts)
+    assert writes[0] < 130
