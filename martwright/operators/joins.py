@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.short_keys import keys_in, restored, shortened
-from martwright.operators.sizes import fits_broadcast
+from martwright.operators.sizes import fits_broadcast, fits_hash_tables
 from martwright.session import shuffle_partitions
 
 # Only the choice of keys to spread comes from a sample. Every row is joined either way.
@@ -38,13 +38,14 @@ def lookup(
     return _join_all(rows, {key: dimension}, how, rows if skewed_like is None else skewed_like)
 
 
-def lookup_each(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame]) -> DataFrame:
+def lookup_each(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], by_hash: bool = False) -> DataFrame:
     """Left-join one dimension per key, with a single sample of ``rows`` for all of them.
 
-    If the rows have to be shuffled, their surrogate keys travel in short form.
+    If the rows have to be shuffled, their surrogate keys travel in short form. With ``by_hash``, which is for
+    dimensions with one row per key, they aren't sorted, and so can't spill, where tasks can hold the dimension.
     """
     keyed = {(on,) if isinstance(on, str) else on: dimension for on, dimension in dimensions.items()}
-    return _join_all(rows, keyed, "left", rows, shorten=True)
+    return _join_all(rows, keyed, "left", rows, shorten=True, by_hash=by_hash)
 
 
 def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -58,11 +59,17 @@ def narrowed(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def _join_all(
-    rows: DataFrame, dimensions: Mapping[Key, DataFrame], how: str, sampled: DataFrame, shorten: bool = False
+    rows: DataFrame,
+    dimensions: Mapping[Key, DataFrame],
+    how: str,
+    sampled: DataFrame,
+    shorten: bool = False,
+    by_hash: bool = False,
 ) -> DataFrame:
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     per_task = [(*key, "spark_partition_id()") for key in shuffled]
     is_large, short = bool(shuffled) and not fits_broadcast(sampled), {}
+    hashed = [key for key in shuffled if by_hash and is_large and fits_hash_tables(dimensions[key], sampled)]
     if is_large and shorten:
         short = keys_in(rows, *dimensions.values(), joined_on={name for key in dimensions for name in key})
         rows, sampled = shortened(rows, short), shortened(sampled, short)
@@ -76,6 +83,8 @@ def _join_all(
         # A hot key that comes in few splits, as from a compressed file, has few salts until it is dealt out.
         rows = rows.repartition(shuffle_partitions(rows.sparkSession))
     for key, dimension in dimensions.items():
+        if key in hashed:
+            dimension = dimension.hint("shuffle_hash")
         if key in hot:
             rows = _salted_join(rows, dimension, key, how, hot[key])
         else:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.scratch import materialize
+from martwright.session import shuffle_partitions
 
 # Spark can't divide a Parquet row group between tasks, and one is usually about this large.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -13,6 +14,9 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 # For less than this, a shuffle takes longer than the work that it would share out.
 WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
+# A task's hash table can't spill, and takes several times the bytes that its rows have in a file.
+HASHED_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer plans with, as ``explain("cost")`` shows it."""
@@ -25,6 +29,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
+def fits_hash_tables(dimension: DataFrame, rows: DataFrame) -> bool:
+    """Whether each task of a shuffled join with ``rows`` can hold its share of the dimension in memory.
+
+    Spark merges small tasks by the bytes of both sides, so the dimension must also be much the smaller side.
+    """
+    limit = HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return estimated_bytes(dimension) <= min(limit, estimated_bytes(rows) // 3)
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """A small extract of a large table, written out if Spark can't otherwise tell that it is small.
 

@@ -58,11 +58,11 @@ class Star:
 
     def sales(self, product: Sequence[str] = (), user: Sequence[str] = (), facts: DataFrame | None = None) -> DataFrame:
         """Facts, by default the dated ones, with ``price``, ``revenue`` and columns of their version and buyer."""
-        dimensions = {"product_sk": self.versions("price", *product)}
-        if user:
-            dimensions["user_sk"] = self.profiles(*user)
+        # The version comes last, so that its long texts don't travel with every fact to the buyer.
+        dimensions = {"user_sk": self.profiles(*user)} if user else {}
+        dimensions["product_sk"] = self.versions("price", *product)
         facts = self.dated_facts() if facts is None else facts
-        return lookup_each(facts, dimensions).selectExpr("*", f"{REVENUE} AS revenue")
+        return lookup_each(facts, dimensions, by_hash=True).selectExpr("*", f"{REVENUE} AS revenue")
 
     def totals(self, *by: Column, product: Sequence[str] = (), where: str = "order_date IS NOT NULL") -> DataFrame:
         """The ``order_count``, ``units``, ``discounts`` and ``revenue`` per version and calendar period ``by``.

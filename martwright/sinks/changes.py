@@ -16,6 +16,12 @@ from martwright.sinks.folders import Partition
 # A small load that touches many partitions spends its time opening files, so it should use all cores.
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+# With a file open per partition, a task needn't sort its rows and spill them. Beyond so many, Spark sorts the rest.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# In unsorted rows the repeats of a text lie far apart, so Parquet stores it once only while its dictionary has room.
+_LARGE_DICTIONARIES = {"parquet.dictionary.page.size": str(4 * 1024 * 1024)}
+
 # On a local or mounted disk Hadoop adds a checksum file to every file, which doubles a partition's files.
 _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -77,8 +83,9 @@ def _by_partition(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _write_partitions(rows: DataFrame, table: Table, folder: str) -> None:
-    with default_settings(rows.sparkSession, _SMALL_WRITE_TASKS):
-        rows.write.options(**_NO_SIDE_FILES).partitionBy(table.partition_by).parquet(folder)
+    settings, options = (_UNSORTED_WRITE, _LARGE_DICTIONARIES) if table.few_partitions else ({}, {})
+    with default_settings(rows.sparkSession, _SMALL_WRITE_TASKS | settings):
+        rows.write.options(**_NO_SIDE_FILES, **options).partitionBy(table.partition_by).parquet(folder)
 
 
 def _write_buckets(rows: DataFrame, table: Table, folder: str) -> None:

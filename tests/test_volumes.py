@@ -5,8 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from martwright.operators import sizes
 from martwright.operators.calendar import calendar_of
 from martwright.operators.facts import (
     product_key_timelines,
@@ -19,7 +21,7 @@ from martwright.operators.star import Star
 from martwright.plans import queries
 from martwright.repairs import facts as fact_repairs
 from martwright.repairs.compaction import compact
-from martwright.reports.revenue import sales_mart
+from martwright.reports.revenue import SALES_MART, sales_mart
 from martwright.schema import CALENDAR, DIM_PRODUCTS, DIM_USERS, FACT_ORDERS, ORDERS
 from martwright.sinks import changes
 from martwright.sinks.database import Database
@@ -149,6 +151,36 @@ def test_the_mart_shuffles_short_keys(unfriendly_spark):
     assert shuffled_per_row(sales_mart(Star(lambda table: made_up(unfriendly_spark, table)))) < 185
 
 
+def test_product_texts_do_not_travel_with_the_facts_of_the_mart(unfriendly_spark):
+    def shuffled_with(title):
+        star = Star(lambda table: made_up(unfriendly_spark, table))
+        star.products = star.products.withColumn("title", F.lit(title))
+        return shuffled_per_row(sales_mart(star))
+
+    assert shuffled_with("x" * 80) - shuffled_with("") < 10
+
+
+def test_the_mart_sorts_its_facts_only_for_dimensions_that_tasks_cannot_hold(unfriendly_spark, monkeypatch):
+    star = Star(lambda table: made_up(unfriendly_spark, table))
+    hashed = sales_mart(star)
+    monkeypatch.setattr(sizes, "HASHED_BYTES_PER_TASK", 100)
+    merged = sales_mart(star)
+    assert "SortMergeJoin" not in plan_of(hashed) and "ShuffledHashJoin" not in plan_of(merged)
+    assert bag(hashed) == bag(merged)
+
+
+@pytest.mark.parametrize("years", [3, 40])
+def test_the_years_of_the_mart_are_written_side_by_side(spark, warehouse, monkeypatch, years):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda *given: open_files.append(int(spark.conf.get(setting))) or write(*given)
+    )
+    mart = made_up(spark, SALES_MART).withColumn("year", F.expr(f"int(2000 + order_id % {years})"))
+    warehouse.publish(changes.replace(SALES_MART, mart))
+    assert bag(warehouse.read(SALES_MART)) == bag(mart)
+    assert open_files[0] > 3 and spark.conf.get(setting, None) is None
+
+
 def test_facts_reach_their_days_with_short_keys(spark, warehouse, monkeypatch):
     writes, facts = watch(monkeypatch, changes, "_write_partitions"), made_up(spark, FACT_ORDERS)
     warehouse.publish(changes.append(FACT_ORDERS, facts))
