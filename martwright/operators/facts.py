@@ -13,10 +13,11 @@ from martwright.functions.numbers import rounded
 from martwright.functions.times import date_key, iso_day, iso_instant
 from martwright.operators.columns import computed_once
 from martwright.operators.joins import lookup_each, narrowed
-from martwright.operators.short_keys import full_key, short_key
+from martwright.operators.short_keys import full_key, keys_in, restored, short_key, shortened
 from martwright.operators.sizes import fits_broadcast
 from martwright.operators.timelines import ALWAYS, first_day, timelines, value_on
 from martwright.schema import DISCOUNT_TYPE, FACT_ORDERS
+from martwright.scratch import materialize
 
 _REASON = """
     CASE WHEN id IS NULL THEN 'null_id'
@@ -59,13 +60,29 @@ def with_reason(orders: DataFrame, user: str = "user_sk", product: str = "produc
     return orders.selectExpr("*", _REASON.format(user=user, product=product))
 
 
-def resolve_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Every delivered order with ``user_sk`` and ``product_sk`` from the dimensions, and a ``reason``."""
+def resolve_orders(
+    orders: DataFrame, users: DataFrame, products: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Every delivered order with ``user_sk`` and ``product_sk`` from the dimensions, and a ``reason``.
+
+    A lookup that can't simply broadcast its keys reads the orders more than once. If that is costly,
+    ``keep`` gives a copy of them that is cheap to read; it is called only then.
+    """
+    is_small = fits_broadcast(orders)
+    if keep and is_small and not all(map(fits_broadcast, (users, products))):
+        orders = keep(orders)
     keys = {
         "user_id": user_keys(narrowed(users, orders, "user_id")),
         "product_id": product_keys(narrowed(products, orders, "product_id")),
     }
-    return with_reason(lookup_each(orders, keys))
+    # Spark sizes the keys by their dimension's files, with all its texts and past versions, and might shuffle
+    # every order for nothing. Written uncompressed, they have a true size, and are broadcast only if that fits.
+    large = [on for on in keys if not is_small and not fits_broadcast(keys[on])]
+    short = keys_in(orders.select(*keys), *(keys[on] for on in large), joined_on=keys)
+    keys |= {on: materialize(shortened(keys[on], short), "dimension-keys", compression="none") for on in large}
+    if keep and not all(fits_broadcast(keys[on]) for on in large):
+        orders = keep(orders)
+    return with_reason(restored(lookup_each(orders, keys, by_hash=True), short))
 
 
 def user_key_timelines(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from martwright.operators.dimensions import (
 )
 from martwright.operators.facts import facts_of, rejects_of, resolve_orders
 from martwright.plans.control import DEFAULT_LOAD, read_mark, with_mark
-from martwright.plans.loads import parsed_once
+from martwright.plans.loads import as_parquet, parsed_once
 from martwright.plans.receipts import of_drops
 from martwright.schema import (
     CALENDAR,
@@ -77,8 +77,8 @@ def _merge_products(database: Database, landing: Landing, day: date) -> None:
 
 def _append_orders(database: Database, landing: Landing, day: date, name: str) -> None:
     dimensions = database.read(DIM_USERS), database.read(DIM_PRODUCTS)
-    orders = parsed_once(landing.delivery(ORDERS, [day]), name, *dimensions)
-    with cached(resolve_orders(orders, *dimensions)) as resolved:
+    orders = parsed_once(landing.delivery(ORDERS, [day]), name)
+    with cached(resolve_orders(orders, *dimensions, keep=as_parquet)) as resolved:
         database.append_once(FACT_ORDERS, facts_of(resolved), f"{name} {day}")
         _set_aside(database, REJECTED_ORDERS, rejects_of(resolved), day)
 

@@ -6,7 +6,7 @@ rows from anywhere else, such as a stream, whose caller must see to it that they
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ from martwright.schema import (
     Table,
 )
 from martwright.scratch import cached, materialize
+from martwright.session import TABLE_COMPRESSION, default_settings
 from martwright.sinks.changes import Change, append, replace
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.landing import Delivery
@@ -69,18 +70,26 @@ def changes_for_orders(resolved: DataFrame) -> list[Change]:
 
 
 def parsed_once(delivery: Delivery, name: str, *dimensions: DataFrame) -> DataFrame:
-    """A delivery's orders, with the load's name as their ``source``, for looking up in these dimensions.
+    """A delivery's orders, with the load's name as their ``source``, for looking up in these dimensions, if any.
 
     A lookup in a dimension that is too large to broadcast first reads the orders' keys. CSV can only be
     parsed whole, so then the orders are written as Parquet, of which that reads two columns.
     """
     orders = delivery.read().withColumn("source", F.lit(name))
-    return orders if all(map(fits_broadcast, dimensions)) else materialize(orders, "parsed-orders")
+    return orders if all(map(fits_broadcast, dimensions)) else as_parquet(orders)
 
 
-def resolve_against(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Look up the keys of orders in the warehouse's dimensions as they stand."""
-    return resolve_orders(orders, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS))
+def as_parquet(orders: DataFrame) -> DataFrame:
+    """A compressed copy of parsed orders in the shared folder."""
+    with default_settings(orders.sparkSession, TABLE_COMPRESSION):
+        return materialize(orders, "parsed-orders")
+
+
+def resolve_against(
+    warehouse: Warehouse, orders: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Look up the keys of orders in the warehouse's dimensions as they stand. For ``keep``, see ``resolve_orders``."""
+    return resolve_orders(orders, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS), keep)
 
 
 def publish_users(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -125,8 +134,8 @@ def load_orders(warehouse: Warehouse, delivery: Delivery, name: str = DEFAULT_LO
     skipped = []
     with warehouse.transaction():
         for files in delivery.in_order():
-            orders = parsed_once(files, name, warehouse.read(DIM_USERS), warehouse.read(DIM_PRODUCTS))
-            with cached(resolve_against(warehouse, orders), fill=False) as resolved:
+            orders = parsed_once(files, name)
+            with cached(resolve_against(warehouse, orders, keep=as_parquet), fill=False) as resolved:
                 admitted = admit(warehouse, name, files, resolved)
                 with warehouse.transaction(admitted.receipts):
                     warehouse.publish(*changes_for_orders(resolved.where(of_drops(admitted.days))))

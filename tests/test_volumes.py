@@ -18,7 +18,7 @@ from martwright.operators.facts import (
 )
 from martwright.operators.joins import lookup_each
 from martwright.operators.star import Star
-from martwright.plans import queries
+from martwright.plans import loads, queries
 from martwright.repairs import facts as fact_repairs
 from martwright.repairs.compaction import compact
 from martwright.reports.revenue import SALES_MART, sales_mart
@@ -203,6 +203,29 @@ def test_orders_carry_no_user_key_that_their_id_gives(unfriendly_spark):
     assert shuffled_per_row(resolved.select("id", "user_id", "user_sk", "product_sk")) < 90
 
 
+@pytest.mark.parametrize(("threshold", "keys_fit"), [("24k", True), ("1k", False)])
+def test_a_load_copies_and_shuffles_orders_only_if_the_keys_are_too_large(
+    spark, tmp_path, monkeypatch, threshold, keys_fit
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    orders = made_up(session, ORDERS).withColumn("created_at", F.expr("format_string('2024-01-01 12:00:00.%06d', id)"))
+    orders = orders.orderBy(F.hash("id"))
+    warehouse, source = Warehouse(session, str(tmp_path)), replay.Replay(session, {ORDERS: orders})
+    source.deliver(ORDERS, source.days)
+    text = "array_join(transform(sequence(1, 40), n -> md5(concat({}, n))), ' ')"
+    users = made_up(session, DIM_USERS).withColumn("address", F.expr(text.format("user_sk")))
+    products = made_up(session, DIM_PRODUCTS).withColumn("title", F.expr(text.format("product_sk")))
+    warehouse.publish(changes.append(DIM_USERS, users), changes.append(DIM_PRODUCTS, products))
+    copies, plans, cache = watch(monkeypatch, loads, "materialize"), [], loads.cached
+    monkeypatch.setattr(loads, "cached", lambda rows, fill: plans.append(plan_of(rows)) or cache(rows, fill))
+    loads.load_orders(warehouse, source.landing.delivery(ORDERS))
+    assert bag(warehouse.read(FACT_ORDERS).drop("date_sk")) == bag(made_up(session, FACT_ORDERS).drop("date_sk"))
+    assert len(copies) == (0 if keys_fit else 1)
+    assert "SortMergeJoin" not in plans[0]
+    assert ("BroadcastHashJoin" in plans[0], "ShuffledHashJoin" in plans[0]) == (keys_fit, not keys_fit)
+
+
 def test_compaction_shuffles_neither_file_names_nor_full_keys(spark, warehouse, monkeypatch):
     facts = made_up(spark, FACT_ORDERS)
     for half in (0, 1):
